@@ -1,0 +1,134 @@
+"""Exact co-occurrence counts that do not expand large baskets into pairs.
+
+The input, ``members``, has one row per ``basket`` and integer ``item``. It is read several times,
+so it should be staged.
+"""
+
+from fractions import Fraction
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.operators.combine import stacked
+from tillroll.operators.joins import HotKeys, lookup
+from tillroll.operators.ranking import top_k_per_group
+from tillroll.sources.scratch import stage
+
+SMALL_BASKET = 16
+
+_MOST_SET_ASIDE = 32
+_ITEMS_PER_BLOCK = 256
+
+
+def frequent_pairs(
+    members: DataFrame,
+    min_together: int,
+    min_jaccard: Fraction = Fraction(0),
+    small_basket: int = SMALL_BASKET,
+) -> DataFrame:
+    """The pairs that share ``min_together`` baskets, and ``min_jaccard`` of those holding either.
+
+    Returns ``item_a`` below ``item_b``, ``n_together``, and each item's baskets as ``n_a``, ``n_b``.
+
+    This is prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). An item that needs ``k``
+    shared baskets to qualify is set aside from its ``k - 1`` largest. The smallest basket that a
+    qualifying pair shares is never one of those, so the pair still meets there. Whether it also
+    shares a basket that was set aside is then looked up. A giant basket thus costs about its size
+    instead of its square. Baskets of up to ``small_basket`` items are not worth setting aside.
+    """
+    support = stage(members.groupBy("item").agg(F.count("*").alias("n")))
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    hot_baskets, hot_items = HotKeys(members, "basket"), HotKeys(members, "item")
+    large = stage(lookup(members, sizes.where(F.col("size") > small_basket), "basket", hot=hot_baskets))
+
+    most_aside = _MOST_SET_ASIDE if min_jaccard else min(min_together - 1, _MOST_SET_ASIDE)
+    largest = top_k_per_group(large, ["item"], most_aside, [F.desc("size"), "basket"], "place")
+    too_few = (F.col("place") < min_together) | (
+        F.col("place") * min_jaccard.denominator < F.col("n") * min_jaccard.numerator
+    )
+    aside = stage(largest.join(support, "item").where(too_few).select("basket", "item"))
+
+    small = lookup(members, large.select("basket").distinct(), "basket", "left_anti", hot_baskets)
+    rest = large.join(aside, ["basket", "item"], "left_anti")
+    blocks = rest.groupBy("basket").agg(F.ceil(F.count("*") / _ITEMS_PER_BLOCK).alias("n_blocks"))
+    meeting = stacked([small, lookup(rest, blocks, "basket", hot=hot_baskets)])
+    met = _count_meetings(meeting.fillna({"n_blocks": 1}))
+
+    aside_lists = aside.groupBy("item").agg(F.collect_list("basket").alias("aside"))
+    items = support.join(aside_lists, "item", "left").withColumn("aside", F.nvl("aside", F.array()))
+    for side in "ab":
+        met = lookup(met.withColumnRenamed(f"item_{side}", "item"), items, "item", hot=hot_items)
+        met = met.withColumnsRenamed({name: f"{name}_{side}" for name in items.columns})
+
+    def qualifies(n_together):
+        either = F.col("n_a") + F.col("n_b") - n_together
+        similar = n_together * min_jaccard.denominator >= either * min_jaccard.numerator
+        return (n_together >= min_together) & similar
+
+    candidates = stage(
+        met.withColumn("unseen", F.array_union("aside_a", "aside_b"))
+        .where(qualifies(F.col("n_met") + F.array_size("unseen")))
+        .select("item_a", "item_b", "n_a", "n_b", "n_met", "unseen")
+    )
+    pair = ["item_a", "item_b", "n_a", "n_b"]
+    also_met = candidates.select(*pair, F.explode("unseen").alias("basket"), F.lit(1).alias("n_met"))
+    for item in ("item_a", "item_b"):
+        holds = large.select("basket", F.col("item").alias(item))
+        also_met = lookup(also_met, holds, ["basket", item], "left_semi")
+    return (
+        stacked([candidates, also_met])
+        .groupBy(*pair)
+        .agg(F.sum("n_met").alias("n_together"))
+        .where(qualifies(F.col("n_together")))
+    )
+
+
+def neighbor_counts(members: DataFrame) -> DataFrame:
+    """``n_neighbors``, the number of other items that share a basket with each ``item``.
+
+    ``members`` must also give each basket's ``size``. An item's largest basket counts by its size
+    alone. Its other baskets are merged as bitmaps, 64 ids to a word, and add only the bits that the
+    largest lacks.
+    """
+    order = [F.desc("size"), "basket"]
+    largest = stage(top_k_per_group(members, ["item"], 1, order))
+    words = members.groupBy("basket", "size", F.shiftright("item", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(item & 63))")).alias("bits")
+    )
+
+    n_blocks = F.ceil(F.col("size") / _ITEMS_PER_BLOCK)
+    largest_ids = largest.select("item", F.col("basket").alias("largest"))
+    others = (
+        lookup(members, largest_ids, "item")
+        .where(F.col("basket") != F.col("largest"))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+    )
+    reached = (
+        others.join(words.withColumn("block", F.pmod(F.xxhash64("word"), n_blocks)), ["basket", "block"])
+        .groupBy("item", "largest", "word")
+        .agg(F.bit_or("bits").alias("bits"))
+    )
+    counted = words.select(F.col("basket").alias("largest"), "word", F.col("bits").alias("counted"))
+    new_bits = F.col("bits").bitwiseAND(F.bitwise_not(F.zeroifnull("counted")))
+    beyond = reached.join(counted, ["largest", "word"], "left").select("item", F.bit_count(new_bits).alias("n"))
+    within = largest.select("item", (F.col("size") - 1).alias("n"))
+    return within.unionByName(beyond).groupBy("item").agg(F.sum("n").alias("n_neighbors"))
+
+
+def _count_meetings(members: DataFrame) -> DataFrame:
+    """``n_met`` per pair. A basket of several blocks is worked off one pair of blocks at a time."""
+    own, other = F.col("own_block"), F.col("other_block")
+    return (
+        members.withColumn("own_block", F.pmod(F.xxhash64("item"), "n_blocks"))
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .groupBy("basket", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
+        .agg(
+            F.collect_list(F.when(own <= other, F.col("item"))).alias("low_items"),
+            F.collect_list(F.when(own >= other, F.col("item"))).alias("high_items"),
+        )
+        .withColumn("x", F.explode("low_items"))
+        .withColumn("y", F.explode("high_items"))
+        .where((F.col("low") < F.col("high")) | (F.col("x") < F.col("y")))
+        .groupBy(F.least("x", "y").alias("item_a"), F.greatest("x", "y").alias("item_b"))
+        .agg(F.count("*").alias("n_met"))
+    )

@@ -1,0 +1,63 @@
+"""Paths on whichever file system the cluster uses (HDFS, an object store or local disk)."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class ClusterPath:
+    """The few ``pathlib`` operations that jobs need, through Hadoop's file system API."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._text = str(path).rstrip("/")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __str__(self) -> str:
+        return self._text
+
+    def __truediv__(self, name: str) -> ClusterPath:
+        return ClusterPath(self.spark, f"{self}/{name}")
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def is_dir(self) -> bool:
+        return self._fs.isDirectory(self._path)
+
+    def modified_at(self) -> int:
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
+    def size(self) -> int:
+        """Bytes in this file, or in all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder; none if there is no such folder."""
+        if not self.is_dir():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+
+    def write_text(self, text: str) -> None:
+        """Write a small UTF-8 file, making its folders if need be."""
+        stream = self._fs.create(self._path)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def move_to(self, target: ClusterPath) -> None:
+        """Move this file or folder to a path that does not exist yet."""
+        if target.exists():
+            raise FileExistsError(str(target))
+        self._fs.mkdirs(target._path.getParent())
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not move {self} to {target}")
+
+    def create_temporary_dir(self) -> None:
+        """Make this new folder, to be removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(str(self))
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)

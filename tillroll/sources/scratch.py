@@ -1,0 +1,57 @@
+"""Intermediate results on shared storage, where they outlive any executor.
+
+They go into one new folder per application under ``spark.checkpoint.dir``. That folder, and
+nothing else, is removed when the application ends.
+"""
+
+import functools
+import pathlib
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillroll.sources.files import ClusterPath
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A path on shared storage that nothing uses yet."""
+    return f"{_application_folder(spark, _shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into Parquet, and return them as read from there.
+
+    This cuts the lineage, lets each reader prune columns, and gives the planner the real size of
+    the rows. Their order is lost; see :func:`checkpoint`.
+    """
+    path = scratch_path(rows.sparkSession, "stage")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, keeping their partitions and their order."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(scratch_path(rows.sparkSession, "checkpoints"))
+    return rows.checkpoint()
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured
+    if spark.sparkContext.master.startswith("local"):
+        return pathlib.Path(tempfile.gettempdir()).as_uri()
+    from_context = spark.sparkContext.getCheckpointDir()
+    if from_context is None:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return from_context
+
+
+@functools.lru_cache(maxsize=32)
+def _application_folder(spark: SparkSession, parent: str) -> str:
+    folder = ClusterPath(spark, parent) / f"tillroll-{uuid.uuid4().hex}"
+    folder.create_temporary_dir()
+    return str(folder)
