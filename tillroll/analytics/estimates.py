@@ -27,17 +27,23 @@ def approx_best_sellers(spark: SparkSession, source: Source, one_in: int = 5000)
     All of them appear, and none that is less than half as frequent. ``approx_lines`` is off by at
     most ``total_lines / (2 * one_in)``.
     """
-    # A sketch of m items never underestimates, and overestimates by less than 2.7 / m of the total.
-    items = 8 * one_in
+    # A sketch of m items is off by less than 2.7 / m of the total: a quarter of the threshold.
+    items = 11 * one_in
+    combined = [F.expr(f"approx_top_k_combine(sketch, {items:d}) AS sketch"), F.sum("n").alias("n")]
     return (
         Store.of(spark, source)
         .invoice_lines.where(F.col("track_id").isNotNull())
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
-        .agg(F.expr(f"approx_top_k_accumulate(track_id, {items:d}) AS sketch"), F.count("*").alias("n"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {items:d}) AS sketch"), F.sum("n").alias("n"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(track_id, {items:d}) AS sketch"),
+            F.count("*").alias("n"),
+        )
+        # Without a grouping key, Spark's combine fails on partitions that hold no sketch.
+        .groupBy(F.lit("all"))
+        .agg(*combined)
         .select(F.expr(f"inline(approx_top_k_estimate(sketch, {2 * one_in:d}))"), "n")
         .toDF("track_id", "approx_lines", "total_lines")
-        .where(F.col("approx_lines") * one_in > F.col("total_lines"))
+        .where(F.col("approx_lines") / F.col("total_lines") >= 0.75 / one_in)
     )
 
 
