@@ -10,7 +10,7 @@ import pytest
 
 from tests.support import duck, frame, tuples
 from tillroll.analytics.baskets import artist_copurchase_rank
-from tillroll.operators.baskets import frequent_pairs, neighbor_counts
+from tillroll.operators.baskets import PairThreshold, frequent_pairs, neighbor_counts
 from tillroll.operators.graphs import ancestors, basket_pagerank, connected_components
 
 
@@ -55,7 +55,8 @@ def test_frequent_pairs_are_exact_with_overlapping_large_baskets(spark, min_toge
         for (a, b), n in pair_counts(baskets).items()
         if n >= min_together and n >= min_jaccard * (support[a] + support[b] - n)
     ]
-    pairs = frequent_pairs(members_of(spark, baskets).drop("size"), min_together, min_jaccard)
+    members = members_of(spark, baskets).drop("size")
+    pairs = frequent_pairs(members, PairThreshold(min_together, min_jaccard))
     found = tuples(pairs.select("item_a", "item_b", "n_a", "n_b", "n_together"))
     assert sorted(found) == sorted(expected)
 
@@ -68,7 +69,7 @@ def test_neighbor_counts_are_exact_with_overlapping_large_baskets(spark):
 
 def test_a_basket_with_twenty_billion_pairs_is_not_expanded(spark):
     members = members_of(spark, [range(200_000), {1, 2, 3}, {1, 2, -1}])
-    pairs = frequent_pairs(members.drop("size"), min_together=3)
+    pairs = frequent_pairs(members.drop("size"), PairThreshold(3))
     assert tuples(pairs.select("item_a", "item_b", "n_together")) == [(1, 2, 3)]
     counts = dict(tuples(neighbor_counts(members).groupBy("n_neighbors").count()))
     assert counts == {199_999: 199_998, 200_000: 2, 2: 1}

@@ -125,4 +125,5 @@ def test_sql_can_join_the_views_to_the_tables(spark, awkward):
 def test_each_report_needs_only_the_tables_that_it_declares(spark, empty):
     whole = Store(spark, empty)
     for report in REPORTS:
-        report.build(spark, Store(spark, frames={name: whole.table(name) for name in report.tables}))
+        declared = {name: whole.table(name) for name in report.tables}
+        report.build(spark, Store(spark, frames=declared))

@@ -10,7 +10,7 @@ from tests.stores import AWKWARD_UPLOADS
 from tests.support import assert_as_defined, file_contents, plain, tuples
 from tillroll import Store
 from tillroll.jobs import audit, corrections, fact, load
-from tillroll.sources.tables import VersionedTable
+from tillroll.sources.files import ClusterPath
 
 
 def with_changes(spark, location, condition):
@@ -50,17 +50,26 @@ def test_feeds_can_be_merged_out_of_order_and_twice(spark, awkward, tmp_path):
     assert file_contents(pathlib.Path(awkward)) == source
 
 
-@pytest.mark.parametrize("job", [corrections.invoice_line_merge, corrections.monthly_sales_refresh])
-def test_a_restart_with_a_longer_feed_equals_one_unbroken_run(
-    spark, awkward, tmp_path, monkeypatch, job
+@pytest.mark.parametrize(
+    ("job", "stored_in"),
+    [
+        (corrections.invoice_line_merge, corrections.merged_lines),
+        (corrections.monthly_sales_refresh, corrections.restated_months),
+    ],
+)
+def test_a_stop_keeps_the_earlier_table_and_a_restart_equals_one_unbroken_run(
+    spark, awkward, tmp_path, monkeypatch, job, stored_in
 ):
-    def stop(*args, **options):
+    def stop_before_commit(*args):
         raise ConnectionError
 
+    job(spark, with_changes(spark, awkward, "change_id < 100"), str(tmp_path))
+    table = stored_in(spark, str(tmp_path))
+    earlier = Counter(tuples(table.read()))
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(VersionedTable, "upsert", stop)
+        patch.setattr(ClusterPath, "write_text", stop_before_commit)
         job(spark, awkward, str(tmp_path))
-    job(spark, with_changes(spark, awkward, "change_id < 100"), str(tmp_path))
+    assert Counter(tuples(table.read())) == earlier
     assert_as_defined(job, awkward, tuples(job(spark, awkward, str(tmp_path))))
 
 

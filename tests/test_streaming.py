@@ -62,9 +62,9 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(
     def upsert_and_fail(table, rows, version, **options):
         upsert(table, rows, version, **options)
         if version == 1:
-            raise ConnectionError("the job is stopped here")
+            raise ConnectionError("stopped")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped here"):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         patch.setattr(VersionedTable, "upsert", upsert_and_fail)
         run(job)
 
@@ -80,7 +80,8 @@ def test_a_late_invoice_joins_two_stored_visits(run, deliver):
 
     deliver("invoices", [(1, 7, "2024-05-01 10:00", "1"), (2, 7, "2024-05-01 11:00", None)])
     assert visits() == [("10:00", "10:00", 1, "1.00"), ("11:00", "11:00", 1, None)]
-    deliver("invoices", [(3, 7, "2024-05-01 10:30", "2"), (4, 7, "2024-05-01 11:30:00.000001", "4")])
+    just_too_late = "2024-05-01 11:30:00.000001"
+    deliver("invoices", [(3, 7, "2024-05-01 10:30", "2"), (4, 7, just_too_late, "4")])
     assert visits() == [("10:00", "11:00", 3, "3.00"), ("11:30", "11:30", 1, "4.00")]
 
 

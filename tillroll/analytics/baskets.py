@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.baskets import frequent_pairs, neighbor_counts
+from tillroll.operators.baskets import PairThreshold, frequent_pairs, neighbor_counts
 from tillroll.operators.combine import concurrently
 from tillroll.operators.graphs import basket_pagerank, connected_components
 from tillroll.operators.joins import lookup
@@ -24,7 +24,7 @@ def track_pair_affinity(spark: SparkSession, source: Source, min_together: int =
     members = _track_baskets(Store.of(spark, source))
     n_baskets = members.agg(F.count_distinct("basket")).scalar()
     together = F.col("n_together")
-    return frequent_pairs(members, min_together).select(
+    return frequent_pairs(members, PairThreshold(min_together)).select(
         F.col("item_a").alias("track_a"),
         F.col("item_b").alias("track_b"),
         together,
@@ -47,7 +47,8 @@ def track_bundle_groups(
     smallest track id.
     """
     members = _track_baskets(Store.of(spark, source))
-    links = stage(frequent_pairs(members, min_together, min_overlap).select("item_a", "item_b"))
+    pairs = frequent_pairs(members, PairThreshold(min_together, min_overlap))
+    links = stage(pairs.select("item_a", "item_b"))
     tracks = connected_components(links, "item_a", "item_b").toDF("track_id", "group_id")
     sizes = tracks.groupBy("group_id").agg(F.count("*").alias("group_size"))
     degrees = (

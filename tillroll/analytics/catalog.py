@@ -48,9 +48,17 @@ def track_price_history(spark: SparkSession, source: Source) -> DataFrame:
     """
     store = Store.of(spark, source)
     lines = store.invoice_lines.drop("quantity").dropna()
-    dated = lookup(lines, store.invoices.select("invoice_id", "invoice_date").dropna(), "invoice_id")
-    return value_runs(dated, "track_id", "invoice_date", "invoice_line_id", "unit_price").toDF(
-        "track_id", "period_no", "unit_price", "previous_price", "first_sold", "last_sold", "n_lines"
+    dates = store.invoices.select("invoice_id", "invoice_date").dropna()
+    dated = lookup(lines, dates, "invoice_id")
+    periods = value_runs(dated, "track_id", "invoice_date", "invoice_line_id", "unit_price")
+    return periods.withColumnsRenamed(
+        {
+            "run_no": "period_no",
+            "previous_value": "previous_price",
+            "run_start": "first_sold",
+            "run_end": "last_sold",
+            "run_length": "n_lines",
+        }
     )
 
 
@@ -91,7 +99,9 @@ def album_sell_through(spark: SparkSession, source: Source) -> DataFrame:
     contents = (
         tracks.join(line_totals(store.invoice_lines, "track_id"), "track_id", "left")
         .groupBy("album_id")
-        .agg(F.count("*").alias("n_tracks"), F.count("n_lines").alias("tracks_sold"), *sums("cents"))
+        .agg(
+            F.count("*").alias("n_tracks"), F.count("n_lines").alias("tracks_sold"), *sums("cents")
+        )
     )
     purchases = (
         lookup(store.invoice_lines.select("invoice_id", "track_id").dropna(), tracks, "track_id")

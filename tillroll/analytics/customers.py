@@ -8,11 +8,11 @@ share of all invoices is short.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import money, money_per, percent, revenue
-from tillroll.functions.periods import day_of, month_label, month_of, months_apart, year_of
+from tillroll.functions.money import money_per, percent, revenue
+from tillroll.functions.periods import day_of, month_label, month_of, months_apart
 from tillroll.operators.joins import HotKeys, lookup
 from tillroll.operators.ordered import running_totals
-from tillroll.operators.series import cumulative, fill_gaps
+from tillroll.operators.series import cumulative
 from tillroll.plans.sales import customer_periods, sold_invoices, sums
 from tillroll.sources.scratch import stage
 from tillroll.sources.store import Source, Store
@@ -54,7 +54,7 @@ def customer_rfm_scores(spark: SparkSession, source: Source, grades: int = 5) ->
 
 
 def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
-    """For each month's new customers: how many buy in each later month, and what they have spent."""
+    """How many of each month's new customers buy in later months, and what they have spent."""
     months = customer_periods(Store.of(spark, source), "month", month_of)
     cohort = Window.partitionBy("cohort").orderBy("months_since")
     return (
@@ -74,43 +74,6 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def yearly_revenue_bridge(spark: SparkSession, source: Source) -> DataFrame:
-    """Each year's change in revenue, split by customers gained, lost, grown and shrunk.
-
-    ``previous_revenue`` plus the four parts is ``revenue``. Years without sales have a row too.
-    """
-    years = customer_periods(Store.of(spark, source), "year", year_of)
-    seen_from_both_years = F.expr(
-        "stack(2, year, cents, NULL, year + 1, NULL, cents) AS (year, now, before)"
-    )
-    now, before = F.col("now"), F.col("before")
-    parts = {
-        "previous_revenue": before,
-        "gained": F.when(before.isNull(), now),
-        "lost": F.when(now.isNull(), -before),
-        "grown": F.when(now > before, now - before),
-        "shrunk": F.when(now < before, now - before),
-        "revenue": now,
-    }
-    bridges = (
-        years.select("customer_id", seen_from_both_years)
-        .groupBy("customer_id", "year")
-        .agg(*sums("now", "before"))
-        .groupBy("year")
-        .agg(*[F.zeroifnull(F.sum(part)).alias(name) for name, part in parts.items()])
-    )
-    # The first year has no year before it, and the last row is the year after the last sale.
-    series = Window.orderBy("year")
-    inside = F.lag("year").over(series).isNotNull() & F.lead("year").over(series).isNotNull()
-    return (
-        fill_gaps(bridges, [], "year", F.lit(1))
-        .withColumn("inside", inside)
-        .where("inside")
-        .select("year", *[money(name).alias(name) for name in parts])
-        .orderBy("year")
-    )
-
-
 def rolling_active_customers(spark: SparkSession, source: Source, days: int = 30) -> DataFrame:
     """Exact distinct buyers, invoices and revenue of the last ``days`` days, per country and day.
 

@@ -66,7 +66,9 @@ def approx_invoice_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def approx_buyer_counts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def approx_buyer_counts(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Distinct buyers per genre and month, per genre, per month and in all, within 5%.
 
     One sketch per genre and month is stored in :func:`buyer_sketches`. All four groupings are

@@ -1,12 +1,17 @@
-"""Where the differences in reports 1.4 and 5.8 come from."""
+"""Faults in the data, and how much revenue they move or hide."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import MONEY, revenue
+from tillroll.functions.periods import day_of
+from tillroll.functions.text import plain_name
+from tillroll.operators.combine import stacked
 from tillroll.operators.joins import lookup
+from tillroll.operators.series import cumulative
 from tillroll.plans.reconciliation import invoice_statuses
-from tillroll.plans.sales import amounts, sums
+from tillroll.plans.sales import amounts, sales_by, sold_invoices, sums
+from tillroll.sources.schemas import FOREIGN_KEYS, STORE_TABLES
 from tillroll.sources.store import Source, Store
 
 
@@ -44,6 +49,92 @@ def revenue_gap_breakdown(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def key_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Check every foreign key for a target, and every id for repeats, which inflate joins.
+
+    One row per key column. ``n_broken`` counts the rows that repeat an id after its first use, or
+    whose non-null value is not in the table that the column ``refers_to``.
+    """
+    store = Store.of(spark, source)
+    ids = [(table, schema.names[0], None) for table, schema in STORE_TABLES.items()]
+    return stacked(_audit_key(store, *key) for key in [*ids, *FOREIGN_KEYS])
+
+
+def country_spelling_variants(spark: SparkSession, source: Source) -> DataFrame:
+    """Countries that the reports split because they differ only in case or spacing.
+
+    Each spelling has its customers and their revenue. ``suggested_country`` is the spelling with
+    the most customers.
+    """
+    store = Store.of(spark, source)
+    alike = Window.partitionBy(plain_name("country"))
+    commonest = F.first("country").over(alike.orderBy(F.desc("n_customers"), "country"))
+    return (
+        store.customers.join(sales_by(sold_invoices(store), "customer_id"), "customer_id", "left")
+        .groupBy("country")
+        .agg(F.count("*").alias("n_customers"), *sums("cents"))
+        .withColumns({"suggested_country": commonest, "spellings": F.count("*").over(alike)})
+        .where(F.col("spellings") > 1)
+        .select("country", "suggested_country", "n_customers", revenue())
+    )
+
+
+def sales_gaps(spark: SparkSession, source: Source) -> DataFrame:
+    """The stretches of days on which the whole store has no lines, between two days that have.
+
+    The monthly reports step over such gaps without a word. ``n_invoices`` counts the invoices
+    dated in a gap, which tells lost lines from a store that was closed.
+    """
+    store = Store.of(spark, source)
+    itemised = store.invoice_lines.groupBy("invoice_id").agg(F.lit(1).alias("sold"))
+    last_sale = F.col("last_sale")
+    gap_end = F.lead(last_sale).over(Window.orderBy("sales_days")) - 1
+    return (
+        store.invoices.dropna(subset="invoice_date")
+        .join(itemised, "invoice_id", "left")
+        .groupBy(day_of("invoice_date").alias("day"))
+        .agg(F.max("sold").alias("sold"), F.count("*").alias("n_invoices"))
+        .withColumn("sales_days", cumulative("sold", Window.orderBy("day")))
+        .dropna(subset="sales_days")
+        .groupBy("sales_days")
+        .agg(
+            F.min("day").alias("last_sale"),
+            F.sum(F.when(F.isnull("sold"), F.col("n_invoices")).otherwise(0)).alias("n_invoices"),
+        )
+        .select(
+            (last_sale + 1).alias("gap_start"),
+            gap_end.alias("gap_end"),
+            F.date_diff(gap_end, last_sale).cast("bigint").alias("n_days"),
+            "n_invoices",
+        )
+        .where(F.col("n_days") > 0)
+        .orderBy("gap_start")
+    )
+
+
+def _audit_key(store: Store, table: str, column: str, refers_to: str | None) -> DataFrame:
+    values = store.table(table).groupBy(F.col(column).alias("value")).count()
+    if refers_to is None:
+        broken = F.col("count") - 1
+    else:
+        target = store.table(refers_to)
+        known = target.groupBy(target[0].alias("value")).agg(F.lit(True).alias("known"))
+        values = values.join(known, "value", "left")
+        broken = F.when(F.isnull("known"), F.col("count"))
+
+    def rows(amount: Column, name: str) -> Column:
+        return F.zeroifnull(F.sum(amount)).alias(name)
+
+    return values.agg(
+        F.lit(table).alias("table_name"),
+        F.lit(column).alias("column_name"),
+        F.lit(refers_to).cast("string").alias("refers_to"),
+        rows(F.col("count"), "n_rows"),
+        rows(F.when(F.isnull("value"), F.col("count")), "n_null"),
+        rows(F.when(F.isnotnull("value"), broken), "n_broken"),
+    )
+
+
 def _links(rows: DataFrame, row_id: str, table: DataFrame, key: str, missing: str) -> DataFrame:
     """Each row's ``link``: ``complete`` if its ``key`` is in ``table``, else ``missing``."""
     found = table.select(key, F.lit("complete").alias("link"))

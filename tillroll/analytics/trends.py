@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import money, money_per, revenue
+from tillroll.functions.money import exact, money, money_per, revenue
 from tillroll.functions.periods import day_of, month_label, month_of, year_of
 from tillroll.operators.joins import lookup
 from tillroll.operators.ranking import top_k_per_group
 from tillroll.operators.series import cumulative, fill_gaps, growth_percent, trailing_mean
-from tillroll.plans.catalog import artist_sales, with_genre
+from tillroll.plans.catalog import artist_sales, track_genres
 from tillroll.plans.sales import (
     amounts,
     best_selling_first,
@@ -16,6 +16,7 @@ from tillroll.plans.sales import (
     customer_periods,
     sales_by,
     sums,
+    track_periods,
 )
 from tillroll.sources.scratch import stage
 from tillroll.sources.store import Source, Store
@@ -28,9 +29,8 @@ def artist_monthly_trend(spark: SparkSession, source: Source) -> DataFrame:
     without lines earn 0.
     """
     store = Store.of(spark, source)
-    months = store.invoices.select("invoice_id", month_of("invoice_date").alias("month")).dropna()
-    lines = lookup(amounts(store.invoice_lines), months, "invoice_id")
-    per_track = sales_by(lines, "month", "track_id").join(store.tracks, "track_id")
+    dated = track_periods(store, "month", month_of).dropna(subset="month")
+    per_track = dated.join(store.tracks, "track_id")
     earned = artist_sales(store, per_track, "month").select("artist_id", "month", "cents").fillna(0)
     series = Window.partitionBy("artist_id").orderBy("month")
     return fill_gaps(earned, ["artist_id"], "month", F.expr("INTERVAL 1 MONTH")).select(
@@ -102,9 +102,8 @@ def daily_revenue_outliers(
     # With n days, z squared is distance^2 * (n - 1) / (spread * n). Both are whole numbers, so a
     # day exactly on the threshold, or a flat baseline, is not left to floating point.
     n = baseline_days
-    total = F.col("total").cast("decimal(19,0)")
-    exact = F.col("cents").cast("decimal(19,0)")
-    distance = exact * n - total
+    earned, total = exact("cents"), exact("total")
+    distance = earned * n - total
     spread = F.col("squares") * n - total * total
     is_outlier = (spread > 0) & (distance * distance * (n - 1) > spread * (n * threshold**2))
     return (
@@ -113,7 +112,7 @@ def daily_revenue_outliers(
             {
                 "n_days": F.count("*").over(baseline),
                 "total": F.sum("cents").over(baseline),
-                "squares": F.sum(exact * exact).over(baseline),
+                "squares": F.sum(earned * earned).over(baseline),
             }
         )
         .where((F.col("n_days") == n) & is_outlier)
@@ -138,10 +137,12 @@ def sales_cube(spark: SparkSession, source: Source) -> DataFrame:
     Each step doubles fewer rows than the last, and all counts are plain counts.
     """
     store = Store.of(spark, source)
-    genres = with_genre(store, store.tracks.select("track_id", "genre_id"), "inner").drop("genre_id")
-    lines = lookup(amounts(store.invoice_lines), genres, "track_id", "left")
+    lines = lookup(amounts(store.invoice_lines), track_genres(store), "track_id", "left")
     invoices = store.invoices.select(
-        "invoice_id", "customer_id", year_of("invoice_date").alias("year"), F.lit(1).alias("n_invoices")
+        "invoice_id",
+        "customer_id",
+        year_of("invoice_date").alias("year"),
+        F.lit(1).alias("n_invoices"),
     )
     customers = store.customers.select("customer_id", "country", F.lit(1).alias("n_customers"))
 

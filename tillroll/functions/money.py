@@ -10,7 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(20,2)"
-_WHOLE = "decimal(19,0)"
 
 
 def _column(value: Column | str) -> Column:
@@ -33,7 +32,7 @@ def line_cents() -> Column:
 
 def money(amount_in_cents: Column | str) -> Column:
     """Cents as a two-place decimal."""
-    return (_column(amount_in_cents).cast(_WHOLE) / 100).cast(MONEY)
+    return (exact(amount_in_cents) * F.expr("0.01")).cast(MONEY)
 
 
 def revenue() -> Column:
@@ -41,23 +40,31 @@ def revenue() -> Column:
     return money("cents").alias("revenue")
 
 
+def exact(number: Column | str) -> Column:
+    """A ``bigint`` as a decimal, whose products have room for 38 digits."""
+    return _column(number).cast("decimal(19,0)")
+
+
 def percent(part: Column | str, whole: Column | str) -> Column:
-    """One integer as a percentage of another, to two places; null if ``whole`` is zero."""
-    return _rounded_quotient(_column(part).cast(_WHOLE) * 100, _column(whole).cast(_WHOLE))
+    """One ``bigint`` as a percentage of another, to two places; null if ``whole`` is zero."""
+    return (_whole_quotient(part, 100_000, whole) * F.expr("0.001")).cast(MONEY)
 
 
 def money_per(amount_in_cents: Column | str, count: Column | str) -> Column:
     """Cents divided by a count, as money; null if the count is zero."""
-    return _rounded_quotient(
-        _column(amount_in_cents).cast(_WHOLE), _column(count).cast(_WHOLE) * 100
-    )
+    return (_whole_quotient(amount_in_cents, 10, count) * F.expr("0.001")).cast(MONEY)
 
 
-def _rounded_quotient(dividend: Column, divisor: Column) -> Column:
-    """Divide and round once, to two places, halves away from zero.
+def _whole_quotient(dividend: Column | str, factor: int, divisor: Column | str) -> Column:
+    """``dividend * factor / divisor``, cut off towards zero.
 
-    Decimal division itself rounds, which can lift a quotient onto a half that it was just short
-    of. Cutting the quotient off after three places makes the division exact.
+    Callers cut off after the third place and then round to two, halves away from zero. That is
+    exact, whereas a decimal division rounds too, and can lift a quotient onto a half that it was
+    just short of. Decimals are slow, so they take over only where a ``bigint`` would overflow.
     """
-    scaled = dividend * 1000
-    return F.try_divide(scaled - F.try_mod(scaled, divisor), divisor * 1000).cast(MONEY)
+    divisor = F.nullifzero(divisor)
+    narrow, wide = F.try_multiply(dividend, F.lit(factor)), exact(dividend) * factor
+    return F.coalesce(
+        F.call_function("div", narrow, divisor),
+        ((wide - wide % divisor) / divisor).cast("decimal(25,0)"),
+    )

@@ -15,7 +15,7 @@ FAULTS = ("no_invoice", "no_track", "no_amount", "price_mismatch", "repeated")
 
 
 def invoice_line_audit(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Write each line to :func:`audited_lines` as flagged or clean; return the flagged lines' faults.
+    """Write each line to :func:`audited_lines` as flagged or clean, and return the faults found.
 
     A line is flagged if its invoice or track is missing, its price or quantity is null, its price
     differs from the catalog's, or a line with a smaller id on the same invoice has the same

@@ -18,22 +18,21 @@ _MONTH_MEASURES = ("n_invoices", "units_sold", "revenue", "n_quantities", "n_amo
 
 
 def invoice_line_merge(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Merge the change feed into the invoice lines stored in ``output``; return those that remain.
+    """Merge the change feed into the lines stored in ``output``, and return those that remain.
 
-    The first run stores a copy of ``invoice_lines``. Every run then writes only the lines for which
-    the feed is newer than the table, so feeds can be repeated, overlap or come out of order.
+    The first run stores ``invoice_lines`` with the feed applied. Later runs write only the lines
+    for which the feed is newer than the table, so feeds can repeat, overlap or come out of order.
     """
     store = Store.of(spark, source)
     changes = latest_changes(store.invoice_line_changes)
     table = merged_lines(spark, output or scratch_path(spark, "merge"))
     if table.latest_version() is None:
-        untouched = {"last_change_id": F.lit(None), "is_deleted": F.lit(False)}
-        table.replace(store.invoice_lines.withColumns(untouched))
-
-    applied = table.read().select("invoice_line_id", F.col("last_change_id").alias("applied"))
-    is_news = F.isnull("applied") | (F.col("last_change_id") > F.col("applied"))
-    known = applied.where(F.col("applied").isNotNull())
-    table.upsert(changes.join(known, "invoice_line_id", "left").where(is_news))
+        untouched = store.invoice_lines.join(changes, "invoice_line_id", "left_anti")
+        table.replace(stacked([untouched.withColumn("is_deleted", F.lit(False)), changes]))
+    else:
+        applied = table.read().selectExpr("invoice_line_id", "last_change_id AS applied").dropna()
+        is_news = F.isnull("applied") | (F.col("last_change_id") > F.col("applied"))
+        table.upsert(changes.join(applied, "invoice_line_id", "left").where(is_news))
     return table.read().where(~F.col("is_deleted")).drop("is_deleted")
 
 

@@ -21,7 +21,7 @@ def sales_fact_build(spark: SparkSession, source: Source, output: str | None = N
     store = Store.of(spark, source)
     lines = store.invoice_lines
     tracks = store.tracks.select("track_id", "track_name", "album_id", "genre_id")
-    catalog = with_genre(store, with_artist(store, tracks)).drop("album_id", "artist_id", "genre_id")
+    catalog = with_genre(store, with_artist(store, tracks))
     # The catalog's long texts are joined last, so that they take part in only one shuffle.
     billed = lookup(lines, invoices_with_country(store, "left"), "invoice_id", "left")
     wide = lookup(billed, catalog, "track_id", "left", HotKeys(lines, "track_id"))

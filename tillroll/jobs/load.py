@@ -52,9 +52,10 @@ def invoice_text_load(spark: SparkSession, source: Source, output: str | None =
     uploads = lookup(parsed, stage(resent), "invoice_id", "left").withColumn(
         "status", F.coalesce("fault", outdated, F.lit("loaded"))
     )
+    bad = parsed.dropna(subset="fault").withColumnRenamed("fault", "status")
     writes = {
         loaded_invoices(spark, output): uploads.where(F.col("status") == "loaded"),
-        quarantine(spark, output): parsed.dropna(subset="fault").withColumnRenamed("fault", "status"),
+        quarantine(spark, output): bad,
     }
     concurrently(spark, lambda table: table.replace(writes[table]), writes)
     return uploads.select("upload_id", "status", *_FIELD_FORMS)

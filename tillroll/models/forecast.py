@@ -36,7 +36,7 @@ def revenue_forecast(spark: SparkSession, source: Source) -> DataFrame:
         "step", months_apart("month", latest) + F.col("held_out")
     )
     curve = stage(_store_curve(phased))
-    shares = phased.groupBy("market", "held_out").agg(_recent("cents").alias("recent_cents"))
+    shares = phased.groupBy("market", "held_out").agg(_recent(F.col("cents")).alias("recent_cents"))
     forecasts = shares.join(curve, "held_out").withColumn(
         "forecast", F.col("recent_cents") * F.col("per_recent_cent") / 100
     )
@@ -62,16 +62,20 @@ def _store_curve(phased: DataFrame) -> DataFrame:
     trend needs a year of months, and a season two sightings.
     """
     step = F.col("step")
-    known = F.zeroifnull(F.sum(F.when(step <= 0, F.col("cents"))))
-    months = phased.groupBy("held_out", F.least(step, F.lit(0)).alias("step")).agg(known.alias("cents"))
+    months = (
+        phased.withColumn("cents", F.when(step <= 0, F.col("cents")).otherwise(0))
+        .groupBy("held_out", "step")
+        .agg(*sums("cents"))
+    )
     earned = F.when(F.col("cents") > 0, F.col("cents"))
     phase = Window.partitionBy("held_out")
     season = Window.partitionBy("held_out", F.pmod(step, 12))
 
-    mean = F.avg(earned).over(phase)
-    line = F.regr_intercept(earned, step).over(phase) + F.regr_slope(earned, step).over(phase) * step
+    mean, slope = F.avg(earned).over(phase), F.regr_slope(earned, step).over(phase)
+    line = F.regr_intercept(earned, step).over(phase) + slope * step
     trend = F.when(F.count(earned).over(phase) >= 12, F.greatest(line, mean * _TREND_FLOOR))
-    swing = F.when(F.count(earned).over(season) >= 2, F.median(earned / F.col("trend")).over(season))
+    usual_swing = F.median(earned / F.col("trend")).over(season)
+    swing = F.when(F.count(earned).over(season) >= 2, usual_swing)
     recent = _recent(F.when(earned.isNotNull(), F.col("expected"))).over(phase)
     return (
         fill_gaps(months, ["held_out"], "step", F.lit(1), through=F.lit(HORIZON))
@@ -82,7 +86,7 @@ def _store_curve(phased: DataFrame) -> DataFrame:
     )
 
 
-def _recent(amount: Column | str) -> Column:
+def _recent(amount: Column) -> Column:
     """The sum of an amount over the months that may be learned from, older ones counting less."""
     weight = F.when(F.col("step") <= 0, F.pow(2, F.col("step") / _HALF_LIFE))
-    return F.sum(F.try_multiply(amount, weight))
+    return F.sum(amount * weight)

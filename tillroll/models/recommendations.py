@@ -17,7 +17,8 @@ from tillroll.sources.store import Source, Store
 # know, and how many purchases' worth of trust the whole store gets before any are seen.
 _SHELF_WEIGHTS = {"store": 0.3, "genre": 0.6, "artist": 0.1}
 _PRIOR_PURCHASES = 3
-_POSITIONS_PER_ROW = 10_000
+_NEW_PER_ARTIST = 3
+_POSITIONS_PER_PART = 10_000
 _SHELF = ["kind", "shelf_id"]
 
 
@@ -40,7 +41,7 @@ def track_recommendations(
     outcomes = purchases.select(
         "customer_id", "track_id", (F.col("first_day") > cutoff).alias("bought_later")
     )
-    # Among the proposals, ``bought_later`` is false for an owned track and null for one never bought.
+    # Here ``bought_later`` is false for a track already owned, and null for one never bought.
     offers = (
         stacked([_proposals(owned, n), outcomes])
         .groupBy("customer_id", "track_id")
@@ -70,8 +71,8 @@ def _purchases(store: Store) -> DataFrame:
 def _proposals(owned: DataFrame, n: int) -> DataFrame:
     """Scored tracks from the front of each customer's shelves.
 
-    A shelf is read ``n`` tracks further than the customer owns of it, so even someone who has
-    bought nearly everything gets ``n`` new tracks while there are any.
+    The store's and a genre's shelf are read ``n`` tracks further than the customer owns of them,
+    so even someone who has bought nearly everything gets ``n`` new tracks while there are any.
     """
     shelves = F.expr(
         "stack(3, 'store', 0L, 'genre', genre_id, 'artist', artist_id) AS (kind, shelf_id)"
@@ -91,16 +92,20 @@ def _proposals(owned: DataFrame, n: int) -> DataFrame:
         F.sum("buyers").alias("shelf_buyers"),
     )
     tastes = picks.groupBy("customer_id", *_SHELF).agg(F.count("*").alias("n_owned"))
-    last = F.least(F.col("front") + F.col("n_owned") + (n - 1), "back")
-    part_end = F.least(F.col("part") + (_POSITIONS_PER_ROW - 1), last)
+    depth = F.col("n_owned") + F.when(F.col("kind") == "artist", _NEW_PER_ARTIST).otherwise(n)
+    last = F.least(F.col("front") + depth - 1, "back")
+    # A long read, such as a guest account's, is cut into parts that go to different tasks.
     visits = (
         lookup(tastes, extents, _SHELF, hot=HotKeys(picks, _SHELF))
-        .withColumn("part", F.explode(F.sequence("front", last, F.lit(_POSITIONS_PER_ROW))))
+        .withColumn("part", F.explode(F.sequence("front", last, F.lit(_POSITIONS_PER_PART))))
         .select(
             "customer_id",
             (_affinity() / F.col("shelf_buyers")).alias("per_buyer"),
-            F.explode(F.sequence("part", part_end)).alias("position"),
+            "part",
+            F.least(F.col("part") + (_POSITIONS_PER_PART - 1), last).alias("part_end"),
         )
+        .repartition("customer_id", "part")
+        .select("customer_id", "per_buyer", F.expr("explode(sequence(part, part_end)) AS position"))
     )
     # Whole-number scores add up to the same in any order, which keeps ties and ranks repeatable.
     score = (F.col("per_buyer") * F.col("buyers") * 1e9).cast("bigint")

@@ -24,8 +24,9 @@ def customer_segments(
     """
     store = Store.of(spark, source)
     genre_ids = F.lit(_genre_ids(store)).cast("array<bigint>")
+    lines = customer_lines(store, "customer_id").select("customer_id", "track_id")
     profiles = stage(
-        with_known_genre(store, customer_lines(store, "customer_id").select("customer_id", "track_id"))
+        with_known_genre(store, lines)
         .groupBy("customer_id", "genre_id")
         .count()
         .groupBy("customer_id")

@@ -4,83 +4,73 @@ The input, ``members``, has one row per ``basket`` and integer ``item``. It is r
 so it should be staged.
 """
 
+from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.combine import stacked
 from tillroll.operators.joins import HotKeys, lookup
 from tillroll.operators.ranking import top_k_per_group
-from tillroll.sources.scratch import stage
-
-SMALL_BASKET = 16
+from tillroll.sources.scratch import stage, stage_all
 
+_SMALL_BASKET = 16
+# Bounds a list per item. An item stays in any further baskets, so no pair is lost.
 _MOST_SET_ASIDE = 32
 _ITEMS_PER_BLOCK = 256
+_PAIR = ("item_a", "item_b", "n_a", "n_b")
+
+
+@dataclass(frozen=True)
+class PairThreshold:
+    """How many baskets two items must share, and what part of the baskets that hold either."""
 
+    min_together: int
+    min_jaccard: Fraction = Fraction(0)
 
-def frequent_pairs(
-    members: DataFrame,
-    min_together: int,
-    min_jaccard: Fraction = Fraction(0),
-    small_basket: int = SMALL_BASKET,
-) -> DataFrame:
-    """The pairs that share ``min_together`` baskets, and ``min_jaccard`` of those holding either.
+    def passes(self, n_together: Column, n_a: str = "n_a", n_b: str = "n_b") -> Column:
+        """The test for two items whose own numbers of baskets are in ``n_a`` and ``n_b``."""
+        n_either = F.col(n_a) + F.col(n_b) - n_together
+        similar = n_together * self.min_jaccard.denominator >= n_either * self.min_jaccard.numerator
+        return (n_together >= self.min_together) & similar
 
-    Returns ``item_a`` below ``item_b``, ``n_together``, and each item's baskets as ``n_a``, ``n_b``.
+
+def frequent_pairs(members: DataFrame, threshold: PairThreshold) -> DataFrame:
+    """Every pair of items that passes the threshold.
+
+    Returns ``item_a`` below ``item_b``, ``n_together``, and their baskets ``n_a`` and ``n_b``.
 
     This is prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). An item that needs ``k``
     shared baskets to qualify is set aside from its ``k - 1`` largest. The smallest basket that a
     qualifying pair shares is never one of those, so the pair still meets there. Whether it also
     shares a basket that was set aside is then looked up. A giant basket thus costs about its size
-    instead of its square. Baskets of up to ``small_basket`` items are not worth setting aside.
+    instead of its square. Small baskets are not worth setting aside.
     """
-    support = stage(members.groupBy("item").agg(F.count("*").alias("n")))
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     hot_baskets, hot_items = HotKeys(members, "basket"), HotKeys(members, "item")
-    large = stage(lookup(members, sizes.where(F.col("size") > small_basket), "basket", hot=hot_baskets))
-
-    most_aside = _MOST_SET_ASIDE if min_jaccard else min(min_together - 1, _MOST_SET_ASIDE)
-    largest = top_k_per_group(large, ["item"], most_aside, [F.desc("size"), "basket"], "place")
-    too_few = (F.col("place") < min_together) | (
-        F.col("place") * min_jaccard.denominator < F.col("n") * min_jaccard.numerator
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    support, large = stage_all(
+        members.groupBy("item").agg(F.count("*").alias("n")),
+        lookup(members, sizes.where(F.col("size") > _SMALL_BASKET), "basket", hot=hot_baskets),
     )
-    aside = stage(largest.join(support, "item").where(too_few).select("basket", "item"))
+    aside = stage(_set_aside(large, support, threshold))
 
     small = lookup(members, large.select("basket").distinct(), "basket", "left_anti", hot_baskets)
     rest = large.join(aside, ["basket", "item"], "left_anti")
     blocks = rest.groupBy("basket").agg(F.ceil(F.count("*") / _ITEMS_PER_BLOCK).alias("n_blocks"))
-    meeting = stacked([small, lookup(rest, blocks, "basket", hot=hot_baskets)])
-    met = _count_meetings(meeting.fillna({"n_blocks": 1}))
+    rest = lookup(rest, blocks, "basket", hot=hot_baskets)
+    met = _count_meetings(stacked([small.withColumn("n_blocks", F.lit(1)), rest]))
 
     aside_lists = aside.groupBy("item").agg(F.collect_list("basket").alias("aside"))
     items = support.join(aside_lists, "item", "left").withColumn("aside", F.nvl("aside", F.array()))
     for side in "ab":
         met = lookup(met.withColumnRenamed(f"item_{side}", "item"), items, "item", hot=hot_items)
         met = met.withColumnsRenamed({name: f"{name}_{side}" for name in items.columns})
-
-    def qualifies(n_together):
-        either = F.col("n_a") + F.col("n_b") - n_together
-        similar = n_together * min_jaccard.denominator >= either * min_jaccard.numerator
-        return (n_together >= min_together) & similar
-
     candidates = stage(
-        met.withColumn("unseen", F.array_union("aside_a", "aside_b"))
-        .where(qualifies(F.col("n_met") + F.array_size("unseen")))
-        .select("item_a", "item_b", "n_a", "n_b", "n_met", "unseen")
-    )
-    pair = ["item_a", "item_b", "n_a", "n_b"]
-    also_met = candidates.select(*pair, F.explode("unseen").alias("basket"), F.lit(1).alias("n_met"))
-    for item in ("item_a", "item_b"):
-        holds = large.select("basket", F.col("item").alias(item))
-        also_met = lookup(also_met, holds, ["basket", item], "left_semi")
-    return (
-        stacked([candidates, also_met])
-        .groupBy(*pair)
-        .agg(F.sum("n_met").alias("n_together"))
-        .where(qualifies(F.col("n_together")))
+        met.select(*_PAIR, "n_met", F.array_union("aside_a", "aside_b").alias("unseen"))
+        .where(threshold.passes(F.col("n_met") + F.array_size("unseen")))
     )
+    return _add_unseen(candidates, large).where(threshold.passes(F.col("n_together")))
 
 
 def neighbor_counts(members: DataFrame) -> DataFrame:
@@ -90,31 +80,51 @@ def neighbor_counts(members: DataFrame) -> DataFrame:
     alone. Its other baskets are merged as bitmaps, 64 ids to a word, and add only the bits that the
     largest lacks.
     """
-    order = [F.desc("size"), "basket"]
-    largest = stage(top_k_per_group(members, ["item"], 1, order))
-    words = members.groupBy("basket", "size", F.shiftright("item", 6).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, int(item & 63))")).alias("bits")
+    bits = F.bit_or(F.expr("shiftleft(1L, int(item & 63))")).alias("bits")
+    largest, words = stage_all(
+        top_k_per_group(members, ["item"], 1, _largest_first()),
+        members.groupBy("basket", "size", F.shiftright("item", 6).alias("word")).agg(bits),
     )
 
+    # A basket's words are dealt into blocks, so that no task merges a large basket alone.
     n_blocks = F.ceil(F.col("size") / _ITEMS_PER_BLOCK)
-    largest_ids = largest.select("item", F.col("basket").alias("largest"))
-    others = (
-        lookup(members, largest_ids, "item")
+    blocks = words.withColumn("block", F.pmod(F.xxhash64("word"), n_blocks))
+    reached = (
+        lookup(members, largest.selectExpr("item", "basket AS largest"), "item")
         .where(F.col("basket") != F.col("largest"))
         .withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-    )
-    reached = (
-        others.join(words.withColumn("block", F.pmod(F.xxhash64("word"), n_blocks)), ["basket", "block"])
+        .join(blocks, ["basket", "block"])
         .groupBy("item", "largest", "word")
         .agg(F.bit_or("bits").alias("bits"))
     )
-    counted = words.select(F.col("basket").alias("largest"), "word", F.col("bits").alias("counted"))
-    new_bits = F.col("bits").bitwiseAND(F.bitwise_not(F.zeroifnull("counted")))
-    beyond = reached.join(counted, ["largest", "word"], "left").select("item", F.bit_count(new_bits).alias("n"))
-    within = largest.select("item", (F.col("size") - 1).alias("n"))
+    counted = words.selectExpr("basket AS largest", "word", "bits AS counted")
+    beyond = reached.join(counted, ["largest", "word"], "left").selectExpr(
+        "item", "bit_count(bits & ~zeroifnull(counted)) AS n"
+    )
+    within = largest.selectExpr("item", "size - 1 AS n")
     return within.unionByName(beyond).groupBy("item").agg(F.sum("n").alias("n_neighbors"))
 
 
+def _largest_first() -> list[Column | str]:
+    return [F.desc("size"), "basket"]
+
+
+def _set_aside(large: DataFrame, support: DataFrame, threshold: PairThreshold) -> DataFrame:
+    """Each item's largest baskets, for as long as they alone could not make a pair with it pass."""
+    largest = top_k_per_group(large, ["item"], _MOST_SET_ASIDE, _largest_first(), rank_as="place")
+    too_few = ~threshold.passes(F.col("place"), n_a="n", n_b="place")
+    return largest.join(support, "item").where(too_few).select("basket", "item")
+
+
+def _add_unseen(candidates: DataFrame, large: DataFrame) -> DataFrame:
+    """``n_together``: a pair's meetings, and the baskets set aside that hold both of its items."""
+    shared = candidates.select(*_PAIR, F.explode("unseen").alias("basket"), F.lit(1).alias("n_met"))
+    for item in ("item_a", "item_b"):
+        holding = large.select("basket", F.col("item").alias(item))
+        shared = lookup(shared, holding, ["basket", item], "left_semi")
+    return stacked([candidates, shared]).groupBy(*_PAIR).agg(F.sum("n_met").alias("n_together"))
+
+
 def _count_meetings(members: DataFrame) -> DataFrame:
     """``n_met`` per pair. A basket of several blocks is worked off one pair of blocks at a time."""
     own, other = F.col("own_block"), F.col("other_block")

@@ -5,6 +5,8 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import exact
+
 ABC_BOUNDS = (50, 80)
 
 
@@ -14,8 +16,8 @@ def abc_class(running: str, total: str, bounds: tuple[int, int] = ABC_BOUNDS) ->
     Shares are compared by multiplying out, so nothing is rounded. A zero total gives ``C``.
     """
     sign = F.signum(total).cast("int")
-    part = F.col(running).cast("decimal(19,0)") * 100 * sign
-    whole = F.nullifzero(F.abs(total)).cast("decimal(19,0)")
+    part = exact(running) * 100 * sign
+    whole = exact(F.nullifzero(F.abs(total)))
     a_bound, b_bound = bounds
     return F.when(part <= whole * a_bound, "A").when(part <= whole * b_bound, "B").otherwise("C")
 

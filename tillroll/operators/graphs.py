@@ -48,14 +48,15 @@ def ancestors(parents: DataFrame) -> DataFrame:
     return paths
 
 
-def basket_pagerank(members: DataFrame, damping: float = 0.85, tolerance: float = 9e-4) -> DataFrame:
+def basket_pagerank(
+    members: DataFrame, damping: float = 0.85, tolerance: float = 9e-4
+) -> DataFrame:
     """The PageRank ``score`` of each ``item``, where each shared basket adds 1 to a link's weight.
 
-    ``members`` has ``basket``, ``item`` and the basket's ``size``, which is at least 2. The links
-    are never built: what flows into an item is the sum over each of its baskets, less its own part.
+    ``members`` has ``basket``, ``item`` and the basket's ``size``, which is at least 2.
 
-    The links are symmetric, so score per unit of link weight solves a positive definite system.
-    Conjugate gradients take about a tenth of the passes that power iteration needs for it. They
+    The links are symmetric, so ``rate``, the score per unit of link weight, solves a positive
+    definite system. Conjugate gradients solve it in far fewer passes than power iteration. They
     stop when no residual exceeds ``tolerance`` times the teleport term, which proves that every
     score is within that fraction of the exact one.
     """
@@ -69,41 +70,51 @@ def basket_pagerank(members: DataFrame, damping: float = 0.85, tolerance: float
         return items.select("item", F.lit(0.0).alias("score"))
 
     weight, rate, residual = F.col("weight"), F.col("rate"), F.col("residual")
-    direction, effect = F.col("direction"), F.col("effect")
-    teleport = (1 - damping) / n_items
-    allowed = tolerance * teleport
-    state = items.withColumns(
-        {"rate": F.lit(1 / total_weight), "residual": teleport - (1 - damping) * weight / total_weight}
-    ).withColumn("direction", residual / weight)
-    inflow = F.col("gathered") - F.col("n_baskets") * direction
+    direction = F.col("direction")
+    effect = weight * direction - damping * F.col("inflow")
     products = [
         F.sum(direction * effect),
         F.sum(residual * residual / weight),
         F.sum(residual * effect / weight),
         F.sum(effect * effect / weight),
     ]
-    hot_items, hot_baskets = HotKeys(members, "item"), HotKeys(members, "basket")
+    teleport = (1 - damping) / n_items
+    allowed = tolerance * teleport
+    hot = {key: HotKeys(members, key) for key in ("item", "basket")}
 
+    state = (
+        items.withColumn("rate", F.lit(1 / total_weight))
+        .withColumn("residual", teleport - (1 - damping) * weight * rate)
+        .withColumn("direction", residual / weight)
+    )
     for _ in range(_MOST_RANK_STEPS):
-        sent = lookup(members, state.select("item", "direction"), "item", hot=hot_items)
-        pooled = sent.groupBy("basket").agg(F.sum(direction).alias("pooled"))
-        received = lookup(members, pooled, "basket", hot=hot_baskets)
-        gathered = received.groupBy("item").agg(F.sum("pooled").alias("gathered"))
-        state = stage(
-            state.join(gathered, "item")
-            .withColumn("effect", weight * direction - damping * inflow)
-            .drop("gathered")
-        )
+        state = stage(_with_inflow(state, members, hot))
         curvature, error, overlap, effect_size = state.agg(*products).first()
         step = error / curvature if error else 0.0
         next_error = error - 2 * step * overlap + step * step * effect_size
-        state = state.withColumns({"rate": rate + step * direction, "residual": residual - step * effect})
-        if next_error <= n_items * allowed**2 and state.where(F.abs(residual) > allowed).isEmpty():
+        state = state.withColumns(
+            {"rate": rate + step * direction, "residual": residual - step * effect}
+        )
+        may_be_done = next_error <= n_items * allowed**2
+        if may_be_done and state.where(F.abs(residual) > allowed).isEmpty():
             return state.select("item", (rate * weight).alias("score"))
         state = state.withColumn("direction", residual / weight + next_error / error * direction)
     raise RuntimeError(f"PageRank did not reach tolerance {tolerance} in {_MOST_RANK_STEPS} steps")
 
 
+def _with_inflow(items: DataFrame, members: DataFrame, hot: dict[str, HotKeys]) -> DataFrame:
+    """Set ``inflow``, the sum of ``direction`` over all of an item's links.
+
+    The links are never built: this is the sum over each of the item's baskets, less its own part.
+    """
+    sent = lookup(members, items.select("item", "direction"), "item", hot=hot["item"])
+    pooled = sent.groupBy("basket").agg(F.sum("direction").alias("pooled"))
+    received = lookup(members, pooled, "basket", hot=hot["basket"])
+    gathered = received.groupBy("item").agg(F.sum("pooled").alias("pooled"))
+    inflow = F.col("pooled") - F.col("n_baskets") * F.col("direction")
+    return items.join(gathered, "item").withColumn("inflow", inflow).drop("pooled")
+
+
 def _lowest_neighbors(links: DataFrame, key: str) -> DataFrame:
     return links.groupBy(F.col("high").alias("node")).agg(F.min("low")).toDF(key, "lowest")
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import money_per, percent
 
 
-def growth_percent(amount: str, series: WindowSpec) -> Column:
-    """The change from the previous row in percent; null on the first row and after a zero."""
-    previous = F.lag(amount).over(series)
+def growth_percent(amount: str, series: WindowSpec, rows_back: int = 1) -> Column:
+    """The change from an earlier row in percent; null if there is none or it is zero."""
+    previous = F.lag(amount, rows_back).over(series)
     return percent(F.col(amount) - previous, previous)
 
 

@@ -31,10 +31,15 @@ def with_artist(store: Store, tracks: DataFrame, how: str = "left") -> DataFrame
 
 def with_known_genre(store: Store, lines: DataFrame) -> DataFrame:
     """Add ``genre_id`` to one row per line, keeping the lines whose track and genre exist."""
-    tracks = with_genre(store, store.tracks.select("track_id", "genre_id"), "inner").drop("genre")
+    tracks = track_genres(store).drop("genre")
     return lookup(lines, tracks, "track_id", hot=HotKeys(store.invoice_lines, "track_id"))
 
 
+def track_genres(store: Store) -> DataFrame:
+    """``track_id``, ``genre_id`` and ``genre`` of the tracks whose genre exists."""
+    return with_genre(store, store.tracks.select("track_id", "genre_id"), "inner")
+
+
 def track_artists(store: Store) -> DataFrame:
     """``track_id`` and ``artist_id`` of the tracks whose album and artist exist."""
     tracks = store.tracks.select("track_id", "album_id")

@@ -60,7 +60,7 @@ def sold_invoices(store: Store) -> DataFrame:
 
 
 def customer_sales(store: Store, *keys: Column) -> DataFrame:
-    """One row per existing customer with a line, and ``keys``, with ``n_invoices`` and ``country``."""
+    """Sales and ``n_invoices`` per existing customer and ``keys``, with their ``country``."""
     return (
         sold_invoices(store)
         .groupBy("customer_id", *keys)
@@ -75,6 +75,12 @@ def customer_periods(store: Store, period: str, period_of: Callable[[str], Colum
     return sales.where(F.col(period).isNotNull()).fillna({"cents": 0})
 
 
+def track_periods(store: Store, period: str, period_of: Callable[[str], Column]) -> DataFrame:
+    """Sales per ``track_id`` and day, month or year, over the lines whose invoice exists."""
+    periods = store.invoices.select("invoice_id", period_of("invoice_date").alias(period))
+    return sales_by(lookup(amounts(store.invoice_lines), periods, "invoice_id"), "track_id", period)
+
+
 @shared
 def country_totals(store: Store) -> DataFrame:
     """Buying customers, invoices and cents per country, null being one country.
@@ -105,6 +111,6 @@ def invoices_with_country(store: Store, how: str = "inner") -> DataFrame:
 
 
 def customer_lines(store: Store, *details: Column | str) -> DataFrame:
-    """The lines whose invoice and customer exist, with ``details`` of :func:`invoices_with_country`."""
+    """The lines whose invoice and customer exist, with ``details`` such as ``country``."""
     invoices = invoices_with_country(store).select("invoice_id", *details)
     return lookup(amounts(store.invoice_lines), invoices, "invoice_id")

@@ -14,7 +14,7 @@ from tillroll.functions.money import money_per, percent, revenue
 from tillroll.operators.classify import named_group
 from tillroll.operators.ranking import top_k_per_group
 from tillroll.operators.series import cumulative
-from tillroll.plans.catalog import with_genre
+from tillroll.plans.catalog import track_genres
 from tillroll.plans.sales import country_totals, customer_lines, sales_by, sums
 from tillroll.plans.views import country_view
 from tillroll.sources.store import Source, Store
@@ -108,7 +108,7 @@ def top_genres_in_top_countries(
     one of the places, but is not shown.
     """
     store = Store.of(spark, source)
-    genres = with_genre(store, store.tracks.select("track_id", "genre_id"), "inner")
+    genres = track_genres(store)
     per_track = sales_by(customer_lines(store, "country"), "country", "track_id")
     per_genre = sales_by(per_track.join(genres, "track_id", "left"), "country", "genre_id", "genre")
     place = F.dense_rank().over(Window.orderBy(F.desc("country_cents"), "country"))

@@ -95,8 +95,8 @@ def best_worst_months(spark: SparkSession, source: Source) -> DataFrame:
     return (
         _months(spark, source)
         .withColumn("year", year_of("month_start"))
-        .withColumn("labels", labels)
-        .select("year", "year_month", revenue(), F.explode(F.array_compact("labels")).alias("label"))
+        .withColumn("labels", F.array_compact(labels))
+        .select("year", "year_month", revenue(), F.explode("labels").alias("label"))
         .orderBy("year", "label")
     )
 

@@ -7,17 +7,16 @@ from tillroll.functions.money import cents, money, revenue
 from tillroll.functions.periods import year_of
 from tillroll.operators.classify import ABC_BOUNDS, abc_class
 from tillroll.operators.combine import side_by_side
-from tillroll.operators.joins import lookup
 from tillroll.operators.ordered import running_totals
 from tillroll.operators.ranking import top_k, top_k_per_group
 from tillroll.plans.catalog import artist_sales, with_artist, with_genre
 from tillroll.plans.sales import (
-    amounts,
     best_selling_first,
     customer_lines,
     sales_by,
     sold_invoices,
     sold_tracks,
+    track_periods,
 )
 from tillroll.plans.views import product_view
 from tillroll.sources.store import Source, Store
@@ -102,9 +101,7 @@ def artist_abc_classes(
 def top_artist_per_year(spark: SparkSession, source: Source) -> DataFrame:
     """Report 5.7: the artist who earns most in each year; undated invoices make a null year."""
     store = Store.of(spark, source)
-    years = store.invoices.select("invoice_id", year_of("invoice_date").alias("year"))
-    lines = lookup(amounts(store.invoice_lines), years, "invoice_id")
-    per_track = sales_by(lines, "year", "track_id").join(store.tracks, "track_id")
+    per_track = track_periods(store, "year", year_of).join(store.tracks, "track_id")
     order = [F.desc("cents"), "artist_name", "artist_id"]
     return (
         top_k_per_group(artist_sales(store, per_track, "year"), ["year"], 1, order)

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import percent, revenue
 from tillroll.operators.ranking import top_k
-from tillroll.plans.catalog import artist_sales, credited_albums, genre_names, with_artist, with_genre
+from tillroll.plans.catalog import (
+    artist_sales,
+    credited_albums,
+    genre_names,
+    with_artist,
+    with_genre,
+)
 from tillroll.plans.sales import best_selling_first, line_totals, sales_by, sold_tracks, sums
 from tillroll.sources.store import Source, Store
 

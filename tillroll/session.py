@@ -11,6 +11,13 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Most joins here pair one row per key with one row per key, which needs no sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Small tables and small shuffles still spread over all cores. Large ones are not affected.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A sketch for every genre and month fits in memory, so tasks need not sort their lines.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Reports share most of their stages, so their compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -11,7 +12,7 @@ class ClusterPath:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._text = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+        self._path = self._java("org.apache.hadoop.fs.Path")(self._text)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -37,7 +38,11 @@ class ClusterPath:
         """The sorted names in this folder; none if there is no such folder."""
         if not self.is_dir():
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        # Joined into one string, the listing crosses from the JVM in one call instead of thousands.
+        entries = self._fs.listStatus(self._path)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def write_text(self, text: str) -> None:
         """Write a small UTF-8 file, making its folders if need be."""
@@ -61,3 +66,6 @@ class ClusterPath:
             raise FileExistsError(str(self))
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self.spark._jvm, class_name)

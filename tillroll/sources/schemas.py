@@ -59,6 +59,19 @@ STORE_TABLES = {
     ),
 }
 
+# Each table, one of its columns, and the table whose ids that column holds.
+FOREIGN_KEYS = (
+    ("albums", "artist_id", "artists"),
+    ("tracks", "album_id", "albums"),
+    ("tracks", "media_type_id", "media_types"),
+    ("tracks", "genre_id", "genres"),
+    ("customers", "support_rep_id", "employees"),
+    ("employees", "reports_to", "employees"),
+    ("invoices", "customer_id", "customers"),
+    ("invoice_lines", "invoice_id", "invoices"),
+    ("invoice_lines", "track_id", "tracks"),
+)
+
 FEEDS = {
     "invoice_line_changes": _table(
         change_id=_ID,

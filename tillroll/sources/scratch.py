@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators.combine import concurrently
 from tillroll.sources.files import ClusterPath
 
 
@@ -30,6 +31,11 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stage_all(*frames: DataFrame) -> list[DataFrame]:
+    """Stage independent frames at the same time."""
+    return concurrently(frames[0].sparkSession, stage, frames)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, keeping their partitions and their order."""
     context = rows.sparkSession.sparkContext

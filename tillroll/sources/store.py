@@ -67,6 +67,12 @@ class Store:
         """``source`` itself if it is a store, else the Parquet store at that location."""
         return source if isinstance(source, cls) else cls(spark, source)
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str) -> Store:
+        """The store whose tables are in a database of the session's catalog."""
+        names = [name for name in SCHEMAS if spark.catalog.tableExists(f"{database}.{name}")]
+        return cls(spark, frames={name: spark.table(f"{database}.{name}") for name in names})
+
     def has(self, name: str) -> bool:
         """Whether the table was supplied or lies at the location."""
         return name in self._tables or (self.location is not None and self._path(name).exists())
@@ -121,9 +127,9 @@ class Store:
             if not ClusterPath(self.spark, self.location).exists():
                 raise StoreError(f"location {self.location} does not exist")
             raise StoreError(f"table {name} is missing: there is no {path}")
-        options = frozenset(self._options.items())
+        options = frozenset({"format": self._format, **self._options}.items())
         try:
-            schema = _stored_schema(self.spark, str(path), path.modified_at(), self._format, options)
+            schema = _stored_schema(self.spark, str(path), path.modified_at(), options)
         except AnalysisException as error:
             raise StoreError(f"table {name} cannot be read from {path}") from error
         return path, schema
@@ -144,10 +150,10 @@ def shared(plan: Callable[[Store], DataFrame]) -> Callable[[Store], DataFrame]:
 
 @functools.lru_cache(maxsize=256)
 def _stored_schema(
-    spark: SparkSession, path: str, modified_at: int, file_format: str, options: frozenset
+    spark: SparkSession, path: str, modified_at: int, options: frozenset
 ) -> StructType:
     """Reading a schema takes a Spark job, so it is remembered until ``modified_at`` changes."""
-    return spark.read.load(path, file_format, **dict(options)).schema
+    return spark.read.load(path, **dict(options)).schema
 
 
 def _conform(name: str, rows: DataFrame) -> DataFrame:

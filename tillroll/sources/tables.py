@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.operators.combine import stacked
 from tillroll.operators.joins import same_key
 from tillroll.operators.ranking import top_k_per_group
 from tillroll.sources.files import ClusterPath

@@ -56,7 +56,7 @@ def live_sessions(spark: SparkSession, output: str) -> VersionedTable:
 
 
 def _merge_visits(stored: DataFrame, arrived: DataFrame, gap: Column) -> DataFrame:
-    """The visits that arrivals create or change, and the stored ones that those have ``absorbed``."""
+    """The visits that arrivals create or change, and the stored ones ``absorbed`` into them."""
     start = F.col("session_start")
     in_time = Window.partitionBy("customer_id").orderBy(start)
     reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))

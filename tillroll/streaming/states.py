@@ -17,6 +17,8 @@ from tillroll.sources.store import Source, Store
 from tillroll.sources.tables import VersionedTable
 from tillroll.streaming.runner import CATCH_UP, Pace
 
+_COPY_LANES = 256
+
 
 def stream_invoice_reconciliation(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
@@ -34,7 +36,13 @@ def stream_line_changes(
     """Keep the newest state of every changed line, while changes arrive late and more than once."""
     table = live_line_states(spark, output or scratch_path(spark, "stream"))
     changes = pace.read(Store.of(spark, source), "invoice_line_changes")
-    return pace.run(latest_changes(changes.dropDuplicates(["change_id"])), table, table.upsert)
+    # Copies are thinned out in lanes first, so that a flood of one change does not fill one task.
+    different = (
+        changes.withColumn("lane", F.spark_partition_id() % _COPY_LANES)
+        .dropDuplicates(["change_id", "lane"])
+        .dropDuplicates(["change_id"])
+    )
+    return pace.run(latest_changes(different), table, table.upsert)
 
 
 def stream_genre_leaders(
