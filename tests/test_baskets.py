@@ -10,8 +10,9 @@ import pytest
 
 from tests.support import duck, frame, tuples
 from tillroll.analytics.baskets import artist_copurchase_rank
-from tillroll.operators.baskets import PairThreshold, frequent_pairs, neighbor_counts
-from tillroll.operators.graphs import ancestors, basket_pagerank, connected_components
+from tillroll.operators.centrality import basket_pagerank, neighbor_counts
+from tillroll.operators.graphs import ancestors, connected_components
+from tillroll.operators.pairs import PairThreshold, frequent_pairs, gather_baskets
 
 
 def members_of(session, baskets):
@@ -19,11 +20,15 @@ def members_of(session, baskets):
     return frame(session, rows, "basket", "item", "size")
 
 
+def gathered(members):
+    return gather_baskets(members.drop("size"), members.select("item").distinct())
+
+
 def mixed_baskets():
     """Small, middling and overlapping large baskets, and one item that is in a third of them."""
     rng = random.Random(0)
     items = [*range(-600, 600), *range(2**40, 2**40 + 300)]
-    sizes = [rng.choice([2, 3, 5, 30]) for _ in range(300)]
+    sizes = [rng.choice([2, 3, 5, 30, 40]) for _ in range(300)]
     baskets = [set(rng.sample(items[:400], size)) for size in sizes]
     baskets += [set(rng.sample(items, size)) for size in (600, 700, 700)]
     return [basket | {0} if i % 3 == 0 else basket for i, basket in enumerate(baskets)]
@@ -55,8 +60,8 @@ def test_frequent_pairs_are_exact_with_overlapping_large_baskets(spark, min_toge
         for (a, b), n in pair_counts(baskets).items()
         if n >= min_together and n >= min_jaccard * (support[a] + support[b] - n)
     ]
-    members = members_of(spark, baskets).drop("size")
-    pairs = frequent_pairs(members, PairThreshold(min_together, min_jaccard))
+    members = members_of(spark, baskets)
+    pairs = frequent_pairs(gathered(members), PairThreshold(min_together, min_jaccard))
     found = tuples(pairs.select("item_a", "item_b", "n_a", "n_b", "n_together"))
     assert sorted(found) == sorted(expected)
 
@@ -69,7 +74,7 @@ def test_neighbor_counts_are_exact_with_overlapping_large_baskets(spark):
 
 def test_a_basket_with_twenty_billion_pairs_is_not_expanded(spark):
     members = members_of(spark, [range(200_000), {1, 2, 3}, {1, 2, -1}])
-    pairs = frequent_pairs(members.drop("size"), PairThreshold(3))
+    pairs = frequent_pairs(gathered(members), PairThreshold(3))
     assert tuples(pairs.select("item_a", "item_b", "n_together")) == [(1, 2, 3)]
     counts = dict(tuples(neighbor_counts(members).groupBy("n_neighbors").count()))
     assert counts == {199_999: 199_998, 200_000: 2, 2: 1}

@@ -61,12 +61,26 @@ def test_forecast_is_clearly_better_than_a_flat_mean_on_a_large_store(spark, dat
     assert backtest_error_ratio(spark, str(data_dir / "sf0.1")) <= 0.7
 
 
+def test_forecast_follows_trend_and_season_despite_a_giant_and_a_lost_month(spark, store_of):
+    def usual(month):
+        return (1000 + 10 * month) * (2 if month % 12 == 11 else 1)
+
+    earned = {month: usual(month) for month in range(60) if month != 40} | {27: 10**7}
+    store = store_of(
+        customers=[(1,)],
+        invoices=[(m, 1, f"{2020 + m // 12}-{m % 12 + 1:02}-15") for m in earned],
+        invoice_lines=[(m, m, 1, amount, 1) for m, amount in earned.items()],
+    )
+    forecasts = [row[-1] for row in tuples(revenue_forecast(spark, store).orderBy("year_month"))]
+    assert forecasts == pytest.approx([usual(month) for month in range(48, 72)], rel=0.02)
+
+
 def test_forecast_of_a_store_with_one_month_repeats_that_month(spark, store_of):
     store = store_of(
         customers=[(1,)], invoices=[(1, 1, "2024-05-09")], invoice_lines=[(1, 1, 1, "8", 1)]
     )
-    forecasts = {(row[2], round(row[4], 6)) for row in tuples(revenue_forecast(spark, store))}
-    assert forecasts == {("backtest", 0), ("future", 8)}
+    forecasts = [row[-1] for row in tuples(revenue_forecast(spark, store).orderBy("year_month"))]
+    assert forecasts == pytest.approx([0] * 12 + [8] * 12)
 
 
 def test_recommendations_are_new_to_the_customer_and_beat_the_charts(setting, learnable):
@@ -131,12 +145,14 @@ def test_segments_are_tight_and_everyone_is_nearest_to_their_own(setting, learna
 
 
 def test_equal_tastes_share_a_segment_even_if_others_stay_empty(spark, store_of):
+    genres_bought = {0: [1, 2], 1: [1, 2, 1, 2], 2: [1, 2, 2]}
+    lines = [(buyer, genre) for buyer, genres in genres_bought.items() for genre in genres]
     store = store_of(
         genres=[(1,), (2,)],
         tracks=[{"track_id": i, "genre_id": i} for i in (1, 2)],
-        customers=[(i,) for i in range(3)],
-        invoices=[(i, i) for i in range(3)],
-        invoice_lines=[(1, 0, 1), (2, 1, 1), (3, 1, 1), (4, 2, 2)],
+        customers=[(buyer,) for buyer in genres_bought],
+        invoices=[(buyer, buyer) for buyer in genres_bought],
+        invoice_lines=[(i, *line) for i, line in enumerate(lines)],
     )
     first, second, third = [row[2] for row in sorted(tuples(customer_segments(spark, store)))]
     assert first == second != third

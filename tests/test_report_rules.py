@@ -49,6 +49,18 @@ def test_each_route_loses_only_the_lines_that_its_own_joins_miss(spark, store_of
     ]
 
 
+def test_the_preview_finds_the_only_connected_line_however_far_down_it_is(spark, store_of):
+    orphans = [(i, 1, 404) for i in range(5000)]
+    store = store_of(
+        tracks=[(1, "Song")],
+        customers=[(1,)],
+        invoices=[(1, 1)],
+        invoice_lines=[*orphans, (5000, 1, 1, "2", 3)],
+    )
+    preview = plain(exploration.sales_line_preview(spark, store))
+    assert preview == [(1, None, None, "Song", None, None, None, "2.00", 3)]
+
+
 def test_namesakes_stay_apart_among_top_artists_but_merge_within_a_genre(spark, store_of):
     store = store_of(**by_artist(("Twin", "2"), ("Twin", "1")))
     apart = [(0, "Twin", 1, "2.00"), (1, "Twin", 1, "1.00")]

@@ -94,10 +94,15 @@ def test_a_refund_hands_the_lead_to_a_track_with_only_earlier_sales(run, deliver
     assert plain(run(states.stream_genre_leaders, n=1)) == [("Pop", 1, 2, "Sleeper", 1, "3.00")]
 
 
-def test_a_running_job_publishes_each_batch_and_leaves_the_session_alone(
-    spark, run, deliver, tmp_path
-):
+def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, run, deliver, tmp_path):
     settings = spark.conf.getAll
+    deliver("invoice_line_changes", [(1, 1, "delete", "2025-10-01")])
+    run(states.stream_line_changes)
+    assert "RocksDB" in (tmp_path / "output/line_states/_checkpoint/offsets/0").read_text()
+    assert spark.conf.getAll == settings
+
+
+def test_a_running_job_publishes_each_batch(spark, run, deliver, tmp_path):
     table = totals.live_monthly_sales(spark, str(tmp_path / "output"))
 
     def published(version):
@@ -118,4 +123,3 @@ def test_a_running_job_publishes_each_batch_and_leaves_the_session_alone(
         finally:
             for query in spark.streams.active:
                 query.stop()
-    assert spark.conf.getAll == settings

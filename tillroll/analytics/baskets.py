@@ -10,10 +10,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.baskets import PairThreshold, frequent_pairs, neighbor_counts
+from tillroll.operators.centrality import basket_pagerank, neighbor_counts
 from tillroll.operators.combine import concurrently
-from tillroll.operators.graphs import basket_pagerank, connected_components
+from tillroll.operators.graphs import connected_components
 from tillroll.operators.joins import lookup
+from tillroll.operators.pairs import PairThreshold, frequent_pairs, gather_baskets
 from tillroll.plans.catalog import track_artists
 from tillroll.sources.scratch import stage
 from tillroll.sources.store import Source, Store
@@ -21,10 +22,10 @@ from tillroll.sources.store import Source, Store
 
 def track_pair_affinity(spark: SparkSession, source: Source, min_together: int = 3) -> DataFrame:
     """Pairs of tracks that share ``min_together`` baskets, with confidence both ways and lift."""
-    members = _track_baskets(Store.of(spark, source))
-    n_baskets = members.agg(F.count_distinct("basket")).scalar()
+    baskets = _track_baskets(Store.of(spark, source))
+    n_baskets = baskets.agg(F.count_distinct("basket")).scalar()
     together = F.col("n_together")
-    return frequent_pairs(members, PairThreshold(min_together)).select(
+    return frequent_pairs(baskets, PairThreshold(min_together)).select(
         F.col("item_a").alias("track_a"),
         F.col("item_b").alias("track_b"),
         together,
@@ -46,8 +47,8 @@ def track_bundle_groups(
     that hold either. A group is everything that chains of links connect, and is named by its
     smallest track id.
     """
-    members = _track_baskets(Store.of(spark, source))
-    pairs = frequent_pairs(members, PairThreshold(min_together, min_overlap))
+    baskets = _track_baskets(Store.of(spark, source))
+    pairs = frequent_pairs(baskets, PairThreshold(min_together, min_overlap))
     links = stage(pairs.select("item_a", "item_b"))
     tracks = connected_components(links, "item_a", "item_b").toDF("track_id", "group_id")
     sizes = tracks.groupBy("group_id").agg(F.count("*").alias("group_size"))
@@ -67,7 +68,8 @@ def artist_copurchase_rank(spark: SparkSession, source: Source) -> DataFrame:
     row.
     """
     store = Store.of(spark, source)
-    members = _baskets(store, track_artists(store), "artist_id")
+    bought = lookup(_basket_lines(store), track_artists(store), "track_id")
+    members = stage(bought.selectExpr("invoice_id AS basket", "artist_id AS item").distinct())
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     linked = stage(lookup(members, sizes.where(F.col("size") > 1), "basket"))
     neighbors, scores = concurrently(
@@ -76,11 +78,10 @@ def artist_copurchase_rank(spark: SparkSession, source: Source) -> DataFrame:
     return neighbors.join(scores, "item").withColumnRenamed("item", "artist_id")
 
 
-def _track_baskets(store: Store) -> DataFrame:
-    return _baskets(store, store.tracks.select("track_id"), "track_id")
+def _basket_lines(store: Store) -> DataFrame:
+    return store.invoice_lines.select("invoice_id", "track_id").dropna()
 
 
-def _baskets(store: Store, tracks: DataFrame, item: str) -> DataFrame:
-    lines = store.invoice_lines.select("invoice_id", "track_id").dropna()
-    members = lookup(lines, tracks, "track_id").select("invoice_id", item)
-    return stage(members.toDF("basket", "item").distinct())
+def _track_baskets(store: Store) -> DataFrame:
+    tracks = store.tracks.selectExpr("track_id AS item")
+    return gather_baskets(_basket_lines(store).toDF("basket", "item"), tracks)

@@ -69,7 +69,7 @@ def monthly_track_chart(spark: SparkSession, source: Source, n: int = 10) -> Dat
         (measures == F.col("own_measures")) & (names <= F.col("own"))
     )
     previous = (
-        lookup(sales, charted, chart_key)
+        lookup(sales, stage(charted), chart_key)
         .where(at_least_as_good)
         .groupBy("country", F.add_months("month", 1).alias("month"), "own.track_id")
         .agg(F.count("*").alias("previous_position"))

@@ -11,11 +11,8 @@ from tillroll.plans.sales import customer_periods, sums
 from tillroll.sources.scratch import stage
 from tillroll.sources.store import Source, Store
 
-HORIZON = 12
-
-# A country's months count half as much for every year that they lie back.
-_HALF_LIFE = 12
-# A falling trend levels off at this part of the mean.
+_YEAR = 12
+# A falling trend levels off at this part of the median month.
 _TREND_FLOOR = 0.1
 
 
@@ -26,27 +23,26 @@ def revenue_forecast(spark: SparkSession, source: Source) -> DataFrame:
     learned from the whole store, and each country gets its recent share of that curve. The
     ``backtest`` phase learns only from the months before it, and ``future`` from all months.
     """
-    sales = customer_periods(Store.of(spark, source), "month", month_of)
-    # Inside a struct, the null country joins like any other.
-    sales = stage(sales.groupBy(F.struct("country").alias("market"), "month").agg(*sums("cents")))
+    customer_months = customer_periods(Store.of(spark, source), "month", month_of)
+    sales = stage(customer_months.groupBy("country", "month").agg(*sums("cents")))
     latest = F.lit(sales.agg(F.max("month")).first()[0]).cast("date")
 
     # In each phase, ``step`` counts months from the last one that may be learned from.
-    phased = sales.withColumn("held_out", F.explode(F.lit([HORIZON, 0]))).withColumn(
+    phased = sales.withColumn("held_out", F.explode(F.lit([_YEAR, 0]))).withColumn(
         "step", months_apart("month", latest) + F.col("held_out")
     )
-    curve = stage(_store_curve(phased))
-    shares = phased.groupBy("market", "held_out").agg(_recent(F.col("cents")).alias("recent_cents"))
-    forecasts = shares.join(curve, "held_out").withColumn(
-        "forecast", F.col("recent_cents") * F.col("per_recent_cent") / 100
+    forecasts = (
+        _country_shares(phased)
+        .join(_store_curve(phased), "held_out")
+        .withColumn("forecast", F.col("share") * F.col("store_cents") / 100)
     )
     is_backtest = F.col("held_out") > 0
     return (
         stacked([forecasts, phased.where(F.col("step") > 0)])
-        .groupBy("market", "held_out", "step")
+        .groupBy("country", "held_out", "step")
         .agg(*sums("cents", "forecast"))
         .select(
-            "market.country",
+            "country",
             month_label(F.add_months(latest, F.expr("int(step - held_out)"))).alias("year_month"),
             F.when(is_backtest, "backtest").otherwise("future").alias("phase"),
             F.when(is_backtest, money(F.zeroifnull("cents"))).alias("actual_revenue"),
@@ -56,37 +52,49 @@ def revenue_forecast(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _store_curve(phased: DataFrame) -> DataFrame:
-    """Per phase and month ahead, the revenue to expect for each cent of recent revenue.
+    """Per phase and month ahead, the whole store's revenue as trend times season times level.
 
-    Months in which the whole store earned nothing are taken for lost data and teach nothing. A
-    trend needs a year of months, and a season two sightings.
+    All three are medians, so one giant invoice or a month of lost data does not bend them. The
+    slope comes from months a year apart, and the level from the latest year. A season needs two
+    sightings.
     """
     step = F.col("step")
-    months = (
-        phased.withColumn("cents", F.when(step <= 0, F.col("cents")).otherwise(0))
-        .groupBy("held_out", "step")
-        .agg(*sums("cents"))
+    earned = _if_known(F.col("cents"))
+    # Held-out months add nothing to step 0, but make sure that a young store's series starts there.
+    months = phased.groupBy("held_out", F.least(step, F.lit(0)).alias("step")).agg(
+        F.zeroifnull(F.sum(earned)).alias("cents")
     )
-    earned = F.when(F.col("cents") > 0, F.col("cents"))
     phase = Window.partitionBy("held_out")
-    season = Window.partitionBy("held_out", F.pmod(step, 12))
+    season = Window.partitionBy("held_out", F.pmod(step, _YEAR))
 
-    mean, slope = F.avg(earned).over(phase), F.regr_slope(earned, step).over(phase)
-    line = F.regr_intercept(earned, step).over(phase) + slope * step
-    trend = F.when(F.count(earned).over(phase) >= 12, F.greatest(line, mean * _TREND_FLOOR))
-    usual_swing = F.median(earned / F.col("trend")).over(season)
-    swing = F.when(F.count(earned).over(season) >= 2, usual_swing)
-    recent = _recent(F.when(earned.isNotNull(), F.col("expected"))).over(phase)
+    slope = F.zeroifnull(F.median("yearly_rise").over(phase)) / _YEAR
+    line = F.median(earned - F.col("rise")).over(phase) + F.col("rise")
+    usual_swing = F.median(F.try_divide(earned, "trend")).over(season)
+    swing = F.when(F.count(earned).over(season) >= 2, usual_swing).otherwise(1)
+    level = F.median(F.when(step > -_YEAR, F.try_divide(earned, "expected"))).over(phase)
     return (
-        fill_gaps(months, ["held_out"], "step", F.lit(1), through=F.lit(HORIZON))
-        .withColumn("trend", trend.otherwise(mean))
-        .withColumn("expected", F.col("trend") * swing.otherwise(1))
-        .select("held_out", "step", F.try_divide("expected", recent).alias("per_recent_cent"))
+        fill_gaps(months, ["held_out"], "step", F.lit(1), through=F.lit(_YEAR))
+        .withColumn("yearly_rise", earned - F.lag(earned, _YEAR).over(phase.orderBy(step)))
+        .withColumn("rise", slope * step)
+        .withColumn("trend", F.greatest(line, F.median(earned).over(phase) * _TREND_FLOOR))
+        .withColumn("expected", F.col("trend") * swing)
+        .select("held_out", "step", (F.col("expected") * level).alias("store_cents"))
         .where(step > 0)
     )
 
 
-def _recent(amount: Column) -> Column:
-    """The sum of an amount over the months that may be learned from, older ones counting less."""
-    weight = F.when(F.col("step") <= 0, F.pow(2, F.col("step") / _HALF_LIFE))
-    return F.sum(amount * weight)
+def _country_shares(phased: DataFrame) -> DataFrame:
+    """Per phase, each country's mean share of a month, halving a month's weight for every year."""
+    earned = _if_known(F.greatest("cents", F.lit(0)))
+    of_month = F.try_divide(earned, F.sum(earned).over(Window.partitionBy("held_out", "step")))
+    share = F.try_divide("weight", F.sum("weight").over(Window.partitionBy("held_out")))
+    return (
+        phased.withColumn("weight", of_month * F.pow(2, F.col("step") / _YEAR))
+        .groupBy("country", "held_out")
+        .agg(*sums("weight"))
+        .select("country", "held_out", share.alias("share"))
+    )
+
+
+def _if_known(amount: Column) -> Column:
+    return F.when(F.col("step") <= 0, amount)

@@ -1,10 +1,11 @@
 """Groups of customers with a similar taste."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.combine import concurrently
 from tillroll.plans.catalog import with_known_genre
 from tillroll.plans.sales import customer_lines
 from tillroll.sources.scratch import scratch_path, stage
@@ -12,10 +13,11 @@ from tillroll.sources.store import Source, Store
 from tillroll.sources.tables import VersionedTable
 
 _MOST_GENRES = 10_000
+_STARTS = 3
 
 
 def customer_segments(
-    spark: SparkSession, source: Source, output: str | None = None, k: int = 8, seed: int = 0
+    spark: SparkSession, source: Source, output: str | None = None, k: int = 8
 ) -> DataFrame:
     """Cluster customers into ``k`` segments by the share of their lines in each genre.
 
@@ -46,8 +48,7 @@ def customer_segments(
         members = profiles.withColumn("segment", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector("profile"))
-        model = KMeans(k=k, seed=seed, maxIter=100, tol=2e-3, predictionCol="segment").fit(points)
-        members = model.transform(points)
+        members = _best_clustering(points, k).transform(points)
 
     shares = F.arrays_zip(genre_ids.alias("genre_id"), "profile")
     segment_centres(spark, output or scratch_path(spark, "segments")).replace(
@@ -64,6 +65,18 @@ def segment_centres(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, f"{output}/segment_centres", schema)
 
 
+def _best_clustering(points: DataFrame, k: int) -> KMeansModel:
+    """One run of k-means can settle in a poor optimum, so the tightest of several is kept."""
+
+    def fit(seed: int) -> KMeansModel:
+        # The block solver fails when there are fewer than k different profiles.
+        kmeans = KMeans(k=k, seed=seed, maxIter=100, tol=5e-3, solver="row")
+        return kmeans.setPredictionCol("segment").fit(points)
+
+    models = concurrently(points.sparkSession, fit, range(_STARTS))
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
 def _genre_ids(store: Store) -> list[int]:
     """The axes of a profile."""
     genres = store.genres.select("genre_id").orderBy("genre_id").take(_MOST_GENRES + 1)

@@ -10,7 +10,8 @@ Key = str | list[str]
 
 _SAMPLE_FRACTION = 0.01
 _MOST_HOT_KEYS = 256
-_LANES_PER_PARTITION = 4
+# Lanes land on partitions by hash, so each is kept well below a partition's fair share of rows.
+_LANES_PER_PARTITION = 16
 
 
 class HotKeys:
@@ -38,16 +39,16 @@ class HotKeys:
         )
         sampled = commonest.pop(None, 0)
         partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        rows_per_lane = max(1, sampled / (partitions * _LANES_PER_PARTITION))
+        fair_share = sampled / partitions
         hot = {
-            value: math.ceil(count / rows_per_lane)
+            value: math.ceil(count / fair_share * _LANES_PER_PARTITION)
             for value, count in commonest.items()
-            if count > rows_per_lane
+            if count > max(1, fair_share / 2)
         }
         if not hot:
             return None
-        lanes = F.create_map(*[F.lit(number) for pair in hot.items() for number in pair])
-        return F.when(fingerprint.isin(*hot), lanes[fingerprint]).otherwise(1)
+        entries = ", ".join(f"{value}L, {lanes}" for value, lanes in hot.items())
+        return F.when(fingerprint.isin(*hot), F.expr(f"map({entries})")[fingerprint]).otherwise(1)
 
 
 def lookup(

@@ -8,8 +8,8 @@ from tillroll.operators.combine import side_by_side, stacked
 from tillroll.operators.joins import HotKeys, lookup
 from tillroll.operators.ranking import top_k
 from tillroll.plans.catalog import with_artist, with_genre
-from tillroll.plans.sales import invoices_with_country
 from tillroll.sources.schemas import STORE_TABLES
+from tillroll.sources.scratch import stage
 from tillroll.sources.store import Source, Store
 
 
@@ -43,11 +43,11 @@ def sales_line_preview(spark: SparkSession, source: Source, n: int = 10) -> Data
     the preview is the same on every run.
     """
     store = Store.of(spark, source)
-    lines = store.invoice_lines
-    invoices = invoices_with_country(store).drop("customer_id")
-    tracks = store.tracks.select("track_id", "track_name", "album_id", "genre_id")
-    billed = lookup(lines, invoices, "invoice_id")
-    connected = lookup(billed, tracks, "track_id", hot=HotKeys(lines, "track_id"))
+    # Nearly all lines connect, so the first few settle it. If they do not, all lines are joined.
+    earliest = stage(top_k(store.invoice_lines, n * 100, ["invoice_line_id"]))
+    connected = stage(_connected(store, earliest))
+    if connected.count() < n:
+        connected = _connected(store, store.invoice_lines)
     shown = with_genre(store, with_artist(store, top_k(connected, n, ["invoice_line_id"])))
     return shown.orderBy("invoice_line_id").select(
         "invoice_id",
@@ -145,6 +145,13 @@ def month_coverage(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _connected(store: Store, lines: DataFrame) -> DataFrame:
+    billed = lookup(lines, store.invoices.drop("total"), "invoice_id")
+    bought = lookup(billed, store.customers.select("customer_id", "country"), "customer_id")
+    tracks = store.tracks.select("track_id", "track_name", "album_id", "genre_id")
+    return lookup(bought, tracks, "track_id", hot=HotKeys(lines, "track_id"))
+
+
 def _nulls(column: str) -> Column:
     return F.count_if(F.isnull(column))
 

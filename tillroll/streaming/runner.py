@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.sources.store import Store
 from tillroll.sources.tables import VersionedTable
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -50,7 +51,7 @@ class Pace:
             .option("checkpointLocation", f"{table.path}/_checkpoint")
             .trigger(**trigger)
         )
-        with _state_on_disk(table.spark):
+        with _starting_with_state_settings(table.spark):
             query = writer.start()
         try:
             query.awaitTermination()
@@ -62,18 +63,32 @@ class Pace:
 CATCH_UP = Pace()
 
 
-@contextlib.contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> dict[str, str]:
     """State that never expires outgrows the heap, so use RocksDB unless the session says otherwise.
 
-    A query copies the session's settings when it starts, so they can be put back right after.
+    Every state partition is committed in every batch, so a cluster of fixed size gets at most two
+    per core. The first run's number stays with the checkpoint.
     """
+    settings = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") != "true":
+        most = 2 * spark.sparkContext.defaultParallelism
+        settings[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), most))
+    return settings
+
+
+@contextlib.contextmanager
+def _starting_with_state_settings(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so they are put back right after."""
     with _starting:
-        unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, _STATE_ON_DISK[name])
+        settings = _state_settings(spark)
+        earlier = {name: spark.conf.get(name, None) for name in settings}
         try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
             yield
         finally:
-            for name in unset:
-                spark.conf.unset(name)
+            for name, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
