@@ -84,9 +84,9 @@ def write_store(folder: pathlib.Path, **tables: list) -> str:
 
 
 def awkward_tables(seed: int, n_lines: int = 2400) -> dict[str, list]:
-    """A store full of nulls, dangling references, ties, refunds, odd text and 64-bit ids.
+    """A store full of nulls, dangling keys, ties, refunds, odd text and 64-bit ids.
 
-    A third of all references to each table point at one hot row.
+    A third of all keys into each table point at one hot row.
     """
     rng = random.Random(seed)
 

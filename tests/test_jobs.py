@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tests.stores import AWKWARD_UPLOADS
 from tests.support import assert_as_defined, file_contents, plain, tuples
 from tillroll import Store
+from tillroll.cluster.files import ClusterPath
 from tillroll.jobs import audit, corrections, fact, load
-from tillroll.sources.files import ClusterPath
 
 
 def with_changes(spark, location, condition):

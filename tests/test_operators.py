@@ -86,6 +86,6 @@ def test_value_runs_are_stitched_across_slices(strained, change_rate):
 
 def test_fill_gaps_adds_zeros_between_rows_and_up_to_the_end(spark):
     rows = frame(spark, [("a", 1, 5), ("a", 3, 6), ("b", 4, 7)], "group", "period", "amount")
-    filled = fill_gaps(rows, ["group"], "period", F.lit(1), through=F.lit(4))
+    filled = fill_gaps(rows, ["group"], "period", through=F.lit(4))
     expected = [("a", 1, 5), ("a", 2, 0), ("a", 3, 6), ("a", 4, 0), ("b", 4, 7)]
     assert sorted(tuples(filled)) == expected

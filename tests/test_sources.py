@@ -3,6 +3,7 @@
 import itertools
 import pathlib
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 from tests.stores import write_table
 from tests.support import csv_records, frame, plain, tuples
 from tillroll import Store, StoreError
+from tillroll.cluster.scratch import scratch_path, stage, temporary_stage
 from tillroll.jobs.load import dataset_load
 from tillroll.sources.csv_files import read_csv, write_csv
-from tillroll.sources.scratch import scratch_path, stage
 from tillroll.sources.tables import VersionedTable
 
 
@@ -36,6 +37,8 @@ def test_supplied_frames_get_the_declared_types_but_fractions_are_refused(spark)
     assert plain(Store(spark, frames={"invoice_lines": lines}).invoice_lines) == [
         (1, 7, None, "0.99", 2)
     ]
+    with pytest.raises(StoreError, match="not a stream"):
+        Store(spark, frames={"invoice_lines": lines}).stream("invoice_lines")
     with pytest.raises(StoreError, match="quantity .* whole numbers"):
         Store(spark, frames={"invoice_lines": lines.withColumn("quantity", F.lit(1.5))})
 
@@ -90,6 +93,8 @@ def test_appends_count_once_per_version_across_compaction(spark, tmp_path):
     for version in (0, 1, 1, 2, 2, 3):
         assert tuples(log.append(spark.range(version, version + 1), version)) == [(version,)]
         assert sorted(tuples(log.read(before=version))) == [(i,) for i in range(version)]
+    with pytest.raises(ValueError, match="cannot go back"):
+        log.append(spark.range(1), 0)
 
 
 def test_a_failed_write_leaves_the_previous_version(spark, tmp_path):
@@ -106,6 +111,13 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert files and all(file.startswith(shared.as_uri()) for file in files)
 
 
+def test_a_temporary_stage_is_removed_after_use(spark):
+    with temporary_stage(spark.range(3)) as rows:
+        files = [pathlib.Path(urlparse(file).path) for file in rows.inputFiles()]
+        assert rows.count() == 3 and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 def test_a_cluster_without_a_shared_folder_is_an_error_and_not_a_local_path():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

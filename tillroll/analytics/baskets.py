@@ -10,13 +10,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.cluster.concurrency import concurrently
+from tillroll.cluster.scratch import stage
 from tillroll.operators.centrality import basket_pagerank, neighbor_counts
-from tillroll.operators.combine import concurrently
 from tillroll.operators.graphs import connected_components
 from tillroll.operators.joins import lookup
 from tillroll.operators.pairs import PairThreshold, frequent_pairs, gather_baskets
 from tillroll.plans.catalog import track_artists
-from tillroll.sources.scratch import stage
 from tillroll.sources.store import Source, Store
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.cluster.scratch import stage
 from tillroll.functions.money import money, percent, revenue
 from tillroll.functions.text import plain_name
 from tillroll.operators.classify import ABC_BOUNDS, abc_class
@@ -10,7 +11,6 @@ from tillroll.operators.joins import lookup
 from tillroll.operators.ordered import running_totals, value_runs
 from tillroll.plans.catalog import with_artist
 from tillroll.plans.sales import line_totals, sold_tracks, sums
-from tillroll.sources.scratch import stage
 from tillroll.sources.store import Source, Store
 
 

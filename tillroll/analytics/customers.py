@@ -8,13 +8,13 @@ share of all invoices is short.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.cluster.scratch import stage
 from tillroll.functions.money import money_per, percent, revenue
-from tillroll.functions.periods import day_of, month_label, month_of, months_apart
+from tillroll.functions.periods import day_of, month_label, month_of
 from tillroll.operators.joins import HotKeys, lookup
 from tillroll.operators.ordered import running_totals
 from tillroll.operators.series import cumulative
 from tillroll.plans.sales import customer_periods, sold_invoices, sums
-from tillroll.sources.scratch import stage
 from tillroll.sources.store import Source, Store
 
 # Each score, and the measure in which more is better that it is taken from.
@@ -59,7 +59,7 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     cohort = Window.partitionBy("cohort").orderBy("months_since")
     return (
         months.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
-        .groupBy("cohort", months_apart("month", "cohort").alias("months_since"))
+        .groupBy("cohort", (F.col("month") - F.col("cohort")).cast("bigint").alias("months_since"))
         .agg(F.count("*").alias("active_customers"), *sums("cents"))
         .withColumn("cohort_size", F.first("active_customers").over(cohort))
         .select(

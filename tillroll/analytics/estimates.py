@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.cluster.scratch import scratch_path
 from tillroll.functions.money import money
 from tillroll.functions.periods import month_label, month_of
 from tillroll.operators.joins import HotKeys, lookup
 from tillroll.plans.catalog import with_known_genre
 from tillroll.plans.sales import customer_lines, sold_invoices
-from tillroll.sources.scratch import scratch_path
 from tillroll.sources.store import Source, Store
 from tillroll.sources.tables import VersionedTable
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import cents, exact, money, percent, revenue
-from tillroll.functions.periods import month_label, year_of
+from tillroll.functions.periods import first_day, month_label, year_of
 from tillroll.operators.series import cumulative, fill_gaps, growth_percent
 from tillroll.plans.catalog import genre_names
 from tillroll.plans.sales import customer_periods, month_totals, track_periods
@@ -57,14 +57,14 @@ def same_month_growth(spark: SparkSession, source: Source) -> DataFrame:
     Seasons distort report 4.2, and an unfinished year report 4.3. Here like meets like. A line
     counts if its invoice has a date, and months without lines earn 0.
     """
-    months = month_totals(Store.of(spark, source)).select("month_start", "cents").fillna(0).dropna()
-    series = Window.orderBy("month_start")
-    this_year = Window.partitionBy(year_of("month_start")).orderBy("month_start")
+    months = month_totals(Store.of(spark, source)).select("month", "cents").dropna(subset="month")
+    series = Window.orderBy("month")
+    this_year = Window.partitionBy(year_of(first_day("month"))).orderBy("month")
     return (
-        fill_gaps(months, [], "month_start", F.expr("INTERVAL 1 MONTH"))
+        fill_gaps(months.fillna(0), [], "month")
         .withColumn("year_cents", cumulative("cents", this_year))
         .select(
-            month_label("month_start").alias("year_month"),
+            month_label("month").alias("year_month"),
             revenue(),
             growth_percent("cents", series, rows_back=12).alias("yoy_growth_percent"),
             money("year_cents").alias("year_to_date"),
@@ -136,7 +136,7 @@ def _bridge(years: DataFrame, key: str, parts: Mapping[str, Column]) -> DataFram
     series = Window.orderBy("year")
     inside = F.lag("year").over(series).isNotNull() & F.lead("year").over(series).isNotNull()
     return (
-        fill_gaps(bridges, [], "year", F.lit(1))
+        fill_gaps(bridges, [], "year")
         .withColumn("inside", inside)
         .where("inside")
         .select("year", *[money(name).alias(name) for name in columns])

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.cluster.scratch import stage
 from tillroll.functions.money import exact, money, money_per, revenue
 from tillroll.functions.periods import day_of, month_label, month_of, year_of
 from tillroll.operators.joins import lookup
@@ -18,7 +19,6 @@ from tillroll.plans.sales import (
     sums,
     track_periods,
 )
-from tillroll.sources.scratch import stage
 from tillroll.sources.store import Source, Store
 
 
@@ -33,7 +33,7 @@ def artist_monthly_trend(spark: SparkSession, source: Source) -> DataFrame:
     per_track = dated.join(store.tracks, "track_id")
     earned = artist_sales(store, per_track, "month").select("artist_id", "month", "cents").fillna(0)
     series = Window.partitionBy("artist_id").orderBy("month")
-    return fill_gaps(earned, ["artist_id"], "month", F.expr("INTERVAL 1 MONTH")).select(
+    return fill_gaps(earned, ["artist_id"], "month").select(
         "artist_id",
         month_label("month").alias("year_month"),
         revenue(),
@@ -61,7 +61,7 @@ def monthly_track_chart(spark: SparkSession, source: Source, n: int = 10) -> Dat
     chart = stage(top_k_per_group(sales, chart_key, n, best_selling_first(), "chart_position"))
 
     measures, names = F.struct("cents", "units_sold"), F.struct("track_name", "track_id")
-    month_before = chart.select("country", F.add_months("month", -1).alias("month"), "track_id")
+    month_before = chart.selectExpr("country", "month - 1 AS month", "track_id")
     charted = sales.join(month_before, [*chart_key, "track_id"], "left_semi").select(
         *chart_key, measures.alias("own_measures"), names.alias("own")
     )
@@ -71,7 +71,7 @@ def monthly_track_chart(spark: SparkSession, source: Source, n: int = 10) -> Dat
     previous = (
         lookup(sales, stage(charted), chart_key)
         .where(at_least_as_good)
-        .groupBy("country", F.add_months("month", 1).alias("month"), "own.track_id")
+        .groupBy("country", (F.col("month") + 1).alias("month"), "own.track_id")
         .agg(F.count("*").alias("previous_position"))
     )
     return chart.join(previous, [*chart_key, "track_id"], "left").select(
@@ -107,7 +107,7 @@ def daily_revenue_outliers(
     spread = F.col("squares") * n - total * total
     is_outlier = (spread > 0) & (distance * distance * (n - 1) > spread * (n * threshold**2))
     return (
-        fill_gaps(days, ["country"], "sales_day", F.expr("INTERVAL 1 DAY"), through=last_day)
+        fill_gaps(days, ["country"], "sales_day", through=last_day)
         .withColumns(
             {
                 "n_days": F.count("*").over(baseline),

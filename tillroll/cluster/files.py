@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
+import uuid
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
@@ -60,12 +64,25 @@ class ClusterPath:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
-    def create_temporary_dir(self) -> None:
-        """Make this new folder, to be removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(str(self))
-        self._fs.mkdirs(self._path)
-        self._fs.deleteOnExit(self._path)
+    def new_folder_until_exit(self, label: str) -> ClusterPath:
+        """Make a new folder inside this one, which is removed when the application ends."""
+        folder = self._new_folder(label)
+        self._fs.deleteOnExit(folder._path)
+        return folder
+
+    @contextlib.contextmanager
+    def new_folder_for_now(self, label: str) -> Iterator[ClusterPath]:
+        """Make a new folder inside this one, which is removed when the ``with`` block ends."""
+        folder = self._new_folder(label)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(folder._path, True)
+
+    def _new_folder(self, label: str) -> ClusterPath:
+        folder = self / f"{label}-{uuid.uuid4().hex}"
+        self._fs.mkdirs(folder._path)
+        return folder
 
     def _java(self, class_name: str) -> JavaClass:
         return getattr(self.spark._jvm, class_name)

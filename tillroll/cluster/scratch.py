@@ -4,15 +4,17 @@ They go into one new folder per application under ``spark.checkpoint.dir``. That
 nothing else, is removed when the application ends.
 """
 
+import contextlib
 import functools
 import pathlib
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.combine import concurrently
-from tillroll.sources.files import ClusterPath
+from tillroll.cluster.concurrency import concurrently
+from tillroll.cluster.files import ClusterPath
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -26,9 +28,15 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts the lineage, lets each reader prune columns, and gives the planner the real size of
     the rows. Their order is lost; see :func:`checkpoint`.
     """
-    path = scratch_path(rows.sparkSession, "stage")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, "stage"))
+
+
+@contextlib.contextmanager
+def temporary_stage(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`stage` for the length of a ``with`` block, for jobs that never end."""
+    spark = rows.sparkSession
+    with _application_folder(spark, _shared_folder(spark)).new_folder_for_now("stage") as folder:
+        yield _written(rows, f"{folder}/rows")
 
 
 def stage_all(*frames: DataFrame) -> list[DataFrame]:
@@ -37,7 +45,7 @@ def stage_all(*frames: DataFrame) -> list[DataFrame]:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, keeping their partitions and their order."""
+    """Compute ``rows`` once, keeping their partitions and their order. Spark owns the files."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(scratch_path(rows.sparkSession, "checkpoints"))
@@ -57,7 +65,10 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 @functools.lru_cache(maxsize=32)
-def _application_folder(spark: SparkSession, parent: str) -> str:
-    folder = ClusterPath(spark, parent) / f"tillroll-{uuid.uuid4().hex}"
-    folder.create_temporary_dir()
-    return str(folder)
+def _application_folder(spark: SparkSession, parent: str) -> ClusterPath:
+    return ClusterPath(spark, parent).new_folder_until_exit("tillroll")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

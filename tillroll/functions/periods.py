@@ -10,8 +10,8 @@ def day_of(moment: Column | str) -> Column:
 
 
 def month_of(moment: Column | str) -> Column:
-    """The first day of a timestamp's month, which is cheaper to group by than its label."""
-    return F.trunc(F.to_date(moment), "month")
+    """A timestamp's month as a serial number, so that months can be added and subtracted."""
+    return F.year(moment) * 12 + F.month(moment) - 1
 
 
 def year_of(moment: Column | str) -> Column:
@@ -19,12 +19,12 @@ def year_of(moment: Column | str) -> Column:
     return F.year(moment).cast("bigint")
 
 
-def month_label(month: Column | str) -> Column:
-    """A date's month as ``YYYY-MM``."""
-    return F.date_format(month, "yyyy-MM")
+def first_day(month: Column | str) -> Column:
+    """The first day of a serial month."""
+    serial = F.col(month) if isinstance(month, str) else month
+    return F.make_date(F.floor(serial / 12), F.pmod(serial, 12) + 1, F.lit(1))
 
 
-def months_apart(later: Column | str, earlier: Column | str) -> Column:
-    """The number of calendar months from one date to another, whatever their days."""
-    years = F.year(later) - F.year(earlier)
-    return (years * 12 + F.month(later) - F.month(earlier)).cast("bigint")
+def month_label(month: Column | str) -> Column:
+    """A serial month as ``YYYY-MM``."""
+    return F.substring_index(first_day(month).cast("string"), "-", 2)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from tillroll.cluster.scratch import scratch_path, stage
 from tillroll.operators.joins import HotKeys, lookup
 from tillroll.plans.changes import LINE_VALUES
 from tillroll.sources.schemas import STORE_TABLES
-from tillroll.sources.scratch import scratch_path, stage
 from tillroll.sources.store import Source, Store
 from tillroll.sources.tables import VersionedTable
 

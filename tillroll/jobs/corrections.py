@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.cluster.scratch import scratch_path, stage
 from tillroll.functions.money import MONEY, money
 from tillroll.functions.periods import month_label, month_of
 from tillroll.operators.combine import stacked
 from tillroll.operators.joins import lookup, same_key
 from tillroll.plans.changes import latest_changes
 from tillroll.plans.sales import amounts, sums
-from tillroll.sources.scratch import scratch_path, stage
 from tillroll.sources.store import Source, Store
 from tillroll.sources.tables import VersionedTable
 

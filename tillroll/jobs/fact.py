@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.cluster.scratch import scratch_path
 from tillroll.functions.money import MONEY, line_cents, money
 from tillroll.functions.periods import month_label, month_of
 from tillroll.operators.joins import HotKeys, lookup
 from tillroll.plans.catalog import with_artist, with_genre
 from tillroll.plans.sales import invoices_with_country
-from tillroll.sources.scratch import scratch_path
 from tillroll.sources.store import Source, Store
 from tillroll.sources.tables import VersionedTable
 
@@ -15,8 +15,8 @@ from tillroll.sources.tables import VersionedTable
 def sales_fact_build(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store every invoice line with its date, country and catalog details, and return the table.
 
-    No line is dropped: whatever lies behind a null or dangling reference is null. A rerun replaces
-    the table.
+    No line is dropped: whatever lies behind a null or dangling key is null. A rerun replaces the
+    table.
     """
     store = Store.of(spark, source)
     lines = store.invoice_lines

@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from tillroll.operators.combine import concurrently
+from tillroll.cluster.concurrency import concurrently
 from tillroll.sources.schemas import STORE_TABLES
 from tillroll.sources.store import Source, Store
 

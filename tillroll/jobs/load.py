@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.combine import concurrently, stacked
+from tillroll.cluster.concurrency import concurrently
+from tillroll.cluster.scratch import scratch_path, stage
+from tillroll.operators.combine import stacked
 from tillroll.operators.joins import lookup
 from tillroll.plans.views import define_tables
 from tillroll.sources.schemas import STORE_TABLES
-from tillroll.sources.scratch import scratch_path, stage
 from tillroll.sources.store import Source, Store
 from tillroll.sources.tables import VersionedTable
 

@@ -10,13 +10,14 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.cluster.concurrency import concurrently
+from tillroll.cluster.scratch import checkpoint, scratch_path
 from tillroll.functions.text import listing_line
 from tillroll.jobs.export import publish
-from tillroll.operators.combine import concurrently, stacked
+from tillroll.operators.combine import stacked
 from tillroll.operators.ordered import SLICE, index_in_partition, totals_across_slices
 from tillroll.plans.views import define_views
 from tillroll.reports.index import REPORTS, Report
-from tillroll.sources.scratch import checkpoint, scratch_path
 from tillroll.sources.store import Source, Store
 
 

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.cluster.scratch import stage
 from tillroll.functions.money import money
-from tillroll.functions.periods import month_label, month_of, months_apart
+from tillroll.functions.periods import month_label, month_of
 from tillroll.operators.combine import stacked
 from tillroll.operators.series import fill_gaps
 from tillroll.plans.sales import customer_periods, sums
-from tillroll.sources.scratch import stage
 from tillroll.sources.store import Source, Store
 
 _YEAR = 12
@@ -25,11 +25,11 @@ def revenue_forecast(spark: SparkSession, source: Source) -> DataFrame:
     """
     customer_months = customer_periods(Store.of(spark, source), "month", month_of)
     sales = stage(customer_months.groupBy("country", "month").agg(*sums("cents")))
-    latest = F.lit(sales.agg(F.max("month")).first()[0]).cast("date")
+    latest = F.lit(sales.agg(F.max("month")).first()[0])
 
     # In each phase, ``step`` counts months from the last one that may be learned from.
     phased = sales.withColumn("held_out", F.explode(F.lit([_YEAR, 0]))).withColumn(
-        "step", months_apart("month", latest) + F.col("held_out")
+        "step", F.col("month") - latest + F.col("held_out")
     )
     forecasts = (
         _country_shares(phased)
@@ -43,7 +43,7 @@ def revenue_forecast(spark: SparkSession, source: Source) -> DataFrame:
         .agg(*sums("cents", "forecast"))
         .select(
             "country",
-            month_label(F.add_months(latest, F.expr("int(step - held_out)"))).alias("year_month"),
+            month_label(latest + F.col("step") - F.col("held_out")).alias("year_month"),
             F.when(is_backtest, "backtest").otherwise("future").alias("phase"),
             F.when(is_backtest, money(F.zeroifnull("cents"))).alias("actual_revenue"),
             F.greatest("forecast", F.lit(0.0)).alias("forecast_revenue"),
@@ -73,7 +73,7 @@ def _store_curve(phased: DataFrame) -> DataFrame:
     swing = F.when(F.count(earned).over(season) >= 2, usual_swing).otherwise(1)
     level = F.median(F.when(step > -_YEAR, F.try_divide(earned, "expected"))).over(phase)
     return (
-        fill_gaps(months, ["held_out"], "step", F.lit(1), through=F.lit(_YEAR))
+        fill_gaps(months, ["held_out"], "step", through=F.lit(_YEAR))
         .withColumn("yearly_rise", earned - F.lag(earned, _YEAR).over(phase.orderBy(step)))
         .withColumn("rise", slope * step)
         .withColumn("trend", F.greatest(line, F.median(earned).over(phase) * _TREND_FLOOR))

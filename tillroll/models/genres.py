@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.cluster.scratch import stage
 from tillroll.operators.joins import lookup
 from tillroll.operators.ranking import top_k_per_group
 from tillroll.plans.catalog import with_artist
-from tillroll.sources.scratch import stage
 from tillroll.sources.store import Source, Store
 
 # What a track can have in common with others, and how far those others are trusted.

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.cluster.scratch import stage
 from tillroll.functions.periods import day_of
 from tillroll.operators.combine import stacked
 from tillroll.operators.joins import HotKeys, lookup
@@ -10,7 +11,6 @@ from tillroll.operators.ordered import running_totals
 from tillroll.operators.ranking import top_k_per_group
 from tillroll.plans.catalog import with_artist
 from tillroll.plans.sales import customer_lines
-from tillroll.sources.scratch import stage
 from tillroll.sources.store import Source, Store
 
 # How often a customer is taken to pick from the whole store, a genre they know or an artist they

@@ -5,8 +5,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.cluster.scratch import stage
 from tillroll.functions.periods import day_of
-from tillroll.sources.scratch import stage
 from tillroll.sources.store import Source, Store
 
 _FEATURES = ("days_since_last", "days_since_first", "n_days", "recent_days")

@@ -5,10 +5,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.combine import concurrently
+from tillroll.cluster.concurrency import concurrently
+from tillroll.cluster.scratch import scratch_path, stage
 from tillroll.plans.catalog import with_known_genre
 from tillroll.plans.sales import customer_lines
-from tillroll.sources.scratch import scratch_path, stage
 from tillroll.sources.store import Source, Store
 from tillroll.sources.tables import VersionedTable
 

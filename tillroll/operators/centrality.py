@@ -7,9 +7,9 @@ of at least 2. It is read many times, so it should be staged.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.cluster.scratch import stage, stage_all
 from tillroll.operators.joins import HotKeys, lookup
 from tillroll.operators.ranking import top_k_per_group
-from tillroll.sources.scratch import stage, stage_all
 
 _ITEMS_PER_BLOCK = 1024
 _MOST_RANK_STEPS = 200

@@ -1,19 +1,11 @@
 """Putting independent results together, without cross joins."""
 
 import functools
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Iterable
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_Item = TypeVar("_Item")
-_Result = TypeVar("_Result")
-
-_CONCURRENT_JOBS = 8
-
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with null in the columns that a frame lacks."""
@@ -24,12 +16,3 @@ def side_by_side(*one_row_frames: DataFrame) -> DataFrame:
     """One row with the columns of several one-row frames."""
     rows = stacked(one_row_frames)
     return rows.agg(*[F.max(name).alias(name) for name in rows.columns])
-
-
-def concurrently(
-    spark: SparkSession, action: Callable[[_Item], _Result], items: Iterable[_Item]
-) -> list[_Result]:
-    """Submit a Spark action for each item at once, so that small stages share the cluster."""
-    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        jobs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [job.result() for job in jobs]

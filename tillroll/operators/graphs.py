@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.cluster.scratch import stage
 from tillroll.operators.joins import lookup
-from tillroll.sources.scratch import stage
 
 
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:

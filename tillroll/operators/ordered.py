@@ -10,8 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.cluster.scratch import stage
 from tillroll.operators.ranking import Order
-from tillroll.sources.scratch import stage
 
 SLICE = "_slice"
 
@@ -29,8 +29,8 @@ def running_totals(
 ) -> DataFrame:
     """Add ``running_<name>`` and ``total_<name>`` for each amount, with null counting 0.
 
-    ``order`` must leave no ties. ``group`` is for a few large groups; many small ones need only a
-    plain window.
+    ``order`` must leave no ties. ``group`` is for a few large groups, none of them null; many small
+    ones need only a plain window.
     """
     return totals_across_slices(stage(_sliced(rows, [*group, *order])), order, amounts, group)
 
@@ -54,12 +54,11 @@ def totals_across_slices(
             *[F.sum(name).over(whole_group).alias(f"total_{name}") for name in amounts],
         )
     )
-    return sliced.join(F.broadcast(carried), [*group, SLICE]).withColumns(
-        {
-            f"running_{name}": F.zeroifnull(f"running_{name}") + F.sum(amount).over(so_far_in_slice)
-            for name, amount in amounts.items()
-        }
-    ).drop(SLICE)
+    running = {
+        f"running_{name}": F.zeroifnull(f"running_{name}") + F.sum(amount).over(so_far_in_slice)
+        for name, amount in amounts.items()
+    }
+    return sliced.join(F.broadcast(carried), [*group, SLICE]).withColumns(running).drop(SLICE)
 
 
 def value_runs(rows: DataFrame, key: str, time: str, tie_break: str, value: str) -> DataFrame:

@@ -6,10 +6,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.cluster.scratch import stage, stage_all
 from tillroll.operators.combine import stacked
 from tillroll.operators.joins import HotKeys, lookup
 from tillroll.operators.ranking import top_k_per_group
-from tillroll.sources.scratch import stage, stage_all
 
 # A basket of up to this many lines yields under 16 pairs per line, and is not worth filtering.
 _SMALL_BASKET = 32

@@ -29,24 +29,20 @@ def trailing_mean(amount_in_cents: str, series: WindowSpec, length: int) -> Colu
 
 
 def fill_gaps(
-    rows: DataFrame,
-    group: Sequence[str],
-    period: str,
-    step: Column,
-    through: Column | None = None,
+    rows: DataFrame, group: Sequence[str], period: str, through: Column | None = None
 ) -> DataFrame:
     """Give each group a row for every period from its first to its last, or to ``through``.
 
-    All other columns must be numbers, and are 0 in the added rows. Each row generates the periods
-    up to the next row, so no calendar table is joined.
+    Periods are dates or whole numbers. All other columns must be numbers, and are 0 in the added
+    rows. Each row generates the periods up to the next row, so no calendar table is joined.
     """
     start = F.col(period)
     following = F.lead(period).over(Window.partitionBy(*group).orderBy(period))
-    end = F.coalesce(following - step, start if through is None else through)
+    end = F.coalesce(following - 1, start if through is None else through)
     amounts = [name for name in rows.columns if name not in (*group, period)]
     return (
         rows.withColumn("_end", end)
-        .withColumn("_period", F.explode(F.sequence(start, "_end", step)))
+        .withColumn("_period", F.explode(F.sequence(start, "_end")))
         .select(
             *group,
             F.col("_period").alias(period),

@@ -3,7 +3,7 @@
 Every plan has ``units_sold`` and ``cents``, which skip nulls and are null if nothing remains.
 Plans add up by a key before they join on it, so a best-selling track or a guest account is one
 row by the time it is shuffled. They join no table that they do not need, because each inner join
-drops the lines whose reference dangles.
+drops the lines whose foreign key dangles.
 """
 
 from collections.abc import Callable
@@ -96,10 +96,10 @@ def country_totals(store: Store) -> DataFrame:
 
 @shared
 def month_totals(store: Store) -> DataFrame:
-    """Invoices, units and cents per ``month_start``, which is null for undated invoices."""
+    """Invoices, units and cents per serial ``month``, which is null for undated invoices."""
     return (
         sold_invoices(store)
-        .groupBy(month_of("invoice_date").alias("month_start"))
+        .groupBy(month_of("invoice_date").alias("month"))
         .agg(F.count("*").alias("n_invoices"), *sums("units_sold", "cents"))
     )
 

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.cluster.scratch import stage
 from tillroll.functions.money import cents, line_cents, money
 from tillroll.operators.combine import side_by_side, stacked
 from tillroll.operators.joins import HotKeys, lookup
 from tillroll.operators.ranking import top_k
 from tillroll.plans.catalog import with_artist, with_genre
 from tillroll.sources.schemas import STORE_TABLES
-from tillroll.sources.scratch import stage
 from tillroll.sources.store import Source, Store
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import money, money_per, revenue
-from tillroll.functions.periods import month_label, year_of
+from tillroll.functions.periods import first_day, month_label, year_of
 from tillroll.operators.series import cumulative, growth_percent, trailing_mean
 from tillroll.plans.sales import month_totals, sums
 from tillroll.plans.views import monthly_view
@@ -43,7 +43,7 @@ def yearly_growth(spark: SparkSession, source: Source) -> DataFrame:
     growth = growth_percent("cents", Window.orderBy("year"))
     return (
         _months(spark, source)
-        .groupBy(year_of("month_start").alias("year"))
+        .groupBy(year_of(first_day("month")).alias("year"))
         .agg(*sums("cents", "n_invoices"))
         .select("year", revenue(), "n_invoices", growth.alias("yoy_growth_percent"))
         .orderBy("year")
@@ -75,8 +75,8 @@ def seasonality(spark: SparkSession, source: Source) -> DataFrame:
     return (
         _months(spark, source)
         .groupBy(
-            F.month("month_start").cast("bigint").alias("month"),
-            F.date_format("month_start", "MMMM").alias("month_name"),
+            F.month(first_day("month")).cast("bigint").alias("month"),
+            F.date_format(first_day("month"), "MMMM").alias("month_name"),
         )
         .agg(
             F.count("*").alias("months_observed"),
@@ -94,7 +94,7 @@ def best_worst_months(spark: SparkSession, source: Source) -> DataFrame:
     labels = F.array(F.when(is_best, "best month"), F.when(is_worst, "worst month"))
     return (
         _months(spark, source)
-        .withColumn("year", year_of("month_start"))
+        .withColumn("year", year_of(first_day("month")))
         .withColumn("labels", F.array_compact(labels))
         .select("year", "year_month", revenue(), F.explode("labels").alias("label"))
         .orderBy("year", "label")
@@ -103,4 +103,4 @@ def best_worst_months(spark: SparkSession, source: Source) -> DataFrame:
 
 def _months(spark: SparkSession, source: Source) -> DataFrame:
     months = month_totals(Store.of(spark, source))
-    return months.withColumn("year_month", month_label("month_start"))
+    return months.withColumn("year_month", month_label("month"))

@@ -1 +1 @@
-"""Reading the store's tables, and writing CSV, versioned tables and intermediate results."""
+"""Reading the store's tables, and writing CSV files and versioned tables."""

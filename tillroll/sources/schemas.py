@@ -1,7 +1,7 @@
 """The columns and types of the store's tables.
 
 The first column of each store table is a unique, non-null id. Every other column may be null, and
-every reference may point at nothing.
+every foreign key may point at nothing.
 """
 
 from pyspark.sql.types import (

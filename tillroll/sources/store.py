@@ -12,9 +12,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import FractionalType, IntegralType, StructType
 
-from tillroll.sources.files import ClusterPath
+from tillroll.cluster.files import ClusterPath
+from tillroll.cluster.scratch import stage
 from tillroll.sources.schemas import SCHEMAS, STORE_TABLES
-from tillroll.sources.scratch import stage
 
 
 class StoreError(Exception):
@@ -59,6 +59,7 @@ class Store:
         self._format = file_format
         self._options = dict(options or {})
         self._tables = {name: _conform(name, rows) for name, rows in (frames or {}).items()}
+        self._supplied = set(self._tables)
         self._shared: dict[Callable, DataFrame] | None = None
         self._locks: dict[Callable, threading.Lock] = {}
 
@@ -86,8 +87,10 @@ class Store:
         return self._tables[name]
 
     def stream(self, name: str, **options: str | int) -> DataFrame:
-        """A table as a stream of the files it has now and gets later."""
-        if name in self._tables and self._tables[name].isStreaming:
+        """A table as a stream of the files it has now and gets later, or the stream supplied."""
+        if name in self._supplied:
+            if not self._tables[name].isStreaming:
+                raise StoreError(f"the frame supplied for {name} is not a stream")
             return self._tables[name]
         path, schema = self._find(name)
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.

@@ -17,12 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.cluster.files import ClusterPath
 from tillroll.operators.joins import same_key
 from tillroll.operators.ranking import top_k_per_group
-from tillroll.sources.files import ClusterPath
 
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
+# Changes are folded into a new snapshot once they are this large beside the last one.
+_COMPACT_AT = 0.25
 
 
 class _Commit(NamedTuple):
@@ -119,10 +121,12 @@ class VersionedTable:
         return commits[start:]
 
     def _number(self, version: int | None) -> int:
-        if version is not None:
-            return version
         latest = self.latest_version()
-        return 0 if latest is None else latest + 1
+        if version is None:
+            return 0 if latest is None else latest + 1
+        if latest is not None and version < latest:
+            raise ValueError(f"{self.path} is at version {latest} and cannot go back to {version}")
+        return version
 
     def _typed(self, rows: DataFrame, *marks: Column) -> DataFrame:
         if not marks and rows.schema.toNullable() == self.schema.toNullable():
@@ -146,6 +150,10 @@ class VersionedTable:
 
     def _commit_changes(self, rows: DataFrame, version: int) -> _Commit:
         commit = self._commit(rows, version, _CHANGES)
-        if len(self._live_commits()) > self._compact_every:
-            self.compact()
+        oldest, *later = self._live_commits()
+        if later and len(later) % self._compact_every == 0:
+            # Waiting for the changes to add up keeps rewrites in proportion to what has arrived.
+            changed_bytes = sum((self.path / change.folder).size() for change in later)
+            if changed_bytes >= (self.path / oldest.folder).size() * _COMPACT_AT:
+                self.compact()
         return commit

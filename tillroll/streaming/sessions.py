@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.cluster.scratch import scratch_path, temporary_stage
 from tillroll.functions.money import MONEY
 from tillroll.operators.combine import stacked
-from tillroll.sources.scratch import scratch_path, stage
 from tillroll.sources.store import Source, Store
 from tillroll.sources.tables import VersionedTable
 from tillroll.streaming.runner import CATCH_UP, Pace
@@ -24,11 +24,12 @@ def stream_customer_sessions(
     drop such invoices or emit every visit after every batch, so visits are merged in the table.
     """
     table = live_sessions(spark, output or scratch_path(spark, "stream"))
+    gap = F.expr(f"INTERVAL {gap_minutes:d} MINUTES")
 
     def add_invoices(invoices: DataFrame, batch_id: int) -> None:
         # Invoices in one slot of the clock are always one visit. So the calendar bounds the rows
         # of a customer, however many invoices they have.
-        arrived = stage(
+        slots = (
             invoices.groupBy("customer_id", F.window("invoice_date", f"{gap_minutes} minutes"))
             .agg(
                 F.min("invoice_date").alias("session_start"),
@@ -38,9 +39,9 @@ def stream_customer_sessions(
             )
             .drop("window")
         )
-        stored = table.read(before=batch_id).join(arrived, "customer_id", "left_semi")
-        gap = F.expr(f"INTERVAL {gap_minutes:d} MINUTES")
-        table.upsert(_merge_visits(stored, arrived, gap), batch_id, deleted="absorbed")
+        with temporary_stage(slots) as arrived:
+            stored = table.read(before=batch_id).join(arrived, "customer_id", "left_semi")
+            table.upsert(_merge_visits(stored, arrived, gap), batch_id, deleted="absorbed")
 
     invoices = pace.read(Store.of(spark, source), "invoices").drop("invoice_id")
     return pace.run(invoices.dropna(subset=["customer_id", "invoice_date"]), table, add_invoices)

@@ -6,13 +6,13 @@ Spark's state store holds one row per key, and each batch upserts only the keys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.cluster.scratch import scratch_path
 from tillroll.functions.money import MONEY, money
 from tillroll.operators.ranking import top_k_per_group
 from tillroll.plans.catalog import with_genre
 from tillroll.plans.changes import latest_changes
 from tillroll.plans.reconciliation import invoice_statuses
 from tillroll.plans.sales import amounts, best_selling_first, sales_by
-from tillroll.sources.scratch import scratch_path
 from tillroll.sources.store import Source, Store
 from tillroll.sources.tables import VersionedTable
 from tillroll.streaming.runner import CATCH_UP, Pace

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.cluster.scratch import scratch_path
 from tillroll.functions.money import MONEY, cents, money
 from tillroll.functions.periods import day_of, month_label, month_of
 from tillroll.operators.combine import stacked
 from tillroll.plans.sales import amounts, sales_by, sums
-from tillroll.sources.scratch import scratch_path
 from tillroll.sources.store import Source, Store
 from tillroll.sources.tables import VersionedTable
 from tillroll.streaming.runner import CATCH_UP, Pace
