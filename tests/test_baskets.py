@@ -10,18 +10,15 @@ import pytest
 
 from tests.support import duck, frame, tuples
 from tillroll.analytics.baskets import artist_copurchase_rank
-from tillroll.operators.centrality import basket_pagerank, neighbor_counts
+from tillroll.operators.centrality import basket_graph, neighbor_counts, pagerank
 from tillroll.operators.graphs import ancestors, connected_components
 from tillroll.operators.pairs import PairThreshold, frequent_pairs, gather_baskets
 
 
-def members_of(session, baskets):
-    rows = [(i, item, len(basket)) for i, basket in enumerate(baskets) for item in basket]
-    return frame(session, rows, "basket", "item", "size")
-
-
-def gathered(members):
-    return gather_baskets(members.drop("size"), members.select("item").distinct())
+def gathered(session, baskets):
+    rows = [(i, item) for i, basket in enumerate(baskets) for item in basket]
+    lines = frame(session, rows, "basket", "item")
+    return gather_baskets(lines, lines.select("item").distinct(), "item")
 
 
 def mixed_baskets():
@@ -60,8 +57,7 @@ def test_frequent_pairs_are_exact_with_overlapping_large_baskets(spark, min_toge
         for (a, b), n in pair_counts(baskets).items()
         if n >= min_together and n >= min_jaccard * (support[a] + support[b] - n)
     ]
-    members = members_of(spark, baskets)
-    pairs = frequent_pairs(gathered(members), PairThreshold(min_together, min_jaccard))
+    pairs = frequent_pairs(gathered(spark, baskets), PairThreshold(min_together, min_jaccard))
     found = tuples(pairs.select("item_a", "item_b", "n_a", "n_b", "n_together"))
     assert sorted(found) == sorted(expected)
 
@@ -69,14 +65,14 @@ def test_frequent_pairs_are_exact_with_overlapping_large_baskets(spark, min_toge
 def test_neighbor_counts_are_exact_with_overlapping_large_baskets(spark):
     baskets = mixed_baskets()
     expected = Counter(item for pair in pair_counts(baskets) for item in pair)
-    assert dict(tuples(neighbor_counts(members_of(spark, baskets)))) == expected
+    assert dict(tuples(neighbor_counts(basket_graph(gathered(spark, baskets))))) == expected
 
 
 def test_a_basket_with_twenty_billion_pairs_is_not_expanded(spark):
-    members = members_of(spark, [range(200_000), {1, 2, 3}, {1, 2, -1}])
-    pairs = frequent_pairs(gathered(members), PairThreshold(3))
+    baskets = gathered(spark, [range(200_000), {1, 2, 3}, {1, 2, -1}])
+    pairs = frequent_pairs(baskets, PairThreshold(3))
     assert tuples(pairs.select("item_a", "item_b", "n_together")) == [(1, 2, 3)]
-    counts = dict(tuples(neighbor_counts(members).groupBy("n_neighbors").count()))
+    counts = dict(tuples(neighbor_counts(basket_graph(baskets)).groupBy("n_neighbors").count()))
     assert counts == {199_999: 199_998, 200_000: 2, 2: 1}
 
 
@@ -87,7 +83,7 @@ def test_a_basket_with_twenty_billion_pairs_is_not_expanded(spark):
 )
 def test_pagerank_is_within_tolerance_on_graphs_that_do_not_mix(spark, baskets):
     expected = {item: score for item, (_, score) in exact_pagerank(baskets).items()}
-    scores = dict(tuples(basket_pagerank(members_of(spark, baskets))))
+    scores = dict(tuples(pagerank(basket_graph(gathered(spark, baskets)))))
     assert scores == pytest.approx(expected, rel=1e-3)
 
 

@@ -213,6 +213,19 @@ def test_a_track_is_never_its_own_witness(spark, store_of):
     assert predicted(1, 2) == [2, 1]
 
 
+def test_relabelling_a_track_does_not_change_its_own_prediction(spark, awkward):
+    store = Store(spark, awkward)
+    genre_ids = [None, *(genre_id for genre_id, _ in tuples(store.genres))]
+    before = sorted(tuples(track_genre_prediction(spark, store)))
+    for (track_id, _, predicted), genre_id in zip(before[::50], genre_ids):
+        is_it = F.col("track_id") == track_id
+        label = F.when(is_it, genre_id).otherwise(F.col("genre_id"))
+        tracks = store.tracks.withColumn("genre_id", label)
+        altered = Store(spark, awkward, frames={"tracks": tracks})
+        after = tuples(track_genre_prediction(spark, altered).where(is_it))
+        assert after == [(track_id, genre_id, predicted)]
+
+
 @pytest.mark.parametrize(
     "learned",
     [

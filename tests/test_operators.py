@@ -19,6 +19,10 @@ def skewed_rows(session):
     return session.range(0, 60_000, 1, 4).selectExpr("id", key)
 
 
+def executor_host(session):
+    return session._jsc.sc().env().blockManager().blockManagerId().host()
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(strained, how):
     rows = skewed_rows(strained)
@@ -84,6 +88,15 @@ def test_value_runs_are_stitched_across_slices(strained, change_rate):
     assert sorted(tuples(value_runs(frame(strained, rows, *names), *names))) == expected
 
 
+def test_lanes_and_slices_give_the_same_rows_after_shuffle_output_is_lost(strained):
+    joined = lookup(skewed_rows(strained), strained.range(1009).toDF("key"), "key", "left")
+    numbered = running_totals(joined, ["key", "id"], {"rows": F.lit(1)})
+    for rows in (joined.withColumn("task", F.spark_partition_id()), numbered):
+        before = Counter(tuples(rows))
+        strained._jsc.sc().env().mapOutputTracker().removeOutputsOnHost(executor_host(strained))
+        assert Counter(tuples(rows)) == before
+
+
 def test_fill_gaps_adds_zeros_between_rows_and_up_to_the_end(spark):
     rows = frame(spark, [("a", 1, 5), ("a", 3, 6), ("b", 4, 7)], "group", "period", "amount")
     filled = fill_gaps(rows, ["group"], "period", through=F.lit(4))

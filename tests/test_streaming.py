@@ -94,6 +94,13 @@ def test_a_refund_hands_the_lead_to_a_track_with_only_earlier_sales(run, deliver
     assert plain(run(states.stream_genre_leaders, n=1)) == [("Pop", 1, 2, "Sleeper", 1, "3.00")]
 
 
+def test_a_stream_can_start_before_its_first_file_arrives(run, deliver, tmp_path):
+    (tmp_path / "store/invoices.parquet").mkdir(parents=True)
+    assert run(sessions.stream_customer_sessions).count() == 0
+    deliver("invoices", [(1, 7, "2024-05-01 10:00", "1")])
+    assert run(sessions.stream_customer_sessions).count() == 1
+
+
 def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, run, deliver, tmp_path):
     settings = spark.conf.getAll
     deliver("invoice_line_changes", [(1, 1, "delete", "2025-10-01")])

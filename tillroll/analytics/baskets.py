@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.cluster.concurrency import concurrently
 from tillroll.cluster.scratch import stage
-from tillroll.operators.centrality import basket_pagerank, neighbor_counts
+from tillroll.operators.centrality import basket_graph, neighbor_counts, pagerank
 from tillroll.operators.graphs import connected_components
 from tillroll.operators.joins import lookup
 from tillroll.operators.pairs import PairThreshold, frequent_pairs, gather_baskets
@@ -68,20 +68,18 @@ def artist_copurchase_rank(spark: SparkSession, source: Source) -> DataFrame:
     row.
     """
     store = Store.of(spark, source)
-    bought = lookup(_basket_lines(store), track_artists(store), "track_id")
-    members = stage(bought.selectExpr("invoice_id AS basket", "artist_id AS item").distinct())
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    linked = stage(lookup(members, sizes.where(F.col("size") > 1), "basket"))
+    artists = track_artists(store).withColumnRenamed("artist_id", "item")
+    graph = basket_graph(_baskets(store, artists))
     neighbors, scores = concurrently(
-        spark, lambda measure: stage(measure(linked)), [neighbor_counts, basket_pagerank]
+        spark, lambda measure: stage(measure(graph)), [neighbor_counts, pagerank]
     )
     return neighbors.join(scores, "item").withColumnRenamed("item", "artist_id")
 
 
-def _basket_lines(store: Store) -> DataFrame:
-    return store.invoice_lines.select("invoice_id", "track_id").dropna()
+def _track_baskets(store: Store) -> DataFrame:
+    return _baskets(store, store.tracks.selectExpr("track_id", "track_id AS item"))
 
 
-def _track_baskets(store: Store) -> DataFrame:
-    tracks = store.tracks.selectExpr("track_id AS item")
-    return gather_baskets(_basket_lines(store).toDF("basket", "item"), tracks)
+def _baskets(store: Store, catalog: DataFrame) -> DataFrame:
+    lines = store.invoice_lines.selectExpr("invoice_id AS basket", "track_id").dropna()
+    return gather_baskets(lines, catalog, "track_id")

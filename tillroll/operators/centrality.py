@@ -1,13 +1,12 @@
-"""Measures of the graph that links items which share a basket, without building its links.
+"""Measures of the graph in which every shared basket adds 1 to the link between two items."""
 
-The input, ``members``, has one row per ``basket`` and integer ``item``, with the basket's ``size``
-of at least 2. It is read many times, so it should be staged.
-"""
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.cluster.scratch import stage, stage_all
+from tillroll.operators.combine import stacked
 from tillroll.operators.joins import HotKeys, lookup
 from tillroll.operators.ranking import top_k_per_group
 
@@ -15,51 +14,77 @@ _ITEMS_PER_BLOCK = 1024
 _MOST_RANK_STEPS = 200
 
 
-def neighbor_counts(members: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class BasketGraph:
+    """The graph in two staged parts, which together are about the size of the baskets.
+
+    ``links`` has the ``weight`` that small baskets give from each ``item`` to an ``other``. Large
+    baskets are never turned into links: ``members`` has their ``basket``, ``item`` and ``size``.
+    """
+
+    links: DataFrame
+    members: DataFrame
+
+
+def basket_graph(baskets: DataFrame) -> BasketGraph:
+    """The graph of the integer items in :func:`tillroll.operators.pairs.gather_baskets`."""
+    items = baskets.withColumn("item", F.explode("items"))
+    links = (
+        items.where(F.isnull("size"))
+        .select("item", F.explode(F.array_remove("items", F.col("item"))).alias("other"))
+        .groupBy("item", "other")
+        .agg(F.count("*").alias("weight"))
+    )
+    large = items.dropna(subset="size").select("basket", "item")
+    sizes = large.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    return BasketGraph(*stage_all(links, lookup(large, sizes, "basket")))
+
+
+def neighbor_counts(graph: BasketGraph) -> DataFrame:
     """``n_neighbors``, the number of other items that share a basket with each ``item``.
 
-    An item's largest basket counts by its size alone. Its other baskets are merged as bitmaps, 64
-    ids to a word, and add only the bits that the largest lacks.
+    An item's largest basket counts by its size alone. Its other large baskets and its links are
+    merged as bitmaps, 64 ids to a word, and add only the bits that the largest lacks.
     """
-    bits = F.bit_or(F.expr("shiftleft(1L, int(item & 63))")).alias("bits")
+    order = [F.desc("size"), "basket"]
     largest, words = stage_all(
-        top_k_per_group(members, ["item"], 1, [F.desc("size"), "basket"]),
-        members.groupBy("basket", "size", F.shiftright("item", 6).alias("word")).agg(bits),
+        top_k_per_group(graph.members, ["item"], 1, order).withColumnRenamed("basket", "largest"),
+        _merged(_as_bits(graph.members, "item"), "basket", "size"),
     )
 
     # A basket's words are dealt into blocks, so that no task merges a large basket alone.
     n_blocks = F.ceil(F.col("size") / _ITEMS_PER_BLOCK)
-    blocks = words.withColumn("block", F.pmod(F.xxhash64("word"), n_blocks))
-    reached = (
-        lookup(members, largest.selectExpr("item", "basket AS largest"), "item")
+    blocks = words.withColumn("block", F.pmod(F.xxhash64("word"), n_blocks)).drop("size")
+    in_other_baskets = (
+        lookup(graph.members, largest.drop("size"), "item")
         .where(F.col("basket") != F.col("largest"))
         .withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
         .join(blocks, ["basket", "block"])
-        .groupBy("item", "largest", "word")
-        .agg(F.bit_or("bits").alias("bits"))
     )
     counted = words.selectExpr("basket AS largest", "word", "bits AS counted")
-    beyond = reached.join(counted, ["largest", "word"], "left").selectExpr(
-        "item", "bit_count(bits & ~zeroifnull(counted)) AS n"
-    )
-    within = largest.selectExpr("item", "size - 1 AS n")
-    return within.unionByName(beyond).groupBy("item").agg(F.sum("n").alias("n_neighbors"))
+    reached = _merged(stacked([_as_bits(graph.links, "other"), in_other_baskets]), "item")
+    twice = reached.join(largest, "item").join(counted, ["largest", "word"])
+    counts = [
+        largest.selectExpr("item", "size - 1 AS n"),
+        reached.selectExpr("item", "bit_count(bits) AS n"),
+        twice.selectExpr("item", "-bit_count(bits & counted) AS n"),
+    ]
+    return stacked(counts).groupBy("item").agg(F.sum("n").alias("n_neighbors"))
 
 
-def basket_pagerank(
-    members: DataFrame, damping: float = 0.85, tolerance: float = 9e-4
-) -> DataFrame:
-    """The PageRank ``score`` of each ``item``, where each shared basket adds 1 to a link's weight.
+def pagerank(graph: BasketGraph, damping: float = 0.85, tolerance: float = 9e-4) -> DataFrame:
+    """The weighted PageRank ``score`` of each ``item`` with a link.
 
     The links are symmetric, so ``rate``, the score per unit of link weight, solves a positive
     definite system. Conjugate gradients solve it in far fewer passes than power iteration. They
     stop when no residual exceeds ``tolerance`` times the teleport term, which proves that every
     score is within that fraction of the exact one.
     """
+    in_baskets = graph.members.selectExpr("item", "basket", "size - 1 AS weight")
     items = stage(
-        members.groupBy("item").agg(
-            F.sum(F.col("size") - 1).alias("weight"), F.count("*").alias("n_baskets")
-        )
+        stacked([graph.links, in_baskets])
+        .groupBy("item")
+        .agg(F.sum("weight").alias("weight"), F.count("basket").alias("n_baskets"))
     )
     n_items, total_weight = items.agg(F.count("*"), F.sum("weight")).first()
     if n_items == 0:
@@ -76,7 +101,8 @@ def basket_pagerank(
     ]
     teleport = (1 - damping) / n_items
     allowed = tolerance * teleport
-    hot = {key: HotKeys(members, key) for key in ("item", "basket")}
+    hot = {key: HotKeys(graph.members, key) for key in ("item", "basket")}
+    hot["other"] = HotKeys(graph.links, "other")
 
     state = (
         items.withColumn("rate", F.lit(1 / total_weight))
@@ -84,7 +110,7 @@ def basket_pagerank(
         .withColumn("direction", residual / weight)
     )
     for _ in range(_MOST_RANK_STEPS):
-        state = stage(_with_inflow(state, members, hot))
+        state = stage(_with_inflow(state, graph, hot))
         curvature, error, overlap, effect_size = state.agg(*products).first()
         step = error / curvature if error else 0.0
         next_error = error - 2 * step * overlap + step * step * effect_size
@@ -98,14 +124,29 @@ def basket_pagerank(
     raise RuntimeError(f"PageRank did not reach tolerance {tolerance} in {_MOST_RANK_STEPS} steps")
 
 
-def _with_inflow(items: DataFrame, members: DataFrame, hot: dict[str, HotKeys]) -> DataFrame:
-    """Set ``inflow``, the sum of ``direction`` over all of an item's links.
+def _with_inflow(items: DataFrame, graph: BasketGraph, hot: dict[str, HotKeys]) -> DataFrame:
+    """Set ``inflow``, the weighted sum of ``direction`` over an item's neighbours.
 
-    The links are never built: this is the sum over each of the item's baskets, less its own part.
+    A large basket gives each member its whole sum, from which the member's own part is taken.
     """
-    sent = lookup(members, items.select("item", "direction"), "item", hot=hot["item"])
-    pooled = sent.groupBy("basket").agg(F.sum("direction").alias("pooled"))
-    received = lookup(members, pooled, "basket", hot=hot["basket"])
-    gathered = received.groupBy("item").agg(F.sum("pooled").alias("pooled"))
-    inflow = F.col("pooled") - F.col("n_baskets") * F.col("direction")
-    return items.join(gathered, "item").withColumn("inflow", inflow).drop("pooled")
+    directions = items.select("item", "direction")
+    by_link = lookup(graph.links, directions.toDF("other", "direction"), "other", hot=hot["other"])
+    sent = lookup(graph.members, directions, "item", hot=hot["item"])
+    pooled = sent.groupBy("basket").agg(F.sum("direction").alias("flow"))
+    by_basket = lookup(graph.members, pooled, "basket", hot=hot["basket"])
+    flows = (
+        stacked([by_link.selectExpr("item", "weight * direction AS flow"), by_basket])
+        .groupBy("item")
+        .agg(F.sum("flow").alias("flow"))
+    )
+    inflow = F.col("flow") - F.col("n_baskets") * F.col("direction")
+    return items.join(flows, "item").withColumn("inflow", inflow).drop("flow")
+
+
+def _as_bits(rows: DataFrame, column: str) -> DataFrame:
+    bit = F.expr(f"shiftleft(1L, int({column} & 63))")
+    return rows.withColumns({"word": F.shiftright(column, 6), "bits": bit})
+
+
+def _merged(bits: DataFrame, *keys: str) -> DataFrame:
+    return bits.groupBy(*keys, "word").agg(F.bit_or("bits").alias("bits"))

@@ -33,15 +33,15 @@ class PairThreshold:
         return (n_together >= self.min_together) & similar
 
 
-def gather_baskets(lines: DataFrame, known_items: DataFrame) -> DataFrame:
-    """Gather lines of ``basket`` and ``item`` into rows of different, known ``items``.
+def gather_baskets(lines: DataFrame, catalog: DataFrame, key: str) -> DataFrame:
+    """Gather each ``basket``'s lines into rows of different ``items``.
 
-    A small basket is one row. A large one is split into rows of bounded length, which have its
-    number of lines as ``size``.
+    ``catalog`` gives the ``item`` for each ``key`` that counts. A small basket is one row. A large
+    one is split into rows of bounded length, which have its number of lines as ``size``.
     """
     sizes = lines.groupBy("basket").agg(F.count("*").alias("size"))
     large = stage(sizes.where(F.col("size") > _SMALL_BASKET))
-    known = lookup(lines, known_items, "item", "left_semi")
+    known = lookup(lines, catalog, key).select("basket", "item")
     return stage(
         lookup(known, large, "basket", "left", HotKeys(lines, "basket"))
         .groupBy("basket", "size", _block(F.ceil(F.col("size") / _ITEMS_PER_BLOCK)))
@@ -62,9 +62,8 @@ def frequent_pairs(baskets: DataFrame, threshold: PairThreshold) -> DataFrame:
     instead of its square.
     """
     members = baskets.select("basket", "size", F.explode("items").alias("item"))
-    support, large = stage_all(
-        members.groupBy("item").agg(F.count("*").alias("n")), members.dropna(subset="size")
-    )
+    counts = [F.count("*").alias("n"), F.bool_or(F.isnotnull("size")).alias("in_large")]
+    support, large = stage_all(members.groupBy("item").agg(*counts), members.dropna(subset="size"))
     aside = stage(_set_aside(large, support, threshold))
     small = baskets.where(F.isnull("size")).select("items")
     met = _count_meetings(stacked([small, _tiles(large.join(aside, aside.columns, "left_anti"))]))
@@ -75,7 +74,8 @@ def frequent_pairs(baskets: DataFrame, threshold: PairThreshold) -> DataFrame:
     for side in "ab":
         met = lookup(met.withColumnRenamed(f"item_{side}", "item"), items, "item", hot=hot_items)
         met = met.withColumnsRenamed({name: f"{name}_{side}" for name in items.columns})
-    met = met.select(*_PAIR, "n_met", F.array_union("aside_a", "aside_b").alias("unseen"))
+    unseen = F.when(F.col("in_large_a") & F.col("in_large_b"), F.array_union("aside_a", "aside_b"))
+    met = met.select(*_PAIR, "n_met", unseen.otherwise(F.array()).alias("unseen"))
     candidates = stage(met.where(threshold.passes(F.col("n_met") + F.array_size("unseen"))))
     return _add_unseen(candidates, large).where(threshold.passes(F.col("n_together")))
 

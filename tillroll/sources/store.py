@@ -81,7 +81,8 @@ class Store:
     def table(self, name: str) -> DataFrame:
         """A table with exactly its declared columns and types."""
         if name not in self._tables:
-            path, schema = self._find(name)
+            path = self._find(name)
+            schema = self._schema_at(path, name)
             rows = self.spark.read.load(str(path), self._format, schema, **self._options)
             self._tables[name] = _conform(name, rows)
         return self._tables[name]
@@ -92,7 +93,9 @@ class Store:
             if not self._tables[name].isStreaming:
                 raise StoreError(f"the frame supplied for {name} is not a stream")
             return self._tables[name]
-        path, schema = self._find(name)
+        path = self._find(name)
+        still_empty = path.is_dir() and not path.names()
+        schema = SCHEMAS[name] if still_empty else self._schema_at(path, name)
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         pattern = str(path) if path.is_dir() else f"{self.location}/{{{name}}}.{self._format}"
         rows = self.spark.readStream.load(pattern, self._format, schema, **self._options | options)
@@ -122,7 +125,7 @@ class Store:
     def _path(self, name: str) -> ClusterPath:
         return ClusterPath(self.spark, f"{self.location}/{name}.{self._format}")
 
-    def _find(self, name: str) -> tuple[ClusterPath, StructType]:
+    def _find(self, name: str) -> ClusterPath:
         if self.location is None:
             raise StoreError(f"table {name} was not supplied, and the store has no location")
         path = self._path(name)
@@ -130,12 +133,14 @@ class Store:
             if not ClusterPath(self.spark, self.location).exists():
                 raise StoreError(f"location {self.location} does not exist")
             raise StoreError(f"table {name} is missing: there is no {path}")
+        return path
+
+    def _schema_at(self, path: ClusterPath, name: str) -> StructType:
         options = frozenset({"format": self._format, **self._options}.items())
         try:
-            schema = _stored_schema(self.spark, str(path), path.modified_at(), options)
+            return _stored_schema(self.spark, str(path), path.modified_at(), options)
         except AnalysisException as error:
             raise StoreError(f"table {name} cannot be read from {path}") from error
-        return path, schema
 
 
 Source = Store | str | os.PathLike
