@@ -41,12 +41,12 @@ def test_uploads_end_up_loaded_or_in_quarantine_and_a_rerun_replaces_both(
     assert load.quarantine(spark, output).read().isEmpty()
 
 
-def test_feeds_can_be_merged_out_of_order_and_twice(spark, awkward, tmp_path):
+@pytest.mark.parametrize("job", [corrections.invoice_line_merge, corrections.monthly_sales_refresh])
+def test_feeds_can_be_applied_in_parts_out_of_order_and_twice(spark, awkward, tmp_path, job):
     source = file_contents(pathlib.Path(awkward))
     for part in ("change_id >= 100", "change_id < 100", "change_id < 100"):
-        feed = with_changes(spark, awkward, part)
-        merged = corrections.invoice_line_merge(spark, feed, str(tmp_path))
-    assert_as_defined(corrections.invoice_line_merge, awkward, tuples(merged))
+        result = job(spark, with_changes(spark, awkward, part), str(tmp_path))
+    assert_as_defined(job, awkward, tuples(result))
     assert file_contents(pathlib.Path(awkward)) == source
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.cluster.concurrency import concurrently
 from tillroll.cluster.scratch import stage
+from tillroll.functions.nulls import present
 from tillroll.operators.centrality import basket_graph, neighbor_counts, pagerank
 from tillroll.operators.graphs import connected_components
 from tillroll.operators.joins import lookup
@@ -81,5 +82,5 @@ def _track_baskets(store: Store) -> DataFrame:
 
 
 def _baskets(store: Store, catalog: DataFrame) -> DataFrame:
-    lines = store.invoice_lines.selectExpr("invoice_id AS basket", "track_id").dropna()
-    return gather_baskets(lines, catalog, "track_id")
+    lines = store.invoice_lines.selectExpr("invoice_id AS basket", "track_id")
+    return gather_baskets(lines.where(present("basket")), catalog, "track_id")

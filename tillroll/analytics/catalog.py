@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.cluster.scratch import stage
 from tillroll.functions.money import money, percent, revenue
+from tillroll.functions.nulls import present
 from tillroll.functions.text import plain_name
 from tillroll.operators.classify import ABC_BOUNDS, abc_class
 from tillroll.operators.joins import lookup
@@ -47,8 +48,8 @@ def track_price_history(spark: SparkSession, source: Source) -> DataFrame:
     period. The track need not be in the catalog.
     """
     store = Store.of(spark, source)
-    lines = store.invoice_lines.drop("quantity").dropna()
-    dates = store.invoices.select("invoice_id", "invoice_date").dropna()
+    lines = store.invoice_lines.where(present("track_id", "unit_price"))
+    dates = store.invoices.select("invoice_id", "invoice_date").where(present("invoice_date"))
     dated = lookup(lines, dates, "invoice_id")
     periods = value_runs(dated, "track_id", "invoice_date", "invoice_line_id", "unit_price")
     return periods.withColumnsRenamed(
@@ -95,7 +96,7 @@ def album_sell_through(spark: SparkSession, source: Source) -> DataFrame:
     Every album has a row. An album needs two tracks to be bought whole. Invoices need not exist.
     """
     store = Store.of(spark, source)
-    tracks = store.tracks.select("track_id", "album_id").dropna()
+    tracks = store.tracks.select("track_id", "album_id").where(present("album_id"))
     contents = (
         tracks.join(line_totals(store.invoice_lines, "track_id"), "track_id", "left")
         .groupBy("album_id")
@@ -103,8 +104,9 @@ def album_sell_through(spark: SparkSession, source: Source) -> DataFrame:
             F.count("*").alias("n_tracks"), F.count("n_lines").alias("tracks_sold"), *sums("cents")
         )
     )
+    lines = store.invoice_lines.select("invoice_id", "track_id").where(present("invoice_id"))
     purchases = (
-        lookup(store.invoice_lines.select("invoice_id", "track_id").dropna(), tracks, "track_id")
+        lookup(lines, tracks, "track_id")
         .groupBy("album_id", "invoice_id")
         .agg(F.count_distinct("track_id").alias("tracks_bought"))
         .groupBy("album_id", "tracks_bought")

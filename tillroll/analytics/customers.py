@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.cluster.scratch import stage
 from tillroll.functions.money import money_per, percent, revenue
+from tillroll.functions.nulls import present
 from tillroll.functions.periods import day_of, month_label, month_of
 from tillroll.operators.joins import HotKeys, lookup
 from tillroll.operators.ordered import running_totals
@@ -29,7 +30,7 @@ def customer_rfm_scores(spark: SparkSession, source: Source, grades: int = 5) ->
     store = Store.of(spark, source)
     buyers = stage(
         sold_invoices(store)
-        .where(F.col("invoice_date").isNotNull())
+        .where(present("invoice_date"))
         .groupBy("customer_id")
         .agg(
             F.unix_date(F.max(day_of("invoice_date"))).cast("bigint").alias("last_day"),

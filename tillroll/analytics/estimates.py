@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tillroll.cluster.scratch import scratch_path
 from tillroll.functions.money import money
+from tillroll.functions.nulls import present
 from tillroll.functions.periods import month_label, month_of
-from tillroll.operators.joins import HotKeys, lookup
-from tillroll.plans.catalog import with_known_genre
-from tillroll.plans.sales import customer_lines, sold_invoices
+from tillroll.plans.catalog import track_genres, with_track
+from tillroll.plans.sales import customer_invoices, customer_lines
 from tillroll.sources.store import Source, Store
 from tillroll.sources.tables import VersionedTable
 
@@ -32,7 +32,7 @@ def approx_best_sellers(spark: SparkSession, source: Source, one_in: int = 5000)
     combined = [F.expr(f"approx_top_k_combine(sketch, {items:d}) AS sketch"), F.sum("n").alias("n")]
     return (
         Store.of(spark, source)
-        .invoice_lines.where(F.col("track_id").isNotNull())
+        .invoice_lines.where(present("track_id"))
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(
             F.expr(f"approx_top_k_accumulate(track_id, {items:d}) AS sketch"),
@@ -52,12 +52,10 @@ def approx_invoice_quantiles(spark: SparkSession, source: Source) -> DataFrame:
 
     Each is the value of a real invoice, within 0.05% of the wanted rank.
     """
-    store = Store.of(spark, source)
-    invoices = sold_invoices(store).select("customer_id", "cents").dropna()
-    customers = store.customers.select("customer_id", "country")
     quantiles = F.percentile_approx("cents", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
-        lookup(invoices, customers, "customer_id", hot=HotKeys(store.invoices, "customer_id"))
+        customer_invoices(Store.of(spark, source), "cents")
+        .where(present("cents"))
         .groupBy("country")
         .agg(
             F.count("*").alias("n_invoices"),
@@ -78,7 +76,7 @@ def approx_buyer_counts(
     lines = customer_lines(store, "customer_id", month_of("invoice_date").alias("month"))
     table = buyer_sketches(spark, output or scratch_path(spark, "buyers"))
     table.replace(
-        with_known_genre(store, lines.select("track_id", "customer_id", "month").dropna())
+        with_track(store, lines.where(present("month")), track_genres(store))
         .groupBy("genre_id", "month")
         .agg(F.hll_sketch_agg("customer_id", _LOG_REGISTERS).alias("buyers"))
         .withColumn("year_month", month_label("month"))

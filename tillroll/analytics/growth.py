@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import cents, exact, money, percent, revenue
+from tillroll.functions.nulls import present
 from tillroll.functions.periods import first_day, month_label, year_of
 from tillroll.operators.series import cumulative, fill_gaps, growth_percent
 from tillroll.plans.catalog import genre_names
-from tillroll.plans.sales import customer_periods, month_totals, track_periods
+from tillroll.plans.sales import customer_periods, invoiced_lines, month_totals, sales_by
 from tillroll.sources.store import Source, Store
 
 
@@ -37,7 +38,8 @@ def price_volume_bridge(spark: SparkSession, source: Source) -> DataFrame:
     year's mean price in whole cents, and the rest of its change is its ``price_effect``. All other
     change is ``range_effect``. A line counts if its invoice has a date.
     """
-    years = track_periods(Store.of(spark, source), "year", year_of).dropna(subset="year")
+    lines = invoiced_lines(Store.of(spark, source), year_of("invoice_date").alias("year"))
+    years = sales_by(lines.where(present("year")), "track_id", "year")
     units, units_before = F.col("units_sold"), F.col("units_sold_before")
     comparable = F.isnotnull("track_id") & (units > 0) & (units_before > 0)
     change = F.zeroifnull("cents") - F.zeroifnull("cents_before")
@@ -57,7 +59,7 @@ def same_month_growth(spark: SparkSession, source: Source) -> DataFrame:
     Seasons distort report 4.2, and an unfinished year report 4.3. Here like meets like. A line
     counts if its invoice has a date, and months without lines earn 0.
     """
-    months = month_totals(Store.of(spark, source)).select("month", "cents").dropna(subset="month")
+    months = month_totals(Store.of(spark, source)).select("month", "cents").where(present("month"))
     series = Window.orderBy("month")
     this_year = Window.partitionBy(year_of(first_day("month"))).orderBy("month")
     return (
@@ -86,7 +88,7 @@ def gross_to_net_revenue(spark: SparkSession, source: Source) -> DataFrame:
     tracks = store.tracks.select("track_id", "genre_id", cents("unit_price").alias("listed"))
     listed, sales, refunds = F.col("listed"), F.col("sales"), F.col("refunds")
     return (
-        store.invoice_lines.dropna(subset=["unit_price", "quantity"])
+        store.invoice_lines.where(present("unit_price", "quantity"))
         .groupBy("track_id", cents("unit_price").alias("charged"))
         .agg(
             F.sum(F.greatest(quantity, F.lit(0))).alias("sold"),

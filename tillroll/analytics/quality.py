@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import MONEY, revenue
+from tillroll.functions.nulls import present
 from tillroll.functions.periods import day_of
 from tillroll.functions.text import plain_name
 from tillroll.operators.combine import stacked
@@ -90,12 +91,12 @@ def sales_gaps(spark: SparkSession, source: Source) -> DataFrame:
     last_sale = F.col("last_sale")
     gap_end = F.lead(last_sale).over(Window.orderBy("sales_days")) - 1
     return (
-        store.invoices.dropna(subset="invoice_date")
+        store.invoices.where(present("invoice_date"))
         .join(itemised, "invoice_id", "left")
         .groupBy(day_of("invoice_date").alias("day"))
         .agg(F.max("sold").alias("sold"), F.count("*").alias("n_invoices"))
         .withColumn("sales_days", cumulative("sold", Window.orderBy("day")))
-        .dropna(subset="sales_days")
+        .where(present("sales_days"))
         .groupBy("sales_days")
         .agg(
             F.min("day").alias("last_sale"),

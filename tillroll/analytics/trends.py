@@ -5,19 +5,20 @@ from pyspark.sql import functions as F
 
 from tillroll.cluster.scratch import stage
 from tillroll.functions.money import exact, money, money_per, revenue
+from tillroll.functions.nulls import present
 from tillroll.functions.periods import day_of, month_label, month_of, year_of
 from tillroll.operators.joins import lookup
 from tillroll.operators.ranking import top_k_per_group
 from tillroll.operators.series import cumulative, fill_gaps, growth_percent, trailing_mean
-from tillroll.plans.catalog import artist_sales, track_genres
+from tillroll.plans.catalog import track_artists, track_genres, with_track
 from tillroll.plans.sales import (
     amounts,
     best_selling_first,
+    country_periods,
     customer_lines,
-    customer_periods,
+    invoiced_lines,
     sales_by,
     sums,
-    track_periods,
 )
 from tillroll.sources.store import Source, Store
 
@@ -29,9 +30,9 @@ def artist_monthly_trend(spark: SparkSession, source: Source) -> DataFrame:
     without lines earn 0.
     """
     store = Store.of(spark, source)
-    dated = track_periods(store, "month", month_of).dropna(subset="month")
-    per_track = dated.join(store.tracks, "track_id")
-    earned = artist_sales(store, per_track, "month").select("artist_id", "month", "cents").fillna(0)
+    lines = invoiced_lines(store, month_of("invoice_date").alias("month")).where(present("month"))
+    sales = sales_by(with_track(store, lines, track_artists(store)), "artist_id", "month")
+    earned = sales.drop("units_sold").fillna({"cents": 0})
     series = Window.partitionBy("artist_id").orderBy("month")
     return fill_gaps(earned, ["artist_id"], "month").select(
         "artist_id",
@@ -53,7 +54,7 @@ def monthly_track_chart(spark: SparkSession, source: Source, n: int = 10) -> Dat
     lines = customer_lines(store, "country", month_of("invoice_date").alias("month"))
     # Inside a struct, the null country joins like any other.
     sales = stage(
-        sales_by(lines.where(F.col("month").isNotNull()), "country", "month", "track_id")
+        sales_by(lines.where(present("month")), "country", "month", "track_id")
         .join(store.tracks.select("track_id", "track_name"), "track_id")
         .withColumn("country", F.struct("country"))
     )
@@ -94,8 +95,7 @@ def daily_revenue_outliers(
     A day is set against the ``baseline_days`` just before it. Days without sales earn 0, so lost
     data shows as a drop. A baseline without any variation flags nothing.
     """
-    customer_days = customer_periods(Store.of(spark, source), "sales_day", day_of)
-    days = stage(customer_days.groupBy("country", "sales_day").agg(*sums("cents")))
+    days = stage(country_periods(Store.of(spark, source), "sales_day", day_of))
     last_day = days.agg(F.max("sales_day")).scalar()
     baseline = Window.partitionBy("country").orderBy("sales_day").rowsBetween(-baseline_days, -1)
 
@@ -137,7 +137,7 @@ def sales_cube(spark: SparkSession, source: Source) -> DataFrame:
     Each step doubles fewer rows than the last, and all counts are plain counts.
     """
     store = Store.of(spark, source)
-    lines = lookup(amounts(store.invoice_lines), track_genres(store), "track_id", "left")
+    lines = with_track(store, amounts(store.invoice_lines), track_genres(store), "left")
     invoices = store.invoices.select(
         "invoice_id",
         "customer_id",

@@ -1 +1 @@
-"""Column expressions for money, calendar periods and text."""
+"""Column expressions for money, calendar periods, text and nulls."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tillroll.cluster.scratch import scratch_path, stage
+from tillroll.functions.nulls import present
 from tillroll.operators.joins import HotKeys, lookup
 from tillroll.plans.changes import LINE_VALUES
 from tillroll.sources.schemas import STORE_TABLES
@@ -26,7 +27,7 @@ def invoice_line_audit(spark: SparkSession, source: Source, output: str | None =
     content = F.struct(*LINE_VALUES).alias("content")
     lines = store.invoice_lines.select("*", content)
     originals = stage(
-        lines.where(F.col("invoice_id").isNotNull())
+        lines.where(present("invoice_id"))
         .groupBy(*LINE_VALUES)
         .agg(F.min("invoice_line_id").alias("original_id"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tillroll.cluster.scratch import scratch_path, stage
 from tillroll.functions.money import MONEY, money
+from tillroll.functions.nulls import present
 from tillroll.functions.periods import month_label, month_of
 from tillroll.operators.combine import stacked
 from tillroll.operators.joins import lookup, same_key
-from tillroll.plans.changes import latest_changes
+from tillroll.plans.changes import LINE_STATE, latest_changes
 from tillroll.plans.sales import amounts, sums
 from tillroll.sources.store import Source, Store
 from tillroll.sources.tables import VersionedTable
@@ -30,9 +31,7 @@ def invoice_line_merge(spark: SparkSession, source: Source, output: str | None =
         untouched = store.invoice_lines.join(changes, "invoice_line_id", "left_anti")
         table.replace(stacked([untouched.withColumn("is_deleted", F.lit(False)), changes]))
     else:
-        applied = table.read().selectExpr("invoice_line_id", "last_change_id AS applied").dropna()
-        is_news = F.isnull("applied") | (F.col("last_change_id") > F.col("applied"))
-        table.upsert(changes.join(applied, "invoice_line_id", "left").where(is_news))
+        _upsert_newer(table, changes)
     return table.read().where(~F.col("is_deleted")).drop("is_deleted")
 
 
@@ -51,10 +50,10 @@ def monthly_sales_refresh(
     """Restate the monthly sales stored in ``output``; return them with each ``revenue_change``.
 
     The first run stores the months of ``invoice_lines`` as the table's first version. Every run
-    then works out what the whole feed adds to that version, from only the invoices that it
-    touches, and rewrites or removes only the months that differ from what is stored. So the feed
-    may grow from run to run, and no change is ever counted twice. A newer copy of
-    ``invoice_lines`` needs a new ``output``.
+    adds the feed to the changes on record, works out what those add to that first version from
+    only the invoices that they touch, and rewrites or removes only the months that differ from
+    what is stored. So feeds can repeat, overlap or come out of order, and no change counts twice.
+    A newer copy of ``invoice_lines`` needs a new ``output``.
     """
     store = Store.of(spark, source).check(["invoice_lines", "invoices", "invoice_line_changes"])
     table = restated_months(spark, output or scratch_path(spark, "refresh"))
@@ -62,7 +61,9 @@ def monthly_sales_refresh(
         months = _month_effects(amounts(store.invoice_lines).withColumn("sign", F.lit(1)), store)
         table.replace(months.withColumn("revenue_change", F.lit(0)))
 
-    effects = _month_effects(_restated_lines(store), store)
+    on_record = VersionedTable(spark, f"{table.path}/_changes", LINE_STATE, key=["invoice_line_id"])
+    _upsert_newer(on_record, latest_changes(store.invoice_line_changes))
+    effects = _month_effects(_restated_lines(store.invoice_lines, on_record.read()), store)
     target = stage(
         stacked([table.read(before=1), effects.withColumn("revenue_change", F.col("revenue"))])
         .groupBy("year_month")
@@ -88,10 +89,15 @@ def restated_months(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, f"{output}/restated_months", schema, key=["year_month"])
 
 
-def _restated_lines(store: Store) -> DataFrame:
-    """All lines of the invoices that the feed touches: with ``sign`` -1 before it, and 1 after."""
-    lines = store.invoice_lines
-    changes = stage(latest_changes(store.invoice_line_changes))
+def _upsert_newer(table: VersionedTable, changes: DataFrame) -> None:
+    changed = table.read().where(present("last_change_id"))
+    applied = changed.selectExpr("invoice_line_id", "last_change_id AS applied")
+    is_news = F.isnull("applied") | (F.col("last_change_id") > F.col("applied"))
+    table.upsert(changes.join(applied, "invoice_line_id", "left").where(is_news))
+
+
+def _restated_lines(lines: DataFrame, changes: DataFrame) -> DataFrame:
+    """All lines of the invoices that changes touch: with ``sign`` -1 before them, and 1 after."""
     replaced = lines.join(changes, "invoice_line_id", "left_semi")
     touched = stage(replaced.select("invoice_id").union(changes.select("invoice_id")).distinct())
     changed = changes.select("invoice_line_id", "last_change_id")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.cluster.concurrency import concurrently
 from tillroll.cluster.scratch import scratch_path, stage
+from tillroll.functions.nulls import present
 from tillroll.operators.combine import stacked
 from tillroll.operators.joins import lookup
 from tillroll.plans.views import define_tables
@@ -53,7 +54,7 @@ def invoice_text_load(spark: SparkSession, source: Source, output: str | None =
     uploads = lookup(parsed, stage(resent), "invoice_id", "left").withColumn(
         "status", F.coalesce("fault", outdated, F.lit("loaded"))
     )
-    bad = parsed.dropna(subset="fault").withColumnRenamed("fault", "status")
+    bad = parsed.where(present("fault")).withColumnRenamed("fault", "status")
     writes = {
         loaded_invoices(spark, output): uploads.where(F.col("status") == "loaded"),
         quarantine(spark, output): bad,

@@ -8,7 +8,7 @@ from tillroll.functions.money import money
 from tillroll.functions.periods import month_label, month_of
 from tillroll.operators.combine import stacked
 from tillroll.operators.series import fill_gaps
-from tillroll.plans.sales import customer_periods, sums
+from tillroll.plans.sales import country_periods, sums
 from tillroll.sources.store import Source, Store
 
 _YEAR = 12
@@ -23,8 +23,7 @@ def revenue_forecast(spark: SparkSession, source: Source) -> DataFrame:
     learned from the whole store, and each country gets its recent share of that curve. The
     ``backtest`` phase learns only from the months before it, and ``future`` from all months.
     """
-    customer_months = customer_periods(Store.of(spark, source), "month", month_of)
-    sales = stage(customer_months.groupBy("country", "month").agg(*sums("cents")))
+    sales = stage(country_periods(Store.of(spark, source), "month", month_of))
     latest = F.lit(sales.agg(F.max("month")).first()[0])
 
     # In each phase, ``step`` counts months from the last one that may be learned from.

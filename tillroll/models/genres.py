@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.cluster.scratch import stage
+from tillroll.functions.nulls import present
 from tillroll.operators.joins import lookup
 from tillroll.operators.ranking import top_k_per_group
 from tillroll.plans.catalog import with_artist
@@ -23,11 +24,10 @@ def track_genre_prediction(spark: SparkSession, source: Source) -> DataFrame:
     track's own genre is first taken out of its circles' counts, so every prediction is held out.
     """
     tracks = _described_tracks(Store.of(spark, source))
-    members = tracks.unpivot(["track_id", "known_genre_id"], list(_TRUST), *_CIRCLE).dropna(
-        subset="value"
-    )
+    traits = tracks.unpivot(["track_id", "known_genre_id"], list(_TRUST), *_CIRCLE)
+    members = traits.where(present("value"))
     tallies = (
-        members.dropna(subset="known_genre_id")
+        members.where(present("known_genre_id"))
         .groupBy(*_CIRCLE, F.col("known_genre_id").alias("genre_id"))
         .agg(F.count("*").alias("votes"))
         .withColumn("voters", F.sum("votes").over(Window.partitionBy(*_CIRCLE)))

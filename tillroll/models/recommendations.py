@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.cluster.scratch import stage
+from tillroll.functions.nulls import present
 from tillroll.functions.periods import day_of
 from tillroll.operators.combine import stacked
 from tillroll.operators.joins import HotKeys, lookup
 from tillroll.operators.ordered import running_totals
 from tillroll.operators.ranking import top_k_per_group
-from tillroll.plans.catalog import with_artist
+from tillroll.plans.catalog import with_artist, with_track
 from tillroll.plans.sales import customer_lines
 from tillroll.sources.store import Source, Store
 
@@ -60,12 +61,12 @@ def _purchases(store: Store) -> DataFrame:
     tracks = with_artist(store, store.tracks.select("track_id", "album_id", "genre_id"))
     bought = (
         customer_lines(store, "customer_id", day_of("invoice_date").alias("day"))
-        .where(F.col("day").isNotNull())
+        .where(present("day"))
         .groupBy("customer_id", "track_id")
         .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
     )
     shelved = tracks.select("track_id", "genre_id", "artist_id")
-    return stage(lookup(bought, shelved, "track_id", hot=HotKeys(store.invoice_lines, "track_id")))
+    return stage(with_track(store, bought, shelved))
 
 
 def _proposals(owned: DataFrame, n: int) -> DataFrame:
@@ -77,7 +78,7 @@ def _proposals(owned: DataFrame, n: int) -> DataFrame:
     shelves = F.expr(
         "stack(3, 'store', 0L, 'genre', genre_id, 'artist', artist_id) AS (kind, shelf_id)"
     )
-    picks = owned.select("customer_id", "track_id", shelves).dropna()
+    picks = owned.select("customer_id", "track_id", shelves).where(present("shelf_id"))
     # All shelves are laid end to end, each with its most bought track first.
     stock = stage(
         running_totals(

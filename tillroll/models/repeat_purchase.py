@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.cluster.scratch import stage
+from tillroll.functions.nulls import present
 from tillroll.functions.periods import day_of
 from tillroll.sources.store import Source, Store
 
@@ -25,7 +26,7 @@ def repeat_purchase_scores(
     store = Store.of(spark, source)
     days = stage(
         store.invoices.select("customer_id", day_of("invoice_date").alias("day"))
-        .dropna()
+        .where(present("day"))
         .distinct()
         .join(store.customers, "customer_id", "left_semi")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.cluster.concurrency import concurrently
 from tillroll.cluster.scratch import scratch_path, stage
-from tillroll.plans.catalog import with_known_genre
+from tillroll.plans.catalog import track_genres, with_track
 from tillroll.plans.sales import customer_lines
 from tillroll.sources.store import Source, Store
 from tillroll.sources.tables import VersionedTable
@@ -28,7 +28,7 @@ def customer_segments(
     genre_ids = F.lit(_genre_ids(store)).cast("array<bigint>")
     lines = customer_lines(store, "customer_id").select("customer_id", "track_id")
     profiles = stage(
-        with_known_genre(store, lines)
+        with_track(store, lines, track_genres(store))
         .groupBy("customer_id", "genre_id")
         .count()
         .groupBy("customer_id")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.cluster.scratch import stage, stage_all
+from tillroll.functions.nulls import present
 from tillroll.operators.combine import stacked
 from tillroll.operators.joins import HotKeys, lookup
 from tillroll.operators.ranking import top_k_per_group
@@ -35,7 +36,7 @@ def basket_graph(baskets: DataFrame) -> BasketGraph:
         .groupBy("item", "other")
         .agg(F.count("*").alias("weight"))
     )
-    large = items.dropna(subset="size").select("basket", "item")
+    large = items.where(present("size")).select("basket", "item")
     sizes = large.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     return BasketGraph(*stage_all(links, lookup(large, sizes, "basket")))
 

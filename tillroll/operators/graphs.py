@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.cluster.scratch import stage
+from tillroll.functions.nulls import present
 from tillroll.operators.joins import lookup
 
 
@@ -30,7 +31,7 @@ def ancestors(parents: DataFrame) -> DataFrame:
     Each step doubles the length of the paths that are known.
     """
     first_paths = F.expr("stack(2, node, 0L, parent, 1L) AS (ancestor, steps)")
-    paths = stage(parents.select("node", first_paths).dropna())
+    paths = stage(parents.select("node", first_paths).where(present("ancestor")))
     reach = 1
     while not (longest := paths.where(F.col("steps") == reach)).isEmpty():
         onward = paths.select(

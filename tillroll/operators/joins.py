@@ -70,7 +70,8 @@ def lookup(
     if lanes is None:
         return rows.join(table, key, how)
     # The lane must not depend on row order, or a task that runs again would deal its rows anew.
-    salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    other_columns = [name for name in rows.columns if name not in _names(key)]
+    salt = F.xxhash64(F.spark_partition_id(), *other_columns[:1])
     dealt = rows.withColumn("_lane", F.pmod(salt, lanes).cast("int"))
     copied = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(copied, [*_names(key), "_lane"], how).drop("_lane")

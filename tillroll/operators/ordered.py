@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.cluster.scratch import stage
+from tillroll.functions.nulls import present
 from tillroll.operators.ranking import Order
 
 SLICE = "_slice"
@@ -95,7 +96,7 @@ def value_runs(rows: DataFrame, key: str, time: str, tie_break: str, value: str)
         )
         .withColumn("carried", F.lag("closing").over(across_slices))
         .select(key, SLICE, "carried", (changes_before + changes_at_seams).alias("offset"))
-        .where(F.col("carried").isNotNull())
+        .where(present("carried"))
     )
 
     before = F.coalesce("previous_value", F.nullif("carried", value))

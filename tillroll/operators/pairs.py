@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.cluster.scratch import stage, stage_all
+from tillroll.functions.nulls import present
 from tillroll.operators.combine import stacked
 from tillroll.operators.joins import HotKeys, lookup
 from tillroll.operators.ranking import top_k_per_group
@@ -63,7 +64,7 @@ def frequent_pairs(baskets: DataFrame, threshold: PairThreshold) -> DataFrame:
     """
     members = baskets.select("basket", "size", F.explode("items").alias("item"))
     counts = [F.count("*").alias("n"), F.bool_or(F.isnotnull("size")).alias("in_large")]
-    support, large = stage_all(members.groupBy("item").agg(*counts), members.dropna(subset="size"))
+    support, large = stage_all(members.groupBy("item").agg(*counts), members.where(present("size")))
     aside = stage(_set_aside(large, support, threshold))
     small = baskets.where(F.isnull("size")).select("items")
     met = _count_meetings(stacked([small, _tiles(large.join(aside, aside.columns, "left_anti"))]))

@@ -29,10 +29,9 @@ def with_artist(store: Store, tracks: DataFrame, how: str = "left") -> DataFrame
     return lookup(tracks, albums, "album_id", how, HotKeys(store.tracks, "album_id"))
 
 
-def with_known_genre(store: Store, lines: DataFrame) -> DataFrame:
-    """Add ``genre_id`` to one row per line, keeping the lines whose track and genre exist."""
-    tracks = track_genres(store).drop("genre")
-    return lookup(lines, tracks, "track_id", hot=HotKeys(store.invoice_lines, "track_id"))
+def with_track(store: Store, lines: DataFrame, tracks: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the columns of one row per track to one row per line."""
+    return lookup(lines, tracks, "track_id", how, HotKeys(store.invoice_lines, "track_id"))
 
 
 def track_genres(store: Store) -> DataFrame:

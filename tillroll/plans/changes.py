@@ -5,6 +5,12 @@ from pyspark.sql import functions as F
 
 LINE_VALUES = ["invoice_id", "track_id", "unit_price", "quantity"]
 
+# The columns of :func:`latest_changes`.
+LINE_STATE = """
+    invoice_line_id bigint, last_change_id bigint, changed_at timestamp_ntz, is_deleted boolean,
+    invoice_id bigint, track_id bigint, unit_price decimal(12,2), quantity int, n_changes bigint
+"""
+
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """The state in which a change log, at rest or streaming, leaves each line that it names.

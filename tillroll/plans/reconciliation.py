@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import cents, line_cents, money
+from tillroll.functions.nulls import present
 from tillroll.operators.combine import stacked
 
 
@@ -30,7 +31,7 @@ def invoice_statuses(invoices: DataFrame, lines: DataFrame) -> DataFrame:
         .otherwise("unknown")
     )
     return (
-        parts.where(F.col("invoice_id").isNotNull())
+        parts.where(present("invoice_id"))
         .groupBy("invoice_id")
         .agg(
             status.alias("status"),

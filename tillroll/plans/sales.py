@@ -1,9 +1,9 @@
 """Sales at the grains that reports start from.
 
-Every plan has ``units_sold`` and ``cents``, which skip nulls and are null if nothing remains.
-Plans add up by a key before they join on it, so a best-selling track or a guest account is one
-row by the time it is shuffled. They join no table that they do not need, because each inner join
-drops the lines whose foreign key dangles.
+Sums of ``units_sold`` and ``cents`` skip nulls and are null if nothing remains.
+Where they can, plans add up by a key before they join on it, so a best-selling track or a guest
+account is one row by the time it is shuffled. Elsewhere they use a skew-proof lookup. They join no
+table that they do not need, because each inner join drops the lines whose foreign key dangles.
 """
 
 from collections.abc import Callable
@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import line_cents
+from tillroll.functions.nulls import present
 from tillroll.functions.periods import month_of
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import HotKeys, lookup
 from tillroll.sources.store import Store, shared
 
 
@@ -75,10 +76,14 @@ def customer_periods(store: Store, period: str, period_of: Callable[[str], Colum
     return sales.where(F.col(period).isNotNull()).fillna({"cents": 0})
 
 
-def track_periods(store: Store, period: str, period_of: Callable[[str], Column]) -> DataFrame:
-    """Sales per ``track_id`` and day, month or year, over the lines whose invoice exists."""
-    periods = store.invoices.select("invoice_id", period_of("invoice_date").alias(period))
-    return sales_by(lookup(amounts(store.invoice_lines), periods, "invoice_id"), "track_id", period)
+def country_periods(store: Store, period: str, period_of: Callable[[str], Column]) -> DataFrame:
+    """Cents of dated invoices per customer country and day, month or year, with null as 0."""
+    return (
+        customer_invoices(store, "invoice_date", "cents")
+        .where(present("invoice_date"))
+        .groupBy("country", period_of("invoice_date").alias(period))
+        .agg(F.zeroifnull(F.sum("cents")).alias("cents"))
+    )
 
 
 @shared
@@ -110,6 +115,19 @@ def invoices_with_country(store: Store, how: str = "inner") -> DataFrame:
     return lookup(invoices, store.customers.select("customer_id", "country"), "customer_id", how)
 
 
+def customer_invoices(store: Store, *columns: str) -> DataFrame:
+    """``columns`` of the :func:`sold_invoices` whose customer exists, and their ``country``."""
+    invoices = sold_invoices(store).select("customer_id", *columns)
+    customers = store.customers.select("customer_id", "country")
+    return lookup(invoices, customers, "customer_id", hot=HotKeys(store.invoices, "customer_id"))
+
+
+def invoiced_lines(store: Store, *details: Column | str) -> DataFrame:
+    """The lines whose invoice exists, with ``details`` such as its month."""
+    invoices = store.invoices.select("invoice_id", *details)
+    return lookup(amounts(store.invoice_lines), invoices, "invoice_id")
+
+
 def customer_lines(store: Store, *details: Column | str) -> DataFrame:
     """The lines whose invoice and customer exist, with ``details`` such as ``country``."""
     invoices = invoices_with_country(store).select("invoice_id", *details)

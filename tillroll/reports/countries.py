@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import money_per, percent, revenue
+from tillroll.functions.nulls import present
 from tillroll.operators.classify import named_group
 from tillroll.operators.ranking import top_k_per_group
 from tillroll.operators.series import cumulative
-from tillroll.plans.catalog import track_genres
+from tillroll.plans.catalog import track_genres, with_track
 from tillroll.plans.sales import country_totals, customer_lines, sales_by, sums
 from tillroll.plans.views import country_view
 from tillroll.sources.store import Source, Store
@@ -108,15 +109,14 @@ def top_genres_in_top_countries(
     one of the places, but is not shown.
     """
     store = Store.of(spark, source)
-    genres = track_genres(store)
-    per_track = sales_by(customer_lines(store, "country"), "country", "track_id")
-    per_genre = sales_by(per_track.join(genres, "track_id", "left"), "country", "genre_id", "genre")
+    lines = with_track(store, customer_lines(store, "country"), track_genres(store), "left")
+    per_genre = sales_by(lines, "country", "genre_id", "genre")
     place = F.dense_rank().over(Window.orderBy(F.desc("country_cents"), "country"))
     contenders = (
         per_genre.withColumn("country_cents", F.sum("cents").over(Window.partitionBy("country")))
         .withColumn("place", place)
         .where(F.col("place") <= n_countries)
-        .dropna(subset=["country", "genre_id"])
+        .where(present("country", "genre_id"))
     )
     order = [F.desc("cents"), "genre", "genre_id"]
     return (

@@ -4,19 +4,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import cents, money, revenue
+from tillroll.functions.nulls import present
 from tillroll.functions.periods import year_of
 from tillroll.operators.classify import ABC_BOUNDS, abc_class
 from tillroll.operators.combine import side_by_side
 from tillroll.operators.ordered import running_totals
 from tillroll.operators.ranking import top_k, top_k_per_group
-from tillroll.plans.catalog import artist_sales, with_artist, with_genre
+from tillroll.plans.catalog import artist_sales, track_artists, with_artist, with_genre, with_track
 from tillroll.plans.sales import (
     best_selling_first,
     customer_lines,
+    invoiced_lines,
     sales_by,
     sold_invoices,
     sold_tracks,
-    track_periods,
 )
 from tillroll.plans.views import product_view
 from tillroll.sources.store import Source, Store
@@ -101,10 +102,11 @@ def artist_abc_classes(
 def top_artist_per_year(spark: SparkSession, source: Source) -> DataFrame:
     """Report 5.7: the artist who earns most in each year; undated invoices make a null year."""
     store = Store.of(spark, source)
-    per_track = track_periods(store, "year", year_of).join(store.tracks, "track_id")
+    lines = invoiced_lines(store, year_of("invoice_date").alias("year"))
+    sales = sales_by(with_track(store, lines, track_artists(store)), "artist_id", "year")
     order = [F.desc("cents"), "artist_name", "artist_id"]
     return (
-        top_k_per_group(artist_sales(store, per_track, "year"), ["year"], 1, order)
+        top_k_per_group(sales.join(store.artists, "artist_id"), ["year"], 1, order)
         .select("year", "artist_name", revenue())
         .orderBy("year")
     )
@@ -128,11 +130,11 @@ def revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _tracks_in_named_genres(store: Store) -> DataFrame:
-    return with_genre(store, sold_tracks(store), "inner").where(F.col("genre").isNotNull())
+    return with_genre(store, sold_tracks(store), "inner").where(present("genre"))
 
 
 def _per_artist_name(store: Store, tracks: DataFrame, *keys: str) -> DataFrame:
-    named = artist_sales(store, tracks, *keys).where(F.col("artist_name").isNotNull())
+    named = artist_sales(store, tracks, *keys).where(present("artist_name"))
     return sales_by(named, *keys, "artist_name")
 
 

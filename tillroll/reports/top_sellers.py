@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import percent, revenue
+from tillroll.functions.nulls import present
 from tillroll.operators.ranking import top_k
 from tillroll.plans.catalog import (
     artist_sales,
@@ -63,7 +64,7 @@ def genre_revenue_share(spark: SparkSession, source: Source) -> DataFrame:
     return (
         sales_by(per_genre_id, "known_id", "genre")
         .withColumn("revenue_share_percent", share)
-        .where(F.col("known_id").isNotNull())
+        .where(present("known_id"))
         .orderBy(F.desc("cents"), "known_id")
         .select("genre", "units_sold", revenue(), "revenue_share_percent")
     )

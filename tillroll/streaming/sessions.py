@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.cluster.scratch import scratch_path, temporary_stage
 from tillroll.functions.money import MONEY
+from tillroll.functions.nulls import present
 from tillroll.operators.combine import stacked
 from tillroll.sources.store import Source, Store
 from tillroll.sources.tables import VersionedTable
@@ -44,7 +45,7 @@ def stream_customer_sessions(
             table.upsert(_merge_visits(stored, arrived, gap), batch_id, deleted="absorbed")
 
     invoices = pace.read(Store.of(spark, source), "invoices").drop("invoice_id")
-    return pace.run(invoices.dropna(subset=["customer_id", "invoice_date"]), table, add_invoices)
+    return pace.run(invoices.where(present("customer_id", "invoice_date")), table, add_invoices)
 
 
 def live_sessions(spark: SparkSession, output: str) -> VersionedTable:

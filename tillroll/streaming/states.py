@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tillroll.cluster.scratch import scratch_path
 from tillroll.functions.money import MONEY, money
+from tillroll.functions.nulls import present
 from tillroll.operators.ranking import top_k_per_group
 from tillroll.plans.catalog import with_genre
-from tillroll.plans.changes import latest_changes
+from tillroll.plans.changes import LINE_STATE, latest_changes
 from tillroll.plans.reconciliation import invoice_statuses
 from tillroll.plans.sales import amounts, best_selling_first, sales_by
 from tillroll.sources.store import Source, Store
@@ -65,7 +66,7 @@ def stream_genre_leaders(
 
     def publish_leaders(changed: DataFrame, batch_id: int) -> None:
         totals.upsert(changed, batch_id)
-        sold = totals.read().join(tracks.where(F.col("genre").isNotNull()), "track_id")
+        sold = totals.read().join(tracks.where(present("genre")), "track_id")
         leaders = top_k_per_group(sold, ["genre"], n, best_selling_first(), rank_as="genre_rank")
         table.replace(leaders.withColumn("revenue", money("cents")), batch_id)
 
@@ -84,11 +85,7 @@ def live_invoice_statuses(spark: SparkSession, output: str) -> VersionedTable:
 
 def live_line_states(spark: SparkSession, output: str) -> VersionedTable:
     """The table that :func:`stream_line_changes` keeps."""
-    schema = """
-        invoice_line_id bigint, last_change_id bigint, changed_at timestamp_ntz, is_deleted boolean,
-        invoice_id bigint, track_id bigint, unit_price decimal(12,2), quantity int, n_changes bigint
-    """
-    return VersionedTable(spark, f"{output}/line_states", schema, key=["invoice_line_id"])
+    return VersionedTable(spark, f"{output}/line_states", LINE_STATE, key=["invoice_line_id"])
 
 
 def live_genre_leaders(spark: SparkSession, output: str) -> VersionedTable:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.cluster.scratch import scratch_path
 from tillroll.functions.money import MONEY, cents, money
+from tillroll.functions.nulls import present
 from tillroll.functions.periods import day_of, month_label, month_of
 from tillroll.operators.combine import stacked
 from tillroll.plans.sales import amounts, sales_by, sums
@@ -80,7 +81,7 @@ def stream_weekly_billing(
         )
         _add_to(table, windows, batch_id)
 
-    dated = pace.read(store, "invoices").drop("invoice_id").dropna(subset="invoice_date")
+    dated = pace.read(store, "invoices").drop("invoice_id").where(present("invoice_date"))
     return pace.run(dated, table, add_invoices)
 
 
