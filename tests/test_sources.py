@@ -2,6 +2,7 @@
 
 import itertools
 import pathlib
+from datetime import datetime
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -43,6 +44,22 @@ def test_supplied_frames_get_the_declared_types_but_fractions_are_refused(spark)
         Store(spark, frames={"invoice_lines": lines.withColumn("quantity", F.lit(1.5))})
 
 
+@pytest.mark.parametrize(
+    ("file_format", "moment"),
+    [
+        ("parquet", "TIMESTAMP '2024-03-01 00:30:00Z'"),
+        ("parquet", "TIMESTAMP_NTZ '2024-03-01 00:30:00'"),
+        ("orc", "TIMESTAMP_NTZ '2024-03-01 00:30:00'"),
+        ("orc", "TIMESTAMP '2024-03-01 00:30:00Z'"),
+    ],
+)
+def test_stored_times_do_not_move_with_the_session_zone(strained, tmp_path, file_format, moment):
+    columns = f"1 AS invoice_id, 1 AS customer_id, {moment} AS invoice_date, 1 AS total"
+    strained.sql(f"SELECT {columns}").write.save(f"{tmp_path}/invoices.{file_format}", file_format)
+    invoices = Store(strained, tmp_path, file_format=file_format).invoices
+    assert plain(invoices) == [(1, 1, datetime(2024, 3, 1, 0, 30), "1.00")]
+
+
 def test_csv_keeps_every_mix_of_special_characters_and_the_row_order(strained, tmp_path):
     alphabet = 'a",\\\n\r \t#\0﻿ 🎵'
     texts = ["".join(chars) for n in (1, 2, 3) for chars in itertools.product(alphabet, repeat=n)]

@@ -6,7 +6,6 @@ nothing else, is removed when the application ends.
 
 import contextlib
 import functools
-import pathlib
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -57,7 +56,7 @@ def _shared_folder(spark: SparkSession) -> str:
     if configured:
         return configured
     if spark.sparkContext.master.startswith("local"):
-        return pathlib.Path(tempfile.gettempdir()).as_uri()
+        return f"file://{tempfile.gettempdir()}"
     from_context = spark.sparkContext.getCheckpointDir()
     if from_context is None:
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")

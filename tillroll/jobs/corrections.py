@@ -49,23 +49,25 @@ def monthly_sales_refresh(
 ) -> DataFrame:
     """Restate the monthly sales stored in ``output``; return them with each ``revenue_change``.
 
-    The first run stores the months of ``invoice_lines`` as the table's first version. Every run
-    adds the feed to the changes on record, works out what those add to that first version from
-    only the invoices that they touch, and rewrites or removes only the months that differ from
-    what is stored. So feeds can repeat, overlap or come out of order, and no change counts twice.
+    The first run stores the months of ``invoice_lines``. Every run adds the feed to the changes on
+    record, works out what those add to the original months from only the invoices that they touch,
+    and rewrites or removes only the months that differ from what is stored. So feeds can repeat,
+    overlap or come out of order, and no change counts twice.
     A newer copy of ``invoice_lines`` needs a new ``output``.
     """
     store = Store.of(spark, source).check(["invoice_lines", "invoices", "invoice_line_changes"])
     table = restated_months(spark, output or scratch_path(spark, "refresh"))
+    original = VersionedTable(spark, f"{table.path}/_original", table.schema)
     if table.latest_version() is None:
         months = _month_effects(amounts(store.invoice_lines).withColumn("sign", F.lit(1)), store)
-        table.replace(months.withColumn("revenue_change", F.lit(0)))
+        original.replace(months.withColumn("revenue_change", F.lit(0)))
+        table.replace(original.read())
 
     on_record = VersionedTable(spark, f"{table.path}/_changes", LINE_STATE, key=["invoice_line_id"])
     _upsert_newer(on_record, latest_changes(store.invoice_line_changes))
     effects = _month_effects(_restated_lines(store.invoice_lines, on_record.read()), store)
     target = stage(
-        stacked([table.read(before=1), effects.withColumn("revenue_change", F.col("revenue"))])
+        stacked([original.read(), effects.withColumn("revenue_change", F.col("revenue"))])
         .groupBy("year_month")
         .agg(*sums(*_MONTH_MEASURES), F.zeroifnull(F.sum("revenue_change")).alias("revenue_change"))
         .where(F.col("n_invoices") > 0)

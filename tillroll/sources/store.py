@@ -9,8 +9,9 @@ import threading
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import FractionalType, IntegralType, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType, IntegralType, StructType, TimestampType
 
 from tillroll.cluster.files import ClusterPath
 from tillroll.cluster.scratch import stage
@@ -170,10 +171,19 @@ def _conform(name: str, rows: DataFrame) -> DataFrame:
     if rows.schema == SCHEMAS[name]:
         return rows
     stored = {field.name: field.dataType for field in rows.schema}
+    columns = []
     for field in SCHEMAS[name]:
-        if field.name not in stored:
+        kind = stored.get(field.name)
+        if kind is None:
             raise StoreError(f"table {name} has no column {field.name}")
-        whole = isinstance(field.dataType, IntegralType)
-        if whole and isinstance(stored[field.name], FractionalType):
+        if isinstance(field.dataType, IntegralType) and isinstance(kind, FractionalType):
             raise StoreError(f"column {field.name} of table {name} must hold whole numbers")
-    return rows.select([rows[field.name].cast(field.dataType) for field in SCHEMAS[name]])
+        column = _utc_clock(field.name) if isinstance(kind, TimestampType) else rows[field.name]
+        columns.append(column.cast(field.dataType).alias(field.name))
+    return rows.select(columns)
+
+
+def _utc_clock(instant: str) -> Column:
+    """A time stored with a zone, as its clock time in UTC. A cast would use the session's zone."""
+    microsecond = F.expr("INTERVAL '0.000001' SECOND")
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.unix_micros(instant) * microsecond
