@@ -76,7 +76,7 @@ def approx_buyer_counts(
     lines = customer_lines(store, "customer_id", month_of("invoice_date").alias("month"))
     table = buyer_sketches(spark, output or scratch_path(spark, "buyers"))
     table.replace(
-        with_track(store, lines.where(present("month")), track_genres(store))
+        with_track(store, lines.where(present("month")), track_genres(store).drop("genre"))
         .groupBy("genre_id", "month")
         .agg(F.hll_sketch_agg("customer_id", _LOG_REGISTERS).alias("buyers"))
         .withColumn("year_month", month_label("month"))

@@ -137,7 +137,8 @@ def sales_cube(spark: SparkSession, source: Source) -> DataFrame:
     Each step doubles fewer rows than the last, and all counts are plain counts.
     """
     store = Store.of(spark, source)
-    lines = with_track(store, amounts(store.invoice_lines), track_genres(store), "left")
+    genres = track_genres(store).drop("genre_id")
+    lines = with_track(store, amounts(store.invoice_lines), genres, "left")
     invoices = store.invoices.select(
         "invoice_id",
         "customer_id",

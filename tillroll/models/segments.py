@@ -28,7 +28,7 @@ def customer_segments(
     genre_ids = F.lit(_genre_ids(store)).cast("array<bigint>")
     lines = customer_lines(store, "customer_id").select("customer_id", "track_id")
     profiles = stage(
-        with_track(store, lines, track_genres(store))
+        with_track(store, lines, track_genres(store).drop("genre"))
         .groupBy("customer_id", "genre_id")
         .count()
         .groupBy("customer_id")

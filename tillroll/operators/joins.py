@@ -3,11 +3,13 @@
 import functools
 import math
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Key = str | list[str]
 
+_ROW_HEADER_BYTES = 8
 _SAMPLE_FRACTION = 0.01
 _MOST_HOT_KEYS = 256
 # Lanes land on partitions by hash, so each is kept well below a partition's fair share of rows.
@@ -80,15 +82,17 @@ def lookup(
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a keyed table is within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    Spark sizes a join as the product of its sides. Joins on unique keys do not multiply rows, so
-    a table also counts as small if all that it reads is small.
+    Spark sizes a join as the product of its sides. A join on a unique key adds no rows, so a table
+    is also sized as its longest input would be with the table's own columns.
     """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     plan = table._jdf.queryExecution().optimizedPlan()
     if plan.stats().sizeInBytes() <= limit:
         return True
     leaves = plan.collectLeaves()
-    return sum(leaves.apply(i).stats().sizeInBytes() for i in range(leaves.size())) <= limit
+    inputs = [leaves.apply(i) for i in range(leaves.size())]
+    length = max(scan.stats().sizeInBytes() / _row_width(scan) for scan in inputs)
+    return length * _row_width(plan) <= limit
 
 
 def same_key(left: DataFrame, right: DataFrame, key: list[str]) -> list[Column]:
@@ -96,5 +100,9 @@ def same_key(left: DataFrame, right: DataFrame, key: list[str]) -> list[Column]:
     return [left[name].eqNullSafe(right[name]) for name in key]
 
 
+def _row_width(plan: JavaObject) -> int:
+    return _ROW_HEADER_BYTES + plan.schema().defaultSize()
+
+
 def _names(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else key

@@ -1,6 +1,7 @@
 """Sales at the grains that reports start from.
 
 Sums of ``units_sold`` and ``cents`` skip nulls and are null if nothing remains.
+
 Where they can, plans add up by a key before they join on it, so a best-selling track or a guest
 account is one row by the time it is shuffled. Elsewhere they use a skew-proof lookup. They join no
 table that they do not need, because each inner join drops the lines whose foreign key dangles.
@@ -34,13 +35,10 @@ def sales_by(sales: DataFrame, *keys: Column | str) -> DataFrame:
     return sales.groupBy(*keys).agg(*sums("units_sold", "cents"))
 
 
-def line_totals(lines: DataFrame, *keys: str) -> DataFrame:
-    """``n_lines``, units and cents of invoice lines per ``invoice_id``, ``track_id`` or both."""
-    return (
-        amounts(lines)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("n_lines"), *sums("units_sold", "cents"))
-    )
+def line_totals(lines: DataFrame, key: str) -> DataFrame:
+    """``n_lines``, units and cents of invoice lines per ``invoice_id`` or per ``track_id``."""
+    n_lines = F.count("*").alias("n_lines")
+    return amounts(lines).groupBy(key).agg(n_lines, *sums("units_sold", "cents"))
 
 
 def best_selling_first() -> list[Column | str]:
@@ -73,7 +71,7 @@ def customer_sales(store: Store, *keys: Column) -> DataFrame:
 def customer_periods(store: Store, period: str, period_of: Callable[[str], Column]) -> DataFrame:
     """:func:`customer_sales` of dated invoices per day, month or year, with null cents as 0."""
     sales = customer_sales(store, period_of("invoice_date").alias(period))
-    return sales.where(F.col(period).isNotNull()).fillna({"cents": 0})
+    return sales.where(present(period)).fillna({"cents": 0})
 
 
 def country_periods(store: Store, period: str, period_of: Callable[[str], Column]) -> DataFrame:
