@@ -60,9 +60,10 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(
     upsert = VersionedTable.upsert
 
     def upsert_and_fail(table, rows, version, **options):
-        upsert(table, rows, version, **options)
+        stored = upsert(table, rows, version, **options)
         if version == 1:
             raise ConnectionError("stopped")
+        return stored
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         patch.setattr(VersionedTable, "upsert", upsert_and_fail)
@@ -94,6 +95,18 @@ def test_a_refund_hands_the_lead_to_a_track_with_only_earlier_sales(run, deliver
     assert plain(run(states.stream_genre_leaders, n=1)) == [("Pop", 1, 2, "Sleeper", 1, "3.00")]
 
 
+def test_a_track_that_climbs_into_the_lead_brings_its_earlier_sales(run, deliver):
+    deliver("genres", [(1, "Pop"), (2, "Folk")])
+    deliver("tracks", [(i, "Song", None, None, genre) for i, genre in enumerate([1, 1, 2])])
+    deliver("invoice_lines", [(1, 1, 0, "5", 1), (2, 1, 1, "3", 1), (3, 1, 2, "1", 1)])
+    run(states.stream_genre_leaders, n=1)
+    deliver("invoice_lines", [(4, 2, 1, "3", 1)])
+    assert sorted(plain(run(states.stream_genre_leaders, n=1))) == [
+        ("Folk", 1, 2, "Song", 1, "1.00"),
+        ("Pop", 1, 1, "Song", 2, "6.00"),
+    ]
+
+
 def test_a_stream_can_start_before_its_first_file_arrives(run, deliver, tmp_path):
     (tmp_path / "store/invoices.parquet").mkdir(parents=True)
     assert run(sessions.stream_customer_sessions).count() == 0

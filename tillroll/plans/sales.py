@@ -41,9 +41,9 @@ def line_totals(lines: DataFrame, key: str) -> DataFrame:
     return amounts(lines).groupBy(key).agg(n_lines, *sums("units_sold", "cents"))
 
 
-def best_selling_first() -> list[Column | str]:
+def best_selling_first(amount: str = "cents") -> list[Column | str]:
     """The order of track charts. It ends in the id, so it has no ties."""
-    return [F.desc("cents"), F.desc("units_sold"), "track_name", "track_id"]
+    return [F.desc(amount), F.desc("units_sold"), "track_name", "track_id"]
 
 
 @shared

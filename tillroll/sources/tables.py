@@ -73,7 +73,7 @@ class VersionedTable:
         if len(later) > 1:
             changes = top_k_per_group(changes, self.key, 1, [F.desc("_version")])
         unchanged = snapshot.join(changes, same_key(snapshot, changes, self.key), "left_anti")
-        return unchanged.unionByName(changes.where(~F.col("_deleted")).select(self.schema.names))
+        return unchanged.unionByName(self._remaining(changes))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -87,17 +87,20 @@ class VersionedTable:
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, deleted: str | None = None
-    ) -> None:
-        """Set one row per key, or remove the key where the boolean column ``deleted`` is true."""
+    ) -> DataFrame:
+        """Set one row per key, and return those rows as stored.
+
+        Where the boolean column named by ``deleted`` is true, the key is removed instead.
+        """
         if not self.key:
             raise ValueError("an upsert needs a table with a key")
         gone = F.lit(False) if deleted is None else F.col(deleted)
         version = self._number(version)
         if not self._live_commits(before=version):
-            self.replace(rows.where(~gone), version)
-            return
+            return self._scan([self._commit(self._typed(rows.where(~gone)), version, _SNAPSHOT)])
         marks = [F.lit(version).cast("bigint").alias("_version"), gone.alias("_deleted")]
-        self._commit_changes(self._typed(rows, *marks), version)
+        commit = self._commit_changes(self._typed(rows, *marks), version)
+        return self._remaining(self._scan([commit], with_marks=True))
 
     def compact(self) -> None:
         """Fold the changes into a new snapshot, so that readers need not merge them."""
@@ -141,6 +144,9 @@ class VersionedTable:
         rows = self.spark.read.schema(schema).parquet(*folders)
         return rows.select(schema.names) if self._partition_by else rows
 
+    def _remaining(self, changes: DataFrame) -> DataFrame:
+        return changes.where(~F.col("_deleted")).select(self.schema.names)
+
     def _commit(self, rows: DataFrame, version: int, kind: str) -> _Commit:
         folder = f"{version:09d}-{kind}-{uuid.uuid4().hex}"
         partition_by = self._partition_by if kind == _SNAPSHOT else []

@@ -55,20 +55,26 @@ def stream_genre_leaders(
 ) -> DataFrame:
     """Keep the ``n`` best-selling tracks of each named genre while invoice lines arrive.
 
-    Every track's totals are kept, because a refund can drop a leader below any other track. Tracks
-    and genres are at rest.
+    A batch ranks only the leaders and the tracks that it changed. But a refund can drop a leader
+    below any other track, so every track's totals are kept for that case. Tracks and genres are at
+    rest.
     """
     store = Store.of(spark, source)
     table = live_genre_leaders(spark, output or scratch_path(spark, "stream"))
-    totals_schema = "track_id bigint, units_sold bigint, cents bigint"
+    totals_schema = f"track_id bigint, units_sold bigint, revenue {MONEY}"
     totals = VersionedTable(spark, f"{table.path}/_track_totals", totals_schema, key=["track_id"])
     tracks = with_genre(store, store.tracks.select("track_id", "track_name", "genre_id"), "inner")
 
-    def publish_leaders(changed: DataFrame, batch_id: int) -> None:
-        totals.upsert(changed, batch_id)
-        sold = totals.read().join(tracks.where(present("genre")), "track_id")
-        leaders = top_k_per_group(sold, ["genre"], n, best_selling_first(), rank_as="genre_rank")
-        table.replace(leaders.withColumn("revenue", money("cents")), batch_id)
+    def publish_leaders(batch: DataFrame, batch_id: int) -> None:
+        changed = totals.upsert(batch.withColumn("revenue", money("cents")), batch_id)
+        leaders = table.read(before=batch_id).select(changed.columns)
+        if _any_fell(leaders, changed):
+            contenders = totals.read()
+        else:
+            contenders = changed.unionByName(leaders.join(changed, "track_id", "left_anti"))
+        named = contenders.join(tracks.where(present("genre")), "track_id")
+        order = best_selling_first("revenue")
+        table.replace(top_k_per_group(named, ["genre"], n, order, "genre_rank"), batch_id)
 
     lines = amounts(pace.read(store, "invoice_lines"))
     return pace.run(sales_by(lines, "track_id"), table, publish_leaders)
@@ -95,3 +101,9 @@ def live_genre_leaders(spark: SparkSession, output: str) -> VersionedTable:
         units_sold bigint, revenue {MONEY}
     """
     return VersionedTable(spark, f"{output}/genre_leaders", schema)
+
+
+def _any_fell(leaders: DataFrame, changed: DataFrame) -> bool:
+    standing = F.struct("revenue", "units_sold")
+    earlier = leaders.select("track_id", standing.alias("earlier"))
+    return not changed.join(earlier, "track_id").where(standing < F.col("earlier")).isEmpty()
