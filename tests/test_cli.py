@@ -31,9 +31,11 @@ def test_export_reads_a_database_dump_in_csv(spark, awkward, tmp_path):
     assert csv_records(folder)[1:] == [["" if v is None else str(v) for v in r] for r in expected]
 
 
-def test_mistakes_end_with_a_message_and_a_failing_status(spark, tmp_path, capsys):
+def test_mistakes_end_with_a_message_and_a_failing_status(spark, empty, tmp_path, capsys):
     assert main(["run", str(tmp_path), "top_tracks"]) == 1
     assert "table tracks is missing" in capsys.readouterr().err
+    assert main(["sql", empty, "SELECT * FROM v_weekly_sales"]) == 1
+    assert "v_weekly_sales" in capsys.readouterr().err
     with pytest.raises(SystemExit):
         main(["run", str(tmp_path), "top_tracks", "--every", "1 minute"])
     assert "does not take --every" in capsys.readouterr().err

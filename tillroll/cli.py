@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.definitions import all_queries
@@ -27,7 +28,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if args.command == "list":
         for name, query in queries.items():
-            print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
+            print(f"{name:32}{_summary(query)}")
         return 0
     if args.command == "run":
         accepted = inspect.signature(queries[args.name]).parameters
@@ -42,13 +43,18 @@ def main(argv: Sequence[str] | None = None) -> int:
     store = Store(spark, args.source, file_format=args.format, options=options)
     try:
         result = _execute(spark, store, args, queries)
-    except StoreError as error:
+    except (StoreError, AnalysisException) as error:
         print(f"tillroll: {error}", file=sys.stderr)
         return 1
     result.show(args.rows, truncate=False)
     return 0
 
 
+def _summary(query: Callable) -> str:
+    """The first line of a docstring, without its markup."""
+    return inspect.getdoc(query).splitlines()[0].replace(":func:", "").replace("`", "")
+
+
 def _execute(
     spark: SparkSession, store: Store, args: argparse.Namespace, queries: dict[str, Callable]
 ) -> DataFrame:
