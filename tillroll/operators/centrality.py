@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.cluster.scratch import stage, stage_all
 from tillroll.functions.nulls import present
 from tillroll.operators.combine import stacked
-from tillroll.operators.joins import HotKeys, lookup
+from tillroll.operators.joins import HotKeys, lookup, spread
 from tillroll.operators.ranking import top_k_per_group
 
 _ITEMS_PER_BLOCK = 1024
@@ -56,12 +56,12 @@ def neighbor_counts(graph: BasketGraph) -> DataFrame:
     # A basket's words are dealt into blocks, so that no task merges a large basket alone.
     n_blocks = F.ceil(F.col("size") / _ITEMS_PER_BLOCK)
     blocks = words.withColumn("block", F.pmod(F.xxhash64("word"), n_blocks)).drop("size")
-    in_other_baskets = (
+    visits = (
         lookup(graph.members, largest.drop("size"), "item")
         .where(F.col("basket") != F.col("largest"))
         .withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-        .join(blocks, ["basket", "block"])
     )
+    in_other_baskets = spread(visits, "basket", "block").join(blocks, ["basket", "block"])
     counted = words.selectExpr("basket AS largest", "word", "bits AS counted")
     reached = _merged(stacked([_as_bits(graph.links, "other"), in_other_baskets]), "item")
     twice = reached.join(largest, "item").join(counted, ["largest", "word"])

@@ -40,8 +40,7 @@ class HotKeys:
             .collect()
         )
         sampled = commonest.pop(None, 0)
-        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        fair_share = sampled / partitions
+        fair_share = sampled / _shuffle_partitions(self._rows)
         hot = {
             value: math.ceil(count / fair_share * _LANES_PER_PARTITION)
             for value, count in commonest.items()
@@ -95,11 +94,23 @@ def fits_broadcast(table: DataFrame) -> bool:
     return length * _row_width(plan) <= limit
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are about to multiply over all shuffle partitions.
+
+    Adaptive execution goes by their present size, and would put them into a few tasks.
+    """
+    return rows.repartition(_shuffle_partitions(rows), *keys)
+
+
 def same_key(left: DataFrame, right: DataFrame, key: list[str]) -> list[Column]:
     """A join condition under which null is a key value like any other."""
     return [left[name].eqNullSafe(right[name]) for name in key]
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _row_width(plan: JavaObject) -> int:
     return _ROW_HEADER_BYTES + plan.schema().defaultSize()
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.cluster.scratch import stage, stage_all
 from tillroll.functions.nulls import present
 from tillroll.operators.combine import stacked
-from tillroll.operators.joins import HotKeys, lookup
+from tillroll.operators.joins import HotKeys, lookup, spread
 from tillroll.operators.ranking import top_k_per_group
 
 # A basket of up to this many lines yields under 16 pairs per line, and is not worth filtering.
@@ -98,11 +98,15 @@ def _tiles(members: DataFrame) -> DataFrame:
     blocks = members.groupBy("basket").agg(F.ceil(F.count("*") / _ITEMS_PER_BLOCK).alias("n"))
     own, other = _block(F.col("n")), F.col("other_block")
     others = F.collect_list(F.when(own > other, F.col("item")))
-    return (
+    placed = (
         lookup(members, blocks, "basket")
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
         .withColumns({"low": F.least(own, other), "high": F.greatest(own, other)})
-        .groupBy("basket", "low", "high")
+    )
+    tile = ("basket", "low", "high")
+    return (
+        spread(placed, *tile)
+        .groupBy(*tile)
         .agg(
             F.collect_list(F.when(own <= other, F.col("item"))).alias("items"),
             F.when(F.col("low") < F.col("high"), others).alias("others"),
