@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, tuples
-from tillroll.operators.joins import HotKeys, fits_broadcast, lookup
+from tillroll.operators.joins import HotKeys, lookup
 from tillroll.operators.ordered import running_totals, value_runs
 from tillroll.operators.series import fill_gaps
 
@@ -27,7 +27,7 @@ def executor_host(session):
 def test_a_salted_lookup_equals_a_plain_join(strained, how):
     rows = skewed_rows(strained)
     table = strained.range(0, 1000, 7).selectExpr("id AS key", "id * 2 AS value")
-    assert HotKeys(rows, "key").lanes is not None
+    assert HotKeys(rows, "key").lanes("key") is not None
     joined = lookup(rows, table, "key", how)
     assert Counter(tuples(joined)) == Counter(tuples(rows.join(table, "key", how)))
 
@@ -39,11 +39,22 @@ def test_a_salted_lookup_spreads_a_hot_key_over_the_partitions(strained):
     assert max(sizes) < sum(sizes) / 2
 
 
-def test_only_tables_within_the_threshold_are_broadcast(spark):
-    small, large = spark.range(1000), spark.range(10**9)
-    assert fits_broadcast(small.join(small, "id").join(small, "id"))
-    assert not fits_broadcast(large)
-    assert not fits_broadcast(large.join(small, "id", "left"))
+def test_every_hot_key_is_split_however_many_there_are(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "3000")
+    rows = session.range(0, 12_000_000, 1, 8).selectExpr("id % 1200 AS key", "id AS unique")
+    hot = HotKeys(rows, "key", "unique")
+    keys = hot.with_lanes(session.range(1300).toDF("key"), "key")
+    assert [key for key, lanes in sorted(tuples(keys)) if lanes > 1] == list(range(1200))
+    assert hot.lanes("unique") is None
+
+
+def test_a_join_of_small_tables_that_is_itself_large_is_not_broadcast(spark):
+    artists = spark.range(100).selectExpr("id AS artist", "repeat(string(id), 5000) AS name")
+    tracks = spark.range(6000).selectExpr("id AS key", "id div 6000 AS artist")
+    joined = lookup(spark.range(9).toDF("key"), tracks.join(artists, "artist"), "key", "left")
+    assert len(joined.collect()) == 9
+    assert "BroadcastHashJoin [key" not in joined._jdf.queryExecution().executedPlan().toString()
 
 
 def test_a_lookup_refuses_joins_that_salting_would_get_wrong(strained):

@@ -21,7 +21,7 @@ def test_reports_use_no_cross_join_no_python_and_no_unchecked_broadcast(strained
     plan = plan_of(report.build(strained, awkward))
     assert not re.search("CartesianProduct|NestedLoop|Python|Pandas|Expand", plan)
     broadcast_keys = re.findall(r"BroadcastHashJoin \[(\w+)#", plan)
-    assert set(broadcast_keys) <= {"_slice"}
+    assert set(broadcast_keys) <= {"_slice", "_fingerprint"}
 
 
 def test_scans_read_only_the_columns_that_a_report_needs(spark, sample):

@@ -44,10 +44,10 @@ def customer_rfm_scores(spark: SparkSession, source: Source, grades: int = 5) ->
         values.groupBy("measure", "value").count(), ["value"], {"n": F.col("count")}, ["measure"]
     ).withColumn("score", F.expr(f"1 + {grades:d} * (running_n - count) div total_n"))
 
-    scored = buyers
+    scored, hot = buyers, HotKeys(buyers, *_SCORES.values())
     for score, measure in _SCORES.items():
         scale = levels.where(F.col("measure") == measure).select("value", "score")
-        scored = lookup(scored, scale.toDF(measure, score), measure, hot=HotKeys(buyers, measure))
+        scored = lookup(scored, scale.toDF(measure, score), measure, hot=hot)
     recency = buyers.agg(F.max("last_day")).scalar() - F.col("last_day")
     return scored.select(
         "customer_id", recency.alias("recency_days"), "n_invoices", revenue(), *_SCORES

@@ -9,6 +9,8 @@ from collections.abc import Iterator
 from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
+from tillroll.cluster.concurrency import concurrently
+
 
 class ClusterPath:
     """The few ``pathlib`` operations that jobs need, through Hadoop's file system API."""
@@ -31,9 +33,6 @@ class ClusterPath:
     def is_dir(self) -> bool:
         return self._fs.isDirectory(self._path)
 
-    def modified_at(self) -> int:
-        return self._fs.getFileStatus(self._path).getModificationTime()
-
     def size(self) -> int:
         """Bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -50,11 +49,12 @@ class ClusterPath:
 
     def write_text(self, text: str) -> None:
         """Write a small UTF-8 file, making its folders if need be."""
-        stream = self._fs.create(self._path)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small file, making its folders if need be."""
+        with contextlib.closing(self._fs.create(self._path)) as stream:
+            stream.write(content)
 
     def move_to(self, target: ClusterPath) -> None:
         """Move this file or folder to a path that does not exist yet."""
@@ -64,6 +64,14 @@ class ClusterPath:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
+    def rename_parts(self, old_suffix: str, new_suffix: str) -> None:
+        """Give the part files in this folder another suffix, several at a time."""
+
+        def rename(name: str) -> None:
+            (self / name).move_to(self / f"{name.removesuffix(old_suffix)}{new_suffix}")
+
+        concurrently(self.spark, rename, [n for n in self.names() if n.endswith(old_suffix)])
+
     def new_folder_until_exit(self, label: str) -> ClusterPath:
         """Make a new folder inside this one, which is removed when the application ends."""
         folder = self._new_folder(label)

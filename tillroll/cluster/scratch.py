@@ -8,13 +8,15 @@ import contextlib
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.cluster.concurrency import concurrently
 from tillroll.cluster.files import ClusterPath
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path on shared storage that nothing uses yet."""
@@ -30,12 +32,18 @@ def stage(rows: DataFrame) -> DataFrame:
     return _written(rows, scratch_path(rows.sparkSession, "stage"))
 
 
+@contextlib.contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[Stage]:
+    """A :func:`stage` function whose results last only as long as the ``with`` block."""
+    with _application_folder(spark, _shared_folder(spark)).new_folder_for_now("stage") as folder:
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
 @contextlib.contextmanager
 def temporary_stage(rows: DataFrame) -> Iterator[DataFrame]:
     """:func:`stage` for the length of a ``with`` block, for jobs that never end."""
-    spark = rows.sparkSession
-    with _application_folder(spark, _shared_folder(spark)).new_folder_for_now("stage") as folder:
-        yield _written(rows, f"{folder}/rows")
+    with temporary_stages(rows.sparkSession) as hold:
+        yield hold(rows)
 
 
 def stage_all(*frames: DataFrame) -> list[DataFrame]:
@@ -52,15 +60,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.startswith("local"):
-        return f"file://{tempfile.gettempdir()}"
-    from_context = spark.sparkContext.getCheckpointDir()
-    if from_context is None:
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return from_context
+    return f"file://{tempfile.gettempdir()}"
 
 
 @functools.lru_cache(maxsize=32)

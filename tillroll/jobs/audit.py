@@ -37,9 +37,9 @@ def invoice_line_audit(spark: SparkSession, source: Source, output: str | None =
     tracks = store.tracks.select(
         "track_id", F.lit(True).alias("track_found"), F.col("unit_price").alias("catalog_price")
     )
-    checked = lines
+    checked, hot = lines, HotKeys(lines, "content", "invoice_id", "track_id")
     for table, key in [(originals, "content"), (invoices, "invoice_id"), (tracks, "track_id")]:
-        checked = lookup(checked, table, key, "left", HotKeys(lines, key)).drop("content")
+        checked = lookup(checked, table, key, "left", hot).drop("content")
 
     faults = {
         "no_invoice": F.isnull("invoice_found"),

@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.cluster.scratch import scratch_path
 from tillroll.functions.money import MONEY, line_cents, money
 from tillroll.functions.periods import month_label, month_of
-from tillroll.operators.joins import lookup
 from tillroll.plans.catalog import with_artist, with_genre, with_track
-from tillroll.plans.sales import invoices_with_country
+from tillroll.plans.sales import invoices_with_country, with_invoice
 from tillroll.sources.store import Source, Store
 from tillroll.sources.tables import VersionedTable
 
@@ -23,7 +22,7 @@ def sales_fact_build(spark: SparkSession, source: Source, output: str | None = N
     tracks = store.tracks.select("track_id", "track_name", "album_id", "genre_id")
     catalog = with_genre(store, with_artist(store, tracks))
     # The catalog's long texts are joined last, so that they take part in only one shuffle.
-    billed = lookup(lines, invoices_with_country(store, "left"), "invoice_id", "left")
+    billed = with_invoice(store, lines, invoices_with_country(store, "left"), "left")
     wide = with_track(store, billed, catalog, "left")
     derived = {"year_month": month_label(month_of("invoice_date")), "revenue": money(line_cents())}
 

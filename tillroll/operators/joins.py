@@ -1,55 +1,68 @@
 """Many-to-one joins that stay balanced when one key holds a large part of the rows."""
 
-import functools
-import math
+import threading
 
-from py4j.java_gateway import JavaObject
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Key = str | list[str]
 
-_ROW_HEADER_BYTES = 8
 _SAMPLE_FRACTION = 0.01
-_MOST_HOT_KEYS = 256
 # Lanes land on partitions by hash, so each is kept well below a partition's fair share of rows.
 _LANES_PER_PARTITION = 16
 
 
 class HotKeys:
-    """The values of ``key`` that are too frequent in ``rows`` to go to one shuffle partition.
+    """The values of each key that are too frequent in ``rows`` to go to one shuffle partition.
 
-    They are found on first use, from a sample. A wrong guess costs balance, never correctness.
+    All keys are sampled in one pass, on first use. A wrong guess costs balance, never correctness.
     """
 
-    def __init__(self, rows: DataFrame, key: Key):
+    def __init__(self, rows: DataFrame, *keys: Key):
         self._rows = rows
-        self._key = _names(key)
-
-    @functools.cached_property
-    def lanes(self) -> Column | None:
-        """Over how many lanes to spread each row's key; ``None`` if no key is hot."""
-        fingerprint = F.xxhash64(*self._key)
-        commonest = dict(
-            self._rows.select(self._key)
+        self._keys = [_names(key) for key in keys]
+        self._found: pa.Table | None = None
+        self._lock = threading.Lock()
+
+    def lanes(self, key: Key) -> DataFrame | None:
+        """The ``_fingerprint`` and ``_lanes`` of each hot value; ``None`` if there is none.
+
+        A hot value fills over half a partition, so there are fewer than two per shuffle partition.
+        """
+        with self._lock:
+            if self._found is None:
+                self._found = self._sample()
+        hot = self._found.filter(pc.field("key") == self._keys.index(_names(key)))
+        return self._rows.sparkSession.createDataFrame(hot.drop_columns("key")) if hot else None
+
+    def with_lanes(self, rows: DataFrame, key: Key) -> DataFrame:
+        """Add ``_lanes``, the number of lanes for each row's key, which is 1 unless it is hot."""
+        lanes = self.lanes(key)
+        if lanes is None:
+            return rows.withColumn("_lanes", F.lit(1))
+        return (
+            rows.withColumn("_fingerprint", F.xxhash64(*_names(key)))
+            .join(F.broadcast(lanes), "_fingerprint", "left")
+            .withColumn("_lanes", F.ifnull("_lanes", F.lit(1)))
+            .drop("_fingerprint")
+        )
+
+    def _sample(self) -> pa.Table:
+        fingerprints = F.array(*[F.xxhash64(*key) for key in self._keys])
+        counts = (
+            self._rows.select(sorted({name for key in self._keys for name in key}))
             .sample(_SAMPLE_FRACTION, seed=0)
-            .rollup(fingerprint)
+            .select(F.posexplode(fingerprints).alias("key", "_fingerprint"))
+            .groupBy("key", "_fingerprint")
             .count()
-            .orderBy(F.desc("count"))
-            .limit(_MOST_HOT_KEYS + 1)
-            .collect()
         )
-        sampled = commonest.pop(None, 0)
-        fair_share = sampled / _shuffle_partitions(self._rows)
-        hot = {
-            value: math.ceil(count / fair_share * _LANES_PER_PARTITION)
-            for value, count in commonest.items()
-            if count > max(1, fair_share / 2)
-        }
-        if not hot:
-            return None
-        entries = ", ".join(f"{value}L, {lanes}" for value, lanes in hot.items())
-        return F.when(fingerprint.isin(*hot), F.expr(f"map({entries})")[fingerprint]).otherwise(1)
+        n_shares = len(self._keys) * shuffle_partitions(self._rows)
+        shares = F.col("count") / counts.agg(F.sum("count") / n_shares).scalar()
+        lanes = F.ceil(shares * _LANES_PER_PARTITION).cast("int").alias("_lanes")
+        hot = counts.where((F.col("count") > 1) & (shares > 0.5))
+        return hot.select("key", "_fingerprint", lanes).toArrow()
 
 
 def lookup(
@@ -57,41 +70,27 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most a few rows per ``key``.
 
-    A table within the session's broadcast threshold is broadcast. Otherwise the rows of each hot
-    key, null included, are dealt over several lanes and the key's table row is copied to each.
-    Pass ``hot`` to sample something cheaper than ``rows``, or to sample once for several joins.
+    A table made of small inputs is left to Spark, which broadcasts it if its size allows. Otherwise
+    the rows of each hot key, null included, are dealt over several lanes and the key's table row is
+    copied to each. Pass ``hot`` to sample something cheaper than ``rows``, or to sample once for
+    several joins.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
+    if _has_small_inputs(table):
+        return rows.join(table, key, how)
     if rows.select(key).dtypes != table.select(key).dtypes:
         raise TypeError(f"{key} must have the same type on both sides of a lookup")
-    lanes = (hot or HotKeys(rows, key)).lanes
-    if lanes is None:
+    hot = hot or HotKeys(rows, key)
+    if hot.lanes(key) is None:
         return rows.join(table, key, how)
     # The lane must not depend on row order, or a task that runs again would deal its rows anew.
     other_columns = [name for name in rows.columns if name not in _names(key)]
     salt = F.xxhash64(F.spark_partition_id(), *other_columns[:1])
-    dealt = rows.withColumn("_lane", F.pmod(salt, lanes).cast("int"))
-    copied = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(copied, [*_names(key), "_lane"], how).drop("_lane")
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a keyed table is within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    Spark sizes a join as the product of its sides. A join on a unique key adds no rows, so a table
-    is also sized as its longest input would be with the table's own columns.
-    """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    plan = table._jdf.queryExecution().optimizedPlan()
-    if plan.stats().sizeInBytes() <= limit:
-        return True
-    leaves = plan.collectLeaves()
-    inputs = [leaves.apply(i) for i in range(leaves.size())]
-    length = max(scan.stats().sizeInBytes() / _row_width(scan) for scan in inputs)
-    return length * _row_width(plan) <= limit
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1))
+    dealt = hot.with_lanes(rows, key).withColumn("_lane", F.pmod(salt, "_lanes").cast("int"))
+    copied = hot.with_lanes(table, key).withColumn("_lane", every_lane).drop("_lanes")
+    return dealt.join(copied, [*_names(key), "_lane"], how).drop("_lane", "_lanes")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -99,7 +98,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution goes by their present size, and would put them into a few tasks.
     """
-    return rows.repartition(_shuffle_partitions(rows), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 def same_key(left: DataFrame, right: DataFrame, key: list[str]) -> list[Column]:
@@ -107,13 +106,21 @@ def same_key(left: DataFrame, right: DataFrame, key: list[str]) -> list[Column]:
     return [left[name].eqNullSafe(right[name]) for name in key]
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of shuffle partitions in the session of ``rows``."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _row_width(plan: JavaObject) -> int:
-    return _ROW_HEADER_BYTES + plan.schema().defaultSize()
+def _has_small_inputs(table: DataFrame) -> bool:
+    """Whether all that a table reads is within the broadcast threshold.
+
+    This only saves the search for hot keys. It forces no broadcast, since a join of small inputs
+    can be large.
+    """
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    leaves = table._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return all(leaves.apply(i).stats().sizeInBytes() <= limit for i in range(leaves.size()))
 
 
 def _names(key: Key) -> list[str]:
-    return [key] if isinstance(key, str) else key
+    return [key] if isinstance(key, str) else list(key)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import HotKeys, lookup
+from tillroll.operators.joins import lookup
 from tillroll.plans.sales import sales_by
 from tillroll.sources.store import Store
 
@@ -15,23 +15,28 @@ def genre_names(store: Store) -> DataFrame:
 
 def credited_albums(store: Store, how: str = "inner") -> DataFrame:
     """Albums with their ``artist_name``; a left join keeps those without an artist."""
-    return lookup(store.albums, store.artists, "artist_id", how)
+    return lookup(store.albums, store.artists, "artist_id", how, store.hot_keys("albums"))
 
 
 def with_genre(store: Store, tracks: DataFrame, how: str = "left") -> DataFrame:
     """Add ``genre`` to one row per track."""
-    return lookup(tracks, genre_names(store), "genre_id", how, HotKeys(store.tracks, "genre_id"))
+    return lookup(tracks, genre_names(store), "genre_id", how, store.hot_keys("tracks"))
 
 
 def with_artist(store: Store, tracks: DataFrame, how: str = "left") -> DataFrame:
     """Add ``album_title``, ``artist_id`` and ``artist_name`` to one row per track."""
     albums = credited_albums(store, how)
-    return lookup(tracks, albums, "album_id", how, HotKeys(store.tracks, "album_id"))
+    return lookup(tracks, albums, "album_id", how, store.hot_keys("tracks"))
+
+
+def leaders_with_artist(store: Store, leaders: DataFrame) -> DataFrame:
+    """:func:`with_artist` for a short list of tracks, which is not worth a search for hot keys."""
+    return leaders.join(store.albums, "album_id", "left").join(store.artists, "artist_id", "left")
 
 
 def with_track(store: Store, lines: DataFrame, tracks: DataFrame, how: str = "inner") -> DataFrame:
     """Add the columns of one row per track to one row per line."""
-    return lookup(lines, tracks, "track_id", how, HotKeys(store.invoice_lines, "track_id"))
+    return lookup(lines, tracks, "track_id", how, store.hot_keys("invoice_lines"))
 
 
 def track_genres(store: Store) -> DataFrame:

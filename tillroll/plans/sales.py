@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import line_cents
 from tillroll.functions.nulls import present
 from tillroll.functions.periods import month_of
-from tillroll.operators.joins import HotKeys, lookup
+from tillroll.operators.joins import lookup
 from tillroll.sources.store import Store, shared
 
 
@@ -107,26 +107,36 @@ def month_totals(store: Store) -> DataFrame:
     )
 
 
+def with_invoice(
+    store: Store, lines: DataFrame, invoices: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Add the columns of one row per invoice to one row per line."""
+    return lookup(lines, invoices, "invoice_id", how, store.hot_keys("invoice_lines"))
+
+
+def with_country(store: Store, invoices: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the customer's ``country`` to one row per invoice."""
+    customers = store.customers.select("customer_id", "country")
+    return lookup(invoices, customers, "customer_id", how, store.hot_keys("invoices"))
+
+
 def invoices_with_country(store: Store, how: str = "inner") -> DataFrame:
     """Invoices with their customer's ``country``; a left join keeps those without a customer."""
-    invoices = store.invoices.select("invoice_id", "customer_id", "invoice_date")
-    return lookup(invoices, store.customers.select("customer_id", "country"), "customer_id", how)
+    return with_country(store, store.invoices.drop("total"), how)
 
 
 def customer_invoices(store: Store, *columns: str) -> DataFrame:
     """``columns`` of the :func:`sold_invoices` whose customer exists, and their ``country``."""
-    invoices = sold_invoices(store).select("customer_id", *columns)
-    customers = store.customers.select("customer_id", "country")
-    return lookup(invoices, customers, "customer_id", hot=HotKeys(store.invoices, "customer_id"))
+    return with_country(store, sold_invoices(store).select("customer_id", *columns))
 
 
 def invoiced_lines(store: Store, *details: Column | str) -> DataFrame:
     """The lines whose invoice exists, with ``details`` such as its month."""
     invoices = store.invoices.select("invoice_id", *details)
-    return lookup(amounts(store.invoice_lines), invoices, "invoice_id")
+    return with_invoice(store, amounts(store.invoice_lines), invoices)
 
 
 def customer_lines(store: Store, *details: Column | str) -> DataFrame:
     """The lines whose invoice and customer exist, with ``details`` such as ``country``."""
     invoices = invoices_with_country(store).select("invoice_id", *details)
-    return lookup(amounts(store.invoice_lines), invoices, "invoice_id")
+    return with_invoice(store, amounts(store.invoice_lines), invoices)

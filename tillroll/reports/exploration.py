@@ -8,7 +8,7 @@ from tillroll.functions.money import cents, line_cents, money
 from tillroll.operators.combine import side_by_side, stacked
 from tillroll.operators.joins import HotKeys, lookup
 from tillroll.operators.ranking import top_k
-from tillroll.plans.catalog import with_artist, with_genre
+from tillroll.plans.catalog import genre_names, leaders_with_artist
 from tillroll.sources.schemas import STORE_TABLES
 from tillroll.sources.store import Source, Store
 
@@ -48,7 +48,8 @@ def sales_line_preview(spark: SparkSession, source: Source, n: int = 10) -> Data
     connected = stage(_connected(store, earliest))
     if connected.count() < n:
         connected = _connected(store, store.invoice_lines)
-    shown = with_genre(store, with_artist(store, top_k(connected, n, ["invoice_line_id"])))
+    shown = leaders_with_artist(store, top_k(connected, n, ["invoice_line_id"]))
+    shown = shown.join(genre_names(store), "genre_id", "left")
     return shown.orderBy("invoice_line_id").select(
         "invoice_id",
         "invoice_date",

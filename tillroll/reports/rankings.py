@@ -10,7 +10,13 @@ from tillroll.operators.classify import ABC_BOUNDS, abc_class
 from tillroll.operators.combine import side_by_side
 from tillroll.operators.ordered import running_totals
 from tillroll.operators.ranking import top_k, top_k_per_group
-from tillroll.plans.catalog import artist_sales, track_artists, with_artist, with_genre, with_track
+from tillroll.plans.catalog import (
+    artist_sales,
+    leaders_with_artist,
+    track_artists,
+    with_genre,
+    with_track,
+)
 from tillroll.plans.sales import (
     best_selling_first,
     customer_lines,
@@ -34,7 +40,7 @@ def track_rank_comparison(spark: SparkSession, source: Source, n: int = 15) -> D
     order = [F.desc("cents"), "track_name", "track_id"]
     by_revenue = Window.orderBy(F.desc("cents"))
     return (
-        with_artist(store, top_k(sold_tracks(store), n, order))
+        leaders_with_artist(store, top_k(sold_tracks(store), n, order))
         .select(
             "track_name",
             "artist_name",
@@ -54,7 +60,7 @@ def top_tracks_per_genre(spark: SparkSession, source: Source, n: int = 3) -> Dat
         _tracks_in_named_genres(store), ["genre"], n, best_selling_first(), rank_as="genre_rank"
     )
     return (
-        with_artist(store, leaders)
+        leaders_with_artist(store, leaders)
         .select("genre", "genre_rank", "track_name", "artist_name", "units_sold", revenue())
         .orderBy("genre", "genre_rank")
     )

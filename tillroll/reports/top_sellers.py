@@ -10,7 +10,7 @@ from tillroll.plans.catalog import (
     artist_sales,
     credited_albums,
     genre_names,
-    with_artist,
+    leaders_with_artist,
     with_genre,
 )
 from tillroll.plans.sales import best_selling_first, line_totals, sales_by, sold_tracks, sums
@@ -20,7 +20,7 @@ from tillroll.sources.store import Source, Store
 def top_tracks(spark: SparkSession, source: Source, n: int = 10) -> DataFrame:
     """Report 2.1: the ``n`` tracks that earn most, with a dense rank on revenue alone."""
     store = Store.of(spark, source)
-    leaders = with_artist(store, top_k(sold_tracks(store), n, best_selling_first()))
+    leaders = leaders_with_artist(store, top_k(sold_tracks(store), n, best_selling_first()))
     rank = F.dense_rank().over(Window.orderBy(F.desc("cents")))
     return (
         leaders.withColumn("revenue_rank", rank.cast("bigint"))

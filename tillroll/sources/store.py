@@ -15,7 +15,8 @@ from pyspark.sql.types import FractionalType, IntegralType, StructType, Timestam
 
 from tillroll.cluster.files import ClusterPath
 from tillroll.cluster.scratch import stage
-from tillroll.sources.schemas import SCHEMAS, STORE_TABLES
+from tillroll.operators.joins import HotKeys
+from tillroll.sources.schemas import FOREIGN_KEYS, SCHEMAS, STORE_TABLES
 
 
 class StoreError(Exception):
@@ -61,6 +62,8 @@ class Store:
         self._options = dict(options or {})
         self._tables = {name: _conform(name, rows) for name, rows in (frames or {}).items()}
         self._supplied = set(self._tables)
+        self._schemas: dict[str, StructType] = {}
+        self._hot_keys: dict[str, HotKeys] = {}
         self._shared: dict[Callable, DataFrame] | None = None
         self._locks: dict[Callable, threading.Lock] = {}
 
@@ -102,6 +105,11 @@ class Store:
         rows = self.spark.readStream.load(pattern, self._format, schema, **self._options | options)
         return _conform(name, rows)
 
+    def hot_keys(self, name: str) -> HotKeys:
+        """The hot values of a table's foreign keys. All joins on this store share one sample."""
+        keys = [column for table, column, _ in FOREIGN_KEYS if table == name]
+        return self._hot_keys.setdefault(name, HotKeys(self.table(name), *keys))
+
     def check(self, names: Iterable[str] = STORE_TABLES) -> Store:
         """Raise :class:`StoreError` unless these tables, by default all nine, are complete."""
         for name in names:
@@ -137,11 +145,14 @@ class Store:
         return path
 
     def _schema_at(self, path: ClusterPath, name: str) -> StructType:
-        options = frozenset({"format": self._format, **self._options}.items())
-        try:
-            return _stored_schema(self.spark, str(path), path.modified_at(), options)
-        except AnalysisException as error:
-            raise StoreError(f"table {name} cannot be read from {path}") from error
+        """Reading a schema takes a Spark job, so the store remembers it."""
+        if name not in self._schemas:
+            try:
+                rows = self.spark.read.load(str(path), self._format, **self._options)
+            except AnalysisException as error:
+                raise StoreError(f"table {name} cannot be read from {path}") from error
+            self._schemas[name] = rows.schema
+        return self._schemas[name]
 
 
 Source = Store | str | os.PathLike
@@ -157,14 +168,6 @@ def shared(plan: Callable[[Store], DataFrame]) -> Callable[[Store], DataFrame]:
     return reuse
 
 
-@functools.lru_cache(maxsize=256)
-def _stored_schema(
-    spark: SparkSession, path: str, modified_at: int, options: frozenset
-) -> StructType:
-    """Reading a schema takes a Spark job, so it is remembered until ``modified_at`` changes."""
-    return spark.read.load(path, **dict(options)).schema
-
-
 def _conform(name: str, rows: DataFrame) -> DataFrame:
     if name not in SCHEMAS:
         raise StoreError(f"there is no table named {name}")
