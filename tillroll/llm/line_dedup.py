@@ -19,7 +19,7 @@ from tillroll.cluster.scratch import stage
 from tillroll.functions.nulls import present
 from tillroll.llm.runtime import workspace
 from tillroll.operators.combine import stacked
-from tillroll.operators.joins import HotKeys, lookup
+from tillroll.operators.joins import HotKeys, lookup, spread
 from tillroll.operators.ranking import top_k_per_group
 
 _LINE = ["doc_id", "line_no"]
@@ -135,10 +135,20 @@ def _postings_with_partners(sets: DataFrame, similar: _Threshold) -> DataFrame:
     marked = HotKeys(postings, "token").with_lanes(postings, "token")
     # A hot token's postings are all kept, so that no task has to search them.
     crowded, usual = (marked.where(test).drop("_lanes") for test in ("_lanes > 1", "_lanes = 1"))
-    others = _as_other(usual).withColumnRenamed("token", "other_token")
-    another_line = F.expr("doc_id != other_doc_id OR line_no != other_line_no")
-    partnered = F.expr("token = other_token") & similar.possible() & another_line
-    return usual.join(others, partnered, "left_semi").unionByName(crowded)
+    usual = _shared(spread(usual, "token"))
+    # Against a line at least as long, about half of the prefix is enough.
+    indexed = usual.where(similar.reached(F.expr("size - position"), 2 * F.col("size")))
+
+    def with_partner(rows: DataFrame, others: DataFrame, lengths: str) -> DataFrame:
+        others = _as_other(others).withColumnRenamed("token", "other_token")
+        another_line = F.expr("doc_id != other_doc_id OR line_no != other_line_no")
+        tests = [F.expr("token = other_token"), similar.possible(), F.expr(lengths), another_line]
+        return rows.join(others, tests, "left_semi")
+
+    longer = with_partner(usual, indexed.hint("merge"), "size >= other_size")
+    longer = _shared(spread(longer, *_LINE))
+    shorter = with_partner(indexed, longer.hint("shuffle_hash"), "size <= other_size")
+    return stacked([longer, shorter, crowded]).distinct()
 
 
 def _fetch_lines(texts: DataFrame, postings: DataFrame) -> DataFrame:
@@ -212,5 +222,14 @@ def _bitmap(bit: str) -> Column:
     return F.expr(f"aggregate(tokens, 0L, (map, token) -> map ^ shiftleft({bit}, int(token & 63)))")
 
 
+def _shared(shuffled: DataFrame) -> DataFrame:
+    """Let all readers of these rows reuse one shuffle.
+
+    Spark would push each reader's own filters below the shuffle, and then run it once per reader.
+    It moves nothing past a test of the partition.
+    """
+    return shuffled.where(F.spark_partition_id() >= 0)
+
+
 def _as_other(rows: DataFrame) -> DataFrame:
     return rows.toDF(*[name if name == "token" else f"other_{name}" for name in rows.columns])
