@@ -78,7 +78,7 @@ def remove_repeated_lines(
     similar = _Threshold(*Fraction(threshold).limit_denominator(10**4).as_integer_ratio())
     texts = docs.where(present("doc_id", "text")).select("doc_id", "text")
     with workspace(docs.sparkSession) as hold:
-        sets = hold(_first_of_each_set(texts, similar, 2**rarity_bits))
+        sets = hold(_summarised(_different_lines(texts), similar, 2**rarity_bits))
         postings = hold(_postings_with_partners(sets, similar))
         lines = hold(_fetch_lines(texts, postings))
         hot = HotKeys(postings, "token")
@@ -93,40 +93,49 @@ def remove_repeated_lines(
     return _rebuilt(docs, kept)
 
 
-def _first_of_each_set(texts: DataFrame, similar: _Threshold, n_buckets: int) -> DataFrame:
-    """The earliest line with each set of words, its summary and the ``prefix`` of its tokens."""
+def _different_lines(texts: DataFrame) -> DataFrame:
+    """The earliest of each group of equal lines, with the ``hashes`` of its different words."""
+    lines = F.posexplode(F.split(_plain(F.col("text")), "\n")).alias("line_no", "line")
+    hashes = F.array_distinct(F.transform(F.split("line", " "), lambda word: F.xxhash64(word)))
+    place = F.col("doc_id").cast("decimal(19,0)") * 2**31 + F.col("line_no")
+    return (
+        texts.select("doc_id", lines)
+        .groupBy(F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("hashes"))
+        .agg(F.min("doc_id").alias("doc_id"), F.min_by("line_no", place).alias("line_no"))
+        # Always true. It keeps a reader of only the hashes from planning a shuffle of its own.
+        .where(present(*_LINE))
+    )
+
+
+def _summarised(lines: DataFrame, similar: _Threshold, n_buckets: int) -> DataFrame:
+    """Each line's size, its bitmaps, and the ``prefix`` of its tokens in order of rarity."""
 
     def ranked(token: Column) -> Column:
-        rarity = F.get("rarity", token.bitwiseAND(n_buckets - 1).cast("int"))
-        return F.shiftleft(rarity, 56).bitwiseOR(F.shiftrightunsigned(token, 8))
+        level = F.zeroifnull(F.get("rarity", token.bitwiseAND(n_buckets - 1).cast("int")))
+        return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(token, 8))
 
-    hashes = F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
     size = F.size("tokens")
-    summaries = (
-        texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(~_is_blank(F.col("line")))
-        .withColumn("rarity", _rarity_levels(texts, n_buckets).scalar())
-        .select(*_LINE, F.sort_array(F.transform(hashes, ranked)).alias("tokens"))
+    return (
+        lines.withColumn("rarity", _rarity_levels(lines, n_buckets).scalar())
+        .select(*_LINE, F.sort_array(F.transform("hashes", ranked)).alias("tokens"))
         .select(
             *_LINE,
             size.alias("size"),
             _bitmap("1L").alias("bitmap"),
             # One word of bits says little about long lines, so they also map half their tokens.
             F.when(size > 64, _bitmap("shiftright(token, 6) & 1")).alias("half_bitmap"),
-            F.xxhash64("tokens").alias("fingerprint"),
             F.slice("tokens", 1, similar.prefix_length(size)).alias("prefix"),
         )
     )
-    return top_k_per_group(summaries, ["fingerprint", *_SUMMARY], 1, _LINE).drop("fingerprint")
 
 
-def _rarity_levels(texts: DataFrame, n_buckets: int) -> DataFrame:
-    """One array with an entry per bucket, whose low byte grows with the bucket's count of words."""
-    word = F.explode(_words(F.replace("text", F.lit("\n"), F.lit(" ")))).alias("word")
-    buckets = texts.select(word).select(F.xxhash64("word").bitwiseAND(n_buckets - 1).alias("id"))
-    counts = buckets.union(texts.sparkSession.range(n_buckets)).groupBy("id").count()
-    entry = F.shiftleft("id", 8) + F.floor(2 * F.log2("count"))
-    return counts.agg(F.sort_array(F.collect_list(entry)))
+def _rarity_levels(lines: DataFrame, n_buckets: int) -> DataFrame:
+    """One array with a byte per bucket of words, which grows with the lines that they are in."""
+    words = lines.select(F.explode_outer("hashes").alias("id"))
+    words = words.union(lines.sparkSession.range(n_buckets, numPartitions=1))
+    counts = words.groupBy(F.col("id").bitwiseAND(n_buckets - 1).alias("bucket")).count()
+    entries = F.sort_array(F.collect_list(F.col("bucket") * 128 + F.floor(2 * F.log2("count"))))
+    return counts.agg(F.transform(entries, lambda entry: (entry % 128).cast("tinyint")))
 
 
 def _postings_with_partners(sets: DataFrame, similar: _Threshold) -> DataFrame:
@@ -208,10 +217,14 @@ def _rebuilt(docs: DataFrame, kept: DataFrame) -> DataFrame:
     )
 
 
-def _words(line: Column) -> Column:
+def _plain(text: Column) -> Column:
     for space in _SPACING.strip(" "):
-        line = F.replace(line, F.lit(space), F.lit(" "))
-    return F.array_remove(F.split(F.lower(line), " "), "")
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.lower(text)
+
+
+def _words(line: Column) -> Column:
+    return F.array_remove(F.split(_plain(line), " "), "")
 
 
 def _is_blank(line: Column) -> Column:
