@@ -76,21 +76,25 @@ def remove_repeated_lines(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     similar = _Threshold(*Fraction(threshold).limit_denominator(10**4).as_integer_ratio())
-    texts = docs.where(present("doc_id", "text")).select("doc_id", "text")
     with workspace(docs.sparkSession) as hold:
-        sets = hold(_summarised(_different_lines(texts), similar, 2**rarity_bits))
-        postings = hold(_postings_with_partners(sets, similar))
-        lines = hold(_fetch_lines(texts, postings))
-        hot = HotKeys(postings, "token")
-
-        earliest = _as_other(top_k_per_group(postings, ["token"], 1, _LINE))
-        settled = hold(_verified(lookup(postings, earliest, "token", hot=hot), lines, similar))
-        unsettled = postings.join(settled, _LINE, "left_anti")
-        rest = _verified(lookup(_as_other(postings), unsettled, "token", hot=hot), lines, similar)
-
-        survivors = sets.select(_LINE).join(stacked([settled, rest]), _LINE, "left_anti")
-        kept = stage(survivors.groupBy("doc_id").agg(F.collect_list("line_no").alias("kept")))
-    return _rebuilt(docs, kept)
+        different = _different_lines(docs.where(present("doc_id", "text")))
+        sets = hold(_summarised(different, similar, 2**rarity_bits))
+        postings = stage(_postings_with_partners(sets, similar))
+        originals = stage(_line_bits(sets))
+
+    # The documents are shuffled once, both to verify candidates on and to be rebuilt. Inside an
+    # array a row is not pruned differently for the two.
+    rows = _shared(spread(docs.select("doc_id", F.array(F.struct("*")).alias("row")), "doc_id"))
+    rows = rows.withColumn("row", F.element_at("row", 1))
+    matched = _matched(postings, _fetch_lines(rows, postings), similar)
+    kept = (
+        spread(stacked([originals, _line_bits(matched)]), "doc_id")
+        .groupBy("doc_id", "block")
+        .agg(F.bit_xor("bits").alias("bits"))
+        .groupBy("doc_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("block", "bits"))).alias("kept"))
+    )
+    return _rebuilt(rows, kept)
 
 
 def _different_lines(texts: DataFrame) -> DataFrame:
@@ -160,46 +164,57 @@ def _postings_with_partners(sets: DataFrame, similar: _Threshold) -> DataFrame:
     return stacked([longer, shorter, crowded]).distinct()
 
 
-def _fetch_lines(texts: DataFrame, postings: DataFrame) -> DataFrame:
-    wanted = postings.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
-    return (
-        texts.join(wanted.hint("shuffle_hash"), "doc_id")
-        .select("doc_id", "wanted", F.split("text", "\n").alias("lines"))
+def _fetch_lines(rows: DataFrame, postings: DataFrame) -> DataFrame:
+    wanted = postings.select(_LINE).distinct().groupBy("doc_id").agg(F.collect_list("line_no"))
+    lines = (
+        rows.join(wanted.toDF("doc_id", "wanted").hint("shuffle_hash"), "doc_id")
+        .select("doc_id", "wanted", F.split("row.text", "\n").alias("lines"))
         .select("doc_id", "lines", F.explode("wanted").alias("line_no"))
         .select(*_LINE, F.get("lines", "line_no").alias("line"))
     )
+    return _shared(spread(lines, *_LINE))
+
+
+def _matched(postings: DataFrame, lines: DataFrame, similar: _Threshold) -> DataFrame:
+    """Each line that is similar to an earlier one, once."""
+    hot = HotKeys(postings, "token")
+    details = [F.min_by(name, "doc_id").alias(name) for name in [*_LINE, *_SUMMARY, "position"]]
+    earliest = _as_other(postings.groupBy("token").agg(*details))
+    settled = _verified(lookup(postings, earliest, "token", hot=hot), lines, similar)
+    unsettled = postings.join(settled, _LINE, "left_anti")
+    rest = _verified(lookup(_as_other(postings), unsettled, "token", hot=hot), lines, similar)
+    return stacked([settled, rest])
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, similar: _Threshold) -> DataFrame:
     """The lines that are similar to an earlier line with which they are paired."""
     is_later = F.expr("doc_id > other_doc_id OR doc_id = other_doc_id AND line_no > other_line_no")
-    candidates = pairs.where(similar.possible() & is_later).select(*_LINE, *_OTHER_LINE).distinct()
-    own, other = (F.array_distinct(_words(F.col(name))) for name in ("line", "other_line"))
-    return (
-        candidates.join(lines, _LINE)
+    union = F.size(F.array_distinct(_words(F.concat_ws(" ", "line", "other_line"))))
+    verdicts = (
+        pairs.where(similar.possible() & is_later)
+        .selectExpr(*_LINE, *_OTHER_LINE, "size + other_size AS sizes")
+        .distinct()
         .join(_as_other(lines), _OTHER_LINE)
-        .select(*_LINE, own.alias("own"), other.alias("other"))
-        .select(
-            *_LINE,
-            F.size(F.array_intersect("own", "other")).alias("overlap"),
-            (F.size("own") + F.size("other")).alias("sizes"),
-        )
+        .join(lines, _LINE)
         .groupBy(_LINE)
-        .agg(F.bool_or(similar.reached(F.col("overlap"), F.col("sizes"))).alias("matched"))
-        .where("matched")
-        .select(_LINE)
+        .agg(F.bool_or(similar.reached(F.col("sizes") - union, F.col("sizes"))).alias("matched"))
     )
+    return _shared(spread(verdicts.where("matched").select(_LINE), "doc_id"))
+
+
+def _line_bits(lines: DataFrame) -> DataFrame:
+    """Lines as the ``bits`` of each ``block`` of 64 in their document."""
+    blocks = lines.groupBy("doc_id", F.shiftright("line_no", 6).alias("block"))
+    return blocks.agg(F.expr("bit_or(shiftleft(1L, line_no % 64)) AS bits"))
 
 
-def _rebuilt(docs: DataFrame, kept: DataFrame) -> DataFrame:
+def _rebuilt(rows: DataFrame, kept: DataFrame) -> DataFrame:
     """Reduce each text to its blank lines and those that are ``kept``."""
 
-    def blank_number(line: Column, line_no: Column) -> Column:
-        return F.when(_is_blank(line) | F.isnull("doc_id"), line_no)
+    def stays(line: Column, line_no: Column) -> Column:
+        bit = F.getbit(F.col("kept")[F.shiftright(line_no, 6)], line_no % 64)
+        return (bit == 1) | _is_blank(line) | F.isnull("doc_id")
 
-    blank = F.array_compact(F.transform("lines", blank_number))
-    numbers = F.sort_array(F.array_union(F.ifnull("kept", F.array()), blank))
-    staying = F.array_compact(F.transform(numbers, lambda line_no: F.get("lines", line_no)))
     n_lines = F.zeroifnull(F.array_size("lines")).cast("bigint")
     row = (
         F.col("row")
@@ -208,10 +223,9 @@ def _rebuilt(docs: DataFrame, kept: DataFrame) -> DataFrame:
         .withField("n_removed", n_lines - F.zeroifnull(F.array_size("staying")))
     )
     return (
-        docs.select("doc_id", F.struct("*").alias("row"))
-        .join(kept.hint("shuffle_hash"), "doc_id", "left")
+        rows.join(kept.hint("shuffle_hash"), "doc_id", "left")
         .withColumn("lines", F.split("row.text", "\n"))
-        .withColumn("staying", staying)
+        .withColumn("staying", F.filter("lines", stays))
         .select(row.alias("row"))
         .select("row.*")
     )
