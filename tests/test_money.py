@@ -6,9 +6,11 @@ from decimal import Decimal
 from fractions import Fraction
 
 import pyarrow as pa
+import pytest
 
 from tests.support import frame, tuples
 from tillroll.functions.money import cents, money, money_per, percent
+from tillroll.reports.top_sellers import top_tracks
 
 
 def half_away_from_zero(value: Fraction) -> Decimal:
@@ -43,3 +45,12 @@ def test_a_zero_or_null_divisor_gives_null(spark):
     rows = spark.sql("VALUES (1L, 0L), (1L, NULL), (NULL, 1L) AS pairs(a, b)")
     quotients = rows.select(percent("a", "b").alias("x"), money_per("a", "b").alias("y"))
     assert tuples(quotients) == [(None, None)] * 3
+
+
+@pytest.mark.parametrize("quantities", [[10_000_000], [5_000_000, 5_000_000]])
+def test_an_amount_that_overflows_raises_without_ansi_mode(spark, store_of, quantities):
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", "false")
+    lines = [(i, 1, 1, "9999999999.99", quantity) for i, quantity in enumerate(quantities)]
+    with pytest.raises(Exception, match="ARITHMETIC_OVERFLOW"):
+        top_tracks(session, store_of(tracks=[(1,)], invoice_lines=lines)).collect()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.cluster.scratch import stage
-from tillroll.functions.money import money, percent, revenue
+from tillroll.functions.money import money, percent, revenue, summed
 from tillroll.functions.nulls import present
 from tillroll.functions.text import plain_name
 from tillroll.operators.classify import ABC_BOUNDS, abc_class
@@ -32,7 +32,7 @@ def duplicate_track_groups(spark: SparkSession, source: Source) -> DataFrame:
         .agg(
             F.min("track_id").alias("first_track_id"),
             F.count("*").alias("group_size"),
-            money(F.zeroifnull(F.sum("cents"))).alias("group_revenue"),
+            money(F.zeroifnull(summed("cents"))).alias("group_revenue"),
         )
         .where(F.col("group_size") > 1)
     )

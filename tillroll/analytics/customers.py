@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.cluster.scratch import stage
-from tillroll.functions.money import money_per, percent, revenue
+from tillroll.functions.money import money_per, percent, revenue, summed
 from tillroll.functions.nulls import present
 from tillroll.functions.periods import day_of, month_label, month_of
 from tillroll.operators.joins import HotKeys, lookup
@@ -35,7 +35,7 @@ def customer_rfm_scores(spark: SparkSession, source: Source, grades: int = 5) ->
         .agg(
             F.unix_date(F.max(day_of("invoice_date"))).cast("bigint").alias("last_day"),
             F.count("*").alias("n_invoices"),
-            F.zeroifnull(F.sum("cents")).alias("cents"),
+            F.zeroifnull(summed("cents")).alias("cents"),
         )
         .join(store.customers, "customer_id", "left_semi")
     )

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import cents, exact, money, percent, revenue
+from tillroll.functions.money import cents, exact, money, percent, revenue, summed, times
 from tillroll.functions.nulls import present
 from tillroll.functions.periods import first_day, month_label, year_of
 from tillroll.operators.series import cumulative, fill_gaps, growth_percent
@@ -97,9 +97,9 @@ def gross_to_net_revenue(spark: SparkSession, source: Source) -> DataFrame:
         .join(tracks, "track_id")
         .groupBy("genre_id")
         .agg(
-            F.sum(F.col("sold") * F.coalesce("listed", "charged")).alias("listed"),
-            F.sum(F.col("sold") * F.col("charged")).alias("sales"),
-            F.sum(F.col("returned") * F.col("charged")).alias("refunds"),
+            summed(times(F.coalesce("listed", "charged"), "sold")).alias("listed"),
+            summed(times("charged", "sold")).alias("sales"),
+            summed(times("charged", "returned")).alias("refunds"),
         )
         .join(genre_names(store), "genre_id")
         .select(
@@ -132,7 +132,7 @@ def _bridge(years: DataFrame, key: str, parts: Mapping[str, Column]) -> DataFram
         .groupBy(key, (F.col("year") + F.col("years_later")).alias("year"))
         .agg(*sides)
         .groupBy("year")
-        .agg(*[F.zeroifnull(F.sum(part)).alias(name) for name, part in columns.items()])
+        .agg(*[F.zeroifnull(summed(part)).alias(name) for name, part in columns.items()])
     )
     # The first year has no year before it, and the last row is the year after the last sale.
     series = Window.orderBy("year")

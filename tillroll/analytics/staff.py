@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import money
+from tillroll.functions.money import money, summed
 from tillroll.operators.graphs import ancestors
 from tillroll.operators.joins import lookup
 from tillroll.plans.sales import sales_by, sold_invoices, sums
@@ -37,7 +37,7 @@ def employee_team_revenue(spark: SparkSession, source: Source) -> DataFrame:
             F.count("*").alias("team_size"),
             F.sum("n_customers").alias("team_customers"),
             money(F.min_by("cents", "steps")).alias("own_revenue"),
-            money(F.sum("cents")).alias("team_revenue"),
+            money(summed("cents")).alias("team_revenue"),
         )
     )
     return depths.join(teams, "employee_id", "right")

@@ -2,11 +2,11 @@
 
 Plans carry amounts as whole cents in a ``bigint``. Integer sums are exact in any order, and Spark
 aggregates and shuffles them much faster than wide decimals. They reach 92 quadrillion in either
-direction; beyond that Spark's ANSI mode raises. Amounts become decimals again in the last
-projection of a report.
+direction; beyond that products and totals raise, with or without ANSI mode. Amounts become decimals
+again in the last projection of a report.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 MONEY = "decimal(20,2)"
@@ -27,7 +27,20 @@ def cents(amount: Column | str) -> Column:
 
 def line_cents() -> Column:
     """What an invoice line earns: its own price times its quantity, null if either is."""
-    return cents("unit_price") * F.col("quantity")
+    return times(cents("unit_price"), "quantity")
+
+
+def times(amount: Column | str, count: Column | str) -> Column:
+    """A product of whole numbers that raises instead of wrapping around."""
+    return _checked(F.try_multiply(amount, count), F.isnotnull(amount) & F.isnotnull(count))
+
+
+def summed(amount: Column | str, over: WindowSpec | None = None) -> Column:
+    """A sum, of a group or over a window, that raises instead of wrapping around."""
+    result, n_values = F.try_sum(amount), F.count(amount)
+    if over is not None:
+        result, n_values = result.over(over), n_values.over(over)
+    return _checked(result, n_values > 0)
 
 
 def money(amount_in_cents: Column | str) -> Column:
@@ -55,6 +68,11 @@ def money_per(amount_in_cents: Column | str, count: Column | str) -> Column:
     return (_whole_quotient(amount_in_cents, 10, count) * F.expr("0.001")).cast(MONEY)
 
 
+def _checked(result: Column, expected: Column) -> Column:
+    overflow = F.raise_error("ARITHMETIC_OVERFLOW: an amount is too large to be exact")
+    return F.coalesce(result, F.when(expected, overflow))
+
+
 def _whole_quotient(dividend: Column | str, factor: int, divisor: Column | str) -> Column:
     """``dividend * factor / divisor``, cut off towards zero.
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import money_per, percent
+from tillroll.functions.money import money_per, percent, summed
 
 
 def growth_percent(amount: str, series: WindowSpec, rows_back: int = 1) -> Column:
@@ -19,13 +19,13 @@ def growth_percent(amount: str, series: WindowSpec, rows_back: int = 1) -> Colum
 
 def cumulative(amount: str, series: WindowSpec) -> Column:
     """The sum of this row and all before it."""
-    return F.sum(amount).over(series.rowsBetween(Window.unboundedPreceding, 0))
+    return summed(amount, series.rowsBetween(Window.unboundedPreceding, 0))
 
 
 def trailing_mean(amount_in_cents: str, series: WindowSpec, length: int) -> Column:
     """The mean, as money, of the non-null amounts in the last ``length`` rows."""
     frame = series.rowsBetween(1 - length, 0)
-    return money_per(F.sum(amount_in_cents).over(frame), F.count(amount_in_cents).over(frame))
+    return money_per(summed(amount_in_cents, frame), F.count(amount_in_cents).over(frame))
 
 
 def fill_gaps(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import cents, line_cents, money
+from tillroll.functions.money import cents, line_cents, money, summed
 from tillroll.functions.nulls import present
 from tillroll.operators.combine import stacked
 
@@ -22,7 +22,7 @@ def invoice_statuses(invoices: DataFrame, lines: DataFrame) -> DataFrame:
             lines.select("invoice_id", F.lit(1).alias("line"), line_cents().alias("earned")),
         ]
     )
-    billed, earned = F.sum("billed"), F.sum("earned")
+    billed, earned = summed("billed"), summed("earned")
     status = (
         F.when(F.count("header") == 0, "no_invoice")
         .when(F.count("line") == 0, "no_lines")

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import line_cents
+from tillroll.functions.money import line_cents, summed
 from tillroll.functions.nulls import present
 from tillroll.functions.periods import month_of
 from tillroll.operators.joins import lookup
@@ -27,7 +27,7 @@ def amounts(lines: DataFrame, *keep: str) -> DataFrame:
 
 def sums(*measures: str) -> list[Column]:
     """Aggregates that add up these columns under the same names."""
-    return [F.sum(name).alias(name) for name in measures]
+    return [(summed if name == "cents" else F.sum)(name).alias(name) for name in measures]
 
 
 def sales_by(sales: DataFrame, *keys: Column | str) -> DataFrame:
@@ -80,7 +80,7 @@ def country_periods(store: Store, period: str, period_of: Callable[[str], Column
         customer_invoices(store, "invoice_date", "cents")
         .where(present("invoice_date"))
         .groupBy("country", period_of("invoice_date").alias(period))
-        .agg(F.zeroifnull(F.sum("cents")).alias("cents"))
+        .agg(F.zeroifnull(summed("cents")).alias("cents"))
     )
 
 

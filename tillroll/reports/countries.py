@@ -10,7 +10,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import money_per, percent, revenue
+from tillroll.functions.money import money_per, percent, revenue, summed
 from tillroll.functions.nulls import present
 from tillroll.operators.classify import named_group
 from tillroll.operators.ranking import top_k_per_group
@@ -72,7 +72,7 @@ def country_kpis(spark: SparkSession, source: Source) -> DataFrame:
 def country_pareto(spark: SparkSession, source: Source) -> DataFrame:
     """Report 3.3: each country's share of all countries' revenue, and the running share."""
     order = [F.desc("cents"), "country"]
-    total = F.sum("cents").over(Window.partitionBy())
+    total = summed("cents", Window.partitionBy())
     running = cumulative("cents", Window.orderBy(*order))
     return (
         country_totals(Store.of(spark, source))
@@ -113,7 +113,7 @@ def top_genres_in_top_countries(
     per_genre = sales_by(lines, "country", "genre_id", "genre")
     place = F.dense_rank().over(Window.orderBy(F.desc("country_cents"), "country"))
     contenders = (
-        per_genre.withColumn("country_cents", F.sum("cents").over(Window.partitionBy("country")))
+        per_genre.withColumn("country_cents", summed("cents", Window.partitionBy("country")))
         .withColumn("place", place)
         .where(F.col("place") <= n_countries)
         .where(present("country", "genre_id"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.cluster.scratch import stage
-from tillroll.functions.money import cents, line_cents, money
+from tillroll.functions.money import cents, line_cents, money, summed
 from tillroll.operators.combine import side_by_side, stacked
 from tillroll.operators.joins import HotKeys, lookup
 from tillroll.operators.ranking import top_k
@@ -67,8 +67,8 @@ def line_vs_invoice_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Report 1.4: the revenue of all lines beside the sum of all invoice totals."""
     store = Store.of(spark, source)
     return side_by_side(
-        store.invoice_lines.agg(money(F.sum(line_cents())).alias("line_revenue")),
-        store.invoices.agg(money(F.sum(cents("total"))).alias("invoice_revenue")),
+        store.invoice_lines.agg(money(summed(line_cents())).alias("line_revenue")),
+        store.invoices.agg(money(summed(cents("total"))).alias("invoice_revenue")),
     )
 
 

@@ -8,7 +8,7 @@ run over one row per month or year.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import money, money_per, revenue
+from tillroll.functions.money import money, money_per, revenue, summed
 from tillroll.functions.periods import first_day, month_label, year_of
 from tillroll.operators.series import cumulative, growth_percent, trailing_mean
 from tillroll.plans.sales import month_totals, sums
@@ -80,7 +80,7 @@ def seasonality(spark: SparkSession, source: Source) -> DataFrame:
         )
         .agg(
             F.count("*").alias("months_observed"),
-            money_per(F.sum("cents"), F.count("cents")).alias("avg_monthly_revenue"),
+            money_per(summed("cents"), F.count("cents")).alias("avg_monthly_revenue"),
         )
         .orderBy("month")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import cents, money, revenue
+from tillroll.functions.money import cents, money, revenue, summed
 from tillroll.functions.nulls import present
 from tillroll.functions.periods import year_of
 from tillroll.operators.classify import ABC_BOUNDS, abc_class
@@ -100,7 +100,7 @@ def artist_abc_classes(
     return (
         running_totals(names, [F.desc("cents"), "artist_name"], {"cents": F.col("cents")})
         .groupBy(abc_class("running_cents", "total_cents", bounds).alias("class"))
-        .agg(F.count("*").alias("n_artists"), money(F.sum("cents")).alias("class_revenue"))
+        .agg(F.count("*").alias("n_artists"), money(summed("cents")).alias("class_revenue"))
         .orderBy("class")
     )
 
@@ -125,7 +125,7 @@ def revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     two passes over the lines give all four.
     """
     store = Store.of(spark, source)
-    billed = store.invoices.agg(money(F.sum(cents("total"))).alias("invoice_total"))
+    billed = store.invoices.agg(money(summed(cents("total"))).alias("invoice_total"))
     by_buyer = _linked(sold_invoices(store), store.customers, "customer_id")
     by_catalog = _linked(sold_tracks(store), store.genres, "genre_id")
     return side_by_side(
@@ -152,4 +152,4 @@ def _linked(sales: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
 
 def _total(amount_in_cents: str, name: str) -> Column:
-    return money(F.sum(amount_in_cents)).alias(name)
+    return money(summed(amount_in_cents)).alias(name)

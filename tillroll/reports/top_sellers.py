@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import percent, revenue
+from tillroll.functions.money import percent, revenue, summed
 from tillroll.functions.nulls import present
 from tillroll.operators.ranking import top_k
 from tillroll.plans.catalog import (
@@ -60,7 +60,7 @@ def genre_revenue_share(spark: SparkSession, source: Source) -> DataFrame:
     per_track = line_totals(store.invoice_lines, "track_id").join(store.tracks, "track_id", "left")
     genres = genre_names(store).withColumn("known_id", F.col("genre_id"))
     per_genre_id = sales_by(per_track, "genre_id").join(genres, "genre_id", "left")
-    share = percent("cents", F.sum("cents").over(Window.partitionBy()))
+    share = percent("cents", summed("cents", Window.partitionBy()))
     return (
         sales_by(per_genre_id, "known_id", "genre")
         .withColumn("revenue_share_percent", share)

@@ -7,7 +7,6 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
-    # Overflow of an amount must raise, not wrap.
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     # Most joins here pair one row per key with one row per key, which needs no sort.
