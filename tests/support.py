@@ -1,15 +1,19 @@
 """Comparing Spark's results with DuckDB's and with written files."""
 
+import contextlib
 import csv
 import pathlib
 import re
-from collections.abc import Callable, Iterable
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from decimal import Decimal
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tillroll.definitions import sql_definition
 from tillroll.sources.schemas import SCHEMAS
@@ -69,5 +73,45 @@ def file_contents(folder: pathlib.Path) -> dict[pathlib.Path, bytes]:
     return {p.relative_to(folder): p.read_bytes() for p in folder.rglob("*") if p.is_file()}
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextlib.contextmanager
+def recorded_writes() -> Iterator[list[SimpleNamespace]]:
+    """The ``plan`` and ``n_rows`` of every step that is staged or stored meanwhile."""
+    writes, write = [], DataFrameWriter.parquet
+
+    def write_and_record(writer: DataFrameWriter, path: str, **options) -> None:
+        write(writer, path, **options)
+        files = pathlib.Path(path.removeprefix("file:")).rglob("*.parquet")
+        n_rows = sum(pq.read_metadata(file).num_rows for file in files)
+        writes.append(SimpleNamespace(plan=plan_of(writer._df), n_rows=n_rows))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", write_and_record)
+        yield writes
+
+
+@contextlib.contextmanager
+def rows_scanned(session: SparkSession) -> Iterator[SimpleNamespace]:
+    """After the block, ``total`` is the number of rows that its tasks read from files."""
+    context = session._jsc.sc()
+    first, scanned = _next_stage_id(session), SimpleNamespace(total=0)
+    yield scanned
+    for stage_id in range(first, _next_stage_id(session) - 1):
+        scanned.total += context.statusStore().lastStageAttempt(stage_id).inputRecords()
+
+
+def _next_stage_id(session: SparkSession) -> int:
+    context, tag = session.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    session.range(1).collect()
+    context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    [job] = context._jsc.sc().statusTracker().getJobIdsForTag(tag)
+    return max(context.statusTracker().getJobInfo(job).stageIds) + 1
+
+
 def _exact_values(row: tuple) -> list[tuple]:
     return [(value is not None, value) for value in row if not isinstance(value, float)]

@@ -5,6 +5,7 @@ import pytest
 from tests.support import csv_records, defined_rows, duck
 from tillroll.cli import main
 from tillroll.reports.months import yearly_growth
+from tillroll.reports.rankings import track_sales
 
 
 def test_list_names_reports_and_jobs_with_what_they_do(capsys):
@@ -15,10 +16,25 @@ def test_list_names_reports_and_jobs_with_what_they_do(capsys):
 
 
 def test_run_and_sql_print_their_result(spark, awkward, capsys):
-    assert main(["run", awkward, "table_row_counts"]) == 0
+    assert main(["run", awkward, "table_row_counts", "--rows", "20"]) == 0
     assert "|invoice_lines|2400 " in capsys.readouterr().out
     assert main(["sql", awkward, "SELECT max(year) AS last FROM v_monthly_sales"]) == 0
-    assert "|2024|" in capsys.readouterr().out
+    assert capsys.readouterr().out == "last\n2024\n"
+    assert main(["sql", awkward, "SELECT invoice_line_id FROM invoice_lines"]) == 0
+    assert len(capsys.readouterr().out.splitlines()) == 1 + 2400
+
+
+def test_run_and_sql_save_every_row(spark, sample, tmp_path):
+    assert main(["run", sample, "track_sales", "--output", str(tmp_path)]) == 0
+    assert main(["sql", sample, "SELECT * FROM v_product_sales", "--output", str(tmp_path)]) == 0
+    by_name, by_sql = (csv_records(tmp_path / f"{name}_result") for name in ("track_sales", "sql"))
+    assert len(by_name) - 1 == len(defined_rows(track_sales, sample)) > 500
+    assert sorted(by_name) == sorted(by_sql)
+
+
+def test_export_can_write_all_reports(spark, empty, tmp_path):
+    assert main(["export", empty, str(tmp_path), "--reports", "all"]) == 0
+    assert len(list(tmp_path.glob("[1-5]_*/*"))) == 35
 
 
 def test_export_reads_a_database_dump_in_csv(spark, awkward, tmp_path):

@@ -1,6 +1,7 @@
 """Exports, topic runs and SQL views."""
 
 import pathlib
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -9,7 +10,7 @@ from tests.stores import write_table
 from tests.support import assert_as_defined, csv_records, defined_rows, duck, file_contents, tuples
 from tillroll import Store, StoreError
 from tillroll.definitions import sql_definition
-from tillroll.jobs import export, topics
+from tillroll.jobs import corrections, database, export, results, topics
 from tillroll.plans import views
 from tillroll.reports.index import REPORTS, select_reports
 
@@ -52,16 +53,19 @@ def test_a_rerun_retires_earlier_reports_keeps_other_files_and_destroys_nothing(
     [cut_off] = select_reports(["4.1"])
     (tmp_path / cut_off.path).mkdir(parents=True)
     (tmp_path / cut_off.path / "part-00000.csv").write_text("year_month,n_inv")
-    notes = [tmp_path / "notes.txt", tmp_path / cut_off.folder / "budget.csv"]
+    notes = [tmp_path / "notes.txt", tmp_path / cut_off.folder / "2024.01_budget.csv"]
     for note in notes:
         note.write_text(note.name)
     earlier = set(file_contents(tmp_path).values())
 
     expected = {r.path: expected_records(r, awkward) for r in select_reports(["1.2", "4.6"])}
+    states = []
     for _ in range(2):
         manifest = export.report_export(spark, awkward, str(tmp_path), ["seasonality", "1.2"])
         assert [row[0] for row in tuples(manifest)] == ["1.2", "4.6"]
         assert reports_in(tmp_path) == expected
+        states.append((file_contents(tmp_path), sorted(tmp_path.rglob("*"))))
+    assert states[0] == states[1]
     assert all(note.read_text() == note.name for note in notes)
     assert earlier <= set(file_contents(tmp_path).values())
 
@@ -69,7 +73,7 @@ def test_a_rerun_retires_earlier_reports_keeps_other_files_and_destroys_nothing(
 def test_a_failing_export_leaves_the_earlier_reports(spark, awkward, tmp_path):
     output, partial = tmp_path / "output", tmp_path / "partial"
     export.report_export(spark, awkward, str(output), ["1.2"])
-    untouched, reports = file_contents(output), reports_in(output)
+    untouched, paths = file_contents(output), sorted(output.rglob("*"))
     write_table(partial / "invoices.parquet", "invoices", [])
     with pytest.raises(StoreError, match="invoice_lines"):
         export.report_export(spark, partial, str(output), ["1.2", "1.4"])
@@ -81,7 +85,14 @@ def test_a_failing_export_leaves_the_earlier_reports(spark, awkward, tmp_path):
     write_table(partial / "invoice_lines.parquet", "invoice_lines", too_large)
     with pytest.raises(Exception, match="ARITHMETIC_OVERFLOW"):
         export.report_export(spark, partial, str(output), ["1.2", "1.4"])
-    assert reports_in(output) == reports
+    assert (file_contents(output), sorted(output.rglob("*"))) == (untouched, paths)
+
+
+def test_a_changed_report_of_the_same_size_is_replaced(spark, store_of, tmp_path):
+    for date in ("2024-01-01", "2024-01-02"):
+        export.report_export(spark, store_of(invoices=[(1, 1, date)]), str(tmp_path), ["1.2"])
+        [(_, (_, first_invoice, _))] = reports_in(tmp_path).values()
+        assert first_invoice == f"{date} 00:00:00"
 
 
 @pytest.mark.parametrize(
@@ -116,6 +127,56 @@ def test_a_topic_run_lists_and_writes_its_reports_and_leaves_its_view(
         assert_as_defined(content.build, awkward, rows, any_order=True)
 
 
+def test_all_topics_are_written_and_listed_as_stored(setting, tmp_path, caplog):
+    session, location = setting
+    caplog.set_level("INFO", "tillroll")
+    views.drop_views(session)
+    listing = tuples(topics.all_topics_run(session, location, str(tmp_path)))
+
+    expected, reports = [], [report for report in REPORTS if report.number != "5.1"]
+    assert reports_in(tmp_path) == {r.path: expected_records(r, location) for r in reports}
+    for report in reports:
+        rows = defined_rows(report.build, location)
+        lines = ["|".join(as_text(value, "seconds") for value in row) for row in rows]
+        lines = [None] * len(lines) if report.number == "1.3" else lines
+        header = "|".join(expected_records(report, location)[0])
+        expected += [(report.number, report.folder, *line) for line in enumerate([header, *lines])]
+        assert f"{len(rows)} rows in {tmp_path}/{report.path}" in caplog.text
+    assert listing == expected and "34 reports written" in caplog.text
+    assert all(map(session.catalog.tableExists, views.VIEWS))
+
+
+def test_a_saved_result_keeps_its_order_across_files(strained, awkward, tmp_path):
+    results.sql_result_export(strained, awkward, str(tmp_path))
+    keys = [(int(row[0]), int(row[1])) for row in csv_records(tmp_path / "sql_result")[1:]]
+    assert keys == sorted(row[:2] for row in defined_rows(results.sql_result_export, awkward))
+    assert len(list(tmp_path.glob("sql_result/*.csv"))) > 1
+
+
+def test_any_result_can_be_saved(spark, empty, tmp_path):
+    results.sql_result_export(spark, empty, str(tmp_path), "unsold_tracks")
+    assert csv_records(tmp_path / "unsold_tracks_result") == [["track_id", "track_name", "genre"]]
+    odd = results.sql_result_export(spark, empty, None, "SELECT 1 a, 2 a, array(3) `b.c`, NULL")
+    assert tuples(odd) == [(1, 2, "[3]", None)]
+
+
+def test_lasting_views_serve_other_sessions_and_follow_the_stored_lines(spark, awkward, tmp_path):
+    def as_seen_elsewhere(store: Store) -> None:
+        for name, view in views.VIEWS.items():
+            found, expected = spark.newSession().table(f"kept.{name}"), view(store)
+            assert found.dtypes == expected.dtypes
+            assert Counter(tuples(found)) == Counter(tuples(expected))
+
+    store = Store(spark, awkward)
+    for _ in range(2):
+        database.store_in_catalog(spark, store, "kept", str(tmp_path))
+        database.define_lasting_views(spark, "kept")
+    as_seen_elsewhere(store)
+    database.merge_into_catalog(store.invoice_line_changes, "kept", str(tmp_path))
+    merged = corrections.invoice_line_merge(spark, store)
+    as_seen_elsewhere(Store(spark, awkward, frames={"invoice_lines": merged}))
+
+
 def test_sql_can_join_the_views_to_the_tables(spark, awkward):
     text = "SELECT count(*) FROM tracks ANTI JOIN v_product_sales USING (track_id)"
     [(_, _, never_sold)] = defined_rows(select_reports(["catalog_coverage"])[0].build, awkward)

@@ -10,7 +10,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.definitions import all_queries
+from tillroll.functions.text import listing_line
 from tillroll.jobs.export import KEY_REPORTS, report_export
+from tillroll.jobs.results import save_result
 from tillroll.plans.views import sql_over_views
 from tillroll.reports.index import REPORTS
 from tillroll.session import start_session
@@ -22,7 +24,7 @@ _CSV_DUMP = {"header": "true", "multiLine": "true", "escape": '"'}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command, print the first rows of its result, and return the exit status."""
+    """Run one command, save or print its result, and return the exit status."""
     queries = all_queries()
     parser = _parser(queries)
     args = parser.parse_args(argv)
@@ -30,11 +32,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, query in queries.items():
             print(f"{name:32}{_summary(query)}")
         return 0
-    if args.command == "run":
-        accepted = inspect.signature(queries[args.name]).parameters
-        for option, parameter in [("output", "output"), ("every", "pace")]:
-            if getattr(args, option) and parameter not in accepted:
-                parser.error(f"{args.name} does not take --{option}")
+    if args.command == "run" and args.every and not _takes(queries[args.name], "pace"):
+        parser.error(f"{args.name} does not take --every")
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
@@ -46,7 +45,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (StoreError, AnalysisException) as error:
         print(f"tillroll: {error}", file=sys.stderr)
         return 1
-    result.show(args.rows, truncate=False)
+    if result is not None:
+        _print(result, args.rows)
     return 0
 
 
@@ -55,16 +55,38 @@ def _summary(query: Callable) -> str:
     return inspect.getdoc(query).splitlines()[0].replace(":func:", "").replace("`", "")
 
 
+def _takes(query: Callable, parameter: str) -> bool:
+    return parameter in inspect.signature(query).parameters
+
+
+def _print(result: DataFrame, n_rows: int | None) -> None:
+    """A table of the first rows, or else every row, fetched a partition at a time."""
+    if n_rows is not None:
+        result.show(n_rows, truncate=False)
+        return
+    print("|".join(result.columns))
+    unnamed = result.toDF(*map(str, range(len(result.columns))))
+    for (line,) in unnamed.select(listing_line(unnamed)).toLocalIterator():
+        print(line)
+
+
 def _execute(
     spark: SparkSession, store: Store, args: argparse.Namespace, queries: dict[str, Callable]
-) -> DataFrame:
+) -> DataFrame | None:
+    """The rows to print, or ``None`` if they have been saved instead."""
     if args.command == "export":
         return report_export(spark, store, args.output, args.reports)
     if args.command == "sql":
-        return sql_over_views(spark, store, args.text)
-    options = {"output": args.output, "pace": args.every and Pace(every=args.every)}
-    given = {name: value for name, value in options.items() if value}
-    return queries[args.name](spark, store, **given)
+        name, result = "sql", sql_over_views(spark, store, args.text)
+    else:
+        name, query = args.name, queries[args.name]
+        options = {"output": args.output, "pace": args.every and Pace(every=args.every)}
+        given = {key: value for key, value in options.items() if value and _takes(query, key)}
+        result = query(spark, store, **given)
+    if not args.output:
+        return result
+    save_result(result, args.output, name)
+    return None
 
 
 def _parser(queries: dict[str, Callable]) -> argparse.ArgumentParser:
@@ -72,7 +94,7 @@ def _parser(queries: dict[str, Callable]) -> argparse.ArgumentParser:
     common.add_argument("source", help="the folder that holds the store's tables")
     common.add_argument("--format", default="parquet", choices=["parquet", "orc", "csv"])
     common.add_argument("--master", help="the Spark master, unless spark-submit names one")
-    common.add_argument("--rows", type=int, default=500, help="how many result rows to print")
+    common.add_argument("--rows", type=int, help="print only the first rows, as a table")
 
     parser = argparse.ArgumentParser(prog="tillroll", description="Sales analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -80,7 +102,7 @@ def _parser(queries: dict[str, Callable]) -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[common], help="run one report or job")
     run.add_argument("name", choices=queries, metavar="name", help="see the list command")
-    run.add_argument("--output", help="where a job keeps what it writes")
+    run.add_argument("--output", help="a folder for the whole result and what a job writes")
     run.add_argument("--every", help="keep a stream running at this interval, such as '1 minute'")
 
     export = commands.add_parser("export", parents=[common], help="write reports as CSV")
@@ -89,11 +111,12 @@ def _parser(queries: dict[str, Callable]) -> argparse.ArgumentParser:
         "--reports",
         nargs="+",
         default=KEY_REPORTS,
-        choices=[label for report in REPORTS for label in (report.number, report.name)],
+        choices=["all", *(label for report in REPORTS for label in (report.number, report.name))],
         metavar="REPORT",
-        help="numbers or names; by default " + " ".join(KEY_REPORTS),
+        help="numbers, names or all; by default " + " ".join(KEY_REPORTS),
     )
 
     sql = commands.add_parser("sql", parents=[common], help="query the tables and views")
     sql.add_argument("text", help="a Spark SQL statement")
+    sql.add_argument("--output", help="a folder for the whole result")
     return parser

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import DataType, TimestampNTZType
 
 
 def plain_name(name: Column | str) -> Column:
@@ -10,12 +10,13 @@ def plain_name(name: Column | str) -> Column:
     return F.trim(F.regexp_replace(F.lower(name), r"[ \t\r\n]+", " "))
 
 
+def shown(value: Column, kind: DataType) -> Column:
+    """A value as text for people to read, with times cut to the second."""
+    text = value.cast("string")
+    return F.substring_index(text, ".", 1) if isinstance(kind, TimestampNTZType) else text
+
+
 def listing_line(rows: DataFrame) -> Column:
-    """A row as one line for people to read: values joined by ``|``, times to the second."""
-    values = []
-    for field in rows.schema:
-        text = rows[field.name].cast("string")
-        if isinstance(field.dataType, TimestampNTZType):
-            text = F.substring_index(text, ".", 1)
-        values.append(text)
+    """A row as one line, its :func:`shown` values joined by ``|``."""
+    values = [shown(rows[field.name], field.dataType) for field in rows.schema]
     return F.array_join(F.array(*values), "|", null_replacement="")

@@ -1,23 +1,25 @@
-"""Run all reports of one topic as a job.
+"""Run all reports of one topic, or of all five, as a job.
 
 A run computes each report once, sharing the passes over the invoice lines. It writes every report
 as CSV with its column names into the topic's folder of ``output``, and returns a listing to read:
 ``report``, ``row_no`` and ``line``, in order. Topics do not depend on each other.
 """
 
-from collections.abc import Collection, Mapping
+import functools
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.cluster.concurrency import concurrently
-from tillroll.cluster.scratch import checkpoint, scratch_path
+from tillroll.cluster.scratch import checkpoint, scratch_path, stage
 from tillroll.functions.text import listing_line
-from tillroll.jobs.export import publish
+from tillroll.jobs.export import log_row_counts, publish
 from tillroll.operators.combine import stacked
 from tillroll.operators.ordered import SLICE, index_in_partition, totals_across_slices
 from tillroll.plans.views import define_views
 from tillroll.reports.index import REPORTS, Report
+from tillroll.sources.csv_files import read_csv
 from tillroll.sources.store import Source, Store
 
 
@@ -53,6 +55,31 @@ def ranking_run(spark: SparkSession, source: Source, output: str | None = None)
     return listing(run_topic(spark, store, 5, output, skip=["track_sales"]))
 
 
+def all_topics_run(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """All five topics: write the 34 reports, leave the three views defined, and list the files.
+
+    The listing is read from the files. It also has each report's ``folder``, and its header as row
+    0. The lines of the preview are null, since any ten would do.
+    """
+    reports = [report for report in REPORTS if report.name != "track_sales"]
+    store, output = Store.of(spark, source).check(), output or scratch_path(spark, "topics")
+    define_views(spark, store)
+    results = _run_reports(spark, store, reports, output)
+
+    def stored_lines(report: Report) -> DataFrame:
+        rows = read_csv(spark, f"{output}/{report.path}", results[report].schema)
+        line = F.when(F.lit(report.name != "sales_line_preview"), listing_line(rows))
+        return _lines(report, rows, F.input_file_name(), line)
+
+    headers = spark.createDataFrame(
+        [(r.number, r.folder, "", 0, "|".join(rows.columns)) for r, rows in results.items()],
+        f"report string, folder string, {SLICE} string, index bigint, line string",
+    )
+    lines = stage(stacked([headers, *concurrently(spark, stored_lines, reports)]))
+    log_row_counts(output, reports, lines.groupBy("report").agg(F.count("*") - 1))
+    return _numbered(lines).select("report", "folder", F.expr("row_no - 1 AS row_no"), "line")
+
+
 def run_topic(
     spark: SparkSession,
     source: Source,
@@ -62,27 +89,42 @@ def run_topic(
 ) -> dict[Report, DataFrame]:
     """Compute and write a topic's reports, and return their rows in number order."""
     reports = [report for report in REPORTS if report.topic == topic and report.name not in skip]
-    tables = [table for report in reports for table in report.tables]
-    store = Store.of(spark, source).check(tables).sharing()
-    rows = concurrently(spark, lambda report: checkpoint(report.build(spark, store)), reports)
-    results = dict(zip(reports, rows))
-    publish(spark, reports, results.__getitem__, output or scratch_path(spark, "topic"))
-    return results
+    return _run_reports(spark, source, reports, output or scratch_path(spark, "topic"))
 
 
 def listing(results: Mapping[Report, DataFrame]) -> DataFrame:
     """Number the rows of checkpointed reports, and give each row as a line of text."""
     lines = stacked(
-        rows.select(
-            F.lit(report.number).alias("report"),
-            F.spark_partition_id().alias(SLICE),
-            index_in_partition().alias("index"),
-            listing_line(rows).alias("line"),
-        )
+        _lines(report, rows, F.spark_partition_id(), listing_line(rows))
         for report, rows in results.items()
     )
-    return (
-        totals_across_slices(lines, ["index"], {"rows": F.lit(1)}, group=["report"])
-        .select("report", F.col("running_rows").alias("row_no"), "line")
-        .orderBy("report", "row_no")
+    return _numbered(lines).select("report", "row_no", "line")
+
+
+def _run_reports(
+    spark: SparkSession, source: Source, reports: Sequence[Report], output: str
+) -> dict[Report, DataFrame]:
+    tables = [table for report in reports for table in report.tables]
+    store = Store.of(spark, source).check(tables).sharing()
+
+    @functools.cache
+    def rows_of(report: Report) -> DataFrame:
+        return checkpoint(report.build(spark, store))
+
+    publish(spark, output, {report.path: functools.partial(rows_of, report) for report in reports})
+    return {report: rows_of(report) for report in reports}
+
+
+def _lines(report: Report, rows: DataFrame, part: Column, line: Column) -> DataFrame:
+    return rows.select(
+        F.lit(report.number).alias("report"),
+        F.lit(report.folder).alias("folder"),
+        part.alias(SLICE),
+        index_in_partition().alias("index"),
+        line.alias("line"),
     )
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    numbered = totals_across_slices(lines, ["index"], {"rows": F.lit(1)}, group=["report"])
+    return numbered.withColumnRenamed("running_rows", "row_no").orderBy("report", "row_no")

@@ -26,3 +26,9 @@ def latest_changes(changes: DataFrame) -> DataFrame:
         *[F.max_by(F.when(~deletes, F.col(name)), "change_id").alias(name) for name in LINE_VALUES],
         F.count("*").alias("n_changes"),
     )
+
+
+def changed_lines(lines: DataFrame, states: DataFrame) -> DataFrame:
+    """Invoice lines as :func:`latest_changes` leave them."""
+    untouched = lines.join(states, "invoice_line_id", "left_anti")
+    return untouched.unionByName(states.where(~F.col("is_deleted")).select(lines.columns))

@@ -90,8 +90,10 @@ REPORTS = (
 
 
 def select_reports(selection: Iterable[str]) -> list[Report]:
-    """The reports with these numbers or names, in number order."""
+    """The reports with these numbers or names, or every one for ``all``, in number order."""
     wanted = set(selection)
+    if "all" in wanted:
+        wanted = wanted - {"all"} | {report.number for report in REPORTS}
     unknown = wanted - {label for report in REPORTS for label in (report.number, report.name)}
     if unknown:
         raise ValueError(f"unknown reports: {', '.join(sorted(unknown))}")
