@@ -4,16 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.cluster.scratch import scratch_path, stage
-from tillroll.functions.money import MONEY, money
+from tillroll.functions.money import MONEY, money, summed
 from tillroll.functions.nulls import present
 from tillroll.functions.periods import month_label, month_of
 from tillroll.operators.combine import stacked
 from tillroll.operators.joins import lookup, same_key
-from tillroll.plans.changes import LINE_STATE, latest_changes
+from tillroll.operators.pruning import near_keys
+from tillroll.plans.changes import LINE_STATE, changed_lines, latest_changes
 from tillroll.plans.sales import amounts, sums
 from tillroll.sources.store import Source, Store
 from tillroll.sources.tables import VersionedTable
 
+_LINE = "invoice_line_id"
 # The two counts tell a sum that has fallen to zero from one with no values left, which is null.
 _MONTH_MEASURES = ("n_invoices", "units_sold", "revenue", "n_quantities", "n_amounts")
 
@@ -49,36 +51,37 @@ def monthly_sales_refresh(
 ) -> DataFrame:
     """Restate the monthly sales stored in ``output``; return them with each ``revenue_change``.
 
-    The first run stores the months of ``invoice_lines``. Every run adds the feed to the changes on
-    record, works out what those add to the original months from only the invoices that they touch,
-    and rewrites or removes only the months that differ from what is stored. So feeds can repeat,
-    overlap or come out of order, and no change counts twice.
+    The first run stores the months of ``invoice_lines``. Every run puts on record what is new in
+    the feed, works out its effect from only the invoices that it touches, and rewrites or removes
+    only the months that change. So feeds can repeat, overlap or come out of order, and no change
+    counts twice. Tables stored in about the order of their ids are read only near those invoices.
     A newer copy of ``invoice_lines`` needs a new ``output``.
     """
     store = Store.of(spark, source).check(["invoice_lines", "invoices", "invoice_line_changes"])
     table = restated_months(spark, output or scratch_path(spark, "refresh"))
-    original = VersionedTable(spark, f"{table.path}/_original", table.schema)
+    on_record = VersionedTable(
+        spark, f"{table.path}/_changes", LINE_STATE, key=[_LINE], sort_by=[_LINE]
+    )
     if table.latest_version() is None:
-        months = _month_effects(amounts(store.invoice_lines).withColumn("sign", F.lit(1)), store)
-        original.replace(months.withColumn("revenue_change", F.lit(0)))
-        table.replace(original.read())
-
-    on_record = VersionedTable(spark, f"{table.path}/_changes", LINE_STATE, key=["invoice_line_id"])
+        months = _month_effects(_signed(store.invoice_lines, 1), store.invoices)
+        table.replace(months.withColumn("revenue_change", F.lit(0)))
     _upsert_newer(on_record, latest_changes(store.invoice_line_changes))
-    effects = _month_effects(_restated_lines(store.invoice_lines, on_record.read()), store)
+
+    # Version n of the table has taken in the first n writes to the record, even after a stop.
+    effects = _effects_since(on_record, table.latest_version(), store)
+    stored = table.read()
     target = stage(
-        stacked([original.read(), effects.withColumn("revenue_change", F.col("revenue"))])
+        stacked([stored, effects.withColumn("revenue_change", F.col("revenue"))])
         .groupBy("year_month")
         .agg(*sums(*_MONTH_MEASURES), F.zeroifnull(F.sum("revenue_change")).alias("revenue_change"))
         .where(F.col("n_invoices") > 0)
         .withColumn("units_sold", F.when(F.col("n_quantities") > 0, F.col("units_sold")))
         .withColumn("revenue", F.when(F.col("n_amounts") > 0, F.col("revenue")))
     )
-    stored = table.read()
     differing = target.join(stored, same_key(target, stored, stored.columns), "left_anti")
     emptied = stored.join(target, same_key(stored, target, table.key), "left_anti")
     rewrites = [differing.withColumn("gone", F.lit(False)), emptied.withColumn("gone", F.lit(True))]
-    table.upsert(stacked(rewrites), deleted="gone")
+    table.upsert(stacked(rewrites), on_record.latest_version() + 1, deleted="gone")
     return table.read().drop("n_quantities", "n_amounts").orderBy("year_month")
 
 
@@ -92,32 +95,44 @@ def restated_months(spark: SparkSession, output: str) -> VersionedTable:
 
 
 def _upsert_newer(table: VersionedTable, changes: DataFrame) -> None:
-    changed = table.read().where(present("last_change_id"))
+    changes = stage(changes)
+    changed = table.read(where=near_keys(changes, _LINE)).where(present("last_change_id"))
     applied = changed.selectExpr("invoice_line_id", "last_change_id AS applied")
     is_news = F.isnull("applied") | (F.col("last_change_id") > F.col("applied"))
     table.upsert(changes.join(applied, "invoice_line_id", "left").where(is_news))
 
 
-def _restated_lines(lines: DataFrame, changes: DataFrame) -> DataFrame:
-    """All lines of the invoices that changes touch: with ``sign`` -1 before them, and 1 after."""
-    replaced = lines.join(changes, "invoice_line_id", "left_semi")
-    touched = stage(replaced.select("invoice_id").union(changes.select("invoice_id")).distinct())
-    changed = changes.select("invoice_line_id", "last_change_id")
-    signs = F.when(F.isnull("last_change_id"), F.lit([-1, 1])).otherwise(F.lit([-1]))
-    old = (
-        lookup(lines, touched, "invoice_id", "left_semi")
-        .join(changed, "invoice_line_id", "left")
-        .withColumn("sign", F.explode(signs))
+def _effects_since(record: VersionedTable, version: int, store: Store) -> DataFrame:
+    """What the writes to the record from this version on add to each month."""
+    changed = record.keys_written(since=version)
+    near = near_keys(changed, _LINE)
+    moments = {-1: version, 1: None}
+    lines = store.invoice_lines.where(near)
+    both = stacked(changed_lines(lines, record.read(before, near)) for before in moments.values())
+    touched = stage(both.join(changed, _LINE, "left_semi").select("invoice_id").distinct())
+
+    # Whether an invoice still counts depends on its other lines too.
+    near_invoices = near_keys(touched, "invoice_id")
+    lines = store.invoice_lines.where(near_invoices)
+    lines = stage(lookup(lines, touched, "invoice_id", "left_semi"))
+    ever_there = record.keys_written(since=0, where=near_invoices)
+    near = near_keys(lines.select(_LINE).union(ever_there), _LINE)
+    signed = stacked(
+        _signed(changed_lines(lines, record.read(before, near)), sign)
+        for sign, before in moments.items()
     )
-    new = changes.where(~F.col("is_deleted")).withColumn("sign", F.lit(1))
-    return amounts(old, "sign").unionByName(amounts(new, "sign"))
+    return _month_effects(signed, store.invoices.where(near_invoices).join(touched, "invoice_id"))
+
+
+def _signed(lines: DataFrame, sign: int) -> DataFrame:
+    return amounts(lines).withColumn("sign", F.lit(sign))
 
 
-def _month_effects(signed_sales: DataFrame, store: Store) -> DataFrame:
+def _month_effects(signed_sales: DataFrame, invoices: DataFrame) -> DataFrame:
     """What lines add to each month's measures, or take from them if their ``sign`` is -1."""
 
     def signed(measure: str) -> Column:
-        return F.sum(F.col("sign") * F.col(measure))
+        return summed(F.col("sign") * F.col(measure))
 
     return (
         signed_sales.groupBy("invoice_id", "sign")
@@ -126,7 +141,7 @@ def _month_effects(signed_sales: DataFrame, store: Store) -> DataFrame:
             F.count("units_sold").alias("n_quantities"),
             F.count("cents").alias("n_amounts"),
         )
-        .join(store.invoices, "invoice_id")
+        .join(invoices, "invoice_id")
         .groupBy(month_of("invoice_date").alias("year_month"))
         .agg(
             F.sum("sign").alias("n_invoices"),

@@ -38,6 +38,7 @@ class VersionedTable:
 
     Every write takes the next version number unless it is given one. Streaming jobs pass their
     batch id, and read ``before`` it, so that a batch that runs twice has the same effect as once.
+    Each write is in ``sort_by`` order, so that a filter on those columns skips most of it.
     """
 
     def __init__(
@@ -48,6 +49,7 @@ class VersionedTable:
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         compact_every: int = 20,
+        sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = ClusterPath(spark, path)
@@ -55,26 +57,36 @@ class VersionedTable:
         self.key = list(key)
         self._partition_by = list(partition_by)
         self._compact_every = compact_every
+        self._sort_by = list(sort_by)
 
     def latest_version(self) -> int | None:
         """The number of the last committed write; ``None`` if there has been none."""
         return max((commit.version for commit in self._commits()), default=None)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a version was written."""
+    def read(self, before: int | None = None, where: Column | str = "true") -> DataFrame:
+        """The current rows, or the rows as they were before a version was written.
+
+        ``where`` is applied to each write before they are merged. So if one version of a key passes
+        it, all later ones must.
+        """
         commits = self._live_commits(before)
-        snapshot = self._scan([commit for commit in commits if commit.kind == _SNAPSHOT])
+        snapshot = self._scan([c for c in commits if c.kind == _SNAPSHOT]).where(where)
         later = [commit for commit in commits if commit.kind == _CHANGES]
         if not later:
             return snapshot
         if not self.key:
-            return snapshot.unionByName(self._scan(later))
-        changes = self._scan(later, with_marks=True)
+            return snapshot.unionByName(self._scan(later).where(where))
+        changes = self._scan(later, with_marks=True).where(where)
         if len(later) > 1:
             changes = top_k_per_group(changes, self.key, 1, [F.desc("_version")])
         unchanged = snapshot.join(changes, same_key(snapshot, changes, self.key), "left_anti")
         return unchanged.unionByName(self._remaining(changes))
 
+    def keys_written(self, since: int, where: Column | str = "true") -> DataFrame:
+        """At least all keys that this version or a later one set to a row that passes a filter."""
+        commits = [commit for commit in self._commits() if commit.version >= since]
+        return self._scan(commits).where(where).select(self.key)
+
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
         self._commit(self._typed(rows), self._number(version), _SNAPSHOT)
@@ -150,6 +162,7 @@ class VersionedTable:
     def _commit(self, rows: DataFrame, version: int, kind: str) -> _Commit:
         folder = f"{version:09d}-{kind}-{uuid.uuid4().hex}"
         partition_by = self._partition_by if kind == _SNAPSHOT else []
+        rows = rows.orderBy(self._sort_by) if self._sort_by else rows
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by or None)
         (self.path / f"_commits/{folder}").write_text("")
         return _Commit(version, kind, folder)

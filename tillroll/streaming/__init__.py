@@ -7,7 +7,8 @@ watermarks, and results do not depend on batch boundaries, arrival order or rest
 
 Jobs that aggregate by a column of the stream keep that state in Spark's state store. Jobs that
 must join a table at rest first do so batch by batch, after adding the batch up by the join key,
-since a stream cannot be aggregated both before and after a join.
+since a stream cannot be aggregated both before and after a join. They read only the stretches of
+that table, and of their own, that lie near the batch's ids or times.
 """
 
 from tillroll.streaming.runner import Pace

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.sources.store import Store
 from tillroll.sources.tables import VersionedTable
@@ -16,6 +17,7 @@ _STATE_ON_DISK = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_COPY_LANES = 256
 _starting = threading.Lock()
 
 
@@ -63,6 +65,15 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def without_repeats(stream: DataFrame, key: str) -> DataFrame:
+    """The first row ever to arrive for each key.
+
+    Copies are thinned out in lanes first, so that a flood of one key does not fill one task.
+    """
+    laned = stream.withColumn("lane", F.spark_partition_id() % _COPY_LANES)
+    return laned.dropDuplicates([key, "lane"]).dropDuplicates([key]).drop("lane")
+
+
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     """State that never expires outgrows the heap, so use RocksDB unless the session says otherwise.
 

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tillroll.cluster.scratch import scratch_path, temporary_stage
 from tillroll.functions.money import MONEY
 from tillroll.functions.nulls import present
+from tillroll.functions.periods import day_of
 from tillroll.operators.combine import stacked
+from tillroll.operators.pruning import covering_ranges
 from tillroll.sources.store import Source, Store
 from tillroll.sources.tables import VersionedTable
 from tillroll.streaming.runner import CATCH_UP, Pace
@@ -41,20 +43,40 @@ def stream_customer_sessions(
             .drop("window")
         )
         with temporary_stage(slots) as arrived:
-            stored = table.read(before=batch_id).join(arrived, "customer_id", "left_semi")
-            table.upsert(_merge_visits(stored, arrived, gap), batch_id, deleted="absorbed")
+            # A visit's end only ever moves later, so the table can be filtered before it merges.
+            nearby = table.read(batch_id, where=_within_reach(arrived, gap))
+            stored = nearby.join(arrived, "customer_id", "left_semi")
+            days = {"first_day": day_of("session_start"), "last_day": day_of("session_end")}
+            merged = _merge_visits(stored, arrived, gap).withColumns(days)
+            table.upsert(merged, batch_id, deleted="absorbed")
 
     invoices = pace.read(Store.of(spark, source), "invoices").drop("invoice_id")
-    return pace.run(invoices.where(present("customer_id", "invoice_date")), table, add_invoices)
+    visits = pace.run(invoices.where(present("customer_id", "invoice_date")), table, add_invoices)
+    return visits.drop("first_day", "last_day")
 
 
 def live_sessions(spark: SparkSession, output: str) -> VersionedTable:
-    """The table that :func:`stream_customer_sessions` keeps."""
+    """The table that :func:`stream_customer_sessions` keeps.
+
+    It also has each visit's days, as Spark skips Parquet pages by dates but not by zoneless times.
+    """
     schema = f"""
         customer_id bigint, session_start timestamp_ntz, session_end timestamp_ntz,
-        n_invoices bigint, billed {MONEY}
+        n_invoices bigint, billed {MONEY}, first_day date, last_day date
     """
-    return VersionedTable(spark, f"{output}/sessions", schema, key=["customer_id", "session_start"])
+    key = ["customer_id", "session_start"]
+    return VersionedTable(spark, f"{output}/sessions", schema, key=key, sort_by=["session_start"])
+
+
+def _within_reach(arrived: DataFrame, gap: Column) -> Column:
+    """A filter for the visits on the days that lie within the gap of an arrival."""
+    days = F.sequence(day_of(F.col("session_start") - gap), day_of(F.col("session_end") + gap))
+    numbers = arrived.select(F.explode(days).alias("day")).select(F.unix_date("day").alias("day"))
+    overlaps = [
+        f"last_day >= date_from_unix_date({first}) AND first_day <= date_from_unix_date({last})"
+        for first, last in covering_ranges(numbers, "day")
+    ]
+    return F.expr(" OR ".join(overlaps) or "false")
 
 
 def _merge_visits(stored: DataFrame, arrived: DataFrame, gap: Column) -> DataFrame:

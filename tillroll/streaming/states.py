@@ -16,9 +16,7 @@ from tillroll.plans.reconciliation import invoice_statuses
 from tillroll.plans.sales import amounts, best_selling_first, sales_by
 from tillroll.sources.store import Source, Store
 from tillroll.sources.tables import VersionedTable
-from tillroll.streaming.runner import CATCH_UP, Pace
-
-_COPY_LANES = 256
+from tillroll.streaming.runner import CATCH_UP, Pace, without_repeats
 
 
 def stream_invoice_reconciliation(
@@ -37,13 +35,7 @@ def stream_line_changes(
     """Keep the newest state of every changed line, while changes arrive late and more than once."""
     table = live_line_states(spark, output or scratch_path(spark, "stream"))
     changes = pace.read(Store.of(spark, source), "invoice_line_changes")
-    # Copies are thinned out in lanes first, so that a flood of one change does not fill one task.
-    different = (
-        changes.withColumn("lane", F.spark_partition_id() % _COPY_LANES)
-        .dropDuplicates(["change_id", "lane"])
-        .dropDuplicates(["change_id"])
-    )
-    return pace.run(latest_changes(different), table, table.upsert)
+    return pace.run(latest_changes(without_repeats(changes, "change_id")), table, table.upsert)
 
 
 def stream_genre_leaders(

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.cluster.scratch import scratch_path
-from tillroll.functions.money import MONEY, cents, money
+from tillroll.cluster.scratch import scratch_path, temporary_stage, temporary_stages
+from tillroll.functions.money import MONEY, cents, money, summed
 from tillroll.functions.nulls import present
 from tillroll.functions.periods import day_of, month_label, month_of
 from tillroll.operators.combine import stacked
-from tillroll.plans.sales import amounts, sales_by, sums
+from tillroll.operators.pruning import near_keys
+from tillroll.plans.sales import amounts, sums
 from tillroll.sources.store import Source, Store
 from tillroll.sources.tables import VersionedTable
-from tillroll.streaming.runner import CATCH_UP, Pace
+from tillroll.streaming.runner import CATCH_UP, Pace, without_repeats
 
 
 def stream_monthly_sales(
@@ -22,16 +23,16 @@ def stream_monthly_sales(
     table = live_monthly_sales(spark, output or scratch_path(spark, "stream"))
 
     def add_lines(lines: DataFrame, batch_id: int) -> None:
-        invoices = _mark_new(sales_by(lines, "invoice_id"), "invoice_id", table, batch_id)
-        months = (
-            invoices.join(store.invoices, "invoice_id")
-            .groupBy(month_of("invoice_date").alias("month"))
-            .agg(F.count_if("is_new").alias("n_invoices"), *sums("units_sold", "cents"))
-            .withColumns({"year_month": month_label("month"), "revenue": money("cents")})
-        )
-        _add_to(table, months, batch_id)
+        with temporary_stage(_per_invoice(lines)) as sold:
+            months = (
+                _joined_to(store.invoices, sold, "invoice_id")
+                .groupBy(month_of("invoice_date").alias("month"))
+                .agg(*sums("n_invoices", "units_sold", "cents"))
+                .withColumns({"year_month": month_label("month"), "revenue": money("cents")})
+            )
+            _add_to(table, months, batch_id)
 
-    return pace.run(amounts(pace.read(store, "invoice_lines")).drop("track_id"), table, add_lines)
+    return pace.run(_lines_and_first_sightings(store, pace), table, add_lines)
 
 
 def stream_country_sales(
@@ -40,24 +41,28 @@ def stream_country_sales(
     """Keep report 3.1 current while invoice lines arrive. Invoices and customers are at rest."""
     store = Store.of(spark, source).check(["invoices", "customers"])
     table = live_country_sales(spark, output or scratch_path(spark, "stream"))
+    # A line's customer is known only after a join, so this list is kept outside the state store.
+    seen = VersionedTable(
+        spark, f"{table.path}/_seen_customers", "customer_id bigint", sort_by=["customer_id"]
+    )
 
     def add_lines(lines: DataFrame, batch_id: int) -> None:
-        per_customer = (
-            _mark_new(sales_by(lines, "invoice_id"), "invoice_id", table, batch_id)
-            .join(store.invoices, "invoice_id")
-            .groupBy("customer_id")
-            .agg(F.count_if("is_new").alias("n_invoices"), *sums("cents"))
-        )
-        countries = (
-            _mark_new(per_customer, "customer_id", table, batch_id)
-            .join(store.customers, "customer_id")
-            .groupBy("country")
-            .agg(F.count_if("is_new").alias("n_customers"), *sums("n_invoices", "cents"))
-            .withColumn("revenue", money("cents"))
-        )
-        _add_to(table, countries, batch_id)
-
-    return pace.run(amounts(pace.read(store, "invoice_lines")).drop("track_id"), table, add_lines)
+        with temporary_stages(spark) as hold:
+            invoices = _joined_to(store.invoices, hold(_per_invoice(lines)), "invoice_id")
+            buyers = hold(invoices.groupBy("customer_id").agg(*sums("n_invoices", "cents")))
+            near = near_keys(buyers, "customer_id")
+            unseen = buyers.where(near).join(seen.read(batch_id, near), "customer_id", "left_anti")
+            newcomers = seen.append(unseen, batch_id).withColumn("n_customers", F.lit(1))
+            countries = (
+                stacked([buyers.withColumn("n_customers", F.lit(0)), newcomers])
+                .join(store.customers.where(near), "customer_id")
+                .groupBy("country")
+                .agg(*sums("n_customers", "n_invoices", "cents"))
+                .withColumn("revenue", money("cents"))
+            )
+            _add_to(table, countries, batch_id)
+
+    return pace.run(_lines_and_first_sightings(store, pace), table, add_lines)
 
 
 def stream_weekly_billing(
@@ -73,10 +78,10 @@ def stream_weekly_billing(
     def add_invoices(invoices: DataFrame, batch_id: int) -> None:
         windows = (
             invoices.groupBy("customer_id", day_of("invoice_date").alias("day"))
-            .agg(F.count("*").alias("n_invoices"), F.sum(cents("total")).alias("cents"))
+            .agg(F.count("*").alias("n_invoices"), summed(cents("total")).alias("cents"))
             .join(store.customers, "customer_id")
             .groupBy("country", "day")
-            .agg(*sums("n_invoices"), money(F.sum("cents")).alias("billed"))
+            .agg(*sums("n_invoices"), money(summed("cents")).alias("billed"))
             .withColumn("window_start", F.explode(F.sequence(F.col("day") - 6, "day")))
         )
         _add_to(table, windows, batch_id)
@@ -115,14 +120,20 @@ def _add_to(table: VersionedTable, increments: DataFrame, batch_id: int) -> None
     table.upsert(totals.where("touched"), batch_id)
 
 
-def _mark_new(rows: DataFrame, key: str, table: VersionedTable, batch_id: int) -> DataFrame:
-    """Add ``is_new`` to one row per ``key``: whether no earlier batch had that key.
+def _lines_and_first_sightings(store: Store, pace: Pace) -> DataFrame:
+    """The arriving lines, and one row with ``n_invoices`` 1 when an invoice first appears.
 
-    This makes distinct counts additive. The rows are appended to a log beside the table. The log
-    of earlier batches is only scanned for its keys, and is not shuffled when the batch is small.
+    That makes distinct counts additive. Spark's state store remembers the invoices, so a batch asks
+    only for its own.
     """
-    log = VersionedTable(table.spark, f"{table.path}/_seen_{key}", rows.schema)
-    batch = log.append(rows, batch_id)
-    repeats = log.read(before=batch_id).join(batch, key, "left_semi").groupBy(key)
-    marked = batch.join(repeats.agg(F.lit(False).alias("is_new")), key, "left")
-    return marked.fillna({"is_new": True})
+    lines = amounts(pace.read(store, "invoice_lines")).where(present("invoice_id")).drop("track_id")
+    sightings = without_repeats(lines.select("invoice_id"), "invoice_id")
+    return stacked([lines, sightings.withColumn("n_invoices", F.lit(1))])
+
+
+def _per_invoice(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("invoice_id").agg(*sums("n_invoices", "units_sold", "cents"))
+
+
+def _joined_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    return batch.join(table.where(near_keys(batch, key)), key)
