@@ -2,6 +2,7 @@
 
 import pathlib
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from tests.stores import AWKWARD_UPLOADS
 from tests.support import assert_as_defined, file_contents, plain, tuples
 from tillroll import Store
 from tillroll.cluster.files import ClusterPath
-from tillroll.jobs import audit, corrections, fact, load
+from tillroll.jobs import audit, corrections, fact, history, load, repair
+from tillroll.reports.rankings import revenue_reconciliation
 
 
 def with_changes(spark, location, condition):
@@ -73,6 +75,20 @@ def test_a_stop_keeps_the_earlier_table_and_a_restart_equals_one_unbroken_run(
     assert_as_defined(job, awkward, tuples(job(spark, awkward, str(tmp_path))))
 
 
+def test_a_refresh_catches_up_on_changes_that_were_recorded_before_a_stop(
+    spark, awkward, tmp_path, monkeypatch
+):
+    def stop(*args):
+        raise ConnectionError
+
+    refresh, output = corrections.monthly_sales_refresh, str(tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(corrections, "_effects_since", stop)
+        refresh(spark, with_changes(spark, awkward, "change_id < 100"), output)
+    result = refresh(spark, with_changes(spark, awkward, "change_id >= 100"), output)
+    assert_as_defined(refresh, awkward, tuples(result))
+
+
 def test_a_refresh_rewrites_only_touched_months_and_removes_emptied_ones(spark, store_of, tmp_path):
     store = store_of(
         invoices=[(month, 1, f"2024-0{month}-01") for month in (1, 2, 3)] + [(4, 1, None)],
@@ -118,3 +134,37 @@ def test_the_audit_puts_each_line_in_exactly_one_folder(spark, awkward, tmp_path
     ]
     assert sorted(clean + for_review) == sorted(tuples(lines))
     assert {row[0] for row in for_review} == {row[0] for row in tuples(flagged)}
+
+
+def test_a_repaired_store_keeps_every_row_and_loses_no_revenue_in_joins(spark, awkward, tmp_path):
+    source = Store(spark, awkward)
+    taken = source.genres.union(spark.sql("SELECT -1L, 'Taken'")).dropDuplicates(["genre_id"])
+    source = Store(spark, awkward, frames={"genres": taken})
+    added = Counter(row[0] for row in tuples(repair.store_repair(spark, source, str(tmp_path))))
+
+    for name in [*added, "invoice_lines"]:
+        stored = spark.read.parquet(str(tmp_path / f"{name}.parquet"))
+        assert stored.dtypes == source.table(name).dtypes
+        assert len({row[0] for row in tuples(stored)}) == source.table(name).count() + added[name]
+    [(_, *by_each_route)] = tuples(revenue_reconciliation(spark, str(tmp_path)))
+    [earned] = source.invoice_lines.selectExpr("sum(unit_price * quantity)").first()
+    assert by_each_route == [earned] * 4
+
+
+def test_the_history_gives_the_lines_as_they_stood(spark, store_of, tmp_path):
+    store = store_of(
+        invoice_lines=[(1, 1, 1, "1", 1), (2, 1, 1, "1", 1)],
+        invoice_line_changes=[
+            (10, 1, "update", "2025-10-05", 1, 1, "1", 2),
+            # Dated before the change that it follows, so it takes effect at that change's time.
+            (11, 1, "update", "2025-10-03", 1, 1, "1", 3),
+            (12, 1, "delete", "2025-10-07"),
+            *[(13, 1, "insert", "2025-10-09", 1, 1, "1", 4)] * 2,
+        ],
+    )
+    versions = history.invoice_line_history(spark, store, str(tmp_path))
+    numbered = sorted(tuples(versions.select("invoice_line_id", "version_no", "change_id")))
+    assert numbered == [(1, 1, None), (1, 2, 10), (1, 3, 11), (1, 4, 13), (2, 1, None)]
+    for day, quantities in [(4, {1: 1}), (5, {1: 3}), (7, {}), (9, {1: 4})]:
+        lines = history.lines_as_of(spark, str(tmp_path), datetime(2025, 10, day))
+        assert dict(tuples(lines.select("invoice_line_id", "quantity"))) == quantities | {2: 1}

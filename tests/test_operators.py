@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, tuples
 from tillroll.operators.joins import HotKeys, lookup
-from tillroll.operators.ordered import running_totals, value_runs
+from tillroll.operators.ordered import running_by_key, running_totals, value_runs
+from tillroll.operators.pruning import near_keys
 from tillroll.operators.series import fill_gaps
 
 
@@ -83,6 +84,28 @@ def test_running_totals_carry_across_slices_and_restart_with_each_group(strained
     assert sorted(tuples(totals.select("id", "running_amount", "total_amount"))) == sorted(expected)
 
 
+def test_running_measures_follow_a_hot_key_across_slices(strained):
+    rng = random.Random(2)
+    rows = [(rng.choice([7, 7, rng.randrange(99)]), i, rng.randrange(999)) for i in range(900)]
+    measures = {"total": (F.sum, F.col("value")), "highest": (F.max, F.col("value"))}
+    expected = []
+    for _, history in itertools.groupby(sorted(rows), key=lambda row: row[0]):
+        values = []
+        for row in history:
+            values.append(row[2])
+            expected.append((*row, sum(values), max(values)))
+    found = running_by_key(frame(strained, rows, "key", "id", "value"), "key", ["id"], measures)
+    assert sorted(tuples(found)) == expected
+
+
+def test_the_filter_near_some_keys_passes_them_and_little_else(spark):
+    keys = [None, 5, *range(9000, 9010)]
+    near = near_keys(frame(spark, [(key,) for key in keys], "id"), "id")
+    assert [key for (key,) in tuples(spark.range(10_000).where(near))] == keys[1:]
+    extremes = frame(spark, [(-(2**63),), (0,), (2**63 - 1,)], "id")
+    assert extremes.where(near_keys(extremes, "id")).count() == 3
+
+
 @pytest.mark.parametrize("change_rate", [0.002, 0.9])
 def test_value_runs_are_stitched_across_slices(strained, change_rate):
     rng = random.Random(1)

@@ -5,12 +5,13 @@ equal size instead, work within each slice, and pass on to later slices only a s
 about one summary per shuffle partition, however many rows there are, so they are broadcast.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.cluster.scratch import stage
+from tillroll.functions.money import summed
 from tillroll.functions.nulls import present
 from tillroll.operators.ranking import Order
 
@@ -47,21 +48,53 @@ def totals_across_slices(
 
     carried = (
         sliced.groupBy(*group, SLICE)
-        .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+        .agg(*[summed(amount).alias(name) for name, amount in amounts.items()])
         .select(
             *group,
             SLICE,
-            *[F.sum(name).over(earlier_slices).alias(f"running_{name}") for name in amounts],
-            *[F.sum(name).over(whole_group).alias(f"total_{name}") for name in amounts],
+            *[summed(name, earlier_slices).alias(f"running_{name}") for name in amounts],
+            *[summed(name, whole_group).alias(f"total_{name}") for name in amounts],
         )
     )
     running = {
-        f"running_{name}": F.zeroifnull(f"running_{name}") + F.sum(amount).over(so_far_in_slice)
+        f"running_{name}": F.zeroifnull(f"running_{name}") + summed(amount, so_far_in_slice)
         for name, amount in amounts.items()
     }
     return sliced.join(F.broadcast(carried), [*group, SLICE]).withColumns(running).drop(SLICE)
 
 
+def running_by_key(
+    rows: DataFrame,
+    key: str,
+    order: Order,
+    measures: Mapping[str, tuple[Callable[[Column], Column], Column]],
+) -> DataFrame:
+    """Add each measure, a sum, minimum or maximum of some value, over the key's rows so far.
+
+    There can be any number of keys, none of them null. ``order`` must leave no ties within a key.
+    """
+    sliced = stage(_sliced(rows, [key, *order]))
+    earlier = Window.partitionBy(key).orderBy(SLICE).rowsBetween(_START, -1)
+    # Only a key that goes on from an earlier slice has anything to carry, so one per slice.
+    carried = (
+        sliced.groupBy(key, SLICE)
+        .agg(*[total(value).alias(name) for name, (total, value) in measures.items()])
+        .withColumns({name: total(name).over(earlier) for name, (total, _) in measures.items()})
+        .withColumn("goes_on", F.count("*").over(earlier) > 0)
+        .where("goes_on")
+        .drop("goes_on")
+    )
+    in_slice = Window.partitionBy(key, SLICE).orderBy("_is_row", *order).rowsBetween(_START, 0)
+    values = {name: value for name, (_, value) in measures.items()}
+    return (
+        sliced.withColumns(values | {"_is_row": F.lit(True)})
+        .unionByName(carried, allowMissingColumns=True)
+        .withColumns({name: total(name).over(in_slice) for name, (total, _) in measures.items()})
+        .where("_is_row")
+        .drop(SLICE, "_is_row")
+    )
+
+
 def value_runs(rows: DataFrame, key: str, time: str, tie_break: str, value: str) -> DataFrame:
     """Collapse each key's rows, in time order, into runs of one value. No input may be null.
 
