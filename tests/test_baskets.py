@@ -8,8 +8,9 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from tests.support import duck, frame, tuples
-from tillroll.analytics.baskets import artist_copurchase_rank
+from tests.support import duck, frame, recorded_writes, tuples
+from tillroll import Store
+from tillroll.analytics.baskets import artist_copurchase_rank, track_bundle_groups
 from tillroll.operators.centrality import basket_graph, neighbor_counts, pagerank
 from tillroll.operators.graphs import ancestors, connected_components
 from tillroll.operators.pairs import PairThreshold, frequent_pairs, gather_baskets
@@ -76,6 +77,26 @@ def test_a_basket_with_twenty_billion_pairs_is_not_expanded(spark):
     assert counts == {199_999: 199_998, 200_000: 2, 2: 1}
 
 
+def test_two_invoices_that_share_100_000_items_with_scattered_ids_stay_linear(spark, empty):
+    n, tables = 100_000, Store(spark, empty)
+    ids = spark.range(n + 1).selectExpr("id AS number", "xxhash64(id) AS id")
+    # The last item is on the second invoice only.
+    invoice = f"explode(if(number < {n}, array(1L, 2L), array(2L))) AS invoice_id"
+    frames = {
+        "artists": ids.selectExpr("id AS artist_id"),
+        "albums": ids.selectExpr("id AS album_id", "id AS artist_id"),
+        "tracks": ids.selectExpr("id AS track_id", "id AS album_id"),
+        "invoice_lines": ids.selectExpr("id AS track_id", invoice),
+    }
+    frames = {name: tables.table(name).unionByName(rows, True) for name, rows in frames.items()}
+    with recorded_writes() as writes:
+        bundles = tuples(track_bundle_groups(spark, Store(spark, frames=frames)))
+        ranks = tuples(artist_copurchase_rank(spark, Store(spark, frames=frames)))
+    assert Counter(row[1:] for row in bundles) == {(min(bundles)[0], n, n - 1): n}
+    assert Counter(row[1] for row in ranks) == {n: n + 1}
+    assert max(write.n_rows for write in writes) <= 2 * n + 1
+
+
 @pytest.mark.parametrize(
     "baskets",
     [[{1, 2}], [*({i, i + 1} for i in range(8)), *({-1, -i} for i in range(2, 40))]],

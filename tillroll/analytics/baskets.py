@@ -14,10 +14,18 @@ from tillroll.cluster.concurrency import concurrently
 from tillroll.cluster.scratch import stage
 from tillroll.functions.nulls import present
 from tillroll.operators.centrality import basket_graph, neighbor_counts, pagerank
+from tillroll.operators.combine import stacked
 from tillroll.operators.graphs import connected_components
 from tillroll.operators.joins import lookup
-from tillroll.operators.pairs import PairThreshold, frequent_pairs, gather_baskets
+from tillroll.operators.pairs import (
+    PairThreshold,
+    frequent_pairs,
+    gather_baskets,
+    inseparable_items,
+    narrowed_baskets,
+)
 from tillroll.plans.catalog import track_artists
+from tillroll.plans.sales import sums
 from tillroll.sources.store import Source, Store
 
 
@@ -46,20 +54,28 @@ def track_bundle_groups(
 
     Two tracks are linked if they share ``min_together`` baskets and ``min_overlap`` of the baskets
     that hold either. A group is everything that chains of links connect, and is named by its
-    smallest track id.
+    smallest track id. Tracks that lie in exactly the same baskets, such as those of a box set, are
+    linked as one node, so their own pairs are counted but never listed.
     """
     baskets = _track_baskets(Store.of(spark, source))
-    pairs = frequent_pairs(baskets, PairThreshold(min_together, min_overlap))
-    links = stage(pairs.select("item_a", "item_b"))
-    tracks = connected_components(links, "item_a", "item_b").toDF("track_id", "group_id")
-    sizes = tracks.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    degrees = (
-        links.select(F.explode(F.array("item_a", "item_b")).alias("track_id"))
-        .groupBy("track_id")
-        .agg(F.count("*").alias("n_links"))
+    tracks = inseparable_items(baskets.select("basket", F.explode("items").alias("item")))
+    tracks = stage(tracks.where(F.col("n_baskets") >= min_together))
+    kinds = tracks.where(F.col("item") == F.col("kind"))
+    threshold = PairThreshold(min_together, min_overlap)
+    links = stage(frequent_pairs(narrowed_baskets(baskets, kinds), threshold))
+
+    ends = links.select(F.expr("stack(2, item_a, item_b, item_b, item_a) AS (kind, item)"))
+    outer = lookup(ends, kinds.selectExpr("item", "kind_size AS n_links"), "item")
+    groups = connected_components(links, "item_a", "item_b").toDF("kind", "group_id")
+    linked = stage(
+        stacked([kinds.withColumn("n_links", F.col("kind_size") - 1), outer, groups])
+        .groupBy("kind")
+        .agg(F.coalesce(F.min("group_id"), "kind").alias("group_id"), *sums("kind_size", "n_links"))
+        .where(F.col("n_links") > 0)
     )
-    sized = lookup(tracks, sizes, "group_id").join(degrees, "track_id")
-    return sized.select("track_id", "group_id", "group_size", "n_links")
+    sizes = linked.groupBy("group_id").agg(F.sum("kind_size").alias("group_size"))
+    sized = lookup(tracks.select("item", "kind"), lookup(linked, sizes, "group_id"), "kind")
+    return sized.selectExpr("item AS track_id", "group_id", "group_size", "n_links")
 
 
 def artist_copurchase_rank(spark: SparkSession, source: Source) -> DataFrame:

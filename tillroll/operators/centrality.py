@@ -1,5 +1,6 @@
 """Measures of the graph in which every shared basket adds 1 to the link between two items."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,10 +10,11 @@ from tillroll.cluster.scratch import stage, stage_all
 from tillroll.functions.nulls import present
 from tillroll.operators.combine import stacked
 from tillroll.operators.joins import HotKeys, lookup, spread
+from tillroll.operators.ordered import running_totals
+from tillroll.operators.pairs import inseparable_items
 from tillroll.operators.ranking import top_k_per_group
 
 _ITEMS_PER_BLOCK = 1024
-_MOST_RANK_STEPS = 200
 
 
 @dataclass(frozen=True)
@@ -44,31 +46,57 @@ def basket_graph(baskets: DataFrame) -> BasketGraph:
 def neighbor_counts(graph: BasketGraph) -> DataFrame:
     """``n_neighbors``, the number of other items that share a basket with each ``item``.
 
-    An item's largest basket counts by its size alone. Its other large baskets and its links are
-    merged as bitmaps, 64 ids to a word, and add only the bits that the largest lacks.
+    Large baskets are merged once for each kind of items that lie in the same ones. The largest
+    counts by its size alone. The others are bitmaps over densely numbered items, 64 to a word, and
+    add only the bits that the largest lacks. A link counts unless one of those baskets covers it.
     """
+    kinds = inseparable_items(graph.members)
+    items = stage(
+        running_totals(kinds, ["kind", "item"], {"items": F.lit(1)}).select(
+            "item",
+            "kind",
+            F.shiftright("running_items", 6).alias("word"),
+            F.expr("shiftleft(1L, int(running_items & 63)) AS bits"),
+        )
+    )
+    members = stage(lookup(graph.members, items, "item"))
+    held = members.where(F.col("item") == F.col("kind")).select("kind", "basket", "size")
     order = [F.desc("size"), "basket"]
     largest, words = stage_all(
-        top_k_per_group(graph.members, ["item"], 1, order).withColumnRenamed("basket", "largest"),
-        _merged(_as_bits(graph.members, "item"), "basket", "size"),
+        top_k_per_group(held, ["kind"], 1, order).withColumnRenamed("basket", "largest"),
+        _merged(members, "basket", "size"),
     )
+    counted = words.selectExpr("basket AS largest", "word", "bits AS counted")
 
     # A basket's words are dealt into blocks, so that no task merges a large basket alone.
     n_blocks = F.ceil(F.col("size") / _ITEMS_PER_BLOCK)
     blocks = words.withColumn("block", F.pmod(F.xxhash64("word"), n_blocks)).drop("size")
     visits = (
-        lookup(graph.members, largest.drop("size"), "item")
+        lookup(held, largest.drop("size"), "kind")
         .where(F.col("basket") != F.col("largest"))
         .withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
     )
     in_other_baskets = spread(visits, "basket", "block").join(blocks, ["basket", "block"])
-    counted = words.selectExpr("basket AS largest", "word", "bits AS counted")
-    reached = _merged(stacked([_as_bits(graph.links, "other"), in_other_baskets]), "item")
-    twice = reached.join(largest, "item").join(counted, ["largest", "word"])
+    added = stage(
+        _merged(in_other_baskets, "kind", "largest")
+        .join(counted, ["largest", "word"], "left")
+        .selectExpr("kind", "word", "bits & ~zeroifnull(counted) AS added")
+    )
+
+    placed = lookup(items.select("item", "kind"), largest, "kind")
+    others = items.selectExpr("item AS other", "word", "bits")
+    covered = (
+        lookup(lookup(graph.links, placed, "item"), others, "other")
+        .join(counted, ["largest", "word"], "left")
+        .join(added, ["kind", "word"], "left")
+        .where("(bits & (zeroifnull(counted) | zeroifnull(added))) != 0")
+    )
+    beyond_largest = added.groupBy("kind").agg(F.sum(F.bit_count("added")).alias("n"))
     counts = [
-        largest.selectExpr("item", "size - 1 AS n"),
-        reached.selectExpr("item", "bit_count(bits) AS n"),
-        twice.selectExpr("item", "-bit_count(bits & counted) AS n"),
+        placed.selectExpr("item", "size - 1 AS n"),
+        lookup(items, beyond_largest, "kind").select("item", "n"),
+        graph.links.selectExpr("item", "1 AS n"),
+        covered.selectExpr("item", "-1 AS n"),
     ]
     return stacked(counts).groupBy("item").agg(F.sum("n").alias("n_neighbors"))
 
@@ -110,7 +138,7 @@ def pagerank(graph: BasketGraph, damping: float = 0.85, tolerance: float = 9e-4)
         .withColumn("residual", teleport - (1 - damping) * weight * rate)
         .withColumn("direction", residual / weight)
     )
-    for _ in range(_MOST_RANK_STEPS):
+    for _ in range(_enough_steps(damping, allowed / math.sqrt(total_weight))):
         state = stage(_with_inflow(state, graph, hot))
         curvature, error, overlap, effect_size = state.agg(*products).first()
         step = error / curvature if error else 0.0
@@ -122,7 +150,13 @@ def pagerank(graph: BasketGraph, damping: float = 0.85, tolerance: float = 9e-4)
         if may_be_done and state.where(F.abs(residual) > allowed).isEmpty():
             return state.select("item", (rate * weight).alias("score"))
         state = state.withColumn("direction", residual / weight + next_error / error * direction)
-    raise RuntimeError(f"PageRank did not reach tolerance {tolerance} in {_MOST_RANK_STEPS} steps")
+    raise RuntimeError(f"a tolerance of {tolerance} is beyond floating-point precision")
+
+
+def _enough_steps(damping: float, residual: float) -> int:
+    """Twice the steps in which conjugate gradients provably get down to a weighted residual."""
+    root_of_condition = math.sqrt((1 + damping) / (1 - damping))
+    return math.ceil(root_of_condition * math.log(4 * root_of_condition / residual))
 
 
 def _with_inflow(items: DataFrame, graph: BasketGraph, hot: dict[str, HotKeys]) -> DataFrame:
@@ -144,10 +178,5 @@ def _with_inflow(items: DataFrame, graph: BasketGraph, hot: dict[str, HotKeys])
     return items.join(flows, "item").withColumn("inflow", inflow).drop("flow")
 
 
-def _as_bits(rows: DataFrame, column: str) -> DataFrame:
-    bit = F.expr(f"shiftleft(1L, int({column} & 63))")
-    return rows.withColumns({"word": F.shiftright(column, 6), "bits": bit})
-
-
 def _merged(bits: DataFrame, *keys: str) -> DataFrame:
     return bits.groupBy(*keys, "word").agg(F.bit_or("bits").alias("bits"))

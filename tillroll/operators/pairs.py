@@ -51,6 +51,30 @@ def gather_baskets(lines: DataFrame, catalog: DataFrame, key: str) -> DataFrame:
     )
 
 
+def inseparable_items(members: DataFrame) -> DataFrame:
+    """Sort items into kinds that lie in exactly the same baskets.
+
+    Each ``item`` gets its ``n_baskets``, its ``kind``, named by the smallest item of that kind, and
+    their number ``kind_size``.
+    """
+    checksums = [F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in range(2)]
+    summary = [F.count("*").alias("n_baskets"), F.array(checksums).alias("sums")]
+    items = stage(members.groupBy("item").agg(*summary))
+    kinds = items.groupBy("sums").agg(F.min("item").alias("kind"), F.count("*").alias("kind_size"))
+    return lookup(items, kinds, "sums").drop("sums")
+
+
+def narrowed_baskets(baskets: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of :func:`gather_baskets` with only these ``item`` values left in them."""
+    members = baskets.withColumn("row", F.array_min("items")).withColumn("item", F.explode("items"))
+    return stage(
+        lookup(members, items.select("item"), "item", "left_semi")
+        .groupBy("basket", "size", "row")
+        .agg(F.collect_list("item").alias("items"))
+        .drop("row")
+    )
+
+
 def frequent_pairs(baskets: DataFrame, threshold: PairThreshold) -> DataFrame:
     """Every pair of items in :func:`gather_baskets` that passes the threshold.
 
