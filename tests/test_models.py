@@ -5,9 +5,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import functions as F
 
 from tests.support import duck, tuples
 from tillroll import Store
+from tillroll.models import recommendations
 from tillroll.models.forecast import revenue_forecast
 from tillroll.models.genres import track_genre_prediction
 from tillroll.models.recommendations import track_recommendations
@@ -158,6 +160,27 @@ def test_equal_tastes_share_a_segment_even_if_others_stay_empty(spark, store_of)
     assert first == second != third
 
 
+def test_segments_take_any_number_of_genres_and_tell_of_a_fit_cut_short(spark, store_of, caplog):
+    store = store_of(
+        genres=[(i,) for i in range(10_001)],
+        tracks=[{"track_id": i, "genre_id": 10_000 * (i % 2)} for i in range(4)],
+        customers=[(i,) for i in range(4)],
+        invoices=[(i, i) for i in range(4)],
+        invoice_lines=[(i, i, i) for i in range(4)],
+    )
+    a, b, c, d = [row[2] for row in sorted(tuples(customer_segments(spark, store, max_steps=1)))]
+    assert a == c != b == d and "may not have settled" in caplog.text
+
+
+def test_recommendations_stay_balanced_when_everyone_reads_the_same_shelves(strained):
+    owned = strained.range(30_000).selectExpr(
+        "id AS customer_id", "id % 2 AS track_id", "0L AS genre_id", "0L AS artist_id"
+    )
+    proposals = recommendations._proposals(owned, 10)
+    sizes = [size for _, size in tuples(proposals.groupBy(F.spark_partition_id()).count())]
+    assert len(sizes) == 10 and max(sizes) < sum(sizes) / 4
+
+
 def area_under_roc(scores, outcomes):
     margins = scores[outcomes][:, None] - scores[~outcomes]
     return np.mean((margins > 0) + 0.5 * (margins == 0))

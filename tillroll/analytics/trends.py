@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.cluster.scratch import stage
-from tillroll.functions.money import exact, money, money_per, revenue
+from tillroll.functions.money import exact, money, money_per, revenue, summed
 from tillroll.functions.nulls import present
 from tillroll.functions.periods import day_of, month_label, month_of, year_of
+from tillroll.operators.combine import stacked
 from tillroll.operators.joins import lookup
 from tillroll.operators.ranking import top_k_per_group
 from tillroll.operators.series import cumulative, fill_gaps, growth_percent, trailing_mean
@@ -63,17 +64,20 @@ def monthly_track_chart(spark: SparkSession, source: Source, n: int = 10) -> Dat
 
     measures, names = F.struct("cents", "units_sold"), F.struct("track_name", "track_id")
     month_before = chart.selectExpr("country", "month - 1 AS month", "track_id")
-    charted = sales.join(month_before, [*chart_key, "track_id"], "left_semi").select(
-        *chart_key, measures.alias("own_measures"), names.alias("own")
-    )
-    at_least_as_good = (measures > F.col("own_measures")) | (
-        (measures == F.col("own_measures")) & (names <= F.col("own"))
+    charted = stage(
+        sales.join(month_before, [*chart_key, "track_id"], "left_semi").select(
+            *chart_key, measures.alias("measures"), names.alias("own")
+        )
     )
+    # Far fewer results occur than tracks, so better ones are counted in bulk. Only ties need names.
+    levels = stage(sales.groupBy(*chart_key, measures.alias("level")).count())
+    better = lookup(levels, charted, chart_key).where(F.col("level") > F.col("measures"))
+    rivals = sales.withColumns({"measures": measures, "count": F.lit(1)})
+    tied = lookup(rivals, charted, [*chart_key, "measures"]).where(names <= F.col("own"))
     previous = (
-        lookup(sales, stage(charted), chart_key)
-        .where(at_least_as_good)
+        stacked([better, tied])
         .groupBy("country", (F.col("month") + 1).alias("month"), "own.track_id")
-        .agg(F.count("*").alias("previous_position"))
+        .agg(F.sum("count").alias("previous_position"))
     )
     return chart.join(previous, [*chart_key, "track_id"], "left").select(
         "country.country",
@@ -111,7 +115,7 @@ def daily_revenue_outliers(
         .withColumns(
             {
                 "n_days": F.count("*").over(baseline),
-                "total": F.sum("cents").over(baseline),
+                "total": summed("cents", baseline),
                 "squares": F.sum(earned * earned).over(baseline),
             }
         )

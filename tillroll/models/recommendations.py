@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.cluster.scratch import stage
+from tillroll.cluster.scratch import stage, stage_all
 from tillroll.functions.nulls import present
 from tillroll.functions.periods import day_of
 from tillroll.operators.combine import stacked
-from tillroll.operators.joins import HotKeys, lookup
+from tillroll.operators.joins import HotKeys, lookup, spread
 from tillroll.operators.ordered import running_totals
 from tillroll.operators.ranking import top_k_per_group
 from tillroll.plans.catalog import with_artist, with_track
@@ -19,6 +19,7 @@ from tillroll.sources.store import Source, Store
 _SHELF_WEIGHTS = {"store": 0.3, "genre": 0.6, "artist": 0.1}
 _PRIOR_PURCHASES = 3
 _NEW_PER_ARTIST = 3
+_HEAD_TRACKS = 256
 _POSITIONS_PER_PART = 10_000
 _SHELF = ["kind", "shelf_id"]
 
@@ -93,27 +94,44 @@ def _proposals(owned: DataFrame, n: int) -> DataFrame:
         F.sum("buyers").alias("shelf_buyers"),
     )
     tastes = picks.groupBy("customer_id", *_SHELF).agg(F.count("*").alias("n_owned"))
+    extents, tastes = stage_all(extents, tastes)
     depth = F.col("n_owned") + F.when(F.col("kind") == "artist", _NEW_PER_ARTIST).otherwise(n)
     last = F.least(F.col("front") + depth - 1, "back")
     # A long read, such as a guest account's, is cut into parts that go to different tasks.
-    visits = (
-        lookup(tastes, extents, _SHELF, hot=HotKeys(picks, _SHELF))
+    reads = (
+        lookup(tastes, extents, _SHELF)
         .withColumn("part", F.explode(F.sequence("front", last, F.lit(_POSITIONS_PER_PART))))
         .select(
             "customer_id",
             (_affinity() / F.col("shelf_buyers")).alias("per_buyer"),
             "part",
             F.least(F.col("part") + (_POSITIONS_PER_PART - 1), last).alias("part_end"),
+            _at_the_head(last).alias("is_short"),
         )
-        .repartition("customer_id", "part")
-        .select("customer_id", "per_buyer", F.expr("explode(sequence(part, part_end)) AS position"))
+    )
+    # Nearly everyone reads the same few heads. They make a small table, which Spark broadcasts.
+    offered = ["position", "track_id", "buyers"]
+    heads = lookup(stock, extents, _SHELF).where(_at_the_head(F.col("position"))).select(offered)
+    reads, heads = stage_all(reads, heads)
+
+    def visits(some_reads: DataFrame) -> DataFrame:
+        return some_reads.withColumn("position", F.explode(F.sequence("part", "part_end")))
+
+    short, long = reads.where("is_short"), reads.where("NOT is_short")
+    long_visits = visits(spread(long, "customer_id", "part"))
+    hot = HotKeys(visits(long), "position")
+    proposed = lookup(visits(short), heads, "position").unionByName(
+        lookup(long_visits, stock.select(offered), "position", hot=hot)
     )
     # Whole-number scores add up to the same in any order, which keeps ties and ranks repeatable.
     score = (F.col("per_buyer") * F.col("buyers") * 1e9).cast("bigint")
-    proposed = lookup(visits, stock.drop(*_SHELF), "position")
     return proposed.select("customer_id", "track_id", score.alias("score"))
 
 
+def _at_the_head(position: Column) -> Column:
+    return (F.col("kind") != "artist") & (position < F.col("front") + _HEAD_TRACKS)
+
+
 def _affinity() -> Column:
     weights = F.create_map(*[F.lit(entry) for pair in _SHELF_WEIGHTS.items() for entry in pair])
     prior = F.when(F.col("kind") == "store", _PRIOR_PURCHASES).otherwise(0)

@@ -1,61 +1,56 @@
 """Groups of customers with a similar taste."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillroll.cluster.concurrency import concurrently
 from tillroll.cluster.scratch import scratch_path, stage
-from tillroll.plans.catalog import track_genres, with_track
+from tillroll.operators.joins import lookup
+from tillroll.plans.catalog import with_track
 from tillroll.plans.sales import customer_lines
 from tillroll.sources.store import Source, Store
 from tillroll.sources.tables import VersionedTable
 
-_MOST_GENRES = 10_000
 _STARTS = 3
 
+_log = logging.getLogger(__name__)
+
 
 def customer_segments(
-    spark: SparkSession, source: Source, output: str | None = None, k: int = 8
+    spark: SparkSession, source: Source, output: str | None = None, k: int = 8, max_steps: int = 100
 ) -> DataFrame:
     """Cluster customers into ``k`` segments by the share of their lines in each genre.
 
     Lines count if their invoice, customer, track and genre exist. Each segment's size and centre
-    are written to :func:`segment_centres`.
+    are written to :func:`segment_centres`. A fit that is cut off by ``max_steps`` logs a warning.
     """
     store = Store.of(spark, source)
-    genre_ids = F.lit(_genre_ids(store)).cast("array<bigint>")
+    axis = F.row_number().over(Window.orderBy("genre_id")) - 1
+    axes = stage(store.genres.select("genre_id", axis.alias("axis")))
     lines = customer_lines(store, "customer_id").select("customer_id", "track_id")
+    tracks = store.tracks.select("track_id", "genre_id")
     profiles = stage(
-        with_track(store, lines, track_genres(store).drop("genre"))
-        .groupBy("customer_id", "genre_id")
+        with_track(store, lines, lookup(tracks, axes, "genre_id", hot=store.hot_keys("tracks")))
+        .groupBy("customer_id", "axis")
         .count()
         .groupBy("customer_id")
         .agg(
             F.sum("count").alias("n_lines"),
-            F.map_from_entries(F.collect_list(F.struct("genre_id", "count"))).alias("lines"),
-        )
-        .select(
-            "customer_id",
-            "n_lines",
-            F.transform(
-                genre_ids, lambda genre: F.zeroifnull(F.col("lines")[genre]) / F.col("n_lines")
-            ).alias("profile"),
+            F.sort_array(F.collect_list(F.struct("axis", "count"))).alias("lines"),
         )
     )
     if profiles.isEmpty():
         members = profiles.withColumn("segment", F.lit(0))
     else:
-        points = profiles.withColumn("features", array_to_vector("profile"))
-        members = _best_clustering(points, k).transform(points)
-
-    shares = F.arrays_zip(genre_ids.alias("genre_id"), "profile")
-    segment_centres(spark, output or scratch_path(spark, "segments")).replace(
-        members.select("segment", F.inline(shares))
-        .groupBy("segment", "genre_id")
-        .agg(F.count("*").alias("n_customers"), F.avg("profile").alias("share"))
-    )
+        points = stage(profiles.withColumn("features", _shares_as_vector(axes.count())))
+        members = _best_clustering(points, k, max_steps).transform(points)
+    output = output or scratch_path(spark, "segments")
+    segment_centres(spark, output).replace(_centres(members, axes))
     return members.select("customer_id", "n_lines", F.col("segment").cast("bigint"))
 
 
@@ -65,21 +60,43 @@ def segment_centres(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, f"{output}/segment_centres", schema)
 
 
-def _best_clustering(points: DataFrame, k: int) -> KMeansModel:
+def _shares_as_vector(n_genres: int) -> Column:
+    """A sparse vector of the shares of ``lines``. JSON is the only built-in way to make one."""
+    fields = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(n_genres).alias("size"),
+        F.col("lines.axis").alias("indices"),
+        F.transform("lines.count", lambda count: count / F.col("n_lines")).alias("values"),
+    )
+    return F.from_json(F.to_json(F.array(fields)), ArrayType(VectorUDT()))[0]
+
+
+def _best_clustering(points: DataFrame, k: int, max_steps: int) -> KMeansModel:
     """One run of k-means can settle in a poor optimum, so the tightest of several is kept."""
 
     def fit(seed: int) -> KMeansModel:
         # The block solver fails when there are fewer than k different profiles.
-        kmeans = KMeans(k=k, seed=seed, maxIter=100, tol=5e-3, solver="row")
+        kmeans = KMeans(k=k, seed=seed, maxIter=max_steps, tol=5e-3, solver="row")
         return kmeans.setPredictionCol("segment").fit(points)
 
     models = concurrently(points.sparkSession, fit, range(_STARTS))
-    return min(models, key=lambda model: model.summary.trainingCost)
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= max_steps:
+        _log.warning("k-means used all %d steps, so the segments may not have settled", max_steps)
+    return best
 
 
-def _genre_ids(store: Store) -> list[int]:
-    """The axes of a profile."""
-    genres = store.genres.select("genre_id").orderBy("genre_id").take(_MOST_GENRES + 1)
-    if len(genres) > _MOST_GENRES:
-        raise ValueError(f"profiles support up to {_MOST_GENRES} genres")
-    return [genre.genre_id for genre in genres]
+def _centres(members: DataFrame, axes: DataFrame) -> DataFrame:
+    sizes = members.groupBy("segment").agg(F.count("*").alias("n_customers"))
+    segments = sizes.agg(F.collect_list(F.struct("segment", "n_customers"))).scalar()
+    totals = (
+        members.select("segment", "n_lines", F.inline("lines"))
+        .groupBy("segment", "axis")
+        .agg(F.sum(F.col("count") / F.col("n_lines")).alias("shares"))
+    )
+    return (
+        axes.withColumn("segments", segments)
+        .select("genre_id", "axis", F.inline("segments"))
+        .join(totals, ["segment", "axis"], "left")
+        .withColumn("share", F.zeroifnull("shares") / F.col("n_customers"))
+    )
