@@ -4,18 +4,19 @@ import re
 
 import pytest
 
-from tests.support import assert_as_defined, tuples
+from tests.support import assert_as_defined, plan_of, recorded_writes, tuples
 from tillroll import Store
+from tillroll.cluster.concurrency import concurrently
+from tillroll.definitions import all_queries
+from tillroll.jobs.audit import invoice_line_audit
+from tillroll.jobs.fact import sales_fact_build
 from tillroll.jobs.layout import bucket_store
+from tillroll.operators.joins import HotKeys
 from tillroll.plans.sales import month_totals
 from tillroll.reports import countries, months, rankings, top_sellers
 from tillroll.reports.index import REPORTS
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.name)
 def test_reports_use_no_cross_join_no_python_and_no_unchecked_broadcast(strained, awkward, report):
     plan = plan_of(report.build(strained, awkward))
@@ -24,6 +25,29 @@ def test_reports_use_no_cross_join_no_python_and_no_unchecked_broadcast(strained
     assert set(broadcast_keys) <= {"_slice", "_fingerprint"}
 
 
+def test_analyses_and_their_staged_steps_use_no_cross_join_and_no_python(strained, awkward):
+    analyses = [query for query in all_queries().values() if ".analytics." in query.__module__]
+    with recorded_writes() as writes:
+        results = concurrently(strained, lambda query: query(strained, awkward), analyses)
+    plans = "\n".join([*map(plan_of, results), *(write.plan for write in writes)])
+    assert writes and not re.search("CartesianProduct|NestedLoop|Python|Pandas", plans)
+    last_keys = re.findall(r"BroadcastHashJoin \[[^]]*?(\w+)#\w+]", plans)
+    assert set(last_keys) <= {"_slice", "_fingerprint"}
+
+
+@pytest.mark.parametrize(
+    ("query", "n_tables"),
+    [(top_sellers.top_tracks, 0), (invoice_line_audit, 1), (sales_fact_build, 4)],
+)
+def test_a_table_is_sampled_for_hot_keys_at_most_once(
+    strained, awkward, monkeypatch, query, n_tables
+):
+    sampled, sample = [], HotKeys._sample
+    monkeypatch.setattr(HotKeys, "_sample", lambda hot: sampled.append(hot) or sample(hot))
+    query(strained, awkward)
+    assert len(sampled) == n_tables
+
+
 def test_scans_read_only_the_columns_that_a_report_needs(spark, sample):
     plan = plan_of(top_sellers.genre_revenue_share(spark, sample))
     scans = {re.sub(r"#\w+", "", scan) for scan in re.findall(r"FileScan parquet \[(.*?)]", plan)}
@@ -35,7 +59,7 @@ def test_scans_read_only_the_columns_that_a_report_needs(spark, sample):
 )
 def test_lines_are_added_up_before_their_first_shuffle(strained, awkward, report):
     above_lines = re.split(r"FileScan parquet \[[^]]*quantity", plan_of(report(strained, awkward)))
-    assert "partial_sum" in above_lines[0].rpartition("Exchange")[2]
+    assert "partial_try_sum" in above_lines[0].rpartition("Exchange")[2]
 
 
 @pytest.mark.parametrize(

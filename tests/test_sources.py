@@ -6,6 +6,8 @@ from datetime import datetime
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from tests.stores import write_table
 from tests.support import csv_records, frame, plain, tuples
 from tillroll import Store, StoreError
-from tillroll.cluster.scratch import scratch_path, stage, temporary_stage
+from tillroll.cluster.scratch import _shared_folder, scratch_path, stage, temporary_stage
 from tillroll.jobs.load import dataset_load
 from tillroll.sources.csv_files import read_csv, write_csv
 from tillroll.sources.tables import VersionedTable
@@ -139,3 +141,17 @@ def test_a_cluster_without_a_shared_folder_is_an_error_and_not_a_local_path():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(SimpleNamespace(conf={}, sparkContext=context), "stage")
+
+
+def test_a_local_session_uses_the_checkpoint_folder_of_its_context():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: "hdfs:///checkpoints")
+    assert _shared_folder(SimpleNamespace(conf={}, sparkContext=context)) == "hdfs:///checkpoints"
+
+
+def test_a_new_store_sees_a_schema_that_changed_within_a_folder(spark, tmp_path):
+    folder = tmp_path / "genres.parquet"
+    folder.mkdir()
+    for kind in ("int32", "int64"):
+        genres = pa.table({"genre_id": pa.array([1], kind), "genre_name": ["Pop"]})
+        pq.write_table(genres, folder / "part.parquet")
+        assert tuples(Store(spark, tmp_path).genres) == [(1, "Pop")]
