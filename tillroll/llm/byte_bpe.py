@@ -22,7 +22,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.runtime import Columns, map_slices, ship_library, slices
+from tillroll.llm.runtime import Columns, map_slices, prepare_workers, slices
 from tillroll.operators.joins import spread
 
 # The pre-token pattern of the GPT-2 family of vocabularies.
@@ -84,7 +84,7 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     A token can end inside a character, so only the bytes of a whole text need be valid UTF-8.
     """
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def concatenate(lists: pa.Array) -> pa.Array:
         parts = [_token_bytes(vocabulary, part) for part in slices([lists])]

@@ -20,6 +20,7 @@ from tillroll.session import overridden
 Columns = Mapping[str, Sequence]
 
 _SLICE_BYTES = 2 * 2**20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "tillroll-tasks.zip"
 # Every step ends in a staged table, so its shuffle files are of no further use.
 _STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -45,7 +46,7 @@ def map_partitions(
     schema: str,
 ) -> DataFrame:
     """``mapInArrow`` for a function of this package that yields its columns by name."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     as_batch = functools.partial(pa.record_batch, schema=to_arrow_schema(fields))
     return rows.mapInArrow(lambda batches: map(as_batch, function(batches)), fields)
@@ -60,8 +61,12 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = _SLICE_BYTES) -> Itera
             yield batch
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let Python workers import this library, whether or not their machines have it."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this library, whether or not their machines have it.
+
+    Unless the session has chosen a size, they are also sent small batches, which keeps them small.
+    """
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "8m"))
     if any(file.endswith(_ARCHIVE) for file in spark.sparkContext.listFiles):
         return
     content = io.BytesIO()
