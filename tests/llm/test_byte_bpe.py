@@ -62,6 +62,13 @@ def test_seams_can_fall_anywhere_in_odd_rows(strained, pattern, chunk_chars, ove
     )
 
 
+def test_a_pre_token_of_over_a_million_characters_is_encoded_whole(spark):
+    vocabulary = byte_vocabulary()
+    [(_, ids)] = tuples(byte_bpe.encode(documents(spark, [(1, " " * 1_200_001 + "x")]), vocabulary))
+    encode = whole_text_encoder(vocabulary)
+    assert ids == encode(" " * 400_000) * 3 + encode(" x")
+
+
 def test_decoding_joins_raw_bytes_and_gives_null_for_unknown_ids(spark):
     vocabulary = byte_vocabulary()
     note = whole_text_encoder(vocabulary)("🎵")

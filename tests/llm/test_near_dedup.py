@@ -35,6 +35,12 @@ def test_odd_rows_chains_and_pairs_on_the_threshold(strained):
     assert [component[i] for i in (2, 4, 40, 10_001, 10_005)] == [1, 4, 29, 10_001, 10_004]
 
 
+def test_a_null_text_under_a_linked_id_is_linked_with_nothing(spark):
+    text = " ".join(f"w{i}" for i in range(50))
+    found = near_duplicates(documents(spark, [(1, text), (2, f"{text} more"), (2, None)]))
+    assert sorted(tuples(found)) == [(1, 46, 1, True), (2, 0, 2, True), (2, 47, 1, False)]
+
+
 def test_no_documents_give_no_groups(spark):
     assert tuples(near_duplicates(documents(spark, []))) == []
 

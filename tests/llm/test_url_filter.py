@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import words
 from tests.support import tuples
 from tillroll.llm import urls
-from tillroll.llm.sampling import labelled_sample
+from tillroll.llm.sampling import sample_per_group
 from tillroll.llm.url_filter import UrlModel, judge_urls, train_url_model
 
 RULES = {"org/": "allow", "example.org/es/": "block", "a.example.org/e": "allow"}
@@ -92,6 +92,7 @@ def test_features_of_one_url(spark):
 
 def test_a_sample_is_bounded_weighted_and_the_same_for_any_partitions(strained):
     rows = strained.range(5000).selectExpr("id", "nullif(least(id div 30, 2), 1) AS label")
-    few, many = (sorted(tuples(labelled_sample(rows.repartition(n), "id", 100))) for n in (1, 7))
+    samples = [sample_per_group(rows.repartition(n), "label", "id", 100) for n in (1, 7)]
+    few, many = (sorted(tuples(sample)) for sample in samples)
     assert few == many
     assert [(label, weight) for label, _, weight in few] == [(0, 1.0)] * 30 + [(2, 49.4)] * 100

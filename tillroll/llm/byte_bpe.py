@@ -152,11 +152,20 @@ def _can_cut(text: str, boundary: int) -> bool:
 
 
 def _encode(vocabulary: Vocabulary, rows: pa.RecordBatch) -> Columns:
-    merger = _merger(vocabulary)
-    ids = [merger.encode_to_numpy(text).view(np.int32) for text in rows["text"].to_pylist()]
+    ids = [_ids_of(vocabulary, text).view(np.int32) for text in rows["text"].to_pylist()]
     return dict(zip(rows.column_names, rows.columns), ids=ids)
 
 
+def _ids_of(vocabulary: Vocabulary, text: str) -> np.ndarray:
+    try:
+        return _merger(vocabulary).encode_to_numpy(text)
+    except ValueError:
+        # The library's own regex engine gives up on a million white-space characters in a row.
+        unsplit = _merger(Vocabulary(vocabulary.ranks, "(?s).+"))
+        pre_tokens = regex.finditer(vocabulary.pattern, text)
+        return np.concatenate([unsplit.encode_to_numpy(match[0]) for match in pre_tokens])
+
+
 def _token_bytes(vocabulary: Vocabulary, lists: pa.ListArray) -> pa.Array:
     table, ids = _tokens_by_id(vocabulary), lists.flatten()
     known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(table))), ids, None)
@@ -170,7 +179,7 @@ def _ranks(vocabulary: Vocabulary) -> dict[bytes, int]:
     return dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2]), strict=True))
 
 
-@functools.lru_cache(maxsize=1)
+@functools.lru_cache(maxsize=2)
 def _merger(vocabulary: Vocabulary) -> tiktoken.Encoding:
     return tiktoken.Encoding(
         "ranks", pat_str=vocabulary.pattern, mergeable_ranks=_ranks(vocabulary), special_tokens={}

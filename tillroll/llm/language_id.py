@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.linear_svm import Vector, fit_svm, gram_vectors
 from tillroll.llm.runtime import Columns, map_slices, workspace
-from tillroll.llm.sampling import labelled_sample
+from tillroll.llm.sampling import sample_per_group
 from tillroll.operators.joins import spread
 
 UNDETERMINED = "und"
@@ -90,7 +90,7 @@ def train_language_model(
     spark = docs.sparkSession
     labelled = docs.where(F.col("text").rlike(r"\p{L}")).selectExpr("text", "lang AS label")
     with workspace(spark) as hold:
-        sample = spread(labelled_sample(labelled, "text", docs_per_language), "text")
+        sample = spread(sample_per_group(labelled, "label", "text", docs_per_language), "text")
         examples = hold(map_slices(sample, _vectorize, _EXAMPLE))
         family_of = {code: family for family, codes in families.items() for code in codes}
         members: dict[str, list[str]] = {}

@@ -35,8 +35,8 @@ def near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> Data
 
     Documents are linked if their sets of word shingles reach the threshold, which is confirmed on
     the full sets. A component is all that links connect. It is named by its smallest id, and that
-    document is kept. A null or blank text is linked with nothing. Rows without an id are left out,
-    and a repeated row is answered each time.
+    document is kept. A null or blank text is linked with nothing. Rows without an id are left out.
+    Rows that share an id are each answered, and a link to any of their texts is a link to the id.
     """
     texts = docs.where(present("doc_id")).select(F.col("doc_id").cast("bigint"), "text")
     with workspace(docs.sparkSession) as hold:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.cluster.scratch import Stage, stage
 from tillroll.llm.runtime import workspace
-from tillroll.llm.sampling import in_fixed_order, labelled_sample
+from tillroll.llm.sampling import in_fixed_order, sample_per_group
 from tillroll.llm.text_statistics import FEATURES, text_statistics
 from tillroll.operators.joins import lookup
 
@@ -103,7 +103,8 @@ def _fit_classifier(counts: DataFrame, labels: DataFrame, per_label: int, hold:
     label = (F.col("quality") > 0).cast("int").alias("label")
     examples = counts.select("doc_id", F.array(*terms).alias("terms"))
     examples = hold(examples.join(labels.select("doc_id", label).distinct(), "doc_id"))
-    sample = hold(in_fixed_order(labelled_sample(examples, "doc_id", per_label), "doc_id"))
+    sample = sample_per_group(examples, "label", "doc_id", per_label)
+    sample = hold(in_fixed_order(sample, "doc_id"))
     n, n_good = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if n_good in (0, n):
         return F.lit((n_good + 1) / (n + 2))

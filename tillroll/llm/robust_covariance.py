@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from tillroll.cluster.scratch import Stage
 from tillroll.llm.arrays import Ragged
 from tillroll.llm.runtime import Columns, map_slices
+from tillroll.llm.sampling import sample_per_group
 from tillroll.operators.combine import stacked
 from tillroll.operators.joins import HotKeys, lookup
-from tillroll.operators.ranking import top_k_per_group
 
 _ESTIMATE = "group bigint, centre array<double>, whitening array<double>, log_volume double"
 _START_POINTS = 500
@@ -58,7 +58,7 @@ class RobustCovariance:
 
     def fit(self, points: DataFrame, hold: Stage) -> DataFrame:
         """One row per ``group`` of ``point`` arrays, for :meth:`distance`."""
-        subsets = top_k_per_group(points, ["group"], _START_POINTS, [F.xxhash64("point")])
+        subsets = sample_per_group(points, "group", "point", _START_POINTS)
         moving = hold(map_slices(_gathered(subsets, "point"), self._start, _ESTIMATE))
         hot, settled = HotKeys(points, "group"), [moving.limit(0)]
         # A subset's volume says nothing about that of all points, so the first step always counts.

@@ -3,6 +3,7 @@
 import contextlib
 import functools
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from importlib import resources
@@ -24,6 +25,7 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "tillroll-tasks.zip"
 # Every step ends in a staged table, so its shuffle files are of no further use.
 _STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_shipping = threading.Lock()
 
 
 @contextlib.contextmanager
@@ -67,14 +69,15 @@ def prepare_workers(spark: SparkSession) -> None:
     Unless the session has chosen a size, they are also sent small batches, which keeps them small.
     """
     spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "8m"))
-    if any(file.endswith(_ARCHIVE) for file in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        _add_modules(archive, resources.files("tillroll"), "tillroll")
-    path = ClusterPath(spark, scratch_path(spark, "library")) / _ARCHIVE
-    path.write_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(str(path))
+    with _shipping:
+        if any(file.endswith(_ARCHIVE) for file in spark.sparkContext.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            _add_modules(archive, resources.files("tillroll"), "tillroll")
+        path = ClusterPath(spark, scratch_path(spark, "library")) / _ARCHIVE
+        path.write_bytes(content.getvalue())
+        spark.sparkContext.addPyFile(str(path))
 
 
 def _add_modules(archive: zipfile.ZipFile, folder: Traversable, name: str) -> None:

@@ -1,4 +1,4 @@
-"""The bounded samples of labelled rows that classifiers are fitted on."""
+"""The bounded samples that classifiers are fitted on and that searches start from."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,20 +11,20 @@ from tillroll.operators.ranking import top_k_per_group
 _DRAWS = 2**52
 
 
-def labelled_sample(rows: DataFrame, key: str, per_label: int) -> DataFrame:
-    """Up to ``per_label`` rows for each non-null ``label``, chosen by the hash of ``key``.
+def sample_per_group(rows: DataFrame, group: str, key: str, size: int) -> DataFrame:
+    """Up to ``size`` different rows of each non-null ``group``, chosen by the hash of ``key``.
 
     The choice does not depend on partitions or row order. ``weight`` is the number of rows that a
     chosen one stands for.
     """
-    labelled = rows.where(present("label"))
-    totals = stage(labelled.groupBy("label").agg(F.count("*").alias("weight")))
+    grouped = rows.where(present(group))
+    totals = stage(grouped.groupBy(group).agg(F.count("*").alias("weight")))
     draw = F.pmod(F.xxhash64(key), F.lit(_DRAWS)) / _DRAWS
-    # Only rows that can be among the first are shuffled, however common their label is.
-    likely = draw * F.col("weight") < per_label + 10 * per_label**0.5
-    drawn = lookup(labelled, totals, "label").where(likely)
-    weight = F.greatest(F.col("weight") / per_label, F.lit(1.0))
-    return top_k_per_group(drawn, ["label"], per_label, [draw, key]).withColumn("weight", weight)
+    # Only rows that can be among the first are shuffled, however large their group is.
+    likely = draw * F.col("weight") < size + 10 * size**0.5
+    drawn = lookup(grouped, totals, group).where(likely).distinct()
+    weight = F.greatest(F.col("weight") / size, F.lit(1.0))
+    return top_k_per_group(drawn, [group], size, [draw, key]).withColumn("weight", weight)
 
 
 def in_fixed_order(sample: DataFrame, key: str) -> DataFrame:

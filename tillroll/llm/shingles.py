@@ -74,9 +74,10 @@ def confirm(paths: ChosenPaths, groups: pa.RecordBatch) -> Columns:
     doc_ids, reached = [], []
     lengths = groups["members"].value_lengths()
     for ids in Ragged.of_lengths(members.field("doc_id").to_numpy(), lengths).rows():
-        similar_to = _set_test(list(itertools.islice(sets, len(ids))), paths.threshold)
-        for component in _components(len(ids), similar_to):
-            first, *others = sorted(ids[component])
+        worded = [(doc_id, shingles) for doc_id, shingles in zip(ids, sets) if len(shingles)]
+        similar_to = _set_test([shingles for _, shingles in worded], paths.threshold)
+        for component in _components(len(worded), similar_to):
+            first, *others = sorted(worded[member][0] for member in component)
             doc_ids += others
             reached += [first] * len(others)
     return {"doc_id": doc_ids, "reached": reached}

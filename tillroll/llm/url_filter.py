@@ -12,7 +12,7 @@ from tillroll.cluster.scratch import stage
 from tillroll.functions.nulls import present
 from tillroll.llm import urls
 from tillroll.llm.runtime import workspace
-from tillroll.llm.sampling import in_fixed_order, labelled_sample
+from tillroll.llm.sampling import in_fixed_order, sample_per_group
 from tillroll.operators.joins import lookup
 
 ALLOW, BLOCK = "allow", "block"
@@ -70,7 +70,7 @@ def train_url_model(
         model = UrlModel(examples.agg(F.avg("label")).first()[0] or 0.0, statistics)
         if model.base_rate in (0, 1):
             return model
-        sample = model.with_features(labelled_sample(examples, "url", urls_per_label))
+        sample = model.with_features(sample_per_group(examples, "label", "url", urls_per_label))
         booster = GBTClassifier(
             maxIter=n_trees, maxDepth=depth, stepSize=0.3, weightCol="weight", seed=0
         )
