@@ -20,10 +20,8 @@ from tillroll.functions.nulls import present
 from tillroll.llm.runtime import workspace
 from tillroll.operators.combine import stacked
 from tillroll.operators.joins import HotKeys, lookup, spread
-from tillroll.operators.ranking import top_k_per_group
 
 _LINE = ["doc_id", "line_no"]
-_OTHER_LINE = ["other_doc_id", "other_line_no"]
 _SUMMARY = ["size", "bitmap", "half_bitmap"]
 _SPACING = " \t\r"
 
@@ -165,9 +163,9 @@ def _postings_with_partners(sets: DataFrame, similar: _Threshold) -> DataFrame:
 
 
 def _fetch_lines(rows: DataFrame, postings: DataFrame) -> DataFrame:
-    wanted = postings.select(_LINE).distinct().groupBy("doc_id").agg(F.collect_list("line_no"))
+    wanted = postings.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
     lines = (
-        rows.join(wanted.toDF("doc_id", "wanted").hint("shuffle_hash"), "doc_id")
+        rows.join(wanted.hint("shuffle_hash"), "doc_id")
         .select("doc_id", "wanted", F.split("row.text", "\n").alias("lines"))
         .select("doc_id", "lines", F.explode("wanted").alias("line_no"))
         .select(*_LINE, F.get("lines", "line_no").alias("line"))
@@ -189,17 +187,22 @@ def _matched(postings: DataFrame, lines: DataFrame, similar: _Threshold) -> Data
 def _verified(pairs: DataFrame, lines: DataFrame, similar: _Threshold) -> DataFrame:
     """The lines that are similar to an earlier line with which they are paired."""
     is_later = F.expr("doc_id > other_doc_id OR doc_id = other_doc_id AND line_no > other_line_no")
+    other = F.expr("struct(other_doc_id, other_line_no) AS other")
+    sizes = F.expr("size + other_size AS sizes")
+    candidates = pairs.where(similar.possible() & is_later).select(*_LINE, other, sizes)
     union = F.size(F.array_distinct(_words(F.concat_ws(" ", "line", "other_line"))))
-    verdicts = (
-        pairs.where(similar.possible() & is_later)
-        .selectExpr(*_LINE, *_OTHER_LINE, "size + other_size AS sizes")
+    return (
+        spread(candidates, *_LINE)
         .distinct()
-        .join(_as_other(lines), _OTHER_LINE)
         .join(lines, _LINE)
+        # One line can be the partner of a whole family. With a key of its own this join gets a
+        # shuffle of its own, in which Spark splits such a key.
+        .join(_as_other(lines).select(other, "other_line"), "other")
         .groupBy(_LINE)
         .agg(F.bool_or(similar.reached(F.col("sizes") - union, F.col("sizes"))).alias("matched"))
+        .where("matched")
+        .select(_LINE)
     )
-    return _shared(spread(verdicts.where("matched").select(_LINE), "doc_id"))
 
 
 def _line_bits(lines: DataFrame) -> DataFrame:
