@@ -19,7 +19,7 @@ from tillroll.cluster.scratch import stage
 from tillroll.functions.nulls import present
 from tillroll.llm.runtime import workspace
 from tillroll.operators.combine import stacked
-from tillroll.operators.joins import HotKeys, lookup, spread
+from tillroll.operators.joins import HotKeys, lookup, shuffle_partitions, spread
 
 _LINE = ["doc_id", "line_no"]
 _SUMMARY = ["size", "bitmap", "half_bitmap"]
@@ -133,8 +133,12 @@ def _summarised(lines: DataFrame, similar: _Threshold, n_buckets: int) -> DataFr
 
 def _rarity_levels(lines: DataFrame, n_buckets: int) -> DataFrame:
     """One array with a byte per bucket of words, which grows with the lines that they are in."""
-    words = lines.select(F.explode_outer("hashes").alias("id"))
-    words = words.union(lines.sparkSession.range(n_buckets, numPartitions=1))
+    spark = lines.sparkSession
+    # Every task reports most of the buckets, so fewer and longer tasks shuffle less.
+    n_tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(lines) // 8)
+    every_bucket = spark.range(n_buckets, numPartitions=1).select(F.array("id"))
+    hashes = lines.select("hashes").union(every_bucket).coalesce(n_tasks)
+    words = hashes.select(F.explode_outer("hashes").alias("id"))
     counts = words.groupBy(F.col("id").bitwiseAND(n_buckets - 1).alias("bucket")).count()
     entries = F.sort_array(F.collect_list(F.col("bucket") * 128 + F.floor(2 * F.log2("count"))))
     return counts.agg(F.transform(entries, lambda entry: (entry % 128).cast("tinyint")))
