@@ -150,9 +150,10 @@ def _postings_with_partners(sets: DataFrame, similar: _Threshold) -> DataFrame:
     marked = HotKeys(postings, "token").with_lanes(postings, "token")
     # A hot token's postings are all kept, so that no task has to search them.
     crowded, usual = (marked.where(test).drop("_lanes") for test in ("_lanes > 1", "_lanes = 1"))
-    usual = _shared(spread(usual, "token"))
     # Against a line at least as long, about half of the prefix is enough.
-    indexed = usual.where(similar.reached(F.expr("size - position"), 2 * F.col("size")))
+    is_indexed = similar.reached(F.expr("size - position"), 2 * F.col("size"))
+    indexed, rest = (spread(usual.where(test), "token") for test in (is_indexed, ~is_indexed))
+    probes, indexed = _shared(indexed.union(rest)), _shared(indexed)
 
     def with_partner(rows: DataFrame, others: DataFrame, lengths: str) -> DataFrame:
         others = _as_other(others).withColumnRenamed("token", "other_token")
@@ -160,7 +161,7 @@ def _postings_with_partners(sets: DataFrame, similar: _Threshold) -> DataFrame:
         tests = [F.expr("token = other_token"), similar.possible(), F.expr(lengths), another_line]
         return rows.join(others, tests, "left_semi")
 
-    longer = with_partner(usual, indexed.hint("merge"), "size >= other_size")
+    longer = with_partner(probes, indexed.hint("merge"), "size >= other_size")
     longer = _shared(spread(longer, *_LINE))
     shorter = with_partner(indexed, longer.hint("shuffle_hash"), "size <= other_size")
     return stacked([longer, shorter, crowded]).distinct()
