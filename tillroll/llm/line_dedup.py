@@ -23,7 +23,6 @@ from tillroll.operators.joins import HotKeys, lookup, shuffle_partitions, spread
 
 _LINE = ["doc_id", "line_no"]
 _SUMMARY = ["size", "bitmap", "half_bitmap"]
-_SPACING = " \t\r"
 
 
 @dataclass(frozen=True)
@@ -240,9 +239,9 @@ def _rebuilt(rows: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def _plain(text: Column) -> Column:
-    for space in _SPACING.strip(" "):
-        text = F.replace(text, F.lit(space), F.lit(" "))
-    return F.lower(text)
+    spaced = F.replace(F.replace(text, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    # Searching is several times faster than a replacement that finds nothing.
+    return F.lower(F.when(text.contains("\t") | text.contains("\r"), spaced).otherwise(text))
 
 
 def _words(line: Column) -> Column:
@@ -250,7 +249,7 @@ def _words(line: Column) -> Column:
 
 
 def _is_blank(line: Column) -> Column:
-    return line.rlike(rf"\A[{_SPACING}]*\z")
+    return line.rlike(r"\A[ \t\r]*\z")
 
 
 def _bitmap(bit: str) -> Column:
