@@ -132,10 +132,9 @@ def _summarised(lines: DataFrame, similar: _Threshold, n_buckets: int) -> DataFr
 
 def _rarity_levels(lines: DataFrame, n_buckets: int) -> DataFrame:
     """One array with a byte per bucket of words, which grows with the lines that they are in."""
-    spark = lines.sparkSession
     # Every task reports most of the buckets, so fewer and longer tasks shuffle less.
-    n_tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(lines) // 8)
-    every_bucket = spark.range(n_buckets, numPartitions=1).select(F.array("id"))
+    n_tasks = max(1, shuffle_partitions(lines) // 4)
+    every_bucket = lines.sparkSession.range(n_buckets, numPartitions=1).select(F.array("id"))
     hashes = lines.select("hashes").union(every_bucket).coalesce(n_tasks)
     words = hashes.select(F.explode_outer("hashes").alias("id"))
     counts = words.groupBy(F.col("id").bitwiseAND(n_buckets - 1).alias("bucket")).count()
