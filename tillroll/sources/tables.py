@@ -25,6 +25,8 @@ _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
 # Changes are folded into a new snapshot once they are this large beside the last one.
 _COMPACT_AT = 0.25
+# A page is the least that a filter can skip.
+_SHORT_PAGES = {"parquet.page.row.count.limit": 4096}
 
 
 class _Commit(NamedTuple):
@@ -162,8 +164,10 @@ class VersionedTable:
     def _commit(self, rows: DataFrame, version: int, kind: str) -> _Commit:
         folder = f"{version:09d}-{kind}-{uuid.uuid4().hex}"
         partition_by = self._partition_by if kind == _SNAPSHOT else []
-        rows = rows.orderBy(self._sort_by) if self._sort_by else rows
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by or None)
+        writer = rows.write
+        if self._sort_by:
+            writer = rows.orderBy(self._sort_by).write.options(**_SHORT_PAGES)
+        writer.parquet(f"{self.path}/{folder}", partitionBy=partition_by or None)
         (self.path / f"_commits/{folder}").write_text("")
         return _Commit(version, kind, folder)
 
