@@ -77,6 +77,12 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def lose_shuffle_output(session: SparkSession) -> None:
+    """Make Spark forget all shuffle files, as it does when their executor is lost."""
+    env = session._jsc.sc().env()
+    env.mapOutputTracker().removeOutputsOnHost(env.blockManager().blockManagerId().host())
+
+
 @contextlib.contextmanager
 def recorded_writes() -> Iterator[list[SimpleNamespace]]:
     """The ``plan`` and ``n_rows`` of every step that is staged or stored meanwhile."""

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, tuples
+from tests.support import frame, lose_shuffle_output, tuples
 from tillroll.operators.joins import HotKeys, lookup
 from tillroll.operators.ordered import running_by_key, running_totals, value_runs
 from tillroll.operators.pruning import near_keys
@@ -20,10 +20,6 @@ def skewed_rows(session):
     return session.range(0, 60_000, 1, 4).selectExpr("id", key)
 
 
-def executor_host(session):
-    return session._jsc.sc().env().blockManager().blockManagerId().host()
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(strained, how):
     rows = skewed_rows(strained)
@@ -127,7 +123,7 @@ def test_lanes_and_slices_give_the_same_rows_after_shuffle_output_is_lost(strain
     numbered = running_totals(joined, ["key", "id"], {"rows": F.lit(1)})
     for rows in (joined.withColumn("task", F.spark_partition_id()), numbered):
         before = Counter(tuples(rows))
-        strained._jsc.sc().env().mapOutputTracker().removeOutputsOnHost(executor_host(strained))
+        lose_shuffle_output(strained)
         assert Counter(tuples(rows)) == before
 
 
