@@ -7,7 +7,7 @@ from fractions import Fraction
 import pytest
 
 from tests.llm.corpora import bag, by_sql, document_table, documents, edited, odd_documents, words
-from tests.support import plan_of, recorded_writes, tuples
+from tests.support import lose_shuffle_output, plan_of, recorded_writes, tuples
 from tillroll.llm.line_dedup import remove_repeated_lines
 from tillroll.llm.queries import deduplicated_lines
 
@@ -29,7 +29,10 @@ def by_brute_force(rows: list[tuple], threshold: Fraction) -> dict[int, str]:
 
 def test_the_lines_of_the_sample_are_those_that_all_pairs_leave(spark, data_dir):
     corpus = str(data_dir / "sf0.001")
-    assert bag(deduplicated_lines(spark, corpus)) == by_sql("deduplicated_lines", corpus)
+    cleaned, expected = deduplicated_lines(spark, corpus), by_sql("deduplicated_lines", corpus)
+    assert bag(cleaned) == expected
+    lose_shuffle_output(spark)
+    assert bag(cleaned) == expected
 
 
 @pytest.mark.parametrize(("threshold", "rarity_bits"), [(Fraction(4, 5), 12), (Fraction(1, 2), 1)])
@@ -65,6 +68,13 @@ def test_odd_rows_and_other_columns(strained):
     assert set(tuples(cleaned.select(*clashing[:-1]))) == {("clash",) * 5}
 
 
+def test_the_documents_are_shuffled_once_for_both_verifying_and_rebuilding(strained, sample):
+    cleaned = deduplicated_lines(strained, sample)
+    cleaned.collect()
+    executed = plan_of(cleaned).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[doc_id#\w+,text#", executed)) == 1
+
+
 def test_no_documents_give_no_rows(spark):
     assert tuples(remove_repeated_lines(documents(spark, []), rarity_bits=4)) == []
 

@@ -84,6 +84,7 @@ def remove_repeated_lines(
     rows = _shared(spread(docs.select("doc_id", F.array(F.struct("*")).alias("row")), "doc_id"))
     rows = rows.withColumn("row", F.element_at("row", 1))
     matched = _matched(postings, _fetch_lines(rows, postings), similar)
+    # Every matched line is among the originals, so a second flip of its bit clears it.
     kept = (
         spread(stacked([originals, _line_bits(matched)]), "doc_id")
         .groupBy("doc_id", "block")
