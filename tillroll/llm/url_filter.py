@@ -86,6 +86,7 @@ def judge_urls(
     ``rules`` maps a host and a path, such as ``example.com/shop/``, to ``allow`` or ``block``. A
     rule fits its host and all subdomains where the path starts with the rule's. The longest rule
     decides, and of equally long ones that with the longer host. Without a rule the score decides.
+    Rules are compiled into the plan, so they suit a hand-kept list. Long lists are for training.
 
     A null or malformed URL has an empty host and path, fits no rule and is scored as it is. Every
     row is judged, also if its id is null or repeated.
