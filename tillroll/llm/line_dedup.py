@@ -167,6 +167,7 @@ def _postings_with_partners(sets: DataFrame, similar: _Threshold) -> DataFrame:
 
 
 def _fetch_lines(rows: DataFrame, postings: DataFrame) -> DataFrame:
+    """The text of each ``line`` that has a posting."""
     wanted = postings.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
     lines = (
         rows.join(wanted.hint("shuffle_hash"), "doc_id")
@@ -180,8 +181,8 @@ def _fetch_lines(rows: DataFrame, postings: DataFrame) -> DataFrame:
 def _matched(postings: DataFrame, lines: DataFrame, similar: _Threshold) -> DataFrame:
     """Each line that is similar to an earlier one, once."""
     hot = HotKeys(postings, "token")
-    details = [F.min_by(name, "doc_id").alias(name) for name in [*_LINE, *_SUMMARY, "position"]]
-    earliest = _as_other(postings.groupBy("token").agg(*details))
+    first = F.min(F.struct(*_LINE, *_SUMMARY, "position")).alias("first")
+    earliest = _as_other(postings.groupBy("token").agg(first).select("token", "first.*"))
     settled = _verified(lookup(postings, earliest, "token", hot=hot), lines, similar)
     unsettled = postings.join(settled, _LINE, "left_anti")
     rest = _verified(lookup(_as_other(postings), unsettled, "token", hot=hot), lines, similar)
