@@ -163,7 +163,7 @@ def _postings_with_partners(sets: DataFrame, similar: _Threshold) -> DataFrame:
     longer = with_partner(probes, indexed.hint("merge"), "size >= other_size")
     longer = _shared(spread(longer, *_LINE))
     shorter = with_partner(indexed, longer.hint("shuffle_hash"), "size <= other_size")
-    return stacked([longer, shorter, crowded]).distinct()
+    return stacked([longer, shorter]).repartition("token").distinct().unionByName(crowded)
 
 
 def _fetch_lines(rows: DataFrame, postings: DataFrame) -> DataFrame:
