@@ -132,6 +132,7 @@ def _encode_shard(
             "ids": ids.to_arrow(),
         }
         written += len(ended)
+        pa.default_memory_pool().release_unused()
 
 
 def _tokens(spark: SparkSession, folder: str) -> DataFrame:
