@@ -83,6 +83,12 @@ def lose_shuffle_output(session: SparkSession) -> None:
     env.mapOutputTracker().removeOutputsOnHost(env.blockManager().blockManagerId().host())
 
 
+def lose_cached_blocks(session: SparkSession) -> None:
+    """Drop the cached partitions of every frame, as the loss of their executor does."""
+    for rdd_id in session._jsc.getPersistentRDDs():
+        session._jsc.sc().env().blockManager().master().removeRdd(rdd_id, True)
+
+
 @contextlib.contextmanager
 def recorded_writes() -> Iterator[list[SimpleNamespace]]:
     """The ``plan`` and ``n_rows`` of every step that is staged or stored meanwhile."""

@@ -7,8 +7,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, lose_shuffle_output, tuples
-from tillroll.operators.joins import HotKeys, lookup
+from tests.support import frame, lose_cached_blocks, lose_shuffle_output, plan_of, tuples
+from tillroll.operators.joins import HotKeys, lookup, repeated_lookup
 from tillroll.operators.ordered import running_by_key, running_totals, value_runs
 from tillroll.operators.pruning import near_keys
 from tillroll.operators.series import fill_gaps
@@ -36,6 +36,25 @@ def test_a_salted_lookup_spreads_a_hot_key_over_the_partitions(strained):
     assert max(sizes) < sum(sizes) / 2
 
 
+def test_a_repeated_lookup_moves_only_its_tables_and_survives_lost_data(strained):
+    rows = skewed_rows(strained)
+    tables = [strained.range(0, 1000, step).selectExpr("id AS key", "-id AS x") for step in (1, 7)]
+    with repeated_lookup(rows, "key") as join:
+        for table in tables:
+            joined = join(table)
+            assert Counter(joined.collect()) == Counter(rows.join(table, "key").collect())
+            above_the_rows, cached, _ = plan_of(joined).partition("InMemoryTableScan")
+            assert cached and "Exchange" not in above_the_rows
+
+        sizes = dict(tuples(join(tables[0]).groupBy(F.spark_partition_id()).count())).values()
+        assert max(sizes) < sum(sizes) / 2
+
+        lose_cached_blocks(strained)
+        lose_shuffle_output(strained)
+        assert Counter(tuples(join(table))) == Counter(tuples(rows.join(table, "key")))
+    assert "InMemoryTableScan" not in plan_of(joined.select("id"))
+
+
 def test_every_hot_key_is_split_however_many_there_are(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "3000")

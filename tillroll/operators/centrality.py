@@ -1,6 +1,8 @@
 """Measures of the graph in which every shared basket adds 1 to the link between two items."""
 
+import contextlib
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.cluster.scratch import stage, stage_all
 from tillroll.functions.nulls import present
 from tillroll.operators.combine import stacked
-from tillroll.operators.joins import HotKeys, lookup, spread
+from tillroll.operators.joins import lookup, repeated_lookup, spread
 from tillroll.operators.ordered import running_totals
 from tillroll.operators.pairs import inseparable_items
 from tillroll.operators.ranking import top_k_per_group
@@ -130,26 +132,26 @@ def pagerank(graph: BasketGraph, damping: float = 0.85, tolerance: float = 9e-4)
     ]
     teleport = (1 - damping) / n_items
     allowed = tolerance * teleport
-    hot = {key: HotKeys(graph.members, key) for key in ("item", "basket")}
-    hot["other"] = HotKeys(graph.links, "other")
 
     state = (
         items.withColumn("rate", F.lit(1 / total_weight))
         .withColumn("residual", teleport - (1 - damping) * weight * rate)
         .withColumn("direction", residual / weight)
     )
-    for _ in range(_enough_steps(damping, allowed / math.sqrt(total_weight))):
-        state = stage(_with_inflow(state, graph, hot))
-        curvature, error, overlap, effect_size = state.agg(*products).first()
-        step = error / curvature if error else 0.0
-        next_error = error - 2 * step * overlap + step * step * effect_size
-        state = state.withColumns(
-            {"rate": rate + step * direction, "residual": residual - step * effect}
-        )
-        may_be_done = next_error <= n_items * allowed**2
-        if may_be_done and state.where(F.abs(residual) > allowed).isEmpty():
-            return state.select("item", (rate * weight).alias("score"))
-        state = state.withColumn("direction", residual / weight + next_error / error * direction)
+    with _inflows(graph) as with_inflow:
+        for _ in range(_enough_steps(damping, allowed / math.sqrt(total_weight))):
+            state = stage(with_inflow(state))
+            curvature, error, overlap, effect_size = state.agg(*products).first()
+            step = error / curvature if error else 0.0
+            next_error = error - 2 * step * overlap + step * step * effect_size
+            state = state.withColumns(
+                {"rate": rate + step * direction, "residual": residual - step * effect}
+            )
+            may_be_done = next_error <= n_items * allowed**2
+            if may_be_done and state.where(F.abs(residual) > allowed).isEmpty():
+                return state.select("item", (rate * weight).alias("score"))
+            momentum = next_error / error
+            state = state.withColumn("direction", residual / weight + momentum * direction)
     raise RuntimeError(f"a tolerance of {tolerance} is beyond floating-point precision")
 
 
@@ -159,23 +161,32 @@ def _enough_steps(damping: float, residual: float) -> int:
     return math.ceil(root_of_condition * math.log(4 * root_of_condition / residual))
 
 
-def _with_inflow(items: DataFrame, graph: BasketGraph, hot: dict[str, HotKeys]) -> DataFrame:
-    """Set ``inflow``, the weighted sum of ``direction`` over an item's neighbours.
+@contextlib.contextmanager
+def _inflows(graph: BasketGraph) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that sets ``inflow``, the weighted sum of ``direction`` over an item's neighbours.
 
-    A large basket gives each member its whole sum, from which the member's own part is taken.
+    A large basket gives each member its whole sum, from which the member's own part is taken. The
+    graph stays in place from one call to the next.
     """
-    directions = items.select("item", "direction")
-    by_link = lookup(graph.links, directions.toDF("other", "direction"), "other", hot=hot["other"])
-    sent = lookup(graph.members, directions, "item", hot=hot["item"])
-    pooled = sent.groupBy("basket").agg(F.sum("direction").alias("flow"))
-    by_basket = lookup(graph.members, pooled, "basket", hot=hot["basket"])
-    flows = (
-        stacked([by_link.selectExpr("item", "weight * direction AS flow"), by_basket])
-        .groupBy("item")
-        .agg(F.sum("flow").alias("flow"))
-    )
-    inflow = F.col("flow") - F.col("n_baskets") * F.col("direction")
-    return items.join(flows, "item").withColumn("inflow", inflow).drop("flow")
+
+    def with_inflow(items: DataFrame) -> DataFrame:
+        directions = items.select("item", "direction")
+        by_link = links_to(directions.toDF("other", "direction"))
+        pooled = baskets_of(directions).groupBy("basket").agg(F.sum("direction").alias("flow"))
+        flows = (
+            stacked([by_link.selectExpr("item", "weight * direction AS flow"), members_of(pooled)])
+            .groupBy("item")
+            .agg(F.sum("flow").alias("flow"))
+        )
+        inflow = F.col("flow") - F.col("n_baskets") * F.col("direction")
+        return items.join(flows, "item").withColumn("inflow", inflow).drop("flow")
+
+    with (
+        repeated_lookup(graph.links, "other") as links_to,
+        repeated_lookup(graph.members.select("item", "basket"), "item") as baskets_of,
+        repeated_lookup(graph.members.select("item", "basket"), "basket") as members_of,
+    ):
+        yield with_inflow
 
 
 def _merged(bits: DataFrame, *keys: str) -> DataFrame:

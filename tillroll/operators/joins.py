@@ -1,6 +1,9 @@
 """Many-to-one joins that stay balanced when one key holds a large part of the rows."""
 
+import contextlib
+import functools
 import threading
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -8,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Key = str | list[str]
+Lookup = Callable[[DataFrame], DataFrame]
 
 _SAMPLE_FRACTION = 0.01
 # Lanes land on partitions by hash, so each is kept well below a partition's fair share of rows.
@@ -79,18 +83,37 @@ def lookup(
         raise ValueError(f"a lookup cannot be a {how} join")
     if _has_small_inputs(table):
         return rows.join(table, key, how)
-    if rows.select(key).dtypes != table.select(key).dtypes:
-        raise TypeError(f"{key} must have the same type on both sides of a lookup")
+    _require_same_type(rows, table, key)
     hot = hot or HotKeys(rows, key)
     if hot.lanes(key) is None:
         return rows.join(table, key, how)
-    # The lane must not depend on row order, or a task that runs again would deal its rows anew.
-    other_columns = [name for name in rows.columns if name not in _names(key)]
-    salt = F.xxhash64(F.spark_partition_id(), *other_columns[:1])
-    every_lane = F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1))
-    dealt = hot.with_lanes(rows, key).withColumn("_lane", F.pmod(salt, "_lanes").cast("int"))
-    copied = hot.with_lanes(table, key).withColumn("_lane", every_lane).drop("_lanes")
-    return dealt.join(copied, [*_names(key), "_lane"], how).drop("_lane", "_lanes")
+    return _join_lanes(_dealt(rows, key, hot), table, key, hot, how)
+
+
+@contextlib.contextmanager
+def repeated_lookup(rows: DataFrame, key: Key) -> Iterator[Lookup]:
+    """An inner :func:`lookup` of the same ``rows`` in one table after another, for iterations.
+
+    The rows are shuffled at most once, and cached where they land until the ``with`` block ends, so
+    a join moves only its table. What a lost executor held is made again from ``rows``.
+    """
+    hot, lane = HotKeys(rows, key), [*_names(key), "_lane"]
+    cleanup = contextlib.ExitStack()
+
+    @functools.cache
+    def placed() -> DataFrame:
+        cached = spread(_dealt(rows, key, hot), *lane).sortWithinPartitions(lane).persist()
+        cleanup.callback(cached.unpersist)
+        return cached
+
+    def join(table: DataFrame) -> DataFrame:
+        if _has_small_inputs(table):
+            return rows.join(table, key)
+        _require_same_type(rows, table, key)
+        return _join_lanes(placed(), table, key, hot, "inner")
+
+    with cleanup:
+        yield join
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -111,6 +134,25 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _dealt(rows: DataFrame, key: Key, hot: HotKeys) -> DataFrame:
+    # The lane must not depend on row order, or a task that runs again would deal its rows anew.
+    other_columns = [name for name in rows.columns if name not in _names(key)]
+    salt = F.xxhash64(F.spark_partition_id(), *other_columns[:1])
+    lane = F.pmod(salt, "_lanes").cast("int")
+    return hot.with_lanes(rows, key).withColumn("_lane", lane).drop("_lanes")
+
+
+def _join_lanes(dealt: DataFrame, table: DataFrame, key: Key, hot: HotKeys, how: str) -> DataFrame:
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1))
+    copied = hot.with_lanes(table, key).withColumn("_lane", every_lane).drop("_lanes")
+    return dealt.join(copied, [*_names(key), "_lane"], how).drop("_lane")
+
+
+def _require_same_type(rows: DataFrame, table: DataFrame, key: Key) -> None:
+    if rows.select(key).dtypes != table.select(key).dtypes:
+        raise TypeError(f"{key} must have the same type on both sides of a lookup")
+
+
 def _has_small_inputs(table: DataFrame) -> bool:
     """Whether all that a table reads is within the broadcast threshold.
 
