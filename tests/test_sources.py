@@ -2,6 +2,7 @@
 
 import itertools
 import pathlib
+import threading
 from datetime import datetime
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tests.stores import write_table
 from tests.support import csv_records, frame, plain, tuples
 from tillroll import Store, StoreError
+from tillroll.cluster.files import ClusterPath
 from tillroll.cluster.scratch import _shared_folder, scratch_path, stage, temporary_stage
 from tillroll.jobs.load import dataset_load
 from tillroll.sources.csv_files import read_csv, write_csv
@@ -155,3 +157,21 @@ def test_a_new_store_sees_a_schema_that_changed_within_a_folder(spark, tmp_path)
         genres = pa.table({"genre_id": pa.array([1], kind), "genre_name": ["Pop"]})
         pq.write_table(genres, folder / "part.parquet")
         assert tuples(Store(spark, tmp_path).genres) == [(1, "Pop")]
+
+
+def test_part_files_are_renamed_side_by_side_and_others_left_alone(spark, tmp_path, monkeypatch):
+    for name in ("part-0.txt", "part-1.txt", "_SUCCESS"):
+        (tmp_path / name).write_text(name)
+    both_started, move = threading.Barrier(2, timeout=30), ClusterPath.move_to
+
+    def move_together(path: ClusterPath, target: ClusterPath) -> None:
+        both_started.wait()
+        move(path, target)
+
+    monkeypatch.setattr(ClusterPath, "move_to", move_together)
+    ClusterPath(spark, str(tmp_path)).rename_parts(".txt", ".csv")
+    assert {file.name: file.read_text() for file in tmp_path.iterdir()} == {
+        "part-0.csv": "part-0.txt",
+        "part-1.csv": "part-1.txt",
+        "_SUCCESS": "_SUCCESS",
+    }
