@@ -110,3 +110,21 @@ def test_foreign_and_damaged_archives(spark, tmp_path):
         "overlong": "a chunk is longer than its size",
         "unfinished": "a length is not a number",
     }
+
+
+def test_a_response_of_another_protocol_is_its_own_payload(spark, tmp_path):
+    def typed(first: bytes, block_type: bytes) -> bytes:
+        return first.replace(b"\r\n", b"\r\nContent-Type: %b\r\n" % block_type, 1)
+
+    # The DNS answer is made up for the test.
+    answer = b"20240101000000\na.example. 60 IN A 192.0.2.1\n"
+    first, *rest = segments("split", answer)
+    records = [
+        typed(record(answer, Type="response", Record_ID="dns"), b"text/dns"),
+        typed(record(MESSAGE, Type="response", Record_ID="page"), b"Application/HTTP"),
+        typed(first, b"text/dns"),
+        *rest,
+    ]
+    (tmp_path / "crawl.warc").write_bytes(b"".join(records))
+    rows = tuples(read_warc(spark, str(tmp_path)).select("record_id", "payload", "error"))
+    assert sorted(rows) == [("dns", answer, None), ("page", BODY, None), ("split", answer, None)]

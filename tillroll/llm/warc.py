@@ -33,6 +33,7 @@ _FIELDS = {
     "page_id": "Page-ID",
     "url": "WARC-Target-URI",
     "captured_at": "WARC-Date",
+    "block_type": "Content-Type",
     "stated_digest": "WARC-Payload-Digest",
     "original_record_id": "WARC-Refers-To",
 }
@@ -42,6 +43,7 @@ _SEGMENT_FIELDS = {
     "total_length": "WARC-Segment-Total-Length",
 }
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTTP = "application/http"
 _NOT_IN_A_URI = re.compile(r"[\x00-\x20\x7f]")
 _RECORDS_PER_BATCH = 256
 
@@ -86,6 +88,7 @@ def write_warc(pages: DataFrame, folder: str, layout: WarcLayout = WarcLayout())
             "page_id",
             "url",
             F.lit(f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}").alias("captured_at"),
+            F.lit(f"{_HTTP}; msgtype=response").alias("block_type"),
             F.concat(F.lit("sha1:"), "digest").alias("stated_digest"),
             _record_id("original").alias("original_record_id"),
             F.when(F.isnull("original"), F.col("payload")).alias("payload"),
@@ -102,11 +105,13 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """One row per record in the ``.warc`` and ``.warc.gz`` files at ``path``, segments joined.
 
     The columns are ``record_id``, ``record_type``, ``page_id``, ``url``, ``captured_at``,
-    ``stated_digest``, ``original_record_id``, ``payload`` and ``error``. A response's payload is
-    its HTTP body, a revisit has none, and that of any other record is its block. Missing fields are
-    null, and a segment stored twice counts once. Missing or conflicting segments, a wrong total
-    length and broken framing give a row with an ``error`` and no payload. So does a damaged file,
-    after the records that precede the damage.
+    ``block_type``, ``stated_digest``, ``original_record_id``, ``payload`` and ``error``. An HTTP
+    response's payload is its body, and a revisit has none. That of any other record, such as the
+    DNS responses that crawlers store, is its block.
+
+    Missing fields are null, and a segment stored twice counts once. Missing or conflicting
+    segments, a wrong total length and broken framing give a row with an ``error`` and no payload.
+    So does a damaged file, after the records that precede the damage.
     """
     files = spark.read.load(path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
     schema = ", ".join(f"{name} string" for name in [*_FIELDS, *_SEGMENT_FIELDS, "error"])
@@ -181,7 +186,6 @@ def _format(layout: WarcLayout, captures: pa.RecordBatch) -> Columns:
             capture["url"] = _NOT_IN_A_URI.sub(lambda m: f"%{ord(m[0]):02X}", capture["url"])
         fields = {field: capture[column] for column, field in _FIELDS.items()}
         fields["WARC-Profile"] = _REVISIT_PROFILE if capture["record_type"] == "revisit" else None
-        fields["Content-Type"] = "application/http; msgtype=response"
         block = warc_format.format_response(capture["payload"], layout.chunk_bytes)
         members += itertools.starmap(warc_format.format_record, _segments(fields, block, layout))
     # A member ends with the high byte of its length, which is 0 below 16 MiB. After any other the
@@ -235,7 +239,8 @@ def _with_body(record: dict) -> dict:
     """Replace a record's block by the payload that it carries."""
     if record.get("error") or record["record_type"] == "revisit":
         return record | {"payload": None}
-    if record["record_type"] != "response":
+    is_http = (record["block_type"] or _HTTP).lower().startswith(_HTTP)
+    if record["record_type"] != "response" or not is_http:
         return record
     try:
         return record | {"payload": warc_format.parse_response(record["payload"])}
