@@ -7,12 +7,22 @@ from fractions import Fraction
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import Window
 
 from tests.support import frame, tuples
-from tillroll.functions.money import cents, money, money_per, percent
+from tillroll.functions.money import cents, minus, money, money_per, percent
+from tillroll.operators.ordered import SLICE, totals_across_slices
+from tillroll.operators.series import growth_percent
 from tillroll.reports.top_sellers import top_tracks
 
 
+@pytest.fixture(scope="module")
+def lenient(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", "false")
+    return session
+
+
 def half_away_from_zero(value: Fraction) -> Decimal:
     hundredths = math.floor(abs(value) * 100 + Fraction(1, 2))
     return Decimal(hundredths if value >= 0 else -hundredths).scaleb(-2)
@@ -48,9 +58,22 @@ def test_a_zero_or_null_divisor_gives_null(spark):
 
 
 @pytest.mark.parametrize("quantities", [[10_000_000], [5_000_000, 5_000_000]])
-def test_an_amount_that_overflows_raises_without_ansi_mode(spark, store_of, quantities):
-    session = spark.newSession()
-    session.conf.set("spark.sql.ansi.enabled", "false")
+def test_an_amount_that_overflows_raises_without_ansi_mode(lenient, store_of, quantities):
     lines = [(i, 1, 1, "9999999999.99", quantity) for i, quantity in enumerate(quantities)]
     with pytest.raises(Exception, match="ARITHMETIC_OVERFLOW"):
-        top_tracks(session, store_of(tracks=[(1,)], invoice_lines=lines)).collect()
+        top_tracks(lenient, store_of(tracks=[(1,)], invoice_lines=lines)).collect()
+
+
+def test_a_change_that_overflows_raises_without_ansi_mode(lenient):
+    pairs = frame(lenient, [(5, 7), (None, 1), (1, None)], "a", "b")
+    assert tuples(pairs.select(minus("a", "b").alias("change"))) == [(-2,), (None,), (None,)]
+
+    months = frame(lenient, [(1, -(2**62)), (2, 2**62)], "month", "cents")
+    with pytest.raises(Exception, match="ARITHMETIC_OVERFLOW"):
+        months.select(growth_percent("cents", Window.orderBy("month"))).collect()
+
+
+def test_a_running_total_that_overflows_only_midway_raises_without_ansi_mode(lenient):
+    rows = frame(lenient, [(0, 1, 2**62), (1, 2, 2**62), (1, 3, -(2**62))], SLICE, "place", "cents")
+    with pytest.raises(Exception, match="ARITHMETIC_OVERFLOW"):
+        totals_across_slices(rows, ["place"], {"cents": rows["cents"]}).collect()

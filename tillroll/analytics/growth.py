@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import cents, exact, money, percent, revenue, summed, times
+from tillroll.functions.money import cents, exact, minus, money, percent, revenue, summed, times
 from tillroll.functions.nulls import present
 from tillroll.functions.periods import first_day, month_label, year_of
 from tillroll.operators.series import cumulative, fill_gaps, growth_percent
@@ -25,8 +25,8 @@ def yearly_revenue_bridge(spark: SparkSession, source: Source) -> DataFrame:
     parts = {
         "gained": F.when(before.isNull(), now),
         "lost": F.when(now.isNull(), -before),
-        "grown": F.when(now > before, now - before),
-        "shrunk": F.when(now < before, now - before),
+        "grown": F.when(now > before, minus(now, before)),
+        "shrunk": F.when(now < before, minus(now, before)),
     }
     return _bridge(years.select("customer_id", "year", "cents"), "customer_id", parts)
 
@@ -42,12 +42,12 @@ def price_volume_bridge(spark: SparkSession, source: Source) -> DataFrame:
     years = sales_by(lines.where(present("year")), "track_id", "year")
     units, units_before = F.col("units_sold"), F.col("units_sold_before")
     comparable = F.isnotnull("track_id") & (units > 0) & (units_before > 0)
-    change = F.zeroifnull("cents") - F.zeroifnull("cents_before")
+    change = minus(F.zeroifnull("cents"), F.zeroifnull("cents_before"))
     extra_cents = exact(units - units_before) * F.zeroifnull("cents_before")
     volume = F.call_function("div", extra_cents, F.nullifzero(units_before))
     parts = {
         "volume_effect": F.when(comparable, volume),
-        "price_effect": F.when(comparable, change - volume),
+        "price_effect": F.when(comparable, minus(change, volume)),
         "range_effect": F.when(comparable, 0).otherwise(change),
     }
     return _bridge(years, "track_id", parts)
@@ -106,9 +106,9 @@ def gross_to_net_revenue(spark: SparkSession, source: Source) -> DataFrame:
             "genre_id",
             "genre",
             money(listed).alias("list_revenue"),
-            money(listed - sales).alias("discounts"),
+            money(minus(listed, sales)).alias("discounts"),
             money(refunds).alias("refunds"),
-            money(sales - refunds).alias("revenue"),
+            money(minus(sales, refunds)).alias("revenue"),
             percent(refunds, sales).alias("refund_percent"),
         )
     )

@@ -2,8 +2,8 @@
 
 Plans carry amounts as whole cents in a ``bigint``. Integer sums are exact in any order, and Spark
 aggregates and shuffles them much faster than wide decimals. They reach 92 quadrillion in either
-direction; beyond that products and totals raise, with or without ANSI mode. Amounts become decimals
-again in the last projection of a report.
+direction; beyond that products, differences and totals raise, with or without ANSI mode. Amounts
+become decimals again in the last projection of a report.
 """
 
 from pyspark.sql import Column, WindowSpec
@@ -35,6 +35,16 @@ def times(amount: Column | str, count: Column | str) -> Column:
     return _checked(F.try_multiply(amount, count), F.isnotnull(amount) & F.isnotnull(count))
 
 
+def plus(amount: Column | str, other: Column | str) -> Column:
+    """A sum of two whole numbers that raises instead of wrapping around."""
+    return _checked(F.try_add(amount, other), F.isnotnull(amount) & F.isnotnull(other))
+
+
+def minus(amount: Column | str, other: Column | str) -> Column:
+    """A difference of whole numbers that raises instead of wrapping around."""
+    return _checked(F.try_subtract(amount, other), F.isnotnull(amount) & F.isnotnull(other))
+
+
 def summed(amount: Column | str, over: WindowSpec | None = None) -> Column:
     """A sum, of a group or over a window, that raises instead of wrapping around."""
     result, n_values = F.try_sum(amount), F.count(amount)

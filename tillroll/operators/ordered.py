@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.cluster.scratch import stage
-from tillroll.functions.money import summed
+from tillroll.functions.money import plus, summed
 from tillroll.functions.nulls import present
 from tillroll.operators.ranking import Order
 
@@ -57,7 +57,7 @@ def totals_across_slices(
         )
     )
     running = {
-        f"running_{name}": F.zeroifnull(f"running_{name}") + summed(amount, so_far_in_slice)
+        f"running_{name}": plus(F.zeroifnull(f"running_{name}"), summed(amount, so_far_in_slice))
         for name, amount in amounts.items()
     }
     return sliced.join(F.broadcast(carried), [*group, SLICE]).withColumns(running).drop(SLICE)

@@ -8,13 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import money_per, percent, summed
+from tillroll.functions.money import minus, money_per, percent, summed
 
 
 def growth_percent(amount: str, series: WindowSpec, rows_back: int = 1) -> Column:
     """The change from an earlier row in percent; null if there is none or it is zero."""
     previous = F.lag(amount, rows_back).over(series)
-    return percent(F.col(amount) - previous, previous)
+    return percent(minus(amount, previous), previous)
 
 
 def cumulative(amount: str, series: WindowSpec) -> Column:

@@ -8,7 +8,7 @@ run over one row per month or year.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import money, money_per, revenue, summed
+from tillroll.functions.money import minus, money, money_per, revenue, summed
 from tillroll.functions.periods import first_day, month_label, year_of
 from tillroll.operators.series import cumulative, growth_percent, trailing_mean
 from tillroll.plans.sales import month_totals, sums
@@ -31,7 +31,7 @@ def monthly_growth(spark: SparkSession, source: Source) -> DataFrame:
             "year_month",
             revenue(),
             money(previous).alias("previous_month_revenue"),
-            money(F.col("cents") - previous).alias("change_amount"),
+            money(minus("cents", previous)).alias("change_amount"),
             growth_percent("cents", series).alias("mom_growth_percent"),
         )
         .orderBy("year_month")
