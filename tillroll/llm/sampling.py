@@ -18,11 +18,13 @@ def sample_per_group(rows: DataFrame, group: str, key: str, size: int) -> DataFr
     chosen one stands for.
     """
     grouped = rows.where(present(group))
-    totals = stage(grouped.groupBy(group).agg(F.count("*").alias("weight")))
+    counts = F.count("*").alias("weight"), F.approx_count_distinct(key).alias("n_keys")
+    totals = stage(grouped.groupBy(group).agg(*counts))
     draw = F.pmod(F.xxhash64(key), F.lit(_DRAWS)) / _DRAWS
-    # Only rows that can be among the first are shuffled, however large their group is.
-    likely = draw * F.col("weight") < size + 10 * size**0.5
-    drawn = lookup(grouped, totals, group).where(likely).distinct()
+    # Only rows that can be among the first are shuffled, however large their group is. Copies share
+    # one draw, so that goes by the different keys, with room for the error in their count.
+    likely = draw * F.col("n_keys") < 1.3 * size + 10 * size**0.5
+    drawn = lookup(grouped, totals, group).where(likely).drop("n_keys").distinct()
     weight = F.greatest(F.col("weight") / size, F.lit(1.0))
     return top_k_per_group(drawn, [group], size, [draw, key]).withColumn("weight", weight)
 
