@@ -96,3 +96,18 @@ def test_a_sample_is_bounded_weighted_and_the_same_for_any_partitions(strained):
     few, many = (sorted(tuples(sample)) for sample in samples)
     assert few == many
     assert [(label, weight) for label, _, weight in few] == [(0, 1.0)] * 30 + [(2, 49.4)] * 100
+
+
+def test_a_rare_suffix_does_not_give_its_own_label_away(spark):
+    # The URLs are made up. Deep ones are blocked, but every tenth label is wrong.
+    deep = "id % 2 = 0"
+    path = f"IF({deep}, 'a/b/c/', '') || 'page.' || lpad(id, 4, '0')"
+    rows = spark.range(1200).selectExpr(
+        "id",
+        f"'https://site.example/' || {path} AS url",
+        f"{deep} AS deep",
+        f"({deep}) != (pmod(hash(id), 10) = 0) AS blocked",
+    )
+    model = train_url_model(rows.where("id < 1000"), n_trees=3, depth=2)
+    unseen = model.with_score(rows.where("id >= 1000"))
+    assert unseen.where("(score > 0.5) = deep").count() >= 190

@@ -19,6 +19,7 @@ ALLOW, BLOCK = "allow", "block"
 
 # A suffix's rate of blocking counts for half once it has been seen on this many URLs.
 _SUFFIX_PRIOR_URLS = 20
+_FOLDS = 5
 
 
 @dataclass(frozen=True)
@@ -29,13 +30,18 @@ class UrlModel:
     suffix_statistics: Mapping[str, DataFrame]
     trees: GBTClassificationModel | None = None
 
-    def with_features(self, rows: DataFrame) -> DataFrame:
-        """Add the ``features`` of each ``url``: its spelling, and how its suffixes have fared."""
+    def with_features(self, rows: DataFrame, training: bool = False) -> DataFrame:
+        """Add the ``features`` of each ``url``: its spelling, and how its suffixes have fared.
+
+        In training a URL sees only the other folds, or a rare suffix would give its label away.
+        """
+        left_out = _fold() if training else _FOLDS
         described = rows.withColumns(urls.suffixes("url"))
         values = list(urls.lexical_features("url").values())
         for suffix, statistics in self.suffix_statistics.items():
             described = lookup(described, statistics, suffix, "left")
-            seen, blocked = F.zeroifnull(f"{suffix}_urls"), F.zeroifnull(f"{suffix}_blocked")
+            seen = F.zeroifnull(F.get(f"{suffix}_urls", left_out))
+            blocked = F.zeroifnull(F.get(f"{suffix}_blocked", left_out))
             rate = (blocked + _SUFFIX_PRIOR_URLS * self.base_rate) / (seen + _SUFFIX_PRIOR_URLS)
             values += [F.log1p(seen), rate]
         return described.select(*rows.columns, array_to_vector(F.array(*values)).alias("features"))
@@ -62,7 +68,8 @@ def train_url_model(
         statistics = {
             name: stage(
                 examples.groupBy(suffix.alias(name)).agg(
-                    F.count("*").alias(f"{name}_urls"), F.sum("label").alias(f"{name}_blocked")
+                    _counts_outside_folds(F.lit(True)).alias(f"{name}_urls"),
+                    _counts_outside_folds(F.col("label") == 1).alias(f"{name}_blocked"),
                 )
             )
             for name, suffix in urls.suffixes("url").items()
@@ -70,7 +77,8 @@ def train_url_model(
         model = UrlModel(examples.agg(F.avg("label")).first()[0] or 0.0, statistics)
         if model.base_rate in (0, 1):
             return model
-        sample = model.with_features(sample_per_group(examples, "label", "url", urls_per_label))
+        chosen = sample_per_group(examples, "label", "url", urls_per_label)
+        sample = model.with_features(chosen, training=True)
         booster = GBTClassifier(
             maxIter=n_trees, maxDepth=depth, stepSize=0.3, weightCol="weight", seed=0
         )
@@ -104,6 +112,15 @@ def judge_urls(
     )
 
 
+def _fold() -> Column:
+    return F.pmod(F.hash("url"), F.lit(_FOLDS))
+
+
+def _counts_outside_folds(counted: Column) -> Column:
+    """A group's count with each fold left out in turn, and last with none left out."""
+    return F.array(*[F.count_if(counted & (_fold() != fold)) for fold in range(_FOLDS + 1)])
+
+
 def _longest_rule(rules: Mapping[str, str]) -> Column:
     fitting = []
     for rule in sorted(rules, key=lambda rule: (len(rule), rule.index("/")), reverse=True):
