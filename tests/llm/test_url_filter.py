@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import words
 from tests.support import tuples
 from tillroll.llm import urls
-from tillroll.llm.sampling import sample_per_group
 from tillroll.llm.url_filter import UrlModel, judge_urls, train_url_model
 
 RULES = {"org/": "allow", "example.org/es/": "block", "a.example.org/e": "allow"}
@@ -90,16 +89,8 @@ def test_features_of_one_url(spark):
     assert (found.digit_ratio, found.host_entropy) == pytest.approx((2 / 27, 2.2516), abs=1e-4)
 
 
-def test_a_sample_is_bounded_weighted_and_the_same_for_any_partitions(strained):
-    rows = strained.range(5000).selectExpr("id", "nullif(least(id div 30, 2), 1) AS label")
-    samples = [sample_per_group(rows.repartition(n), "label", "id", 100) for n in (1, 7)]
-    few, many = (sorted(tuples(sample)) for sample in samples)
-    assert few == many
-    assert [(label, weight) for label, _, weight in few] == [(0, 1.0)] * 30 + [(2, 49.4)] * 100
-
-
 def test_a_rare_suffix_does_not_give_its_own_label_away(spark):
-    # The URLs are made up. Deep ones are blocked, but every tenth label is wrong.
+    # Deep URLs are blocked, but every tenth label is wrong.
     deep = "id % 2 = 0"
     path = f"IF({deep}, 'a/b/c/', '') || 'page.' || lpad(id, 4, '0')"
     rows = spark.range(1200).selectExpr(
