@@ -7,7 +7,7 @@ from tillroll.cluster.scratch import stage, stage_all
 from tillroll.functions.nulls import present
 from tillroll.functions.periods import day_of
 from tillroll.operators.combine import stacked
-from tillroll.operators.joins import HotKeys, lookup, spread
+from tillroll.operators.joins import HotKeys, grouped_in_portions, lookup, shuffle_partitions
 from tillroll.operators.ordered import running_totals
 from tillroll.operators.ranking import top_k_per_group
 from tillroll.plans.catalog import with_artist, with_track
@@ -19,8 +19,7 @@ from tillroll.sources.store import Source, Store
 _SHELF_WEIGHTS = {"store": 0.3, "genre": 0.6, "artist": 0.1}
 _PRIOR_PURCHASES = 3
 _NEW_PER_ARTIST = 3
-_HEAD_TRACKS = 256
-_POSITIONS_PER_PART = 10_000
+_SECTION_TRACKS = 256
 _SHELF = ["kind", "shelf_id"]
 
 
@@ -37,7 +36,8 @@ def track_recommendations(
     Nothing in the last ``holdout_days`` is learned from, and ``bought_later`` tells whether the
     customer bought the track then. Pass 0 to learn from everything.
     """
-    purchases = _purchases(Store.of(spark, source))
+    store = Store.of(spark, source)
+    purchases = _purchases(store)
     cutoff = F.lit(purchases.agg(F.max("last_day") - holdout_days).first()[0]).cast("date")
     owned = purchases.where(F.col("first_day") <= cutoff)
     outcomes = purchases.select(
@@ -45,13 +45,15 @@ def track_recommendations(
     )
     # Here ``bought_later`` is false for a track already owned, and null for one never bought.
     offers = (
-        stacked([_proposals(owned, n), outcomes])
-        .groupBy("customer_id", "track_id")
+        _proposals(store, owned, outcomes, n)
+        .groupBy("customer_id", "lane", "track_id")
         .agg(F.sum("score").alias("score"), F.max("bought_later").alias("bought_later"))
         .where(F.col("score").isNotNull() & F.ifnull("bought_later", F.lit(True)))
     )
+    best_first = [F.desc("score"), "track_id"]
+    finalists = top_k_per_group(offers, ["customer_id", "lane"], n, best_first)
     return (
-        top_k_per_group(offers, ["customer_id"], n, [F.desc("score"), "track_id"], "rec_rank")
+        top_k_per_group(finalists, ["customer_id"], n, best_first, "rec_rank")
         .select("customer_id", "rec_rank", "track_id", "bought_later")
         .fillna({"bought_later": False})
     )
@@ -70,66 +72,92 @@ def _purchases(store: Store) -> DataFrame:
     return stage(with_track(store, bought, shelved))
 
 
-def _proposals(owned: DataFrame, n: int) -> DataFrame:
-    """Scored tracks from the front of each customer's shelves.
+def _proposals(store: Store, owned: DataFrame, outcomes: DataFrame, n: int) -> DataFrame:
+    """Scored tracks from the front of each customer's shelves, together with their ``outcomes``.
 
-    The store's and a genre's shelf are read ``n`` tracks further than the customer owns of them,
-    so even someone who has bought nearly everything gets ``n`` new tracks while there are any.
+    The rows come partitioned by customer and ``lane``. The tracks of a very busy customer, such as
+    a guest account, are dealt over several lanes. All others have one.
     """
+    busy = HotKeys(owned, "customer_id")
+    tastes = grouped_in_portions(owned, "customer_id", store.portions(), _tastes, busy)
+    sections, tastes = stage_all(_sections(owned), tastes)
+    last_section = F.floor((_depth(n) - 1) / _SECTION_TRACKS)
+    reads = tastes.withColumn("section", F.explode(F.sequence(F.lit(0), last_section)))
+    is_head = (F.col("kind") != "artist") & (F.col("section") == 0)
+    further = lookup(
+        reads.where(~is_head), sections, [*_SHELF, "section"], portions=store.portions()
+    )
+    found = _offered(further, n).selectExpr("customer_id", "offer.track_id", "offer_score AS score")
+
+    # Nearly everyone reads the same few heads. They make a small table, which Spark broadcasts, so
+    # a read of one crosses the network as one row and only then turns into tracks.
+    heads = stage(sections.where(is_head))
+    tracks, head_reads = (
+        busy.with_lanes(rows, "customer_id").withColumnRenamed("_lanes", "n_lanes")
+        for rows in (stacked([found, outcomes]), reads.where(is_head).drop("section"))
+    )
+    lane = F.pmod(F.xxhash64("track_id"), "n_lanes").cast("int")
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1))
+    n_tasks = store.portions(growth=len(_SHELF_WEIGHTS)) or shuffle_partitions(owned)
+    dealt = stacked([tracks.withColumn("lane", lane), head_reads.withColumn("lane", every_lane)])
+    dealt = dealt.repartition(n_tasks, "customer_id", "lane")
+    return (
+        _offered(lookup(dealt, heads, _SHELF, "left"), n)
+        .withColumn("track_id", F.coalesce("offer.track_id", "track_id"))
+        .withColumn("score", F.coalesce("offer_score", "score"))
+        .where(F.col("lane") == lane)
+        .select("customer_id", "lane", "track_id", "score", "bought_later")
+    )
+
+
+def _picks(owned: DataFrame) -> DataFrame:
     shelves = F.expr(
         "stack(3, 'store', 0L, 'genre', genre_id, 'artist', artist_id) AS (kind, shelf_id)"
     )
-    picks = owned.select("customer_id", "track_id", shelves).where(present("shelf_id"))
-    # All shelves are laid end to end, each with its most bought track first.
+    return owned.select("customer_id", "track_id", shelves).where(present("shelf_id"))
+
+
+def _tastes(owned: DataFrame) -> DataFrame:
+    return _picks(owned).groupBy("customer_id", *_SHELF).agg(F.count("*").alias("n_owned"))
+
+
+def _sections(owned: DataFrame) -> DataFrame:
+    """Each shelf's ``tracks``, the most bought first, cut into rows of bounded length."""
     stock = stage(
         running_totals(
-            picks.groupBy(*_SHELF, "track_id").agg(F.count("*").alias("buyers")),
+            _picks(owned).groupBy(*_SHELF, "track_id").agg(F.count("*").alias("buyers")),
             [*_SHELF, F.desc("buyers"), "track_id"],
             {"tracks": F.lit(1)},
         ).select(*_SHELF, "track_id", "buyers", F.col("running_tracks").alias("position"))
     )
     extents = stock.groupBy(*_SHELF).agg(
-        F.min("position").alias("front"),
-        F.max("position").alias("back"),
-        F.sum("buyers").alias("shelf_buyers"),
-    )
-    tastes = picks.groupBy("customer_id", *_SHELF).agg(F.count("*").alias("n_owned"))
-    extents, tastes = stage_all(extents, tastes)
-    depth = F.col("n_owned") + F.when(F.col("kind") == "artist", _NEW_PER_ARTIST).otherwise(n)
-    last = F.least(F.col("front") + depth - 1, "back")
-    # A long read, such as a guest account's, is cut into parts that go to different tasks.
-    reads = (
-        lookup(tastes, extents, _SHELF)
-        .withColumn("part", F.explode(F.sequence("front", last, F.lit(_POSITIONS_PER_PART))))
-        .select(
-            "customer_id",
-            (_affinity() / F.col("shelf_buyers")).alias("per_buyer"),
-            "part",
-            F.least(F.col("part") + (_POSITIONS_PER_PART - 1), last).alias("part_end"),
-            _at_the_head(last).alias("is_short"),
-        )
+        F.min("position").alias("front"), F.sum("buyers").alias("shelf_buyers")
     )
-    # Nearly everyone reads the same few heads. They make a small table, which Spark broadcasts.
-    offered = ["position", "track_id", "buyers"]
-    heads = lookup(stock, extents, _SHELF).where(_at_the_head(F.col("position"))).select(offered)
-    reads, heads = stage_all(reads, heads)
-
-    def visits(some_reads: DataFrame) -> DataFrame:
-        return some_reads.withColumn("position", F.explode(F.sequence("part", "part_end")))
-
-    short, long = reads.where("is_short"), reads.where("NOT is_short")
-    long_visits = visits(spread(long, "customer_id", "part"))
-    hot = HotKeys(visits(long), "position")
-    proposed = lookup(visits(short), heads, "position").unionByName(
-        lookup(long_visits, stock.select(offered), "position", hot=hot)
+    place = F.col("position") - F.col("front")
+    tracks = F.collect_list(F.struct(place.alias("place"), "track_id", "buyers"))
+    return (
+        lookup(stock, stage(extents), _SHELF)
+        .groupBy(*_SHELF, "shelf_buyers", F.floor(place / _SECTION_TRACKS).alias("section"))
+        .agg(F.sort_array(tracks).alias("tracks"))
     )
+
+
+def _offered(reads: DataFrame, n: int) -> DataFrame:
+    """A row for each ``offer`` that a read reaches in its section. Other rows pass through."""
+    length = (_depth(n) - F.col("section") * _SECTION_TRACKS).cast("int")
+    offers = reads.withColumn("offer", F.explode_outer(F.slice("tracks", 1, length)))
     # Whole-number scores add up to the same in any order, which keeps ties and ranks repeatable.
-    score = (F.col("per_buyer") * F.col("buyers") * 1e9).cast("bigint")
-    return proposed.select("customer_id", "track_id", score.alias("score"))
+    score = _affinity() / F.col("shelf_buyers") * F.col("offer.buyers") * 1e9
+    return offers.withColumn("offer_score", score.cast("bigint"))
+
 
+def _depth(n: int) -> Column:
+    """How many tracks of a shelf a customer is shown.
 
-def _at_the_head(position: Column) -> Column:
-    return (F.col("kind") != "artist") & (position < F.col("front") + _HEAD_TRACKS)
+    The store's and a genre's shelf are read ``n`` tracks further than the customer owns of them,
+    so even someone who has bought nearly everything gets ``n`` new tracks while there are any.
+    """
+    return F.col("n_owned") + F.when(F.col("kind") == "artist", _NEW_PER_ARTIST).otherwise(n)
 
 
 def _affinity() -> Column:

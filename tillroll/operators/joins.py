@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.portions import in_portions, input_sizes
+
 Key = str | list[str]
 Lookup = Callable[[DataFrame], DataFrame]
 
@@ -70,14 +72,19 @@ class HotKeys:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: Key, how: str = "inner", hot: HotKeys | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: Key,
+    how: str = "inner",
+    hot: HotKeys | None = None,
+    portions: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most a few rows per ``key``.
 
     A table made of small inputs is left to Spark, which broadcasts it if its size allows. Otherwise
     the rows of each hot key, null included, are dealt over several lanes and the key's table row is
     copied to each. Pass ``hot`` to sample something cheaper than ``rows``, or to sample once for
-    several joins.
+    several joins. ``portions`` is the number of tasks for a join that shuffles.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
@@ -86,8 +93,35 @@ def lookup(
     _require_same_type(rows, table, key)
     hot = hot or HotKeys(rows, key)
     if hot.lanes(key) is None:
-        return rows.join(table, key, how)
-    return _join_lanes(_dealt(rows, key, hot), table, key, hot, how)
+        return join_in_portions(rows, table, key, portions, how)
+    return _join_lanes(_dealt(rows, key, hot), table, key, hot, how, portions)
+
+
+def join_in_portions(
+    rows: DataFrame, table: DataFrame, key: Key, portions: int | None, how: str = "inner"
+) -> DataFrame:
+    """A join in that many tasks, for rows without hot keys."""
+    rows, table = (in_portions(side, portions, *_names(key)) for side in (rows, table))
+    return rows.join(table, key, how)
+
+
+def grouped_in_portions(
+    rows: DataFrame,
+    key: Key,
+    portions: int | None,
+    grouping: Callable[[DataFrame], DataFrame],
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """Apply a ``grouping`` by at least ``key`` in that many tasks, where most groups are small.
+
+    Adding such rows up before the shuffle would fill a task's memory and save little. So only the
+    rows of hot keys are, and the others are shuffled first.
+    """
+    if not portions:
+        return grouping(rows)
+    marked = (hot or HotKeys(rows, key)).with_lanes(rows, key)
+    rare, frequent = (marked.where(test).drop("_lanes") for test in ("_lanes = 1", "_lanes > 1"))
+    return grouping(in_portions(rare, portions, *_names(key))).unionByName(grouping(frequent))
 
 
 @contextlib.contextmanager
@@ -142,10 +176,17 @@ def _dealt(rows: DataFrame, key: Key, hot: HotKeys) -> DataFrame:
     return hot.with_lanes(rows, key).withColumn("_lane", lane).drop("_lanes")
 
 
-def _join_lanes(dealt: DataFrame, table: DataFrame, key: Key, hot: HotKeys, how: str) -> DataFrame:
+def _join_lanes(
+    dealt: DataFrame,
+    table: DataFrame,
+    key: Key,
+    hot: HotKeys,
+    how: str,
+    portions: int | None = None,
+) -> DataFrame:
     every_lane = F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1))
     copied = hot.with_lanes(table, key).withColumn("_lane", every_lane).drop("_lanes")
-    return dealt.join(copied, [*_names(key), "_lane"], how).drop("_lane")
+    return join_in_portions(dealt, copied, [*_names(key), "_lane"], portions, how).drop("_lane")
 
 
 def _require_same_type(rows: DataFrame, table: DataFrame, key: Key) -> None:
@@ -160,8 +201,7 @@ def _has_small_inputs(table: DataFrame) -> bool:
     can be large.
     """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    leaves = table._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return all(leaves.apply(i).stats().sizeInBytes() <= limit for i in range(leaves.size()))
+    return all(size <= limit for size in input_sizes(table))
 
 
 def _names(key: Key) -> list[str]:

@@ -111,7 +111,8 @@ def with_invoice(
     store: Store, lines: DataFrame, invoices: DataFrame, how: str = "inner"
 ) -> DataFrame:
     """Add the columns of one row per invoice to one row per line."""
-    return lookup(lines, invoices, "invoice_id", how, store.hot_keys("invoice_lines"))
+    hot = store.hot_keys("invoice_lines")
+    return lookup(lines, invoices, "invoice_id", how, hot, store.portions())
 
 
 def with_country(store: Store, invoices: DataFrame, how: str = "inner") -> DataFrame:

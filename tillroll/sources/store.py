@@ -16,6 +16,7 @@ from pyspark.sql.types import FractionalType, IntegralType, StructType, Timestam
 from tillroll.cluster.files import ClusterPath
 from tillroll.cluster.scratch import stage
 from tillroll.operators.joins import HotKeys
+from tillroll.operators.portions import count_portions
 from tillroll.sources.schemas import FOREIGN_KEYS, SCHEMAS, STORE_TABLES
 
 
@@ -62,6 +63,7 @@ class Store:
         self._options = dict(options or {})
         self._tables = {name: _conform(name, rows) for name, rows in (frames or {}).items()}
         self._supplied = set(self._tables)
+        self._bucketed = False
         self._schemas: dict[str, StructType] = {}
         self._hot_keys: dict[str, HotKeys] = {}
         self._shared: dict[Callable, DataFrame] | None = None
@@ -76,7 +78,11 @@ class Store:
     def from_catalog(cls, spark: SparkSession, database: str) -> Store:
         """The store whose tables are in a database of the session's catalog."""
         names = [name for name in SCHEMAS if spark.catalog.tableExists(f"{database}.{name}")]
-        return cls(spark, frames={name: spark.table(f"{database}.{name}") for name in names})
+        store = cls(spark, frames={name: spark.table(f"{database}.{name}") for name in names})
+        if "invoice_lines" in names:
+            columns = spark.catalog.listColumns(f"{database}.invoice_lines")
+            store._bucketed = any(column.isBucket for column in columns)
+        return store
 
     def has(self, name: str) -> bool:
         """Whether the table was supplied or lies at the location."""
@@ -110,6 +116,10 @@ class Store:
         keys = [column for table, column, _ in FOREIGN_KEYS if table == name]
         return self._hot_keys.setdefault(name, HotKeys(self.table(name), *keys))
 
+    def portions(self, growth: int = 1) -> int | None:
+        """:func:`count_portions` for the invoice lines. Bucketed lines keep their buckets."""
+        return None if self._bucketed else count_portions(self.invoice_lines, growth)
+
     def check(self, names: Iterable[str] = STORE_TABLES) -> Store:
         """Raise :class:`StoreError` unless these tables, by default all nine, are complete."""
         for name in names:
