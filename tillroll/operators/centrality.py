@@ -179,7 +179,7 @@ def _inflows(graph: BasketGraph) -> Iterator[Callable[[DataFrame], DataFrame]]:
             .agg(F.sum("flow").alias("flow"))
         )
         inflow = F.col("flow") - F.col("n_baskets") * F.col("direction")
-        return items.join(flows, "item").withColumn("inflow", inflow).drop("flow")
+        return items.hint("merge").join(flows, "item").withColumn("inflow", inflow).drop("flow")
 
     with (
         repeated_lookup(graph.links, "other") as links_to,

@@ -129,7 +129,9 @@ def repeated_lookup(rows: DataFrame, key: Key) -> Iterator[Lookup]:
     """An inner :func:`lookup` of the same ``rows`` in one table after another, for iterations.
 
     The rows are shuffled at most once, and cached where they land until the ``with`` block ends, so
-    a join moves only its table. What a lost executor held is made again from ``rows``.
+    a join moves only its table. What a lost executor held is made again from ``rows``. Rows within
+    the broadcast threshold are not worth keeping, and are shuffled each time. Nothing is broadcast,
+    since every table would then pass through the driver.
     """
     hot, lane = HotKeys(rows, key), [*_names(key), "_lane"]
     cleanup = contextlib.ExitStack()
@@ -141,10 +143,10 @@ def repeated_lookup(rows: DataFrame, key: Key) -> Iterator[Lookup]:
         return cached
 
     def join(table: DataFrame) -> DataFrame:
-        if _has_small_inputs(table):
-            return rows.join(table, key)
+        if _has_small_inputs(rows) and _has_small_inputs(table):
+            return rows.hint("merge").join(table, key)
         _require_same_type(rows, table, key)
-        return _join_lanes(placed(), table, key, hot, "inner")
+        return _join_lanes(placed().hint("merge"), table, key, hot, "inner")
 
     with cleanup:
         yield join
