@@ -21,14 +21,17 @@ def sales_fact_build(spark: SparkSession, source: Source, output: str | None = N
     lines = store.invoice_lines
     tracks = store.tracks.select("track_id", "track_name", "album_id", "genre_id")
     catalog = with_genre(store, with_artist(store, tracks))
-    # The catalog's long texts are joined last, so that they take part in only one shuffle.
+    # The catalog's long texts are joined last, so that no join moves them with each line.
     billed = with_invoice(store, lines, invoices_with_country(store, "left"), "left")
     wide = with_track(store, billed, catalog, "left")
     derived = {"year_month": month_label(month_of("invoice_date")), "revenue": money(line_cents())}
 
     table = sales_fact(spark, output or scratch_path(spark, "fact"))
-    # Rebalancing gathers each month into few files, and still splits a large month over tasks.
-    table.replace(wide.withColumns(derived).hint("rebalance", "year_month"))
+    rows = wide.withColumns(derived)
+    # A large store is written by the tasks of the last join, a file for each portion and month,
+    # because moving the wide rows again would cost more than all the joins. Otherwise rebalancing
+    # gathers each month into few files, and still splits a large month over tasks.
+    table.replace(rows if store.portions() else rows.hint("rebalance", "year_month"))
     return table.read()
 
 
@@ -39,4 +42,5 @@ def sales_fact(spark: SparkSession, output: str) -> VersionedTable:
         customer_id bigint, country string, track_id bigint, track_name string, album_title string,
         artist_name string, genre string, unit_price decimal(12,2), quantity int, revenue {MONEY}
     """
-    return VersionedTable(spark, f"{output}/sales_fact", schema, partition_by=["year_month"])
+    path = f"{output}/sales_fact"
+    return VersionedTable(spark, path, schema, partition_by=["year_month"], compression="zstd")

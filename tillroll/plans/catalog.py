@@ -36,7 +36,7 @@ def leaders_with_artist(store: Store, leaders: DataFrame) -> DataFrame:
 
 def with_track(store: Store, lines: DataFrame, tracks: DataFrame, how: str = "inner") -> DataFrame:
     """Add the columns of one row per track to one row per line."""
-    return lookup(lines, tracks, "track_id", how, store.hot_keys("invoice_lines"))
+    return lookup(lines, tracks, "track_id", how, store.hot_keys("invoice_lines"), store.portions())
 
 
 def track_genres(store: Store) -> DataFrame:

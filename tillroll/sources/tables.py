@@ -52,6 +52,7 @@ class VersionedTable:
         partition_by: Sequence[str] = (),
         compact_every: int = 20,
         sort_by: Sequence[str] = (),
+        compression: str | None = None,
     ):
         self.spark = spark
         self.path = ClusterPath(spark, path)
@@ -60,6 +61,7 @@ class VersionedTable:
         self._partition_by = list(partition_by)
         self._compact_every = compact_every
         self._sort_by = list(sort_by)
+        self._compression = compression
 
     def latest_version(self) -> int | None:
         """The number of the last committed write; ``None`` if there has been none."""
@@ -167,7 +169,9 @@ class VersionedTable:
         writer = rows.write
         if self._sort_by:
             writer = rows.orderBy(self._sort_by).write.options(**_SHORT_PAGES)
-        writer.parquet(f"{self.path}/{folder}", partitionBy=partition_by or None)
+        writer.parquet(
+            f"{self.path}/{folder}", partitionBy=partition_by or None, compression=self._compression
+        )
         (self.path / f"_commits/{folder}").write_text("")
         return _Commit(version, kind, folder)
 
