@@ -8,7 +8,7 @@ from tillroll.functions.money import exact, money, money_per, revenue, summed
 from tillroll.functions.nulls import present
 from tillroll.functions.periods import day_of, month_label, month_of, year_of
 from tillroll.operators.combine import stacked
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import join_in_portions, lookup
 from tillroll.operators.ranking import top_k_per_group
 from tillroll.operators.series import cumulative, fill_gaps, growth_percent, trailing_mean
 from tillroll.plans.catalog import track_artists, track_genres, with_track
@@ -142,7 +142,7 @@ def sales_cube(spark: SparkSession, source: Source) -> DataFrame:
     """
     store = Store.of(spark, source)
     genres = track_genres(store).drop("genre_id")
-    lines = with_track(store, amounts(store.invoice_lines), genres, "left")
+    lines = with_track(store, amounts(store.invoice_lines), genres, "left", growth=2)
     invoices = store.invoices.select(
         "invoice_id",
         "customer_id",
@@ -155,13 +155,13 @@ def sales_cube(spark: SparkSession, source: Source) -> DataFrame:
     measures = ["units_sold", "cents"]
     per_invoice = _with_and_without(lines, "genre", ["invoice_id"], measures)
     per_customer = _with_and_without(
-        per_invoice.join(invoices, "invoice_id", "left"),
+        join_in_portions(per_invoice, invoices, "invoice_id", store.portions(growth=2), "left"),
         "year",
         ["customer_id", *by_genre],
         ["n_invoices", *measures],
     )
     cube = _with_and_without(
-        per_customer.join(customers, "customer_id", "left"),
+        join_in_portions(per_customer, customers, "customer_id", store.portions(), "left"),
         "country",
         [*by_year, *by_genre],
         ["n_customers", "n_invoices", *measures],

@@ -34,9 +34,15 @@ def leaders_with_artist(store: Store, leaders: DataFrame) -> DataFrame:
     return leaders.join(store.albums, "album_id", "left").join(store.artists, "artist_id", "left")
 
 
-def with_track(store: Store, lines: DataFrame, tracks: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the columns of one row per track to one row per line."""
-    return lookup(lines, tracks, "track_id", how, store.hot_keys("invoice_lines"), store.portions())
+def with_track(
+    store: Store, lines: DataFrame, tracks: DataFrame, how: str = "inner", growth: int = 1
+) -> DataFrame:
+    """Add the columns of one row per track to one row per line.
+
+    ``growth`` is the number of rows that the caller makes of each line before the next shuffle.
+    """
+    hot = store.hot_keys("invoice_lines")
+    return lookup(lines, tracks, "track_id", how, hot, store.portions(growth))
 
 
 def track_genres(store: Store) -> DataFrame:
