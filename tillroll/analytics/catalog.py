@@ -10,6 +10,7 @@ from tillroll.functions.text import plain_name
 from tillroll.operators.classify import ABC_BOUNDS, abc_class
 from tillroll.operators.joins import lookup
 from tillroll.operators.ordered import running_totals, value_runs
+from tillroll.operators.portions import in_portions
 from tillroll.plans.catalog import with_artist
 from tillroll.plans.sales import line_totals, sold_tracks, sums
 from tillroll.sources.store import Source, Store
@@ -105,8 +106,10 @@ def album_sell_through(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     lines = store.invoice_lines.select("invoice_id", "track_id").where(present("invoice_id"))
+    album_lines = lookup(lines, tracks, "track_id", portions=store.portions())
+    # Nearly every line is a group of its own, and a distinct count groups twice.
     purchases = (
-        lookup(lines, tracks, "track_id")
+        in_portions(album_lines, store.portions(growth=2), "album_id", "invoice_id")
         .groupBy("album_id", "invoice_id")
         .agg(F.count_distinct("track_id").alias("tracks_bought"))
         .groupBy("album_id", "tracks_bought")
