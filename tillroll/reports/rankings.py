@@ -8,6 +8,7 @@ from tillroll.functions.nulls import present
 from tillroll.functions.periods import year_of
 from tillroll.operators.classify import ABC_BOUNDS, abc_class
 from tillroll.operators.combine import side_by_side
+from tillroll.operators.joins import join_in_portions
 from tillroll.operators.ordered import running_totals
 from tillroll.operators.ranking import top_k, top_k_per_group
 from tillroll.plans.catalog import (
@@ -70,8 +71,9 @@ def best_track_per_country(spark: SparkSession, source: Source) -> DataFrame:
     """Report 5.4: the track that earns most in each customer country, null being one country."""
     store = Store.of(spark, source)
     sales = sales_by(customer_lines(store, "country"), "country", "track_id")
+    named = join_in_portions(sales, store.tracks, "track_id", store.portions())
     return (
-        top_k_per_group(sales.join(store.tracks, "track_id"), ["country"], 1, best_selling_first())
+        top_k_per_group(named, ["country"], 1, best_selling_first())
         .orderBy(F.desc("cents"), "country")
         .select("country", "track_name", "units_sold", revenue())
     )
