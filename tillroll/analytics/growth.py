@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import cents, exact, minus, money, percent, revenue, summed, times
 from tillroll.functions.nulls import present
 from tillroll.functions.periods import first_day, month_label, year_of
+from tillroll.operators.portions import in_portions
 from tillroll.operators.series import cumulative, fill_gaps, growth_percent
 from tillroll.plans.catalog import genre_names
 from tillroll.plans.sales import customer_periods, invoiced_lines, month_totals, sales_by
@@ -20,7 +21,8 @@ def yearly_revenue_bridge(spark: SparkSession, source: Source) -> DataFrame:
     ``previous_revenue`` plus the four parts is ``revenue``. A line counts if its invoice has a
     date and an existing customer.
     """
-    years = customer_periods(Store.of(spark, source), "year", year_of)
+    store = Store.of(spark, source)
+    years = customer_periods(store, "year", year_of)
     now, before = F.col("cents"), F.col("cents_before")
     parts = {
         "gained": F.when(before.isNull(), now),
@@ -28,7 +30,8 @@ def yearly_revenue_bridge(spark: SparkSession, source: Source) -> DataFrame:
         "grown": F.when(now > before, minus(now, before)),
         "shrunk": F.when(now < before, minus(now, before)),
     }
-    return _bridge(years.select("customer_id", "year", "cents"), "customer_id", parts)
+    earned = years.select("customer_id", "year", "cents")
+    return _bridge(earned, "customer_id", parts, store.portions())
 
 
 def price_volume_bridge(spark: SparkSession, source: Source) -> DataFrame:
@@ -38,7 +41,8 @@ def price_volume_bridge(spark: SparkSession, source: Source) -> DataFrame:
     year's mean price in whole cents, and the rest of its change is its ``price_effect``. All other
     change is ``range_effect``. A line counts if its invoice has a date.
     """
-    lines = invoiced_lines(Store.of(spark, source), year_of("invoice_date").alias("year"))
+    store = Store.of(spark, source)
+    lines = invoiced_lines(store, year_of("invoice_date").alias("year"))
     years = sales_by(lines.where(present("year")), "track_id", "year")
     units, units_before = F.col("units_sold"), F.col("units_sold_before")
     comparable = F.isnotnull("track_id") & (units > 0) & (units_before > 0)
@@ -50,7 +54,7 @@ def price_volume_bridge(spark: SparkSession, source: Source) -> DataFrame:
         "price_effect": F.when(comparable, minus(change, volume)),
         "range_effect": F.when(comparable, 0).otherwise(change),
     }
-    return _bridge(years, "track_id", parts)
+    return _bridge(years, "track_id", parts, store.portions())
 
 
 def same_month_growth(spark: SparkSession, source: Source) -> DataFrame:
@@ -114,7 +118,9 @@ def gross_to_net_revenue(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _bridge(years: DataFrame, key: str, parts: Mapping[str, Column]) -> DataFrame:
+def _bridge(
+    years: DataFrame, key: str, parts: Mapping[str, Column], portions: int | None
+) -> DataFrame:
     """Sum ``parts`` for every year after the first, including years without sales.
 
     ``years`` has one row per ``key`` and year. The parts see each of its other columns twice: as
@@ -128,7 +134,8 @@ def _bridge(years: DataFrame, key: str, parts: Mapping[str, Column]) -> DataFram
     ]
     columns = {"previous_revenue": F.col("cents_before"), **parts, "revenue": F.col("cents")}
     bridges = (
-        years.withColumn("years_later", F.explode(F.lit([0, 1])))
+        in_portions(years, portions, key)
+        .withColumn("years_later", F.explode(F.lit([0, 1])))
         .groupBy(key, (F.col("year") + F.col("years_later")).alias("year"))
         .agg(*sides)
         .groupBy("year")
