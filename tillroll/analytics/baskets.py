@@ -16,7 +16,7 @@ from tillroll.functions.nulls import present
 from tillroll.operators.centrality import basket_graph, neighbor_counts, pagerank
 from tillroll.operators.combine import stacked
 from tillroll.operators.graphs import connected_components
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import HotKeys, lookup
 from tillroll.operators.pairs import (
     PairThreshold,
     frequent_pairs,
@@ -55,14 +55,20 @@ def track_bundle_groups(
     Two tracks are linked if they share ``min_together`` baskets and ``min_overlap`` of the baskets
     that hold either. A group is everything that chains of links connect, and is named by its
     smallest track id. Tracks that lie in exactly the same baskets, such as those of a box set, are
-    linked as one node, so their own pairs are counted but never listed.
+    linked as one node, so no large basket is expanded into their pairs.
     """
     baskets = _track_baskets(Store.of(spark, source))
     tracks = inseparable_items(baskets.select("basket", F.explode("items").alias("item")))
     tracks = stage(tracks.where(F.col("n_baskets") >= min_together))
     kinds = tracks.where(F.col("item") == F.col("kind"))
     threshold = PairThreshold(min_together, min_overlap)
-    links = stage(frequent_pairs(narrowed_baskets(baskets, kinds), threshold))
+    # Taking small baskets apart costs more than the few pairs it saves, so those are dropped later.
+    large = narrowed_baskets(baskets.where(present("size")), kinds)
+    links = stage(frequent_pairs(stacked([baskets.where(F.isnull("size")), large]), threshold))
+    hot = HotKeys(links, "item_a", "item_b")
+    for end in ("item_a", "item_b"):
+        links = lookup(links, kinds.select(F.col("item").alias(end)), end, "left_semi", hot)
+    links = stage(links)
 
     ends = links.select(F.expr("stack(2, item_a, item_b, item_b, item_a) AS (kind, item)"))
     outer = lookup(ends, kinds.selectExpr("item", "kind_size AS n_links"), "item")

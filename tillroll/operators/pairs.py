@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tillroll.cluster.scratch import stage, stage_all
 from tillroll.functions.nulls import present
 from tillroll.operators.combine import stacked
-from tillroll.operators.joins import HotKeys, lookup, spread
+from tillroll.operators.joins import HotKeys, grouped_in_portions, lookup, spread
+from tillroll.operators.portions import count_portions
 from tillroll.operators.ranking import top_k_per_group
 
 # A basket of up to this many lines yields under 16 pairs per line, and is not worth filtering.
@@ -91,7 +92,7 @@ def frequent_pairs(baskets: DataFrame, threshold: PairThreshold) -> DataFrame:
     support, large = stage_all(members.groupBy("item").agg(*counts), members.where(present("size")))
     aside = stage(_set_aside(large, support, threshold))
     small = baskets.where(F.isnull("size")).select("items")
-    met = _count_meetings(stacked([small, _tiles(large.join(aside, aside.columns, "left_anti"))]))
+    met = _count_meetings(small, _tiles(large.join(aside, aside.columns, "left_anti")))
 
     aside_lists = aside.groupBy("item").agg(F.collect_list("basket").alias("aside"))
     items = support.join(aside_lists, "item", "left").withColumn("aside", F.nvl("aside", F.array()))
@@ -138,14 +139,28 @@ def _tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _count_meetings(tiles: DataFrame) -> DataFrame:
-    """``n_met`` per pair, where a row's ``items`` meet its ``others``, or else each other."""
+def _count_meetings(small: DataFrame, tiles: DataFrame) -> DataFrame:
+    """``n_met`` per pair, over small baskets and the tiles of large ones."""
+    pair = ["item_a", "item_b"]
+
+    def counted(meetings: DataFrame) -> DataFrame:
+        return meetings.groupBy(pair).agg(F.sum("n_met").alias("n_met"))
+
+    in_small = _meetings(small.withColumn("others", F.lit(None)))
+    portions = count_portions(small, growth=2)
+    # Tiles can repeat the same pairs any number of times, so they never cross the network singly.
+    in_tiles = counted(_meetings(tiles)) if portions else _meetings(tiles)
+    meetings = stacked([in_small, in_tiles])
+    return grouped_in_portions(meetings, pair, portions, counted, HotKeys(in_small, pair))
+
+
+def _meetings(tiles: DataFrame) -> DataFrame:
+    """A row for each meeting, where a row's ``items`` meet its ``others``, or else each other."""
     return (
         tiles.withColumn("x", F.explode("items"))
         .withColumn("y", F.explode(F.coalesce("others", "items")))
         .where(F.isnotnull("others") | (F.col("x") < F.col("y")))
-        .groupBy(F.least("x", "y").alias("item_a"), F.greatest("x", "y").alias("item_b"))
-        .agg(F.count("*").alias("n_met"))
+        .selectExpr("least(x, y) AS item_a", "greatest(x, y) AS item_b", "1L AS n_met")
     )
 
 
