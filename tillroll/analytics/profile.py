@@ -1,17 +1,19 @@
 """A first look at an unfamiliar store."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import DataType
 
+from tillroll.cluster.concurrency import concurrently
+from tillroll.functions.nulls import present
 from tillroll.functions.text import shown
 from tillroll.operators.combine import stacked
+from tillroll.operators.joins import grouped_in_portions
+from tillroll.operators.portions import count_portions
 from tillroll.sources.schemas import STORE_TABLES
 from tillroll.sources.store import Source, Store
 
-# A value travels in the slot of its own type, so that all columns share one scan and one shuffle.
 _TYPES = dict.fromkeys(field.dataType for schema in STORE_TABLES.values() for field in schema)
-_SLOTS = {f"as_{kind.typeName()}": kind for kind in _TYPES}
 
 
 def column_profile(spark: SparkSession, source: Source) -> DataFrame:
@@ -21,38 +23,37 @@ def column_profile(spark: SparkSession, source: Source) -> DataFrame:
     frequent values the lowest is the ``top_value``.
     """
     store = Store.of(spark, source).check()
-    # A row of nulls counts for nothing, but gives an empty table its place in the result.
-    blank = spark.range(1, numPartitions=1).select()
-    cells = stacked(
-        stacked([store.table(name), blank]).select(
-            F.lit(name).alias("table_name"), F.inline(F.array(*map(_cell, schema)))
-        )
-        for name, schema in STORE_TABLES.items()
+    return stacked(concurrently(spark, lambda kind: _profile(store, kind), list(_TYPES)))
+
+
+def _profile(store: Store, kind: DataType) -> DataFrame:
+    """The profile of all columns of one type. They share a shuffle of column numbers and values."""
+    columns, parts = [], []
+    for table, schema in STORE_TABLES.items():
+        if names := [field.name for field in schema if field.dataType == kind]:
+            values = store.table(table).select(F.posexplode(F.array(*names)))
+            parts.append(values.selectExpr(f"pos + {len(columns)} AS column_no", "col AS value"))
+            columns += [(table, name) for name in names]
+    cells, cell = stacked(parts).where(present("value")), ["column_no", "value"]
+    counts = grouped_in_portions(
+        cells, cell, count_portions(cells), lambda rows: rows.groupBy(cell).count()
+    )
+    # Few different counts occur, so finding the top value among their lowest values sorts little.
+    by_count = counts.groupBy("column_no", "count").agg(
+        F.count("*").alias("n_values"), F.min("value").alias("low"), F.max("value").alias("high")
     )
-    is_value = F.greatest(*map(F.isnotnull, _SLOTS))
-    value = F.when(is_value, F.struct(*_SLOTS))
-    top = F.min(F.when(is_value, F.struct((-F.col("count")).alias("rank"), *_SLOTS)))
+    # A row of nulls counts for nothing, but gives an empty column its place in the result.
+    blanks = store.spark.range(len(columns), numPartitions=1).selectExpr("int(id) AS column_no")
+    table_name, column_name = (F.lit(list(names))[F.col("column_no")] for names in zip(*columns))
+    top = F.min(F.when(present("count"), F.struct((-F.col("count")).alias("rank"), "low")))
     return (
-        cells.groupBy("table_name", "column_name", *_SLOTS)
-        .count()
-        .groupBy("table_name", "column_name")
+        stacked([by_count, blanks])
+        .groupBy(table_name.alias("table_name"), column_name.alias("column_name"))
         .agg(
-            F.count(value).alias("n_distinct"),
-            _text(F.min(value)).alias("min_value"),
-            _text(F.max(value)).alias("max_value"),
-            _text(top).alias("top_value"),
-            F.zeroifnull(-top["rank"]).alias("top_count"),
+            F.zeroifnull(F.sum("n_values")).alias("n_distinct"),
+            shown(F.min("low"), kind).alias("min_value"),
+            shown(F.max("high"), kind).alias("max_value"),
+            shown(top["low"], kind).alias("top_value"),
+            F.zeroifnull(F.max("count")).alias("top_count"),
         )
     )
-
-
-def _cell(field: StructField) -> Column:
-    slots = [
-        (F.col(field.name) if kind == field.dataType else F.lit(None).cast(kind)).alias(slot)
-        for slot, kind in _SLOTS.items()
-    ]
-    return F.struct(F.lit(field.name).alias("column_name"), *slots)
-
-
-def _text(value: Column) -> Column:
-    return F.coalesce(*[shown(value[slot], kind) for slot, kind in _SLOTS.items()])
