@@ -9,6 +9,7 @@ from tillroll.functions.nulls import present
 from tillroll.functions.periods import day_of, month_label, month_of, year_of
 from tillroll.operators.combine import stacked
 from tillroll.operators.joins import join_in_portions, lookup
+from tillroll.operators.portions import in_portions
 from tillroll.operators.ranking import top_k_per_group
 from tillroll.operators.series import cumulative, fill_gaps, growth_percent, trailing_mean
 from tillroll.plans.catalog import track_artists, track_genres, with_track
@@ -53,24 +54,26 @@ def monthly_track_chart(spark: SparkSession, source: Source, n: int = 10) -> Dat
     """
     store = Store.of(spark, source)
     lines = customer_lines(store, "country", month_of("invoice_date").alias("month"))
+    sold = sales_by(lines.where(present("month")), "country", "month", "track_id")
+    tracks = store.tracks.select("track_id", "track_name")
+    named = join_in_portions(sold, tracks, "track_id", store.portions())
     # Inside a struct, the null country joins like any other.
-    sales = stage(
-        sales_by(lines.where(present("month")), "country", "month", "track_id")
-        .join(store.tracks.select("track_id", "track_name"), "track_id")
-        .withColumn("country", F.struct("country"))
-    )
+    sales = stage(named.withColumn("country", F.struct("country")))
     chart_key = ["country", "month"]
-    chart = stage(top_k_per_group(sales, chart_key, n, best_selling_first(), "chart_position"))
-
     measures, names = F.struct("cents", "units_sold"), F.struct("track_name", "track_id")
+    # Far fewer results occur than tracks, so better ones are counted in bulk. Only ties need names.
+    levels = stage(sales.groupBy(*chart_key, measures.alias("level")).count())
+    floors = stage(_lowest_charted(levels, chart_key, n))
+    contenders = lookup(sales, floors, chart_key).where(measures >= F.col("floor")).drop("floor")
+    contenders = in_portions(contenders, store.portions(), "track_id")
+    chart = stage(top_k_per_group(contenders, chart_key, n, best_selling_first(), "chart_position"))
+
     month_before = chart.selectExpr("country", "month - 1 AS month", "track_id")
     charted = stage(
         sales.join(month_before, [*chart_key, "track_id"], "left_semi").select(
             *chart_key, measures.alias("measures"), names.alias("own")
         )
     )
-    # Far fewer results occur than tracks, so better ones are counted in bulk. Only ties need names.
-    levels = stage(sales.groupBy(*chart_key, measures.alias("level")).count())
     better = lookup(levels, charted, chart_key).where(F.col("level") > F.col("measures"))
     rivals = sales.withColumns({"measures": measures, "count": F.lit(1)})
     tied = lookup(rivals, charted, [*chart_key, "measures"]).where(names <= F.col("own"))
@@ -178,6 +181,19 @@ def sales_cube(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _lowest_charted(levels: DataFrame, chart_key: list[str], n: int) -> DataFrame:
+    """Each chart's ``floor``: the lowest ``level`` that has fewer than ``n`` tracks above it."""
+    best_first = Window.partitionBy(*chart_key).orderBy(F.desc("level"))
+    so_far = best_first.rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        top_k_per_group(levels, chart_key, n, [F.desc("level")])
+        .withColumn("above", F.sum("count").over(so_far) - F.col("count"))
+        .where(F.col("above") < n)
+        .groupBy(*chart_key)
+        .agg(F.min("level").alias("floor"))
+    )
+
+
 def _with_and_without(
     rows: DataFrame, dimension: str, keys: list[str], measures: list[str]
 ) -> DataFrame:
