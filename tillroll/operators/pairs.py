@@ -88,7 +88,7 @@ def frequent_pairs(baskets: DataFrame, threshold: PairThreshold) -> DataFrame:
     instead of its square.
     """
     members = baskets.select("basket", "size", F.explode("items").alias("item"))
-    counts = [F.count("*").alias("n"), F.bool_or(F.isnotnull("size")).alias("in_large")]
+    counts = [F.count("*").alias("n"), F.count("size").alias("n_large")]
     support, large = stage_all(members.groupBy("item").agg(*counts), members.where(present("size")))
     aside = stage(_set_aside(large, support, threshold))
     small = baskets.where(F.isnull("size")).select("items")
@@ -99,8 +99,11 @@ def frequent_pairs(baskets: DataFrame, threshold: PairThreshold) -> DataFrame:
     hot_items = HotKeys(members, "item")
     for side in "ab":
         met = lookup(met.withColumnRenamed(f"item_{side}", "item"), items, "item", hot=hot_items)
+        # Only large baskets add to the meetings, so one item is enough to rule out most pairs.
+        met = met.withColumn("most", F.least(F.col("n_met") + F.col("n_large"), "n"))
+        met = met.where(threshold.passes(F.col("most"), n_a="n", n_b="most")).drop("most")
         met = met.withColumnsRenamed({name: f"{name}_{side}" for name in items.columns})
-    unseen = F.when(F.col("in_large_a") & F.col("in_large_b"), F.array_union("aside_a", "aside_b"))
+    unseen = F.when(F.least("n_large_a", "n_large_b") > 0, F.array_union("aside_a", "aside_b"))
     met = met.select(*_PAIR, "n_met", unseen.otherwise(F.array()).alias("unseen"))
     candidates = stage(met.where(threshold.passes(F.col("n_met") + F.array_size("unseen"))))
     return _add_unseen(candidates, large).where(threshold.passes(F.col("n_together")))
