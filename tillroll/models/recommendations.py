@@ -7,7 +7,13 @@ from tillroll.cluster.scratch import stage, stage_all
 from tillroll.functions.nulls import present
 from tillroll.functions.periods import day_of
 from tillroll.operators.combine import stacked
-from tillroll.operators.joins import HotKeys, grouped_in_portions, lookup, shuffle_partitions
+from tillroll.operators.joins import (
+    HotKeys,
+    grouped_in_portions,
+    has_small_inputs,
+    lookup,
+    shuffle_partitions,
+)
 from tillroll.operators.ordered import running_totals
 from tillroll.operators.ranking import top_k_per_group
 from tillroll.plans.catalog import with_artist, with_track
@@ -45,7 +51,7 @@ def track_recommendations(
     )
     # Here ``bought_later`` is false for a track already owned, and null for one never bought.
     offers = (
-        _proposals(store, owned, outcomes, n)
+        _proposals(owned, n, outcomes, portions=store.portions())
         .groupBy("customer_id", "lane", "track_id")
         .agg(F.sum("score").alias("score"), F.max("bought_later").alias("bought_later"))
         .where(F.col("score").isNotNull() & F.ifnull("bought_later", F.lit(True)))
@@ -72,33 +78,38 @@ def _purchases(store: Store) -> DataFrame:
     return stage(with_track(store, bought, shelved))
 
 
-def _proposals(store: Store, owned: DataFrame, outcomes: DataFrame, n: int) -> DataFrame:
+def _proposals(
+    owned: DataFrame, n: int, *outcomes: DataFrame, portions: int | None = None
+) -> DataFrame:
     """Scored tracks from the front of each customer's shelves, together with their ``outcomes``.
 
-    The rows come partitioned by customer and ``lane``. The tracks of a very busy customer, such as
-    a guest account, are dealt over several lanes. All others have one.
+    The rows normally come partitioned by customer and ``lane``. The tracks of a very busy customer,
+    such as a guest account, are dealt over several lanes. All others have one.
     """
     busy = HotKeys(owned, "customer_id")
-    tastes = grouped_in_portions(owned, "customer_id", store.portions(), _tastes, busy)
+    tastes = grouped_in_portions(owned, "customer_id", portions, _tastes, busy)
     sections, tastes = stage_all(_sections(owned), tastes)
     last_section = F.floor((_depth(n) - 1) / _SECTION_TRACKS)
     reads = tastes.withColumn("section", F.explode(F.sequence(F.lit(0), last_section)))
     is_head = (F.col("kind") != "artist") & (F.col("section") == 0)
-    further = lookup(
-        reads.where(~is_head), sections, [*_SHELF, "section"], portions=store.portions()
-    )
-    found = _offered(further, n).selectExpr("customer_id", "offer.track_id", "offer_score AS score")
+    further = lookup(reads.where(~is_head), sections, [*_SHELF, "section"], portions=portions)
+    scored = ["customer_id", "offer.track_id", "offer_score AS score"]
+    found = _offered(further, n).selectExpr(scored)
 
     # Nearly everyone reads the same few heads. They make a small table, which Spark broadcasts, so
     # a read of one crosses the network as one row and only then turns into tracks.
     heads = stage(sections.where(is_head))
+    if not has_small_inputs(heads):
+        # The join with too many heads would shuffle the rows away from their customers again.
+        nearest = _offered(lookup(reads.where(is_head), heads, [*_SHELF, "section"]), n)
+        return stacked([found, nearest.selectExpr(scored), *outcomes]).withColumn("lane", F.lit(0))
     tracks, head_reads = (
         busy.with_lanes(rows, "customer_id").withColumnRenamed("_lanes", "n_lanes")
-        for rows in (stacked([found, outcomes]), reads.where(is_head).drop("section"))
+        for rows in (stacked([found, *outcomes]), reads.where(is_head).drop("section"))
     )
     lane = F.pmod(F.xxhash64("track_id"), "n_lanes").cast("int")
     every_lane = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1))
-    n_tasks = store.portions(growth=len(_SHELF_WEIGHTS)) or shuffle_partitions(owned)
+    n_tasks = portions * len(_SHELF_WEIGHTS) if portions else shuffle_partitions(owned)
     dealt = stacked([tracks.withColumn("lane", lane), head_reads.withColumn("lane", every_lane)])
     dealt = dealt.repartition(n_tasks, "customer_id", "lane")
     return (

@@ -88,7 +88,7 @@ def lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    if _has_small_inputs(table):
+    if has_small_inputs(table):
         return rows.join(table, key, how)
     _require_same_type(rows, table, key)
     hot = hot or HotKeys(rows, key)
@@ -143,7 +143,7 @@ def repeated_lookup(rows: DataFrame, key: Key) -> Iterator[Lookup]:
         return cached
 
     def join(table: DataFrame) -> DataFrame:
-        if _has_small_inputs(rows) and _has_small_inputs(table):
+        if has_small_inputs(rows) and has_small_inputs(table):
             return rows.hint("merge").join(table, key)
         _require_same_type(rows, table, key)
         return _join_lanes(placed().hint("merge"), table, key, hot, "inner")
@@ -196,7 +196,7 @@ def _require_same_type(rows: DataFrame, table: DataFrame, key: Key) -> None:
         raise TypeError(f"{key} must have the same type on both sides of a lookup")
 
 
-def _has_small_inputs(table: DataFrame) -> bool:
+def has_small_inputs(table: DataFrame) -> bool:
     """Whether all that a table reads is within the broadcast threshold.
 
     This only saves the search for hot keys. It forces no broadcast, since a join of small inputs
