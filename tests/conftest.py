@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        # ``rows_scanned`` looks up every stage, and Spark forgets skipped ones first, however new.
+        "spark.ui.retainedStages": "100000",
         "spark.log.level": "ERROR",
     }
     session = start_session("local[*]", settings)
