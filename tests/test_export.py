@@ -153,6 +153,25 @@ def test_a_saved_result_keeps_its_order_across_files(strained, awkward, tmp_path
     assert len(list(tmp_path.glob("sql_result/*.csv"))) > 1
 
 
+def test_a_busy_customer_has_one_saved_row_for_each_track(strained, awkward, monkeypatch):
+    monkeypatch.setattr(results, "_INVOICES_PER_LANE", 3)
+    rows = tuples(results.sql_result_export(strained, awkward))
+    assert_as_defined(results.sql_result_export, awkward, rows)
+
+
+def test_saved_amounts_keep_all_their_digits(spark, store_of):
+    quantities = [1_000_000, 1_000_001, -9_000_001, None]
+    location = store_of(
+        customers=[(1,)],
+        invoices=[(1, 1)],
+        tracks=[(n,) for n in range(len(quantities))],
+        invoice_lines=[(n, 1, n, "9999999999.99", units) for n, units in enumerate(quantities)],
+    )
+    amounts = ["9999999999990000.00", "10000009999989999.99", "-90000009999909999.99", ""]
+    rows = sorted(tuples(results.sql_result_export(spark, location)))
+    assert [tuple(map(as_text, row[-2:])) for row in rows] == list(zip(amounts, amounts))
+
+
 def test_any_result_can_be_saved(spark, empty, tmp_path):
     results.sql_result_export(spark, empty, str(tmp_path), "unsold_tracks")
     assert csv_records(tmp_path / "unsold_tracks_result") == [["track_id", "track_name", "genre"]]
