Share sums across topics in all_topics_run

Symptom: all_topics_run read 154.6 million rows to report on a store of 6 million invoice lines.
Evidence: Reports made the same sums by track, by invoice and by country each for themselves, scanning the lines 18 times, the invoices 16 times and the tracks 14 times.
Fix: The job names the sums that its topics have in common and stages each once. Other jobs and single reports stage nothing more than before.
Effect: at 1 GB of input CPU 2152 -> 1720 s, shuffle 10.07 -> 6.76 GB, spill 0.00 -> 0.00 GB, read 6.37 -> 5.22 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 570 -> 470 MB; at 6 GB of input CPU 10337 -> 6701 s, shuffle 64.41 -> 42.73 GB, spill 1.42 -> 0.26 GB, read 38.24 -> 31.37 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 1275 -> 956 MB; with hot keys, at 1 GB of input CPU 2154 -> 1349 s, shuffle 9.15 -> 6.04 GB, spill 0.23 -> 0.08 GB, read 6.20 -> 5.03 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 1145 -> 1145 MB.

@@ -6,7 +6,7 @@ as CSV with its column names into the topic's folder of ``output``, and returns
 """
 
 import functools
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +17,29 @@ from tillroll.functions.text import listing_line
 from tillroll.jobs.export import log_row_counts, publish
 from tillroll.operators.combine import stacked
 from tillroll.operators.ordered import SLICE, index_in_partition, totals_across_slices
+from tillroll.plans.catalog import sold_artists
+from tillroll.plans.sales import (
+    catalog_sales,
+    country_track_sales,
+    invoice_sales,
+    invoice_summary,
+    line_counts,
+)
 from tillroll.plans.views import define_views
 from tillroll.reports.index import REPORTS, Report
 from tillroll.sources.csv_files import read_csv
 from tillroll.sources.store import Source, Store
 
+# The sums that reports of different topics have in common.
+_ACROSS_TOPICS = (
+    line_counts,
+    catalog_sales,
+    sold_artists,
+    invoice_summary,
+    invoice_sales,
+    country_track_sales,
+)
+
 
 def exploration_run(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Topic 1: profile and audit the tables. The preview is written, but is not in the listing."""
@@ -64,7 +82,7 @@ def all_topics_run(spark: SparkSession, source: Source, output: str | None = Non
     reports = [report for report in REPORTS if report.name != "track_sales"]
     store, output = Store.of(spark, source).check(), output or scratch_path(spark, "topics")
     define_views(spark, store)
-    results = _run_reports(spark, store, reports, output)
+    results = _run_reports(spark, store, reports, output, _ACROSS_TOPICS)
 
     def stored_lines(report: Report) -> DataFrame:
         rows = read_csv(spark, f"{output}/{report.path}", results[report].schema)
@@ -102,10 +120,14 @@ def listing(results: Mapping[Report, DataFrame]) -> DataFrame:
 
 
 def _run_reports(
-    spark: SparkSession, source: Source, reports: Sequence[Report], output: str
+    spark: SparkSession,
+    source: Source,
+    reports: Sequence[Report],
+    output: str,
+    also_shared: Sequence[Callable[[Store], DataFrame]] = (),
 ) -> dict[Report, DataFrame]:
     tables = [table for report in reports for table in report.tables]
-    store = Store.of(spark, source).check(tables).sharing()
+    store = Store.of(spark, source).check(tables).sharing(*also_shared)
 
     @functools.cache
     def rows_of(report: Report) -> DataFrame:

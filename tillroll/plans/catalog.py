@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
-from tillroll.plans.sales import sales_by
-from tillroll.sources.store import Store
+from tillroll.plans.sales import sales_by, sold_tracks
+from tillroll.sources.store import Store, shareable
 
 
 def genre_names(store: Store) -> DataFrame:
@@ -60,3 +60,9 @@ def artist_sales(store: Store, sales: DataFrame, *keys: str) -> DataFrame:
     """Roll sales that have an ``album_id`` up to one row per existing artist and ``keys``."""
     per_album = sales_by(sales, "album_id", *keys).join(store.albums, "album_id")
     return sales_by(per_album, "artist_id", *keys).join(store.artists, "artist_id")
+
+
+@shareable
+def sold_artists(store: Store) -> DataFrame:
+    """One row per existing artist with a line."""
+    return artist_sales(store, sold_tracks(store))

@@ -12,11 +12,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import line_cents, summed
+from tillroll.functions.money import cents, line_cents, summed, times
 from tillroll.functions.nulls import present
 from tillroll.functions.periods import month_of
 from tillroll.operators.joins import lookup
-from tillroll.sources.store import Store, shared
+from tillroll.sources.store import Store, shareable, shared
 
 
 def amounts(lines: DataFrame, *keep: str) -> DataFrame:
@@ -35,10 +35,40 @@ def sales_by(sales: DataFrame, *keys: Column | str) -> DataFrame:
     return sales.groupBy(*keys).agg(*sums("units_sold", "cents"))
 
 
-def line_totals(lines: DataFrame, key: str) -> DataFrame:
-    """``n_lines``, units and cents of invoice lines per ``invoice_id`` or per ``track_id``."""
-    n_lines = F.count("*").alias("n_lines")
-    return amounts(lines).groupBy(key).agg(n_lines, *sums("units_sold", "cents"))
+def line_totals(lines: DataFrame, *keys: str) -> DataFrame:
+    """``n_lines``, units and cents of lines by any of invoice id, track id, price and quantity."""
+    measures = [F.count("*").alias("n_lines"), *sums("units_sold", "cents")]
+    return amounts(lines, "unit_price", "quantity").groupBy(*keys).agg(*measures)
+
+
+@shareable
+def line_counts(store: Store) -> DataFrame:
+    """``n_lines`` per track id, price and quantity."""
+    totals = line_totals(store.invoice_lines, "track_id", "unit_price", "quantity")
+    return totals.drop("units_sold", "cents")
+
+
+def totals_by(store: Store, *keys: str) -> DataFrame:
+    """:func:`line_totals` by some keys of :func:`line_counts`, from those if they are shared."""
+    if not store.shares(line_counts):
+        return line_totals(store.invoice_lines, *keys)
+    measures = [
+        F.zeroifnull(F.sum("n_lines")).alias("n_lines"),
+        F.sum(F.col("quantity") * F.col("n_lines")).alias("units_sold"),
+        summed(times(line_cents(), "n_lines")).alias("cents"),
+    ]
+    return line_counts(store).groupBy(*keys).agg(*measures)
+
+
+@shareable
+def invoice_summary(store: Store) -> DataFrame:
+    """One row on all invoices: their number, their first and last date, and the cents billed."""
+    return store.invoices.agg(
+        F.count("*").alias("total_invoices"),
+        F.min("invoice_date").alias("first_invoice"),
+        F.max("invoice_date").alias("last_invoice"),
+        summed(cents("total")).alias("billed_cents"),
+    )
 
 
 def best_selling_first(amount: str = "cents") -> list[Column | str]:
@@ -46,11 +76,22 @@ def best_selling_first(amount: str = "cents") -> list[Column | str]:
     return [F.desc(amount), F.desc("units_sold"), "track_name", "track_id"]
 
 
+@shareable
+def catalog_sales(store: Store) -> DataFrame:
+    """The tracks, marked ``listed``, and the totals of each track id on lines, marked ``sold``.
+
+    A mark is true or null. Spark narrows the outer join to the sides that a filter on them keeps.
+    """
+    tracks = store.tracks.select("track_id", "track_name", "album_id", "genre_id", "media_type_id")
+    totals = totals_by(store, "track_id").withColumnRenamed("track_id", "sold_id")
+    sold, listed = totals.withColumn("sold", F.lit(True)), tracks.withColumn("listed", F.lit(True))
+    return sold.join(listed, F.col("sold_id") == F.col("track_id"), "full").drop("sold_id")
+
+
 @shared
 def sold_tracks(store: Store) -> DataFrame:
     """One row per existing track with a line, whether or not the line's invoice exists."""
-    tracks = store.tracks.select("track_id", "track_name", "album_id", "genre_id", "media_type_id")
-    return line_totals(store.invoice_lines, "track_id").join(tracks, "track_id")
+    return catalog_sales(store).where(present("sold", "listed")).drop("sold", "listed")
 
 
 def sold_invoices(store: Store) -> DataFrame:
@@ -58,11 +99,17 @@ def sold_invoices(store: Store) -> DataFrame:
     return line_totals(store.invoice_lines, "invoice_id").join(store.invoices, "invoice_id")
 
 
-def customer_sales(store: Store, *keys: Column) -> DataFrame:
+@shareable
+def invoice_sales(store: Store) -> DataFrame:
+    """The ``customer_id``, serial ``month``, units and cents of the :func:`sold_invoices`."""
+    month = month_of("invoice_date").alias("month")
+    return sold_invoices(store).select("customer_id", month, "units_sold", "cents")
+
+
+def customer_sales(store: Store, invoices: DataFrame, *keys: Column) -> DataFrame:
     """Sales and ``n_invoices`` per existing customer and ``keys``, with their ``country``."""
     return (
-        sold_invoices(store)
-        .groupBy("customer_id", *keys)
+        invoices.groupBy("customer_id", *keys)
         .agg(F.count("*").alias("n_invoices"), *sums("units_sold", "cents"))
         .join(store.customers.select("customer_id", "country"), "customer_id")
     )
@@ -70,7 +117,7 @@ def customer_sales(store: Store, *keys: Column) -> DataFrame:
 
 def customer_periods(store: Store, period: str, period_of: Callable[[str], Column]) -> DataFrame:
     """:func:`customer_sales` of dated invoices per day, month or year, with null cents as 0."""
-    sales = customer_sales(store, period_of("invoice_date").alias(period))
+    sales = customer_sales(store, sold_invoices(store), period_of("invoice_date").alias(period))
     return sales.where(present(period)).fillna({"cents": 0})
 
 
@@ -91,7 +138,7 @@ def country_totals(store: Store) -> DataFrame:
     An invoice has one customer and a customer one country, so plain counts are distinct counts.
     """
     return (
-        customer_sales(store)
+        customer_sales(store, invoice_sales(store))
         .groupBy("country")
         .agg(F.count("*").alias("n_customers"), *sums("n_invoices", "cents"))
     )
@@ -101,8 +148,8 @@ def country_totals(store: Store) -> DataFrame:
 def month_totals(store: Store) -> DataFrame:
     """Invoices, units and cents per serial ``month``, which is null for undated invoices."""
     return (
-        sold_invoices(store)
-        .groupBy(month_of("invoice_date").alias("month"))
+        invoice_sales(store)
+        .groupBy("month")
         .agg(F.count("*").alias("n_invoices"), *sums("units_sold", "cents"))
     )
 
@@ -141,3 +188,9 @@ def customer_lines(store: Store, *details: Column | str) -> DataFrame:
     """The lines whose invoice and customer exist, with ``details`` such as ``country``."""
     invoices = invoices_with_country(store).select("invoice_id", *details)
     return with_invoice(store, amounts(store.invoice_lines), invoices)
+
+
+@shareable
+def country_track_sales(store: Store) -> DataFrame:
+    """Units and cents of the :func:`customer_lines` per country and track id."""
+    return sales_by(customer_lines(store, "country"), "country", "track_id")

@@ -16,7 +16,7 @@ from tillroll.operators.classify import named_group
 from tillroll.operators.ranking import top_k_per_group
 from tillroll.operators.series import cumulative
 from tillroll.plans.catalog import track_genres, with_track
-from tillroll.plans.sales import country_totals, customer_lines, sales_by, sums
+from tillroll.plans.sales import country_totals, country_track_sales, customer_lines, sales_by, sums
 from tillroll.plans.views import country_view
 from tillroll.sources.store import Source, Store
 
@@ -109,8 +109,11 @@ def top_genres_in_top_countries(
     one of the places, but is not shown.
     """
     store = Store.of(spark, source)
-    lines = with_track(store, customer_lines(store, "country"), track_genres(store), "left")
-    per_genre = sales_by(lines, "country", "genre_id", "genre")
+    # Adding up by track first takes a shuffle, which pays only if another report needs those sums.
+    by_track = store.shares(country_track_sales)
+    sales = country_track_sales(store) if by_track else customer_lines(store, "country")
+    sales = with_track(store, sales, track_genres(store), "left")
+    per_genre = sales_by(sales, "country", "genre_id", "genre")
     place = F.dense_rank().over(Window.orderBy(F.desc("country_cents"), "country"))
     contenders = (
         per_genre.withColumn("country_cents", summed("cents", Window.partitionBy("country")))

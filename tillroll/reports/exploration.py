@@ -4,11 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.cluster.scratch import stage
-from tillroll.functions.money import cents, line_cents, money, summed
+from tillroll.functions.money import line_cents, money
 from tillroll.operators.combine import side_by_side, stacked
 from tillroll.operators.joins import HotKeys, lookup
 from tillroll.operators.ranking import top_k
 from tillroll.plans.catalog import genre_names, leaders_with_artist
+from tillroll.plans.sales import (
+    catalog_sales,
+    invoice_sales,
+    invoice_summary,
+    month_totals,
+    totals_by,
+)
 from tillroll.sources.schemas import STORE_TABLES
 from tillroll.sources.store import Source, Store
 
@@ -17,10 +24,8 @@ def table_row_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Report 1.1: the number of rows in each of the nine store tables."""
     store = Store.of(spark, source)
     counts = stacked(
-        store.table(name).agg(
-            F.lit(position).alias("position"),
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
+        _row_count(store, name).select(
+            F.lit(position).alias("position"), F.lit(name).alias("table_name"), "row_count"
         )
         for position, name in enumerate(STORE_TABLES)
     )
@@ -29,11 +34,7 @@ def table_row_counts(spark: SparkSession, source: Source) -> DataFrame:
 
 def sales_date_range(spark: SparkSession, source: Source) -> DataFrame:
     """Report 1.2: the number of invoices, and the first and last invoice date."""
-    return Store.of(spark, source).invoices.agg(
-        F.count("*").alias("total_invoices"),
-        F.min("invoice_date").alias("first_invoice"),
-        F.max("invoice_date").alias("last_invoice"),
-    )
+    return invoice_summary(Store.of(spark, source)).drop("billed_cents")
 
 
 def sales_line_preview(spark: SparkSession, source: Source, n: int = 10) -> DataFrame:
@@ -67,31 +68,29 @@ def line_vs_invoice_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Report 1.4: the revenue of all lines beside the sum of all invoice totals."""
     store = Store.of(spark, source)
     return side_by_side(
-        store.invoice_lines.agg(money(summed(line_cents())).alias("line_revenue")),
-        store.invoices.agg(money(summed(cents("total"))).alias("invoice_revenue")),
+        totals_by(store).select(money("cents").alias("line_revenue")),
+        invoice_summary(store).select(money("billed_cents").alias("invoice_revenue")),
     )
 
 
 def null_orphan_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Report 1.5: counts of null albums, genres and countries, and of lines without a track."""
     store = Store.of(spark, source)
-    lines_per_track = store.invoice_lines.groupBy("track_id").count()
-    orphans = lines_per_track.join(store.tracks, "track_id", "left_anti")
+    orphans = catalog_sales(store).where("sold AND listed IS NULL")
     return side_by_side(
         store.tracks.agg(
             _nulls("album_id").alias("tracks_without_album"),
             _nulls("genre_id").alias("tracks_without_genre"),
         ),
         store.customers.agg(_nulls("country").alias("customers_without_country")),
-        orphans.agg(F.zeroifnull(F.sum("count")).alias("orphan_invoice_lines")),
+        orphans.agg(F.zeroifnull(F.sum("n_lines")).alias("orphan_invoice_lines")),
     )
 
 
 def catalog_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Report 1.6: the size of the catalog, split into tracks with and without a line."""
-    store = Store.of(spark, source)
-    sold = store.invoice_lines.groupBy("track_id").agg(F.lit(True).alias("sold"))
-    return store.tracks.join(sold, "track_id", "left").agg(
+    tracks = catalog_sales(Store.of(spark, source)).where("listed")
+    return tracks.agg(
         F.count("*").alias("tracks_in_catalog"),
         F.count("sold").alias("tracks_sold"),
         _nulls("sold").alias("tracks_never_sold"),
@@ -101,9 +100,8 @@ def catalog_coverage(spark: SparkSession, source: Source) -> DataFrame:
 def price_quantity_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Report 1.7: lines and revenue for each pair of price and quantity, nulls first."""
     return (
-        Store.of(spark, source)
-        .invoice_lines.groupBy("unit_price", "quantity")
-        .agg(F.count("*").alias("n_lines"))
+        totals_by(Store.of(spark, source), "unit_price", "quantity")
+        .select("unit_price", "quantity", "n_lines")
         .withColumn("revenue", money(line_cents() * F.col("n_lines")))
         .orderBy("unit_price", "quantity")
     )
@@ -118,17 +116,15 @@ def join_safety_audit(spark: SparkSession, source: Source) -> DataFrame:
     store = Store.of(spark, source)
     catalog_prices = store.tracks.select("track_id", F.col("unit_price").alias("catalog_price"))
     off_catalog = (
-        store.invoice_lines.groupBy("track_id", "unit_price")
-        .count()
+        totals_by(store, "track_id", "unit_price")
         .join(catalog_prices, "track_id")
         .where(F.col("unit_price") != F.col("catalog_price"))
     )
-    empty_invoices = _never_named(store.invoices, store.invoice_lines, "invoice_id")
     idle_customers = _never_named(store.customers, store.invoices, "customer_id")
     shared_names = store.tracks.groupBy("track_name").count().where(F.col("count") > 1)
     return side_by_side(
-        off_catalog.agg(F.zeroifnull(F.sum("count")).alias("invoice_lines_price_mismatch")),
-        empty_invoices.agg(F.count("*").alias("invoices_without_lines")),
+        off_catalog.agg(F.zeroifnull(F.sum("n_lines")).alias("invoice_lines_price_mismatch")),
+        _count_empty_invoices(store).toDF("invoices_without_lines"),
         idle_customers.agg(F.count("*").alias("customers_without_invoices")),
         shared_names.agg(F.count("*").alias("duplicate_track_names")),
     )
@@ -146,6 +142,23 @@ def month_coverage(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _row_count(store: Store, table: str) -> DataFrame:
+    """The two largest tables are counted in passes that other reports can share."""
+    if table == "invoice_lines":
+        return totals_by(store).selectExpr("n_lines AS row_count")
+    if table == "invoices":
+        return invoice_summary(store).selectExpr("total_invoices AS row_count")
+    return store.table(table).agg(F.count("*").alias("row_count"))
+
+
+def _count_empty_invoices(store: Store) -> DataFrame:
+    """A job that has counted the invoices with lines needs no join to count the others."""
+    if not store.shares(invoice_sales):
+        return _never_named(store.invoices, store.invoice_lines, "invoice_id").agg(F.count("*"))
+    sold = month_totals(store).agg(F.zeroifnull(F.sum("n_invoices")).alias("with_lines"))
+    return side_by_side(invoice_summary(store), sold).selectExpr("total_invoices - with_lines")
+
+
 def _connected(store: Store, lines: DataFrame) -> DataFrame:
     billed = lookup(lines, store.invoices.drop("total"), "invoice_id")
     bought = lookup(billed, store.customers.select("customer_id", "country"), "customer_id")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import cents, money, revenue, summed
+from tillroll.functions.money import money, revenue, summed
 from tillroll.functions.nulls import present
 from tillroll.functions.periods import year_of
 from tillroll.operators.classify import ABC_BOUNDS, abc_class
@@ -14,16 +14,18 @@ from tillroll.operators.ranking import top_k, top_k_per_group
 from tillroll.plans.catalog import (
     artist_sales,
     leaders_with_artist,
+    sold_artists,
     track_artists,
     with_genre,
     with_track,
 )
 from tillroll.plans.sales import (
     best_selling_first,
-    customer_lines,
+    country_track_sales,
+    invoice_sales,
+    invoice_summary,
     invoiced_lines,
     sales_by,
-    sold_invoices,
     sold_tracks,
 )
 from tillroll.plans.views import product_view
@@ -70,8 +72,7 @@ def top_tracks_per_genre(spark: SparkSession, source: Source, n: int = 3) -> Dat
 def best_track_per_country(spark: SparkSession, source: Source) -> DataFrame:
     """Report 5.4: the track that earns most in each customer country, null being one country."""
     store = Store.of(spark, source)
-    sales = sales_by(customer_lines(store, "country"), "country", "track_id")
-    named = join_in_portions(sales, store.tracks, "track_id", store.portions())
+    named = join_in_portions(country_track_sales(store), store.tracks, "track_id", store.portions())
     return (
         top_k_per_group(named, ["country"], 1, best_selling_first())
         .orderBy(F.desc("cents"), "country")
@@ -82,7 +83,7 @@ def best_track_per_country(spark: SparkSession, source: Source) -> DataFrame:
 def top_artists_per_genre(spark: SparkSession, source: Source, n: int = 2) -> DataFrame:
     """Report 5.5: the artist names ranked ``n`` or better in each named genre, ties included."""
     store = Store.of(spark, source)
-    names = _per_artist_name(store, _tracks_in_named_genres(store), "genre")
+    names = _per_artist_name(artist_sales(store, _tracks_in_named_genres(store), "genre"), "genre")
     return (
         top_k_per_group(names, ["genre"], n, [F.desc("cents")], "artist_rank", keep_ties=True)
         .select("genre", "artist_name", revenue(), "artist_rank")
@@ -98,7 +99,7 @@ def artist_abc_classes(
     A name's running share includes its own revenue, so a leader with over half is not in class A.
     """
     store = Store.of(spark, source)
-    names = _per_artist_name(store, sold_tracks(store)).select("artist_name", "cents")
+    names = _per_artist_name(sold_artists(store)).select("artist_name", "cents")
     return (
         running_totals(names, [F.desc("cents"), "artist_name"], {"cents": F.col("cents")})
         .groupBy(abc_class("running_cents", "total_cents", bounds).alias("class"))
@@ -127,8 +128,8 @@ def revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     two passes over the lines give all four.
     """
     store = Store.of(spark, source)
-    billed = store.invoices.agg(money(summed(cents("total"))).alias("invoice_total"))
-    by_buyer = _linked(sold_invoices(store), store.customers, "customer_id")
+    billed = invoice_summary(store).select(money("billed_cents").alias("invoice_total"))
+    by_buyer = _linked(invoice_sales(store), store.customers, "customer_id")
     by_catalog = _linked(sold_tracks(store), store.genres, "genre_id")
     return side_by_side(
         billed,
@@ -141,9 +142,8 @@ def _tracks_in_named_genres(store: Store) -> DataFrame:
     return with_genre(store, sold_tracks(store), "inner").where(present("genre"))
 
 
-def _per_artist_name(store: Store, tracks: DataFrame, *keys: str) -> DataFrame:
-    named = artist_sales(store, tracks, *keys).where(present("artist_name"))
-    return sales_by(named, *keys, "artist_name")
+def _per_artist_name(artists: DataFrame, *keys: str) -> DataFrame:
+    return sales_by(artists.where(present("artist_name")), *keys, "artist_name")
 
 
 def _linked(sales: DataFrame, table: DataFrame, key: str) -> DataFrame:

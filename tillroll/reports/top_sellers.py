@@ -7,13 +7,13 @@ from tillroll.functions.money import percent, revenue, summed
 from tillroll.functions.nulls import present
 from tillroll.operators.ranking import top_k
 from tillroll.plans.catalog import (
-    artist_sales,
     credited_albums,
     genre_names,
     leaders_with_artist,
+    sold_artists,
     with_genre,
 )
-from tillroll.plans.sales import best_selling_first, line_totals, sales_by, sold_tracks, sums
+from tillroll.plans.sales import best_selling_first, catalog_sales, sales_by, sold_tracks, sums
 from tillroll.sources.store import Source, Store
 
 
@@ -46,7 +46,7 @@ def top_albums(spark: SparkSession, source: Source, n: int = 10) -> DataFrame:
 def top_artists(spark: SparkSession, source: Source, n: int = 10) -> DataFrame:
     """Report 2.3: the ``n`` artists that earn most. Artists who share a name stay apart."""
     store = Store.of(spark, source)
-    leaders = top_k(artist_sales(store, sold_tracks(store)), n, [F.desc("cents"), "artist_id"])
+    leaders = top_k(sold_artists(store), n, [F.desc("cents"), "artist_id"])
     return leaders.select("artist_id", "artist_name", "units_sold", revenue())
 
 
@@ -57,7 +57,7 @@ def genre_revenue_share(spark: SparkSession, source: Source) -> DataFrame:
     They travel along as one extra group, which saves a second pass over the lines.
     """
     store = Store.of(spark, source)
-    per_track = line_totals(store.invoice_lines, "track_id").join(store.tracks, "track_id", "left")
+    per_track = catalog_sales(store).where("sold")
     genres = genre_names(store).withColumn("known_id", F.col("genre_id"))
     per_genre_id = sales_by(per_track, "genre_id").join(genres, "genre_id", "left")
     share = percent("cents", summed("cents", Window.partitionBy()))
@@ -84,7 +84,6 @@ def media_type_revenue(spark: SparkSession, source: Source) -> DataFrame:
 def unsold_tracks(spark: SparkSession, source: Source, n: int = 20) -> DataFrame:
     """Report 2.6: the first ``n`` tracks that no line names, by genre and name, nulls first."""
     store = Store.of(spark, source)
-    sold = store.invoice_lines.select("track_id").distinct()
-    tracks = store.tracks.select("track_id", "track_name", "genre_id")
-    unsold = with_genre(store, tracks.join(sold, "track_id", "left_anti"))
+    tracks = catalog_sales(store).where("listed AND sold IS NULL")
+    unsold = with_genre(store, tracks.select("track_id", "track_name", "genre_id"))
     return top_k(unsold.drop("genre_id"), n, ["genre", "track_name", "track_id"])

@@ -67,6 +67,7 @@ class Store:
         self._schemas: dict[str, StructType] = {}
         self._hot_keys: dict[str, HotKeys] = {}
         self._shared: dict[Callable, DataFrame] | None = None
+        self._also_shared: tuple[Callable, ...] = ()
         self._locks: dict[Callable, threading.Lock] = {}
 
     @classmethod
@@ -126,12 +127,19 @@ class Store:
             self.table(name)
         return self
 
-    def sharing(self) -> Store:
-        """This store for a job of several reports: each :func:`shared` plan runs only once."""
+    def sharing(self, *also: Callable[[Store], DataFrame]) -> Store:
+        """This store for a job of several reports: each :func:`shared` plan runs only once.
+
+        So do the :func:`shareable` plans in ``also``.
+        """
         store = copy.copy(self)
-        store._shared, store._locks = {}, {}
+        store._shared, store._also_shared, store._locks = {}, also, {}
         return store
 
+    def shares(self, plan: Callable[[Store], DataFrame]) -> bool:
+        """Whether the job has asked for this :func:`shareable` plan to run only once."""
+        return plan in self._also_shared
+
     def result_of(self, plan: Callable[[Store], DataFrame]) -> DataFrame:
         """``plan`` over this store, staged on first use if the store is :meth:`sharing`."""
         if self._shared is None:
@@ -178,6 +186,16 @@ def shared(plan: Callable[[Store], DataFrame]) -> Callable[[Store], DataFrame]:
     return reuse
 
 
+def shareable(plan: Callable[[Store], DataFrame]) -> Callable[[Store], DataFrame]:
+    """Mark a plan that is worth staging only in the jobs that name it in :meth:`Store.sharing`."""
+
+    @functools.wraps(plan)
+    def reuse(store: Store) -> DataFrame:
+        return store.result_of(plan) if store.shares(reuse) else plan(store)
+
+    return reuse
+
+
 def _conform(name: str, rows: DataFrame) -> DataFrame:
     if name not in SCHEMAS:
         raise StoreError(f"there is no table named {name}")
