@@ -32,7 +32,9 @@ from tillroll.sources.store import Source, Store
 def track_pair_affinity(spark: SparkSession, source: Source, min_together: int = 3) -> DataFrame:
     """Pairs of tracks that share ``min_together`` baskets, with confidence both ways and lift."""
     baskets = _track_baskets(Store.of(spark, source))
-    n_baskets = baskets.agg(F.count_distinct("basket")).scalar()
+    # A small basket is one row, so only the ids of large ones are held to be told apart.
+    n_large = F.count_distinct(F.when(present("size"), F.col("basket")))
+    n_baskets = baskets.agg(F.count_if(F.isnull("size")) + n_large).scalar()
     together = F.col("n_together")
     return frequent_pairs(baskets, PairThreshold(min_together)).select(
         F.col("item_a").alias("track_a"),

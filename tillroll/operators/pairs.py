@@ -10,7 +10,7 @@ from tillroll.cluster.scratch import stage, stage_all
 from tillroll.functions.nulls import present
 from tillroll.operators.combine import stacked
 from tillroll.operators.joins import HotKeys, grouped_in_portions, lookup, spread
-from tillroll.operators.portions import count_portions
+from tillroll.operators.portions import count_portions, in_portions
 from tillroll.operators.ranking import top_k_per_group
 
 # A basket of up to this many lines yields under 16 pairs per line, and is not worth filtering.
@@ -41,15 +41,12 @@ def gather_baskets(lines: DataFrame, catalog: DataFrame, key: str) -> DataFrame:
     ``catalog`` gives the ``item`` for each ``key`` that counts. A small basket is one row. A large
     one is split into rows of bounded length, which have its number of lines as ``size``.
     """
-    sizes = lines.groupBy("basket").agg(F.count("*").alias("size"))
+    hot, portions = HotKeys(lines, "basket", key), count_portions(lines)
+    sizes = grouped_in_portions(lines, "basket", portions, _basket_sizes, hot)
     large = stage(sizes.where(F.col("size") > _SMALL_BASKET))
-    known = lookup(lines, catalog, key).select("basket", "item")
-    return stage(
-        lookup(known, large, "basket", "left", HotKeys(lines, "basket"))
-        .groupBy("basket", "size", _block(F.ceil(F.col("size") / _ITEMS_PER_BLOCK)))
-        .agg(F.collect_set("item").alias("items"))
-        .select("basket", "size", "items")
-    )
+    known = lookup(lines, catalog, key, "inner", hot, portions).select("basket", "item")
+    sized = lookup(known, large, "basket", "left", hot, portions)
+    return stage(grouped_in_portions(sized, "basket", portions, _basket_rows, hot))
 
 
 def inseparable_items(members: DataFrame) -> DataFrame:
@@ -92,13 +89,15 @@ def frequent_pairs(baskets: DataFrame, threshold: PairThreshold) -> DataFrame:
     support, large = stage_all(members.groupBy("item").agg(*counts), members.where(present("size")))
     aside = stage(_set_aside(large, support, threshold))
     small = baskets.where(F.isnull("size")).select("items")
-    met = _count_meetings(small, _tiles(large.join(aside, aside.columns, "left_anti")))
+    portions = count_portions(baskets, growth=2)
+    met = _count_meetings(small, _tiles(large.join(aside, aside.columns, "left_anti")), portions)
 
     aside_lists = aside.groupBy("item").agg(F.collect_list("basket").alias("aside"))
     items = support.join(aside_lists, "item", "left").withColumn("aside", F.nvl("aside", F.array()))
     hot_items = HotKeys(members, "item")
     for side in "ab":
-        met = lookup(met.withColumnRenamed(f"item_{side}", "item"), items, "item", hot=hot_items)
+        met = met.withColumnRenamed(f"item_{side}", "item")
+        met = lookup(met, items, "item", "inner", hot_items, portions)
         # Only large baskets add to the meetings, so one item is enough to rule out most pairs.
         met = met.withColumn("most", F.least(F.col("n_met") + F.col("n_large"), "n"))
         met = met.where(threshold.passes(F.col("most"), n_a="n", n_b="most")).drop("most")
@@ -109,6 +108,18 @@ def frequent_pairs(baskets: DataFrame, threshold: PairThreshold) -> DataFrame:
     return _add_unseen(candidates, large).where(threshold.passes(F.col("n_together")))
 
 
+def _basket_sizes(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("basket").agg(F.count("*").alias("size"))
+
+
+def _basket_rows(members: DataFrame) -> DataFrame:
+    return (
+        members.groupBy("basket", "size", _block(F.ceil(F.col("size") / _ITEMS_PER_BLOCK)))
+        .agg(F.collect_set("item").alias("items"))
+        .select("basket", "size", "items")
+    )
+
+
 def _block(n_blocks: Column) -> Column:
     return F.pmod(F.xxhash64("item"), n_blocks)
 
@@ -142,7 +153,7 @@ def _tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _count_meetings(small: DataFrame, tiles: DataFrame) -> DataFrame:
+def _count_meetings(small: DataFrame, tiles: DataFrame, portions: int | None) -> DataFrame:
     """``n_met`` per pair, over small baskets and the tiles of large ones."""
     pair = ["item_a", "item_b"]
 
@@ -150,7 +161,6 @@ def _count_meetings(small: DataFrame, tiles: DataFrame) -> DataFrame:
         return meetings.groupBy(pair).agg(F.sum("n_met").alias("n_met"))
 
     in_small = _meetings(small.withColumn("others", F.lit(None)))
-    portions = count_portions(small, growth=2)
     # Tiles can repeat the same pairs any number of times, so they never cross the network singly.
     in_tiles = counted(_meetings(tiles)) if portions else _meetings(tiles)
     meetings = stacked([in_small, in_tiles])
@@ -170,7 +180,11 @@ def _meetings(tiles: DataFrame) -> DataFrame:
 def _add_unseen(candidates: DataFrame, large: DataFrame) -> DataFrame:
     """``n_together``: a pair's meetings, and the baskets set aside that hold both of its items."""
     shared = candidates.select(*_PAIR, F.explode("unseen").alias("basket"), F.lit(1).alias("n_met"))
+    hot = HotKeys(shared, ["basket", "item_a"], ["basket", "item_b"])
+    portions = count_portions(stacked([candidates, large]), growth=2)
     for item in ("item_a", "item_b"):
         holding = large.select("basket", F.col("item").alias(item))
-        shared = lookup(shared, holding, ["basket", item], "left_semi")
-    return stacked([candidates, shared]).groupBy(*_PAIR).agg(F.sum("n_met").alias("n_together"))
+        shared = lookup(shared, holding, ["basket", item], "left_semi", hot, portions)
+    # No pair is hot here: it has one row, and at most one more for each basket set aside.
+    counts = in_portions(stacked([candidates, shared]), portions, "item_a", "item_b")
+    return counts.groupBy(*_PAIR).agg(F.sum("n_met").alias("n_together"))
